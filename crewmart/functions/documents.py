@@ -28,17 +28,11 @@ _TYPE_BY_FIRST_CHARACTER = {
 def parse_document(text: str) -> Column:
     """The text as a variant; null unless it is exactly one valid JSON value.
 
-    Spark stops reading after the first value and ignores the rest. Parsing the text inside an
-    array, ahead of a marker, shows whether anything came after it.
+    Spark stops reading after the first value and ignores the rest. Skipping over the text inside
+    an array, ahead of a marker, shows whether anything comes after that value.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_OF_TEXT}"]')))
-
-    def sole_value(frame: Column) -> Column:
-        complete = F.try_variant_get(frame, "$[1]", "string") == _END_OF_TEXT
-        return F.when(complete, F.try_variant_get(frame, "$[0]", "variant"))
-
-    # Handing the frame to a lambda parses it once, although it is used twice.
-    return F.transform(F.array(framed), sole_value)[0]
+    framed = F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_OF_TEXT}"]'))
+    return F.when(F.get_json_object(framed, "$[1]") == _END_OF_TEXT, F.try_parse_json(text))
 
 
 def elements(document: Column) -> Column:

@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from crewmart.jobs import Dir
 from crewmart.operators.frames import labelled, row_count, union_all
 from crewmart.plans.access import HR_ADMIN, HR_ANALYST
-from crewmart.schemas import ENTITIES
 from crewmart.session import run_together
 from crewmart.sources.loads import BULK_LOADS
 from crewmart.sources.stage import open_stage
 from crewmart.sources.tables import SourceTables
 from crewmart.warehouse import catalog
 from crewmart.warehouse.extracts import extract_inventory, publish_extract
+from crewmart.warehouse.layout import RAW, STANDARD_REPORTS, STAR
 from crewmart.warehouse.loading import load_files
-from crewmart.warehouse.reports import STANDARD_REPORTS, build_reports
-from crewmart.warehouse.setup import prepare_warehouse
-from crewmart.warehouse.star import FACTS, build_star, check_star
+from crewmart.warehouse.setup import build_tables, prepare_warehouse
+from crewmart.warehouse.star import check_star
 
 
 def warehouse_full_build(
@@ -33,11 +32,7 @@ def warehouse_full_build(
     with warehouse.update() as update:
         update.clear()
         load_files(update, stage, stage.files(), BULK_LOADS)
-        run_together(
-            spark,
-            partial(build_star, update, catalog.raw_reader(update)),
-            partial(build_reports, update, STANDARD_REPORTS),
-        )
+        build_tables(update, [*STAR, *STANDARD_REPORTS])
         catalog.publish_names(update, HR_ADMIN)
     return union_all(
         row_count(rows, layer=layer.upper(), object_name=name)
@@ -47,9 +42,7 @@ def warehouse_full_build(
 
 def core_star_build(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Build and store the star schema, then check the keys of the stored tables."""
-    warehouse = catalog.open_warehouse(spark, warehouse_dir)
-    with warehouse.update() as update:
-        build_star(update, SourceTables(spark, data_dir).read)
+    warehouse = prepare_warehouse(SourceTables(spark, data_dir), warehouse_dir, STAR, rebuild=True)
     return check_star(warehouse.snapshot())
 
 
@@ -60,12 +53,11 @@ def mart_publish(
 
     The views follow every later load or merge into the warehouse's raw tables.
     """
-    with catalog.open_warehouse(spark, warehouse_dir).update() as update:
-        catalog.adopt_raw_tables(update, SourceTables(spark, data_dir), *ENTITIES)
-        build_reports(update, STANDARD_REPORTS)
+    source, tables = SourceTables(spark, data_dir), [*RAW.values(), *STANDARD_REPORTS]
+    with prepare_warehouse(source, warehouse_dir, tables, rebuild=True).update() as update:
         catalog.publish_names(update, role)
     kinds = {view.name: "VIEW" for view in catalog.VIEWS}
-    kinds |= {report.table.name: "TABLE" for report in STANDARD_REPORTS}
+    kinds |= {table.name: "TABLE" for table in STANDARD_REPORTS}
     return union_all(
         row_count(spark.table(name), object_name=name, object_kind=kind)
         for name, kind in kinds.items()
@@ -84,7 +76,7 @@ def publish_role_extracts(
     Each extract is a folder in ``extracts_dir``, by default ``_extracts`` in the warehouse.
     """
     source = SourceTables(spark, data_dir)
-    warehouse = prepare_warehouse(source, warehouse_dir, facts=FACTS, reports=STANDARD_REPORTS)
+    warehouse = prepare_warehouse(source, warehouse_dir, [*RAW.values(), *STAR, *STANDARD_REPORTS])
     snapshot = warehouse.snapshot()
     folder = extracts_dir or f"{warehouse.root}/_extracts"
 

@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from crewmart.jobs import Dir
 from crewmart.schemas import ALERT, ATTENDANCE, EMPLOYEE, REVIEW, Entity
 from crewmart.sources.tables import SourceTables
+from crewmart.storage.store import Table
 from crewmart.streaming import feeds
-from crewmart.warehouse import reports, star
+from crewmart.warehouse import star
 from crewmart.warehouse.catalog import open_warehouse
-from crewmart.warehouse.layout import CHANGE_ACTIVITY, DIM_EMPLOYEE, RAW
+from crewmart.warehouse.layout import (
+    ATTRITION_RISK,
+    CHANGE_ACTIVITY,
+    DEPT_PERFORMANCE,
+    DIM_EMPLOYEE,
+    MONTHLY_ATTENDANCE,
+    RAW,
+    STAR,
+    TOP_ALERT,
+)
 from crewmart.warehouse.merging import merge_changes, run_cycle
-from crewmart.warehouse.setup import prepare_employee_dimension, prepare_warehouse
+from crewmart.warehouse.setup import prepare_warehouse
 
 FIRST_CYCLE_END = datetime.datetime(2025, 4, 8)
 
@@ -27,7 +37,7 @@ def merge_attendance_changes(
 ) -> DataFrame:
     """Merge inserts, corrections and deletions into the stored attendance table and return it."""
     source = SourceTables(spark, data_dir)
-    warehouse = prepare_warehouse(source, warehouse_dir, raw=[ATTENDANCE])
+    warehouse = prepare_warehouse(source, warehouse_dir, [RAW[ATTENDANCE]])
     with warehouse.update() as update:
         merge_changes(update, {ATTENDANCE: source.changes(ATTENDANCE)})
         update.take_over(RAW[ATTENDANCE])
@@ -37,7 +47,7 @@ def merge_attendance_changes(
 def stream_dim_employee(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Overwrite known employees in the dimension and add new ones. No key ever changes."""
     source = SourceTables(spark, data_dir)
-    warehouse = prepare_employee_dimension(source, warehouse_dir)
+    warehouse = prepare_warehouse(source, warehouse_dir, [DIM_EMPLOYEE])
     feeds.keep_employee_dimension_current(warehouse, source)
     return warehouse.read(DIM_EMPLOYEE)
 
@@ -68,7 +78,7 @@ def incremental_core_cycle(
     which is later if it had to wait for its employee.
     """
     source = SourceTables(spark, data_dir)
-    warehouse = prepare_warehouse(source, warehouse_dir, facts=star.FACTS)
+    warehouse = prepare_warehouse(source, warehouse_dir, STAR)
     run_cycle(warehouse, source, until=cut_off)
     run_cycle(warehouse, source)
     return star.cycle_log(warehouse.snapshot())
@@ -78,27 +88,26 @@ def refresh_dept_performance(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir = None
 ) -> DataFrame:
     """Keep the stored department report current as employees move and reviews change."""
-    report, changing = reports.DEPT_PERFORMANCE, [EMPLOYEE, REVIEW]
-    return _follow_report(spark, data_dir, warehouse_dir, report, changing)
+    return _follow_report(spark, data_dir, warehouse_dir, DEPT_PERFORMANCE, [EMPLOYEE, REVIEW])
 
 
 def refresh_attrition_risk(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir = None
 ) -> DataFrame:
     """Keep the stored risk report current as employees and alerts come, change and go."""
-    return _follow_report(spark, data_dir, warehouse_dir, reports.ATTRITION_RISK, [EMPLOYEE, ALERT])
+    return _follow_report(spark, data_dir, warehouse_dir, ATTRITION_RISK, [EMPLOYEE, ALERT])
 
 
 def stream_attendance_trends(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir = None
 ) -> DataFrame:
     """Keep the monthly attendance report current under late, corrected and deleted records."""
-    return _follow_report(spark, data_dir, warehouse_dir, reports.MONTHLY_ATTENDANCE, [ATTENDANCE])
+    return _follow_report(spark, data_dir, warehouse_dir, MONTHLY_ATTENDANCE, [ATTENDANCE])
 
 
 def stream_top_alert(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Keep each employee's highest alert current. When it goes or falls, the next takes over."""
-    return _follow_report(spark, data_dir, warehouse_dir, reports.TOP_ALERT, [ALERT])
+    return _follow_report(spark, data_dir, warehouse_dir, TOP_ALERT, [ALERT])
 
 
 def stream_change_activity(
@@ -114,19 +123,15 @@ def _follow_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir, fact: star.Fact
 ) -> DataFrame:
     source = SourceTables(spark, data_dir)
-    warehouse = prepare_warehouse(source, warehouse_dir, facts=[fact])
+    warehouse = prepare_warehouse(source, warehouse_dir, [fact.table])
     feeds.keep_star_current(warehouse, source, [fact.entity])
     return star.appended_facts(warehouse.snapshot(), fact)
 
 
 def _follow_report(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: Dir,
-    report: reports.StoredReport,
-    changing: Sequence[Entity],
+    spark: SparkSession, data_dir: str, warehouse_dir: Dir, report: Table, changed: Sequence[Entity]
 ) -> DataFrame:
     source = SourceTables(spark, data_dir)
-    warehouse = prepare_warehouse(source, warehouse_dir, reports=[report])
-    feeds.keep_reports_current(warehouse, source, changing)
-    return warehouse.read(report.table)
+    warehouse = prepare_warehouse(source, warehouse_dir, [report])
+    feeds.keep_reports_current(warehouse, source, changed)
+    return warehouse.read(report)

@@ -15,9 +15,10 @@ from crewmart.sources.loads import BULK_CSV, BULK_DOCUMENTS, BULK_LOADS, REVIEW_
 from crewmart.sources.stage import open_stage
 from crewmart.sources.tables import SourceTables
 from crewmart.storage.store import Snapshot
-from crewmart.warehouse.catalog import adopt_raw_tables, open_warehouse
+from crewmart.warehouse.catalog import open_warehouse
 from crewmart.warehouse.layout import LANDED_DOCUMENTS, LANDED_REVIEWS, LOAD_HISTORY, RAW
 from crewmart.warehouse.loading import load_files, load_totals
+from crewmart.warehouse.setup import prepare_warehouse
 
 
 def raw_bulk_load(
@@ -94,9 +95,8 @@ def attach_employee_metadata(
     Returns every employee row with its document and the place that the document came from.
     """
     stage = open_stage(spark, data_dir, stage_dir)
-    warehouse = open_warehouse(spark, warehouse_dir)
+    warehouse = prepare_warehouse(SourceTables(spark, data_dir), warehouse_dir, [RAW[EMPLOYEE]])
     with warehouse.update() as update:
-        adopt_raw_tables(update, SourceTables(spark, data_dir), EMPLOYEE)
         load_files(update, stage, stage.files(), [BULK_DOCUMENTS])
         update.take_over(RAW[EMPLOYEE])
     return metadata.document_sources(warehouse.read(RAW[EMPLOYEE], tracking=True))

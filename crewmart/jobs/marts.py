@@ -7,8 +7,9 @@ from crewmart.plans import marts
 from crewmart.plans.access import HR_ADMIN
 from crewmart.schemas import ALERT, ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW
 from crewmart.sources.tables import SourceTables, read_tables
-from crewmart.warehouse import reports
-from crewmart.warehouse.catalog import adopt_raw_tables, open_warehouse
+from crewmart.storage.store import Table
+from crewmart.warehouse.layout import ATTRITION_RISK, DEPT_PERFORMANCE
+from crewmart.warehouse.setup import prepare_warehouse
 
 
 def employee_profile(spark: SparkSession, data_dir: str, role: str = HR_ADMIN) -> DataFrame:
@@ -44,19 +45,14 @@ def attrition_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dept_performance(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Store headcount, average score and the numbers of low and top reviews per department."""
-    return _store(spark, data_dir, warehouse_dir, reports.DEPT_PERFORMANCE)
+    return _store(spark, data_dir, warehouse_dir, DEPT_PERFORMANCE)
 
 
 def attrition_risk(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Store every alert with its employee and a risk level from medium to critical."""
-    return _store(spark, data_dir, warehouse_dir, reports.ATTRITION_RISK)
+    return _store(spark, data_dir, warehouse_dir, ATTRITION_RISK)
 
 
-def _store(
-    spark: SparkSession, data_dir: str, warehouse_dir: Dir, report: reports.StoredReport
-) -> DataFrame:
-    warehouse = open_warehouse(spark, warehouse_dir)
-    with warehouse.update() as update:
-        adopt_raw_tables(update, SourceTables(spark, data_dir), *report.inputs)
-        reports.build_reports(update, [report])
-    return warehouse.read(report.table)
+def _store(spark: SparkSession, data_dir: str, warehouse_dir: Dir, report: Table) -> DataFrame:
+    source = SourceTables(spark, data_dir)
+    return prepare_warehouse(source, warehouse_dir, [report], rebuild=True).read(report)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewmart.jobs import Dir
 from crewmart.operators.frames import labelled, union_all
-from crewmart.plans import pay
+from crewmart.plans import marts, pay
 from crewmart.plans.access import ACCOUNT_ADMIN, HR_ADMIN, HR_ANALYST, as_role
-from crewmart.schemas import EMPLOYEE
+from crewmart.schemas import ALERT, DEPARTMENT, EMPLOYEE
 from crewmart.sources.tables import SourceTables, read_tables
 from crewmart.warehouse.layout import DIM_EMPLOYEE
-from crewmart.warehouse.setup import prepare_employee_dimension
+from crewmart.warehouse.setup import prepare_warehouse
 
 
 def masked_dim_employee(
@@ -21,11 +21,21 @@ def masked_dim_employee(
     roles: Sequence[str] = (ACCOUNT_ADMIN, HR_ADMIN, HR_ANALYST, "GUEST"),
 ) -> DataFrame:
     """Read the stored employee dimension once for each role. The stored salaries stay unmasked."""
-    warehouse = prepare_employee_dimension(SourceTables(spark, data_dir), warehouse_dir)
+    warehouse = prepare_warehouse(SourceTables(spark, data_dir), warehouse_dir, [DIM_EMPLOYEE])
     employees = warehouse.read(DIM_EMPLOYEE)
     return union_all(labelled(as_role(employees, role), role_name=role) for role in roles)
 
 
+def masked_employee_profile(
+    spark: SparkSession, data_dir: str, roles: Sequence[str] = (HR_ADMIN, HR_ANALYST)
+) -> DataFrame:
+    """Read the employee profile once for each role, to show that the mask holds through a view."""
+    tables = read_tables(spark, data_dir, EMPLOYEE, DEPARTMENT, ALERT)
+    return union_all(
+        labelled(marts.employee_profile(*tables, role), role_name=role) for role in roles
+    )
+
+
 def masked_salary_report(
     spark: SparkSession, data_dir: str, roles: Sequence[str] = (HR_ADMIN, HR_ANALYST)
 ) -> DataFrame:

@@ -4,8 +4,6 @@ A CSV file loads wholly or not at all. On its first run a job starts the warehou
 delivered raw tables and load history; later runs on the same warehouse carry on from there.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +11,20 @@ from crewmart.jobs import Dir
 from crewmart.operators.frames import row_count, union_all
 from crewmart.plans import metadata
 from crewmart.schemas import ALERT, ATTENDANCE, EMPLOYEE, REVIEW, Entity
-from crewmart.sources.loads import STANDING_CSV, STANDING_DOCUMENTS, STANDING_LOADS, Load
+from crewmart.sources.loads import STANDING_CSV, STANDING_DOCUMENTS, Load
 from crewmart.sources.stage import open_stage
 from crewmart.sources.tables import SourceTables
-from crewmart.storage.store import Store
 from crewmart.streaming.files import follow_stage
-from crewmart.warehouse.layout import DIM_EMPLOYEE, LOAD_HISTORY, RAW
-from crewmart.warehouse.reports import STANDARD_REPORTS
+from crewmart.warehouse.layout import (
+    DIM_EMPLOYEE,
+    FACT_ATTENDANCE,
+    FACT_PERFORMANCE,
+    LOAD_HISTORY,
+    RAW,
+    STANDARD_REPORTS,
+    STAR,
+)
 from crewmart.warehouse.setup import prepare_warehouse
-from crewmart.warehouse.star import FACTS
 
 
 def new_files_to_marts(
@@ -32,15 +35,12 @@ def new_files_to_marts(
     Returns the row count of each table that can grow, before and after the run.
     """
     source = SourceTables(spark, data_dir)
-    warehouse = prepare_warehouse(source, warehouse_dir, facts=FACTS, reports=STANDARD_REPORTS)
+    warehouse = prepare_warehouse(source, warehouse_dir, [LOAD_HISTORY, *STAR, *STANDARD_REPORTS])
     before = warehouse.snapshot()
-    _follow(warehouse, data_dir, stage_dir, STANDING_LOADS)
+    follow_stage(warehouse, open_stage(spark, data_dir, stage_dir))
     moments = {"rows_before": before, "rows_after": warehouse.snapshot()}
-    tables = [
-        *(RAW[entity] for entity in STANDING_CSV),
-        DIM_EMPLOYEE,
-        *(stored.table for stored in (*FACTS, *STANDARD_REPORTS)),
-    ]
+    raw_tables = [RAW[entity] for entity in STANDING_CSV]
+    tables = [*raw_tables, DIM_EMPLOYEE, FACT_ATTENDANCE, FACT_PERFORMANCE, *STANDARD_REPORTS]
     counts = union_all(
         row_count(snapshot.read(table), object_name=table.name, moment=moment)
         for table in tables
@@ -84,22 +84,28 @@ def stream_metadata_files(
 
     Returns every employee row with its document and the place that the document came from.
     """
-    warehouse = prepare_warehouse(SourceTables(spark, data_dir), warehouse_dir, raw=[EMPLOYEE])
-    _follow(warehouse, data_dir, stage_dir, [STANDING_DOCUMENTS])
-    return metadata.document_sources(warehouse.read(RAW[EMPLOYEE], tracking=True))
-
-
-def _follow(warehouse: Store, data_dir: str, stage_dir: Dir, loads: Sequence[Load]) -> None:
-    source = SourceTables(warehouse.spark, data_dir)
-    with warehouse.update() as update:
-        update.ensure(LOAD_HISTORY, linked=source.path("load_history"))
-    follow_stage(warehouse, open_stage(warehouse.spark, data_dir, stage_dir), loads)
+    employee = _follow(spark, data_dir, warehouse_dir, stage_dir, EMPLOYEE, STANDING_DOCUMENTS)
+    return metadata.document_sources(employee)
 
 
 def _follow_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir, stage_dir: Dir, entity: Entity
 ) -> DataFrame:
-    warehouse = prepare_warehouse(SourceTables(spark, data_dir), warehouse_dir, raw=[entity])
-    _follow(warehouse, data_dir, stage_dir, [STANDING_CSV[entity]])
-    from_files = warehouse.read(RAW[entity], tracking=True).where(F.col("file_path").isNotNull())
+    rows = _follow(spark, data_dir, warehouse_dir, stage_dir, entity, STANDING_CSV[entity])
+    from_files = rows.where(F.col("file_path").isNotNull())
     return from_files.select("file_path", *(field.name for field in entity.fields))
+
+
+def _follow(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: Dir,
+    stage_dir: Dir,
+    entity: Entity,
+    load: Load,
+) -> DataFrame:
+    """Run one standing load, and return the raw table it feeds with the origin of each row."""
+    source = SourceTables(spark, data_dir)
+    warehouse = prepare_warehouse(source, warehouse_dir, [LOAD_HISTORY, RAW[entity]])
+    follow_stage(warehouse, open_stage(spark, data_dir, stage_dir), [load])
+    return warehouse.read(RAW[entity], tracking=True)

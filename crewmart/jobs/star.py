@@ -9,10 +9,11 @@ from crewmart.jobs import Dir
 from crewmart.plans import star
 from crewmart.schemas import ATTENDANCE, DEPARTMENT, EMPLOYEE
 from crewmart.session import run_together
-from crewmart.sources.tables import SourceTables, read_tables
-from crewmart.warehouse import star as stored_star
+from crewmart.sources.tables import SourceTables
+from crewmart.storage.store import Table
+from crewmart.warehouse import layout
 from crewmart.warehouse.catalog import open_warehouse
-from crewmart.warehouse.layout import DIM_DATE, DIM_DEPARTMENT, FACT_ATTENDANCE
+from crewmart.warehouse.setup import prepare_warehouse
 
 FIRST_DAY = datetime.date(2025, 1, 1)
 LAST_DAY = datetime.date(2025, 1, 7)
@@ -20,30 +21,27 @@ LAST_DAY = datetime.date(2025, 1, 7)
 
 def dim_department(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Store every department row under a gap-free key, given in the order of the ids."""
-    with open_warehouse(spark, warehouse_dir).update() as update:
-        return stored_star.build_departments(update, *read_tables(spark, data_dir, DEPARTMENT))
+    return _build(spark, data_dir, warehouse_dir, layout.DIM_DEPARTMENT)
 
 
 def dim_employee(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Store every employee row under a gap-free key, given in the order of the ids."""
-    with open_warehouse(spark, warehouse_dir).update() as update:
-        return stored_star.build_employees(update, *read_tables(spark, data_dir, EMPLOYEE))
+    return _build(spark, data_dir, warehouse_dir, layout.DIM_EMPLOYEE)
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Store the calendar from the first to the last day with attendance."""
-    with open_warehouse(spark, warehouse_dir).update() as update:
-        return stored_star.build_calendar(update, *read_tables(spark, data_dir, ATTENDANCE))
+    return _build(spark, data_dir, warehouse_dir, layout.DIM_DATE)
 
 
 def fact_attendance(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Store attendance under its dimension keys and a gap-free key of its own."""
-    return _build_fact(spark, data_dir, warehouse_dir, stored_star.ATTENDANCE_FACT)
+    return _build(spark, data_dir, warehouse_dir, layout.FACT_ATTENDANCE)
 
 
 def fact_performance(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Store reviews under their dimension keys and a gap-free key of their own."""
-    return _build_fact(spark, data_dir, warehouse_dir, stored_star.REVIEW_FACT)
+    return _build(spark, data_dir, warehouse_dir, layout.FACT_PERFORMANCE)
 
 
 def star_monthly_attendance(
@@ -66,13 +64,21 @@ def star_week_attendance(
     return star.daily_attendance(*tables, first_day, last_day)
 
 
-def _build_fact(
-    spark: SparkSession, data_dir: str, warehouse_dir: Dir, fact: stored_star.Fact
+def calendar_range(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: Dir = None,
+    first_day: datetime.date = FIRST_DAY,
+    last_day: datetime.date = LAST_DAY,
 ) -> DataFrame:
-    warehouse = open_warehouse(spark, warehouse_dir)
-    with warehouse.update() as update:
-        stored_star.build_star(update, SourceTables(spark, data_dir).read, [fact])
-    return warehouse.read(fact.table)
+    """List the days that the stored calendar holds from ``first_day`` to ``last_day``."""
+    warehouse = prepare_warehouse(SourceTables(spark, data_dir), warehouse_dir, [layout.DIM_DATE])
+    return star.calendar_range(warehouse.read(layout.DIM_DATE), first_day, last_day)
+
+
+def _build(spark: SparkSession, data_dir: str, warehouse_dir: Dir, table: Table) -> DataFrame:
+    source = SourceTables(spark, data_dir)
+    return prepare_warehouse(source, warehouse_dir, [table], rebuild=True).read(table)
 
 
 def _attendance_star(
@@ -85,9 +91,10 @@ def _attendance_star(
     """
     if warehouse_dir:
         stored = open_warehouse(spark, warehouse_dir).snapshot()
-        facts = stored.read(FACT_ATTENDANCE, tracking=True)
-        return facts, stored.read(DIM_DEPARTMENT), stored.read(DIM_DATE)
-    department, employee, attendance = read_tables(spark, data_dir, DEPARTMENT, EMPLOYEE, ATTENDANCE)
+        facts = stored.read(layout.FACT_ATTENDANCE, tracking=True)
+        return facts, stored.read(layout.DIM_DEPARTMENT), stored.read(layout.DIM_DATE)
+    read = SourceTables(spark, data_dir).read
+    department, employee, attendance = read(DEPARTMENT), read(EMPLOYEE), read(ATTENDANCE)
     departments, employees = run_together(
         spark,
         lambda: star.dim_department(department).rows,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewmart.functions.numbers import ratio
+from crewmart.operators.frames import with_columns_once
 from crewmart.operators.joins import join_summary
 from crewmart.plans.common import memberships, review_totals
 from crewmart.storage.scratch import materialize
@@ -49,11 +50,9 @@ def theme_report(reviews: DataFrame, employee: DataFrame, themes: Sequence[str])
     listed = F.lit(list(themes)).cast("array<string>")
     mentioned = F.filter(listed, lambda theme: F.col("words").contains(_padded(theme)))
     # Every review also counts under the null theme, which gives the totals to compare with.
-    tagged = (
-        reviews.where(F.col("feedback").isNotNull())
-        .withColumn("words", F.explode(F.array(_spaced_words())))
-        .withColumn("theme", F.explode(F.array_append(mentioned, F.lit(None).cast("string"))))
-    )
+    theme = F.explode(F.array_append(mentioned, F.lit(None).cast("string")))
+    with_feedback = reviews.where(F.col("feedback").isNotNull())
+    tagged = with_columns_once(with_feedback, {"words": _spaced_words()}).withColumn("theme", theme)
     per_employee = materialize(review_totals(tagged, F.col("theme")), "mentions")
 
     is_total = F.col("theme").isNull()

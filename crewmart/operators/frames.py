@@ -1,6 +1,6 @@
 """Building and combining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +37,12 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns. Spark would repeat a plain expression in every later filter on it."""
+    named = [column.alias(name) for name, column in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
 def row_count(rows: DataFrame, **labels: str) -> DataFrame:
     """One row with the labels and ``row_count``, which is 0 for an empty input."""
     return labelled(rows.agg(F.count("*").alias("row_count")), **labels)

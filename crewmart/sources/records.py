@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crewmart.functions.documents import elements, is_object, parse_document, text_at
 from crewmart.functions.fields import fault, typed_value, without_tokens
+from crewmart.operators.frames import with_columns_once
 from crewmart.schemas import Entity
 
 # The spellings of "no value" in each file format.
@@ -43,11 +44,12 @@ def csv_fields(lines: DataFrame, entity: Entity) -> DataFrame:
     Each field gives a typed column and, as ``NAME_text``, its text unless that is a null token.
     """
     schema = ", ".join(f"{field.name}_text string" for field in entity.fields)
-    # As a generator the line is split once; Spark would repeat a plain expression in every
-    # filter on one of its fields.
-    fields = F.inline(F.array(F.from_csv("record_text", schema, _CSV_OPTIONS)))
-    records = lines.where((F.col("position") > 1) & (F.trim("record_text") != ""))
-    return _typed(records.select("*", fields), entity, CSV_NULL_TOKENS)
+    records = (
+        lines.where((F.col("position") > 1) & (F.trim("record_text") != ""))
+        .withColumn("fields", F.from_csv("record_text", schema, _CSV_OPTIONS))
+        .select(*lines.columns, "fields.*")
+    )
+    return _typed(records, entity, CSV_NULL_TOKENS)
 
 
 def csv_field_count() -> Column:
@@ -58,7 +60,7 @@ def csv_field_count() -> Column:
 
 def json_files(files: DataFrame) -> DataFrame:
     """One record per file, with the whole file as the variant ``document``."""
-    return files.withColumn("document", parse_document("file_text")).select(
+    return _parsed(files).select(
         "file_path",
         F.lit(None).cast("bigint").alias("position"),
         F.col("file_text").alias("record_text"),
@@ -75,7 +77,8 @@ def json_records(files: DataFrame, entity: Entity, keys: Sequence[str]) -> DataF
     """
     item = F.col("item")
     items = (
-        files.withColumn("items", elements(parse_document("file_text")))
+        _parsed(files)
+        .withColumn("items", elements(F.col("document")))
         .withColumn("unreadable", F.when(F.col("items").isNull(), F.col("file_text")))
         .select("file_path", "unreadable", F.posexplode_outer("items").alias("index", "item"))
         .where(F.col("index").isNotNull() | F.col("unreadable").isNotNull())
@@ -98,11 +101,16 @@ def json_records(files: DataFrame, entity: Entity, keys: Sequence[str]) -> DataF
     )
 
 
+def _parsed(files: DataFrame) -> DataFrame:
+    """Add each file's ``document``, after dealing the files out to all tasks."""
+    return files.repartition("file_path").withColumn("document", parse_document("file_text"))
+
+
 def _typed(records: DataFrame, entity: Entity, null_tokens: Sequence[str]) -> DataFrame:
     texts = {field: f"{field.name}_text" for field in entity.fields}
     cleaned = {text: without_tokens(F.col(text), null_tokens) for text in texts.values()}
     values = {field.name: typed_value(field, F.col(text)) for field, text in texts.items()}
-    return records.withColumns(cleaned).withColumns(values)
+    return with_columns_once(records.withColumns(cleaned), values)
 
 
 def _checked(records: DataFrame, entity: Entity) -> DataFrame:

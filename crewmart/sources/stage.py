@@ -21,6 +21,9 @@ from crewmart.storage.scratch import materialize
 # In a folder, files above this size are read by several tasks.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_MAX_BLOCK_BYTES = 256 * 1024
+_LINES_PER_BLOCK = 2_000
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -65,10 +68,26 @@ class Stage(ABC):
         """Those of ``files`` whose ``file_path`` is in ``wanted``, with their text."""
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """Every line of ``files``: ``file_path``, ``position`` from 1 and ``record_text``."""
-        numbered = F.posexplode(F.split("file_text", "\r?\n")).alias("index", "record_text")
-        return files.select("file_path", numbered).select(
-            "file_path", (F.col("index") + 1).cast("bigint").alias("position"), "record_text"
+        """Every line of ``files``: ``file_path``, ``position`` from 1 and ``record_text``.
+
+        Checking a line costs far more than moving it, and the files of one load tend to lie
+        together. So the files are first dealt out to all tasks, large ones in blocks of lines.
+        """
+        is_large = F.col("size_bytes") > _MAX_BLOCK_BYTES
+        pieces = F.when(is_large, F.split("file_text", "\n")).otherwise(F.array("file_text"))
+        starts = F.sequence(F.lit(1), F.size("pieces"), F.lit(_LINES_PER_BLOCK))
+
+        def block_from(start: Column) -> Column:
+            block = F.array_join(F.slice("pieces", start, _LINES_PER_BLOCK), "\n")
+            return F.struct(start.cast("bigint").alias("start"), block.alias("block"))
+
+        lines = F.posexplode(F.split("block", "\n")).alias("index", "line")
+        return (
+            files.select("file_path", pieces.alias("pieces"))
+            .select("file_path", F.inline(F.transform(starts, block_from)))
+            .repartition("file_path", "start")
+            .select("file_path", "start", lines)
+            .select("file_path", (F.col("start") + F.col("index")).alias("position"), _text("line"))
         )
 
 
@@ -130,7 +149,7 @@ class FolderStage(Stage):
             self._relative(uri).alias("file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
-            F.regexp_replace("value", r"\r\z", "").alias("record_text"),
+            _text("value"),
         )
         lines = materialize(text, "lines")
         blocks = lines.groupBy("file_path", "block").agg(
@@ -168,3 +187,8 @@ def open_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None)
     if stage_dir:
         return FolderStage(spark, stage_dir)
     return TableStage(spark, SourceTables(spark, data_dir).path("staged_file"))
+
+
+def _text(line: str) -> Column:
+    """A line without the carriage return of a CRLF ending."""
+    return F.rtrim(line, F.lit("\r")).alias("record_text")

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from crewmart.schemas import CHANGE_COLUMNS, EMPLOYEE, LOAD_HISTORY_COLUMNS, Entity, ddl
 from crewmart.session import accept_repeated_json_keys
-from crewmart.storage.files import Folder, escape_glob
+from crewmart.storage.files import escape_glob
+from crewmart.storage.store import Store
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -26,17 +27,24 @@ def parquet_stream(
 
 
 class SourceTables:
-    """A folder that holds each table as ``NAME.parquet``, a file or a folder of files."""
+    """A folder that holds each table as ``NAME.parquet``, a file or a folder of files.
+
+    The folder may also be a warehouse. Its raw tables are then read as they stand now, so every
+    report and check runs on a loaded warehouse just as on delivered tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         accept_repeated_json_keys(spark)
         self.spark = spark
-        self._folder = Folder(spark, str(folder)).uri
+        self._stored = Store(spark, str(folder)).snapshot()
 
     def path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        return f"{self._stored.root}/{name}.parquet"
 
     def read(self, entity: Entity) -> DataFrame:
+        for table in self._stored.tables():
+            if (table.layer, table.name) == ("raw", entity.name):
+                return self._stored.read(table)
         return self._scan(entity.name, entity.columns)
 
     def changes(self, entity: Entity) -> DataFrame:

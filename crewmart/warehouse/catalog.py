@@ -10,14 +10,10 @@ from crewmart.plans import marts
 from crewmart.plans.access import GRANTED_LAYERS, as_role
 from crewmart.schemas import ALERT, ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, Entity
 from crewmart.session import accept_repeated_json_keys
-from crewmart.sources.tables import SourceTables
 from crewmart.storage.scratch import scratch_path
 from crewmart.storage.store import Snapshot, Store, Update
 from crewmart.warehouse.layout import RAW
 
-# Gives the raw table of an entity, from a warehouse or straight from the delivered tables.
-RawReader = Callable[[Entity], DataFrame]
-
 
 @dataclass(frozen=True)
 class View:
@@ -47,16 +43,6 @@ def open_warehouse(spark: SparkSession, root: str | None = None) -> Store:
     return Store(spark, str(root or scratch_path(spark, "warehouse")), on_publish=register_names)
 
 
-def raw_reader(snapshot: Snapshot) -> RawReader:
-    return lambda entity: snapshot.read(RAW[entity])
-
-
-def adopt_raw_tables(update: Update, source: SourceTables, *entities: Entity) -> None:
-    """Let raw tables that the warehouse lacks start from the delivered ones, without a copy."""
-    for entity in entities:
-        update.ensure(RAW[entity], linked=source.path(entity.name))
-
-
 def visible_objects(snapshot: Snapshot, role: str) -> dict[tuple[str, str], DataFrame]:
     """The tables and views granted to ``role``, masked for it, by layer and name."""
     layers = GRANTED_LAYERS.get(role, ())

@@ -102,6 +102,9 @@ ATTRITION_RISK = Table(
     tracking=_bigints("alert_id"),
     key=("alert_id",),
 )
+STANDARD_REPORTS = (DEPT_PERFORMANCE, ATTRITION_RISK)
+
+# These reports are stored only in a warehouse on which their own job has run.
 MONTHLY_ATTENDANCE = Table(
     "mart",
     "monthly_attendance",

@@ -46,13 +46,18 @@ def load_files(update: Update, stage: Stage, files: DataFrame, loads: Sequence[L
     reports, the new records are carried into them as well.
     """
     tables = [TARGET_TABLES[load.target] for load in loads]
+    history = update.read(LOAD_HISTORY) if update.has(LOAD_HISTORY) else None
     for table in (*tables, LOAD_HISTORY, QUARANTINE):
         update.ensure(table)
     before = {entity: update.read(table) for entity, table in RAW.items() if table in tables}
+    loaded = {}
 
-    steps = [partial(_run_load, update, stage, files, load) for load in loads]
-    results = zip(tables, run_together(update.spark, *steps), strict=True)
-    loaded = {table: rows for table, rows in results if rows is not None}
+    def run(load: Load) -> None:
+        new_files = _new_files(stage, files, load, history)
+        if new_files is not None:
+            loaded[TARGET_TABLES[load.target]] = _load(update, stage, new_files, load)
+
+    run_together(update.spark, *(partial(run, load) for load in loads))
 
     if LANDED_DOCUMENTS in loaded and update.has(RAW[EMPLOYEE]):
         _attach_documents(update, loaded[LANDED_DOCUMENTS])
@@ -86,17 +91,23 @@ def load_totals(snapshot: Snapshot, loads: Sequence[Load]) -> DataFrame:
     return listed.join(totals, "target_table", "left").fillna(0)
 
 
-def _run_load(update: Update, stage: Stage, files: DataFrame, load: Load) -> DataFrame | None:
-    """Load one target. Return the rows it gained, or None if it has no new file."""
-    files = files.where(load.rule.matches())
-    history = update.read(LOAD_HISTORY).where(F.col("target_table") == load.target)
-    # Settled by path alone, so that the text of a file that is already loaded is never shuffled.
-    new_paths = materialize(absent_from(files.select("file_path"), history, ["file_path"]), "paths")
-    if new_paths.isEmpty():
-        return None
+def _new_files(
+    stage: Stage, files: DataFrame, load: Load, history: DataFrame | None
+) -> DataFrame | None:
+    """The files that ``load`` claims and has not taken yet; None if it is known to have none."""
+    claimed = files.where(load.rule.matches())
+    if history is None:
+        return claimed
+    taken = history.where(F.col("target_table") == load.target)
+    # Settled by path alone, so that a run with few new files does not shuffle the old ones' text.
+    paths = materialize(absent_from(claimed.select("file_path"), taken, ["file_path"]), "paths")
+    return None if paths.isEmpty() else stage.fetch(claimed, paths)
+
 
+def _load(update: Update, stage: Stage, files: DataFrame, load: Load) -> DataFrame:
+    """Parse ``files`` once for the table, the quarantine and the history. Return the new rows."""
     skips_file = load.on_error is OnError.SKIP_FILE
-    checked = load.read(stage, stage.fetch(files, new_paths))
+    checked = load.read(stage, files)
     if not skips_file:
         checked = checked.withColumn("record_text", F.when(is_bad(), F.col("record_text")))
     stamp = {
@@ -105,7 +116,7 @@ def _run_load(update: Update, stage: Stage, files: DataFrame, load: Load) -> Dat
         "loader_name": F.lit(load.loader_name),
     }
     with cached(checked) as records:
-        counts = deliveries.file_counts(new_paths, records)
+        counts = deliveries.file_counts(files, records)
         results = deliveries.with_load_result(counts, F.lit(skips_file)).withColumns(stamp)
         results = update.append(LOAD_HISTORY, results)
         if skips_file:

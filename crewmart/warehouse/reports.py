@@ -17,8 +17,15 @@ from crewmart.schemas import ALERT, ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, En
 from crewmart.session import run_together
 from crewmart.storage.scratch import materialize
 from crewmart.storage.store import Table, Update
-from crewmart.warehouse import layout
-from crewmart.warehouse.catalog import RawReader, raw_reader
+from crewmart.warehouse.layout import (
+    ATTRITION_RISK,
+    DEPT_PERFORMANCE,
+    MONTHLY_ATTENDANCE,
+    RAW,
+    TOP_ALERT,
+)
+
+RawReader = Callable[[Entity], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,14 +52,9 @@ class StoredReport:
     refresh: Callable[[Update, Deltas], None]
 
 
-def build_report(update: Update, report: StoredReport, read: RawReader) -> DataFrame:
+def build_report(update: Update, report: StoredReport) -> None:
     """Compute a report from the raw tables and store it, replacing an earlier one."""
-    return update.replace(report.table, report.define(*map(read, report.inputs)))
-
-
-def build_reports(update: Update, reports: Iterable[StoredReport]) -> None:
-    builds = [partial(build_report, update, report, raw_reader(update)) for report in reports]
-    run_together(update.spark, *builds)
+    update.replace(report.table, report.define(*map(_reader(update), report.inputs)))
 
 
 def refresh_reports(update: Update, deltas: Deltas) -> None:
@@ -70,9 +72,10 @@ def _refresh_dept_performance(update: Update, deltas: Deltas) -> None:
 
     A transfer thus updates both departments, and no department is summed up again.
     """
-    now, before = raw_reader(update), _reader_before(update, deltas)
+    now, before = _reader(update), _reader_before(update, deltas)
     if DEPARTMENT in deltas:
-        build_report(update, DEPT_PERFORMANCE, now)
+        report = marts.dept_performance(now(DEPARTMENT), now(EMPLOYEE), now(REVIEW))
+        update.replace(DEPT_PERFORMANCE, report)
         return
     touched = _distinct(delta.touched("employee_id") for delta in deltas.values())
 
@@ -80,28 +83,28 @@ def _refresh_dept_performance(update: Update, deltas: Deltas) -> None:
         employee, reviews = (with_keys_in(read(entity), touched) for entity in (EMPLOYEE, REVIEW))
         return marts.performance_totals(read(DEPARTMENT), employee, reviews)
 
-    stored = update.read(layout.DEPT_PERFORMANCE, tracking=True).drop("avg_score")
+    stored = update.read(DEPT_PERFORMANCE, tracking=True).drop("avg_score")
     totals = net_totals(["department_name"], [stored, contribution(now)], [contribution(before)])
-    update.replace(layout.DEPT_PERFORMANCE, marts.with_average_score(totals))
+    update.replace(DEPT_PERFORMANCE, marts.with_average_score(totals))
 
 
 def _refresh_attrition_risk(update: Update, deltas: Deltas) -> None:
     """Replace the rows of changed alerts, and those of the alerts of changed employees."""
-    now = raw_reader(update)
+    now = _reader(update)
     stale = [deltas[ALERT].touched("alert_id")] if ALERT in deltas else []
     if EMPLOYEE in deltas:
         edited = _distinct([deltas[EMPLOYEE].touched("employee_id")])
         stale.append(with_keys_in(now(ALERT), edited).select("alert_id"))
     touched = _distinct(stale)
     rows = marts.attrition_risk(now(EMPLOYEE), with_keys_in(now(ALERT), touched))
-    update.upsert(layout.ATTRITION_RISK, touched, rows)
+    update.upsert(ATTRITION_RISK, touched, rows)
 
 
 def _refresh_monthly_attendance(update: Update, deltas: Deltas) -> None:
     """Adjust the sums and counts of the touched months. A month left without records vanishes."""
     gained, lost = [], []
     if ATTENDANCE in deltas:
-        employee = raw_reader(update)(EMPLOYEE)
+        employee = update.read(RAW[EMPLOYEE])
         gained.append(marts.trend_totals(deltas[ATTENDANCE].added, employee))
         lost.append(marts.trend_totals(deltas[ATTENDANCE].removed, employee))
     if EMPLOYEE in deltas:
@@ -112,21 +115,25 @@ def _refresh_monthly_attendance(update: Update, deltas: Deltas) -> None:
     shifts = materialize(net_totals(marts.TREND_KEYS, gained, lost), "shifts")
 
     touched = shifts.select(*marts.TREND_KEYS)
-    stored = with_keys_in(update.read(layout.MONTHLY_ATTENDANCE, tracking=True), touched)
+    stored = with_keys_in(update.read(MONTHLY_ATTENDANCE, tracking=True), touched)
     totals = net_totals(marts.TREND_KEYS, [shifts, stored.select(*shifts.columns)])
     rows = marts.with_trend_rates(totals.where(F.col("attendance_rows") > 0))
-    update.upsert(layout.MONTHLY_ATTENDANCE, touched, rows)
+    update.upsert(MONTHLY_ATTENDANCE, touched, rows)
 
 
 def _refresh_top_alert(update: Update, deltas: Deltas) -> None:
     """Pick anew among the remaining alerts of each touched employee."""
     touched = _distinct([deltas[ALERT].touched("employee_id")])
-    alerts = with_keys_in(raw_reader(update)(ALERT), touched)
-    update.upsert(layout.TOP_ALERT, touched, marts.top_alert(alerts))
+    alerts = with_keys_in(update.read(RAW[ALERT]), touched)
+    update.upsert(TOP_ALERT, touched, marts.top_alert(alerts))
+
+
+def _reader(update: Update) -> RawReader:
+    return lambda entity: update.read(RAW[entity])
 
 
 def _reader_before(update: Update, deltas: Deltas) -> RawReader:
-    now = raw_reader(update)
+    now = _reader(update)
     return lambda entity: deltas[entity].before if entity in deltas else now(entity)
 
 
@@ -135,23 +142,20 @@ def _distinct(keys: Iterable[DataFrame]) -> DataFrame:
     return materialize(union_all(keys).distinct(), "touched")
 
 
-DEPT_PERFORMANCE = StoredReport(
-    layout.DEPT_PERFORMANCE,
-    marts.dept_performance,
-    (DEPARTMENT, EMPLOYEE, REVIEW),
-    _refresh_dept_performance,
-)
-ATTRITION_RISK = StoredReport(
-    layout.ATTRITION_RISK, marts.attrition_risk, (EMPLOYEE, ALERT), _refresh_attrition_risk
-)
-MONTHLY_ATTENDANCE = StoredReport(
-    layout.MONTHLY_ATTENDANCE,
-    lambda attendance, employee: marts.with_trend_rates(marts.trend_totals(attendance, employee)),
-    (ATTENDANCE, EMPLOYEE),
-    _refresh_monthly_attendance,
-)
-TOP_ALERT = StoredReport(layout.TOP_ALERT, marts.top_alert, (ALERT,), _refresh_top_alert)
+def _monthly_attendance(attendance: DataFrame, employee: DataFrame) -> DataFrame:
+    return marts.with_trend_rates(marts.trend_totals(attendance, employee))
 
-# Every warehouse stores the standard reports; the others are stored where a job asks for them.
-STANDARD_REPORTS = (DEPT_PERFORMANCE, ATTRITION_RISK)
-STORED_REPORTS = (*STANDARD_REPORTS, MONTHLY_ATTENDANCE, TOP_ALERT)
+
+STORED_REPORTS = (
+    StoredReport(
+        DEPT_PERFORMANCE,
+        marts.dept_performance,
+        (DEPARTMENT, EMPLOYEE, REVIEW),
+        _refresh_dept_performance,
+    ),
+    StoredReport(ATTRITION_RISK, marts.attrition_risk, (EMPLOYEE, ALERT), _refresh_attrition_risk),
+    StoredReport(
+        MONTHLY_ATTENDANCE, _monthly_attendance, (ATTENDANCE, EMPLOYEE), _refresh_monthly_attendance
+    ),
+    StoredReport(TOP_ALERT, marts.top_alert, (ALERT,), _refresh_top_alert),
+)

@@ -1,50 +1,45 @@
-"""The starting point of the incremental jobs."""
+"""Open a warehouse that holds what a job needs."""
 
 from collections.abc import Sequence
 from functools import partial
 
-from crewmart.schemas import DEPARTMENT, EMPLOYEE, Entity
 from crewmart.session import run_together
 from crewmart.sources.tables import SourceTables
-from crewmart.storage.store import Store
-from crewmart.warehouse.catalog import adopt_raw_tables, open_warehouse, raw_reader
-from crewmart.warehouse.layout import DIM_EMPLOYEE
-from crewmart.warehouse.reports import StoredReport, build_reports
-from crewmart.warehouse.star import Fact, build_employees, build_star
+from crewmart.storage.store import Store, Table, Update
+from crewmart.warehouse.catalog import open_warehouse
+from crewmart.warehouse.layout import LOAD_HISTORY, RAW, STAR
+from crewmart.warehouse.reports import STORED_REPORTS, build_report
+from crewmart.warehouse.star import STAR_SOURCES, build_star
+
+_DELIVERED = (*RAW.values(), LOAD_HISTORY)
+_SOURCES = STAR_SOURCES | {report.table: report.inputs for report in STORED_REPORTS}
 
 
 def prepare_warehouse(
-    source: SourceTables,
-    root: str | None,
-    raw: Sequence[Entity] = (),
-    facts: Sequence[Fact] = (),
-    reports: Sequence[StoredReport] = (),
+    source: SourceTables, root: str | None, tables: Sequence[Table], rebuild: bool = False
 ) -> Store:
-    """Open a warehouse that has the given raw tables, facts and reports, and all they depend on.
+    """Open the warehouse at ``root``, making sure that it has ``tables``.
 
-    What is missing is started from the delivered tables. What exists is left alone, so the first
-    run of a job sets the warehouse up and later runs carry on from it.
+    Raw tables and a load history that it lacks start from the delivered ones, without a copy.
+    Star tables and reports are built from the warehouse's raw tables: if they are missing, so that
+    later runs carry on from the first, or with ``rebuild`` in any case.
     """
     warehouse = open_warehouse(source.spark, root)
-    needed = [*raw, *(entity for report in reports for entity in report.inputs)]
-    for fact in facts:
-        needed += [DEPARTMENT, EMPLOYEE, fact.entity]
     with warehouse.update() as update:
-        adopt_raw_tables(update, source, *needed)
-        new_reports = [report for report in reports if not update.has(report.table)]
-        builds = [partial(build_reports, update, new_reports)]
-        if new_facts := [fact for fact in facts if not update.has(fact.table)]:
-            builds.append(
-                partial(build_star, update, raw_reader(update), new_facts, keep_dimensions=True)
-            )
-        run_together(source.spark, *builds)
+        due = [table for table in tables if rebuild or not update.has(table)]
+        inputs = [RAW[entity] for table in due for entity in _SOURCES.get(table, ())]
+        for table in _DELIVERED:
+            if table in due or table in inputs:
+                update.ensure(table, linked=source.path(table.name))
+        build_tables(update, due)
     return warehouse
 
 
-def prepare_employee_dimension(source: SourceTables, root: str | None) -> Store:
-    """Open a warehouse that has the employee dimension, building it only if it is missing."""
-    warehouse = prepare_warehouse(source, root, raw=[EMPLOYEE])
-    with warehouse.update() as update:
-        if not update.has(DIM_EMPLOYEE):
-            build_employees(update, raw_reader(update)(EMPLOYEE))
-    return warehouse
+def build_tables(update: Update, tables: Sequence[Table]) -> None:
+    """Build the star tables and stored reports among ``tables``, replacing earlier ones."""
+    builds = [
+        partial(build_report, update, report) for report in STORED_REPORTS if report.table in tables
+    ]
+    if star_tables := [table for table in tables if table in STAR]:
+        builds.append(partial(build_star, update, star_tables))
+    run_together(update.spark, *builds)

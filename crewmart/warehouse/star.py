@@ -16,7 +16,7 @@ from crewmart.schemas import ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, Entity
 from crewmart.session import run_together
 from crewmart.storage.scratch import materialize
 from crewmart.storage.store import Snapshot, Table, Update
-from crewmart.warehouse.catalog import RawReader, rewind_streams
+from crewmart.warehouse.catalog import rewind_streams
 from crewmart.warehouse.layout import (
     DIM_DATE,
     DIM_DEPARTMENT,
@@ -45,60 +45,42 @@ ATTENDANCE_FACT = Fact(FACT_ATTENDANCE, ATTENDANCE, star.attendance_facts)
 REVIEW_FACT = Fact(FACT_PERFORMANCE, REVIEW, star.review_facts)
 FACTS = (ATTENDANCE_FACT, REVIEW_FACT)
 
-
-def build_departments(update: Update, department: DataFrame) -> DataFrame:
-    return update.replace(
-        DIM_DEPARTMENT, _note_keys(update, DIM_DEPARTMENT, star.dim_department(department))
-    )
-
-
-def build_employees(update: Update, employee: DataFrame) -> DataFrame:
-    update.reset(DIMENSION_CHANGES)
-    rewind_streams(update)
-    return update.replace(
-        DIM_EMPLOYEE, _note_keys(update, DIM_EMPLOYEE, star.dim_employee(employee))
-    )
-
-
-def build_calendar(update: Update, attendance: DataFrame) -> DataFrame:
-    return update.replace(DIM_DATE, star.dim_date(attendance.select("attendance_date")))
+# The raw tables that each star table is built from.
+STAR_SOURCES = {
+    DIM_DEPARTMENT: (DEPARTMENT,),
+    DIM_EMPLOYEE: (EMPLOYEE,),
+    DIM_DATE: (ATTENDANCE,),
+    FACT_ATTENDANCE: (ATTENDANCE, EMPLOYEE, DEPARTMENT),
+    FACT_PERFORMANCE: (REVIEW, EMPLOYEE, DEPARTMENT),
+}
 
 
-def build_star(
-    update: Update, read: RawReader, facts: Sequence[Fact] = FACTS, keep_dimensions: bool = False
-) -> None:
-    """Write the dimensions and then ``facts`` from the raw tables, replacing earlier ones.
+def build_star(update: Update, tables: Sequence[Table] = STAR) -> None:
+    """Write star ``tables`` from the raw tables, dimensions first, replacing earlier ones.
 
-    With ``keep_dimensions``, stored employees and departments stay under the keys they have.
+    The star is always left consistent: a fact table brings along any dimension that is missing,
+    and a dimension that is numbered anew brings along the stored facts that point at it.
     """
-    dimensions = []
-    if not (keep_dimensions and update.has(DIM_DEPARTMENT)):
-        dimensions.append(partial(build_departments, update, read(DEPARTMENT)))
-    if not (keep_dimensions and update.has(DIM_EMPLOYEE)):
-        dimensions.append(partial(build_employees, update, read(EMPLOYEE)))
-    if ATTENDANCE_FACT in facts:
-        dimensions.append(partial(build_calendar, update, read(ATTENDANCE)))
-    run_together(update.spark, *dimensions)
-    keys = star.key_lookup(read(EMPLOYEE), update.read(DIM_EMPLOYEE), update.read(DIM_DEPARTMENT))
-
-    def build(fact: Fact) -> None:
-        for table in (fact.table, PENDING[fact.entity], FACT_LOADS[fact.entity]):
-            update.reset(table)
-        last_key = _append_facts(update, fact, read(fact.entity), keys, after=0)
-        update.marks[f"{fact.table.name}.last_built_key"] = last_key
-
-    run_together(update.spark, *(partial(build, fact) for fact in facts))
+    replaced = [table for table in tables if update.has(table)]
+    facts = [
+        fact
+        for fact in FACTS
+        if fact.table in tables
+        or (update.has(fact.table) and any(parent in replaced for parent in _parents(fact.table)))
+    ]
+    missing = {parent for fact in facts for parent in _parents(fact.table) if not update.has(parent)}
+    dimensions = [table for table in DIMENSIONS if table in tables or table in missing]
+    run_together(update.spark, *(partial(_build_dimension, update, table) for table in dimensions))
+    if facts:
+        _build_facts(update, facts)
+    rewind_streams(update)
 
 
 def check_star(snapshot: Snapshot) -> DataFrame:
     """One row per star table on its size, its own key and its orphaned rows."""
 
     def summary(table: Table) -> DataFrame:
-        parents = {
-            _key_of(dimension): snapshot.read(dimension)
-            for dimension in DIMENSIONS
-            if dimension is not table and _key_of(dimension) in table.columns
-        }
+        parents = {_key_of(parent): snapshot.read(parent) for parent in _parents(table)}
         found = quality.key_summary(snapshot.read(table), _key_of(table), parents)
         return labelled(found, object_name=table.name)
 
@@ -161,6 +143,29 @@ def cycle_log(snapshot: Snapshot) -> DataFrame:
     return union_all(log(fact) for fact in FACTS if snapshot.has(fact.table))
 
 
+def _build_dimension(update: Update, table: Table) -> None:
+    rows = update.read(RAW[STAR_SOURCES[table][0]])
+    if table is DIM_DATE:
+        update.replace(table, star.dim_date(rows.select("attendance_date")))
+    elif table is DIM_DEPARTMENT:
+        update.replace(table, _note_keys(update, table, star.dim_department(rows)))
+    else:
+        update.replace(table, _note_keys(update, table, star.dim_employee(rows)))
+        update.reset(DIMENSION_CHANGES)
+
+
+def _build_facts(update: Update, facts: Sequence[Fact]) -> None:
+    keys = star.key_lookup(*map(update.read, (RAW[EMPLOYEE], DIM_EMPLOYEE, DIM_DEPARTMENT)))
+
+    def build(fact: Fact) -> None:
+        for table in (fact.table, PENDING[fact.entity], FACT_LOADS[fact.entity]):
+            update.reset(table)
+        last_key = _append_facts(update, fact, update.read(RAW[fact.entity]), keys, after=0)
+        update.marks[f"{fact.table.name}.last_built_key"] = last_key
+
+    run_together(update.spark, *(partial(build, fact) for fact in facts))
+
+
 def _load_fact(update: Update, fact: Fact, arrived: DataFrame | None, cycle: int) -> None:
     entity = fact.entity
     candidates = update.read(PENDING[entity])
@@ -205,6 +210,11 @@ def _key_of(table: Table) -> str:
     return next(iter(table.columns))
 
 
+def _parents(table: Table) -> list[Table]:
+    """The dimensions whose keys ``table`` holds."""
+    return [other for other in DIMENSIONS if other is not table and _key_of(other) in table.columns]
+
+
 def _last_key(update: Update, table: Table) -> int:
     return update.marks[f"{table.name}.last_key"]
 
