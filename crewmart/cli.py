@@ -47,8 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result to this new Parquet folder")
         _spark, _data_dir, *options = inspect.signature(job).parameters.values()
         for option in options:
+            flag = "--" + option.name.replace("_", "-")
             form = _OPTION_FORMS.get(option.annotation, {})
-            command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **form)
+            command.add_argument(flag, default=option.default, **form)
     return parser
 
 

@@ -6,7 +6,8 @@ WITH days AS (
     GROUP BY ALL
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY attendance_date)
-            - row_number() OVER (PARTITION BY employee_id, is_absent ORDER BY attendance_date) AS run
+            - row_number() OVER (PARTITION BY employee_id, is_absent ORDER BY attendance_date)
+              AS run
     FROM days
 )
 SELECT employee_id, min(attendance_date) AS first_date, max(attendance_date) AS last_date,

@@ -31,7 +31,8 @@ new_records AS MATERIALIZED (
     JOIN (SELECT employee_id FROM employee UNION ALL FROM newcomers) USING (employee_id)
     JOIN department d ON d.department_name = s.department
     UNION ALL SELECT 'attrition_risk' FROM staff JOIN new_alerts USING (employee_id)
-    UNION ALL SELECT 'attrition_risk' FROM staff JOIN attrition_alert USING (employee_id) WHERE is_new
+    UNION ALL
+    SELECT 'attrition_risk' FROM staff JOIN attrition_alert USING (employee_id) WHERE is_new
 )
 SELECT object_name, row_count AS rows_before,
        row_count + (SELECT count(*) FROM gains g WHERE g.object_name = o.object_name) AS rows_after

@@ -1,0 +1,19 @@
+"""Housekeeping for a warehouse that incremental jobs have been writing to."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crewmart.warehouse.catalog import open_warehouse
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str, max_folders: int = 24) -> DataFrame:
+    """Rewrite the tables of the warehouse ``data_dir`` that have grown too many folders.
+
+    Returns the folders that no table uses any more. Nothing is deleted, because a reader may
+    still be at work on them; hand them to the retention policy of the storage.
+    """
+    warehouse = open_warehouse(spark, data_dir)
+    for table in warehouse.snapshot().tables():
+        with warehouse.update() as update:
+            if len(update.folders(table)) > max_folders:
+                update.compact(table)
+    return spark.createDataFrame([(path,) for path in warehouse.unused_folders()], "folder string")

@@ -52,7 +52,8 @@ def fit_forecast(history: DataFrame) -> Model:
     if examples < _MIN_EXAMPLES or not baseline_error:
         return CARRY_FORWARD
     regression = LinearRegression(labelCol="actual_score", solver="normal", regParam=0.001)
-    fitted = regression.fit(training.select(feature_vector([*map(F.col, FEATURES)]), "actual_score"))
+    features = feature_vector([F.col(name) for name in FEATURES])
+    fitted = regression.fit(training.select(features, "actual_score"))
     error = fitted.summary.rootMeanSquaredError
     if examples * (baseline_error**2 - error**2) <= _CHANCE_GAIN * error**2:
         return CARRY_FORWARD

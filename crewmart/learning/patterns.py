@@ -40,7 +40,8 @@ def fit_patterns(habits: DataFrame, clusters: int) -> Model:
     with cached(habits.select(feature_vector([*map(scaling.scaled, FEATURES)]))) as points:
         attempts = []
         for seed in range(_MAX_STARTS):
-            fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
+            # Only the row solver copes with fewer distinct points than clusters.
+            fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points)
             sizes = fitted.summary.clusterSizes
             unexplained = fitted.summary.trainingCost / (sum(sizes) * varying)
             centres = sorted(centre.tolist() for centre in fitted.clusterCenters())

@@ -27,7 +27,8 @@ FUNCTION_WORDS = """
 
 def discover_themes(reviews: DataFrame, count: int) -> list[str]:
     """The ``count`` key phrases that the most reviews use, among those that recur."""
-    boundary = rf" (?:(?:\||{'|'.join(FUNCTION_WORDS)}) )+"
+    # The repeat is possessive, or a long run of function words would overflow the JVM's stack.
+    boundary = rf" (?:(?:\||{'|'.join(FUNCTION_WORDS)}) )++"
     phrases = F.array_distinct(F.split(_spaced_words(), boundary))
     most_used = (
         reviews.select(F.explode(phrases).alias("phrase"))

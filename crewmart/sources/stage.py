@@ -115,10 +115,10 @@ class TableStage(Stage):
 
 
 class FolderStage(Stage):
-    """UTF-8 files in a folder tree. Spark passes over names that start with ``_`` or ``.``.
+    """UTF-8 files in a folder tree.
 
-    Spark's readers take a list of paths, so the names of the files to read are collected. Their
-    contents never are.
+    Spark does not see files of zero bytes, or names that start with ``_`` or ``.``. Its readers
+    take a list of paths, so the names of the files to read are collected; their contents never are.
     """
 
     def __init__(self, spark: SparkSession, root: str):

@@ -66,14 +66,11 @@ class Snapshot:
     def tables(self) -> list[Table]:
         return [Table(**entry["table"]) for _, entry in sorted(self._tables.items())]
 
-    def folders(self) -> set[str]:
-        """The folders, relative to the root, that the tables are read from."""
-        return {
-            f"{folder}/{kind}/part={part}"
-            for folder, entry in self._tables.items()
-            for kind in ("rows", "replaced")
-            for part in entry[kind]
-        }
+    def folders(self, table: Table) -> list[str]:
+        """The folders, relative to the root, that ``table`` is read from."""
+        entry = self._tables[table.folder]
+        kinds = ("rows", "replaced")
+        return [f"{table.folder}/{kind}/part={part}" for kind in kinds for part in entry[kind]]
 
     def read(self, table: Table, tracking: bool = False) -> DataFrame:
         """The rows of ``table``. Later changes to the store do not affect the result."""
@@ -223,7 +220,8 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders that hold superseded or unpublished rows, for a retention policy to act on."""
         written = self._folder.find("*/*/{rows,replaced}/part=*")
-        used = self.snapshot().folders()
+        snapshot = self.snapshot()
+        used = {folder for table in snapshot.tables() for folder in snapshot.folders(table)}
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
     def _published_state(self) -> dict:

@@ -68,7 +68,7 @@ def build_star(update: Update, tables: Sequence[Table] = STAR) -> None:
         if fact.table in tables
         or (update.has(fact.table) and any(parent in replaced for parent in _parents(fact.table)))
     ]
-    missing = {parent for fact in facts for parent in _parents(fact.table) if not update.has(parent)}
+    missing = {table for fact in facts for table in _parents(fact.table) if not update.has(table)}
     dimensions = [table for table in DIMENSIONS if table in tables or table in missing]
     run_together(update.spark, *(partial(_build_dimension, update, table) for table in dimensions))
     if facts:
@@ -132,7 +132,7 @@ def appended_facts(snapshot: Snapshot, fact: Fact) -> DataFrame:
 
 
 def cycle_log(snapshot: Snapshot) -> DataFrame:
-    """Every record that a cycle took: when it arrived and, unless it still waits, when it loaded."""
+    """Every record that a cycle took: when it arrived and, unless it waits, when it loaded."""
 
     def log(fact: Fact) -> DataFrame:
         loaded = snapshot.read(FACT_LOADS[fact.entity])
@@ -178,8 +178,9 @@ def _load_fact(update: Update, fact: Fact, arrived: DataFrame | None, cycle: int
 
     def extend_calendar() -> None:
         if fact is ATTENDANCE_FACT:
-            days = update.read(DIM_DATE).select("full_date")
-            update.replace(DIM_DATE, star.dim_date(days.union(candidates.select("attendance_date"))))
+            known_days = update.read(DIM_DATE).select("full_date")
+            new_days = candidates.select("attendance_date")
+            update.replace(DIM_DATE, star.dim_date(known_days.union(new_days)))
 
     def look_up_keys() -> Lookup:
         wanted = candidates.select("employee_id")

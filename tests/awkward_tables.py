@@ -24,7 +24,8 @@ DOCUMENTS = [
     '{"skills": "Welding", "yearsExperience": true, "": 1}',
     '{"Skills": ["Welding"], "yearsExperience": -2.5, "a.b\\u00e9": {"c": 1}}',
     '{"skills": ["Welding", "Welding", " welding", null, 7, true], "yearsExperience": "4.5"}',
-    '{"skills": ["a\\"b\\n", "null", ["x", 1], {"k": "é"}], "yearsExperience": 9223372036854775808}',
+    '{"skills": ["a\\"b\\n", "null", ["x", 1], {"k": "é"}]}',
+    '{"yearsExperience": 9223372036854775808}',
     ' {"skills": ["Sorting", "7"],\n "certifications": ["Card"], "yearsExperience": " 3"}\n',
 ]
 
@@ -80,10 +81,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return pick([1, 1, None, 41, 42, pick(EMPLOYEE_IDS), pick(EMPLOYEE_IDS), pick(range(12))])
 
     def employee(ids):
+        address = f"{pick('Pp')}{pick(range(40))}@x.example "
         return (
             pick(ids),
             pick(["Ana", "Zoë", "￮", "𠮷", None]),
-            pick([None, "", " ", "É@x.example", "é@x.example"] + [f"{pick('Pp')}{pick(range(40))} "] * 9),
+            pick([None, "", " ", "É@x.example", "é@x.example"] + [address] * 9),
             pick(DEPARTMENTS),
             pick(["Clerk", "Clerk", "Fitter", None]),
             pick(["ACTIVE"] * 5 + ["INACTIVE", "INACTIVE", "active", "ACTIVE ", None]),
@@ -178,7 +180,8 @@ def awkward_files(chance: random.Random) -> dict[str, str]:
 
     def line(kinds, fault_rate):
         cells = [
-            pick((BAD_CELLS if chance.random() < fault_rate else GOOD_CELLS)[kind]) for kind in kinds
+            pick((BAD_CELLS if chance.random() < fault_rate else GOOD_CELLS)[kind])
+            for kind in kinds
         ]
         if not fault_rate and kinds[2] == "number":
             cells[2] = "75"

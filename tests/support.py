@@ -67,6 +67,16 @@ def write_tables(data_dir: Path, **tables: Sequence[tuple] | pa.Table) -> str:
     return str(data_dir)
 
 
+def staged(files: dict[str, str]) -> list[tuple]:
+    """Rows of the ``staged_file`` table for texts by path."""
+    return [(path, "2025-04-01", text) for path, text in files.items()]
+
+
+def plan_of(result: DataFrame) -> str:
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
 def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a statement over a data folder."""
     with duckdb.connect() as database:
@@ -88,7 +98,8 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert result.dtypes == columns, (result.dtypes, columns)
     actual = result.collect()
     if "source_path" in result.columns:
-        actual, expected = ([_with_plain_document(row) for row in rows] for rows in (actual, expected))
+        actual = [_with_plain_document(row) for row in actual]
+        expected = [_with_plain_document(row) for row in expected]
     assert_same_rows(actual, expected)
 
 
@@ -129,4 +140,6 @@ def _same_cell(got, wanted) -> bool:
 def _with_plain_document(row: tuple) -> tuple:
     """Give an attached document, the last cell, one layout. A kept one must stay as it was."""
     _id, _name, source_path, *_, document = row
-    return (*row[:-1], json.dumps(json.loads(document), sort_keys=True) if source_path else document)
+    if source_path:
+        document = json.dumps(json.loads(document), sort_keys=True)
+    return (*row[:-1], document)

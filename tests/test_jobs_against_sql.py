@@ -1,5 +1,6 @@
 """Every job that has a SQL statement must return its columns, types and rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from crewmart.cli import find_jobs
 from crewmart.jobs.sql import STATEMENT_FILES
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, plan_of, write_tables
 
 JOBS = {name: job for name, job in find_jobs().items() if name in STATEMENT_FILES}
 
@@ -38,7 +39,9 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
         session = spark.newSession()
         for key, value in SETTINGS[data_set].items():
             session.conf.set(key, value)
-        assert_matches_sql(JOBS[name](session, data_dir), name, data_dir)
+        result = JOBS[name](session, data_dir)
+        assert_matches_sql(result, name, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
     selected = {item.name for item in request.session.items}
     names = [name for name in JOBS if f"test_job_matches_its_sql[{data_set}-{name}]" in selected]
