@@ -70,7 +70,7 @@ def texts_at(document: Column, key: str) -> Column:
 def strings_at(document: Column, key: str) -> Column:
     """Only those elements of an array that are JSON strings."""
     values = F.try_variant_get(document, f"$.{key}", "array<variant>")
-    strings = F.filter(values, lambda value: F.schema_of_variant(value) == "STRING")
+    strings = F.filter(values, lambda value: F.to_json(value).startswith('"'))
     return strings.cast("array<string>")
 
 

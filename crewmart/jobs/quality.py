@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewmart.operators.frames import labelled, row_count, union_all
 from crewmart.plans import identity, metadata, quality
@@ -43,8 +44,12 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that name an employee or a department that does not exist."""
     read = SourceTables(spark, data_dir).read
     return union_all(
-        labelled(quality.orphans(read(child), column, read(parent), key), source_table=child.label)
-        for child, column, parent, key in FOREIGN_KEYS
+        quality.orphans(read(child), column, read(parent), parent_column).select(
+            F.lit(child.label).alias("source_table"),
+            F.col(column).cast("string").alias("missing_value"),
+            "row_count",
+        )
+        for child, column, parent, parent_column in FOREIGN_KEYS
     )
 
 

@@ -15,6 +15,7 @@ from crewmart.sources.loads import STANDING_CSV, STANDING_DOCUMENTS, Load
 from crewmart.sources.stage import open_stage
 from crewmart.sources.tables import SourceTables
 from crewmart.streaming.files import follow_stage
+from crewmart.streaming.runner import ALL_AT_ONCE
 from crewmart.warehouse.layout import (
     DIM_EMPLOYEE,
     FACT_ATTENDANCE,
@@ -37,7 +38,8 @@ def new_files_to_marts(
     source = SourceTables(spark, data_dir)
     warehouse = prepare_warehouse(source, warehouse_dir, [LOAD_HISTORY, *STAR, *STANDARD_REPORTS])
     before = warehouse.snapshot()
-    follow_stage(warehouse, open_stage(spark, data_dir, stage_dir))
+    # The star goes by the order of the paths, which only a single batch sees in full.
+    follow_stage(warehouse, open_stage(spark, data_dir, stage_dir), pace=ALL_AT_ONCE)
     moments = {"rows_before": before, "rows_after": warehouse.snapshot()}
     raw_tables = [RAW[entity] for entity in STANDING_CSV]
     tables = [*raw_tables, DIM_EMPLOYEE, FACT_ATTENDANCE, FACT_PERFORMANCE, *STANDARD_REPORTS]

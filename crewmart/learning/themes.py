@@ -26,10 +26,16 @@ FUNCTION_WORDS = """
 
 
 def discover_themes(reviews: DataFrame, count: int) -> list[str]:
-    """The ``count`` key phrases that the most reviews use, among those that recur."""
-    # The repeat is possessive, or a long run of function words would overflow the JVM's stack.
-    boundary = rf" (?:(?:\||{'|'.join(FUNCTION_WORDS)}) )++"
-    phrases = F.array_distinct(F.split(_spaced_words(), boundary))
+    """The ``count`` recurring key phrases that the most reviews use, less any redundant ones.
+
+    A phrase that contains a more common one, such as "slow stock count", is no theme of its own.
+    """
+    tokens = F.transform(
+        F.split(_spaced_words(), " "),
+        lambda token: F.when(token.isin(FUNCTION_WORDS), "|").otherwise(token),
+    )
+    runs = F.split(F.array_join(tokens, " "), r"\|")
+    phrases = F.array_distinct(F.transform(runs, lambda run: F.trim(run)))
     most_used = (
         reviews.select(F.explode(phrases).alias("phrase"))
         .where(F.col("phrase").contains(" "))
@@ -38,7 +44,11 @@ def discover_themes(reviews: DataFrame, count: int) -> list[str]:
         .where(F.col("count") > 1)
         .orderBy(F.desc("count"), "phrase")
     )
-    return [row.phrase for row in most_used.take(count)]
+    themes = []
+    for phrase, _ in most_used.take(count):
+        if not any(f" {theme} " in f" {phrase} " for theme in themes):
+            themes.append(phrase)
+    return themes
 
 
 def theme_report(reviews: DataFrame, employee: DataFrame, themes: Sequence[str]) -> DataFrame:
@@ -48,13 +58,13 @@ def theme_report(reviews: DataFrame, employee: DataFrame, themes: Sequence[str])
     ``department_lift`` is how many times more often the department's reviews mention the theme
     than reviews do in general.
     """
-    listed = F.lit(list(themes)).cast("array<string>")
-    mentioned = F.filter(listed, lambda theme: F.col("words").contains(_padded(theme)))
+    padded = F.lit([f" {theme} " for theme in themes]).cast("array<string>")
+    mentioned = F.filter(padded, lambda theme: F.col("words").contains(theme))
     # Every review also counts under the null theme, which gives the totals to compare with.
-    theme = F.explode(F.array_append(mentioned, F.lit(None).cast("string")))
+    tags = F.explode(F.array_append(mentioned, F.lit(None).cast("string")))
     with_feedback = reviews.where(F.col("feedback").isNotNull())
-    tagged = with_columns_once(with_feedback, {"words": _spaced_words()}).withColumn("theme", theme)
-    per_employee = materialize(review_totals(tagged, F.col("theme")), "mentions")
+    tagged = with_columns_once(with_feedback, {"words": _spaced_words()}).withColumn("tag", tags)
+    per_employee = materialize(review_totals(tagged, F.trim("tag").alias("theme")), "mentions")
 
     is_total = F.col("theme").isNull()
     average = ratio(F.sum("score_sum"), F.sum("scored_reviews"))
@@ -95,7 +105,3 @@ def _spaced_words() -> Column:
     enclosed = F.concat(F.lit("."), F.lower("feedback"), F.lit("."))
     marked = F.regexp_replace(enclosed, r"[^\p{L}\p{M}\p{N}' -]+", " | ")
     return F.regexp_replace(marked, "  +", " ")
-
-
-def _padded(phrase: Column) -> Column:
-    return F.concat(F.lit(" "), phrase, F.lit(" "))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from crewmart.storage.scratch import materialize
 
-# At three 64-bit numbers a row, this many rows are about 64 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key with this share of the rows is spread over all tasks.
 HOT_KEY_SHARE = 0.005
@@ -30,24 +29,23 @@ class Lookup:
         self.rows = materialize(rows, "lookup")
         threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         broadcasts_allowed = not threshold.startswith("-")
-        self._broadcast = broadcasts_allowed and self.rows.count() <= MAX_BROADCAST_ROWS
+        self._broadcast = broadcasts_allowed and _bytes_in_memory(self.rows) <= MAX_BROADCAST_BYTES
 
-    def join_to(self, facts: DataFrame, numbers: Sequence[str]) -> DataFrame:
-        """Inner join that gives ``facts`` the lookup's numeric columns ``numbers``.
+    def join_to(self, facts: DataFrame) -> DataFrame:
+        """The inner join of ``facts`` with the lookup.
 
         A small lookup is broadcast. With a large one, the facts of hot keys are dealt out to all
         tasks, and only the lookup rows of those keys are copied to each.
         """
-        lookup = self.rows.select(self.key, *numbers)
         if self._broadcast:
-            return facts.join(F.broadcast(lookup), self.key)
+            return facts.join(F.broadcast(self.rows), self.key)
         salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         is_hot = F.col(self.key).isin(hot_key_candidates(facts, self.key, HOT_KEY_SHARE))
         one_salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         return (
             facts.withColumn("salt", one_salt)
-            .join(lookup.withColumn("salt", F.explode(every_salt)), [self.key, "salt"])
+            .join(self.rows.withColumn("salt", F.explode(every_salt)), [self.key, "salt"])
             .drop("salt")
         )
 
@@ -81,3 +79,10 @@ def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     """
     known = stored.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
     return batch.join(known, list(keys), "left_anti")
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    """Measure rows of plain values: a word for the row and for each cell, plus the texts."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, type_ in rows.dtypes if type_ == "string"]
+    row_size = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
+    return rows.agg(F.zeroifnull(F.sum(row_size))).first()[0]

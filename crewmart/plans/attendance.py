@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewmart.functions.bitsets import WORD_SIZE, bit_of, count_from, word_of
 from crewmart.functions.dates import month_start
 from crewmart.functions.rules import is_absent, is_present
-from crewmart.operators.joins import hot_key_candidates
+from crewmart.operators.joins import Lookup, hot_key_candidates
 from crewmart.plans.common import memberships
 from crewmart.storage.scratch import materialize
 
@@ -21,24 +22,35 @@ _GRAINS = ["DEPARTMENT_MONTH", "DEPARTMENT", "MONTH", "TOTAL"]
 def absence_spells(attendance: DataFrame) -> DataFrame:
     """Each employee's unbroken runs of days on which every record says absent.
 
-    Days without a record, such as weekends, do not break a run. Records are reduced to days
-    first, so the window holds one row per calendar day at most.
+    Days without a record, such as weekends, do not break a run. Records are first reduced to one
+    bit per day, so the window holds one row for every 64 days, however many records there are.
     """
-    days = (
-        attendance.dropna(subset=["employee_id", "attendance_date"])
-        .groupBy("employee_id", "attendance_date")
-        .agg(F.bool_and(F.coalesce(is_absent(), F.lit(False))).alias("absent"))
+    day = F.unix_date("attendance_date")
+    words = (
+        attendance.where(F.col("employee_id").isNotNull() & day.isNotNull())
+        .groupBy("employee_id", word_of(day).alias("word"))
+        .agg(
+            F.bit_or(bit_of(day)).alias("recorded"),
+            F.bit_or(F.when(is_absent(), 0).otherwise(bit_of(day))).alias("attended"),
+        )
+    )
+    so_far = Window.partitionBy("employee_id").orderBy("word")
+    place = F.col("place")
+    absent_days = (
+        words.withColumn("attended_days", F.sum(F.bit_count("attended")).over(so_far))
+        .withColumn("absent", F.col("recorded").bitwiseXOR(F.col("attended")))
+        .where(F.col("absent") != 0)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))))
+        .where(F.bit_get("absent", place) == 1)
     )
-    so_far = Window.partitionBy("employee_id").orderBy("attendance_date")
-    # The days of one spell have the same number of other days before them.
-    spell = F.count_if(~F.col("absent")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    # The days of one spell have the same number of attended days before them.
+    spell = F.col("attended_days") - count_from(F.col("attended"), place)
+    date = F.date_from_unix_date(F.col("word") * WORD_SIZE + place)
     return (
-        days.withColumn("spell", spell)
-        .where("absent")
-        .groupBy("employee_id", "spell")
+        absent_days.groupBy("employee_id", spell.alias("spell"))
         .agg(
-            F.min("attendance_date").alias("first_date"),
-            F.max("attendance_date").alias("last_date"),
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
             F.count("*").alias("absent_days"),
         )
         .drop("spell")
@@ -77,13 +89,12 @@ def hours_quantiles(
     Hours can take fewer than 20,000 values. A histogram of them is as small as a sketch and as
     easy to merge, and its quantiles are exact.
     """
+    timed = attendance.where(F.col("working_hours").isNotNull())
     histogram = (
-        attendance.where(F.col("working_hours").isNotNull())
-        .groupBy("employee_id", "working_hours")
-        .count()
-        .join(memberships(employee), "employee_id")
+        Lookup(memberships(employee), "employee_id")
+        .join_to(timed.select("attendance_id", "employee_id", "working_hours"))
         .groupBy("department", "working_hours")
-        .agg(F.sum("count").alias("records"))
+        .agg(F.count("*").alias("records"))
     )
     department = Window.partitionBy("department")
     running = histogram.withColumns(

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewmart.functions.bitsets import bit_of, word_of
 from crewmart.functions.numbers import exact_sum
 from crewmart.operators.frames import labelled, union_all
-from crewmart.operators.joins import join_summary
 from crewmart.storage.scratch import materialize
 
 
@@ -26,11 +26,10 @@ def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
 
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
     """Each non-null value of ``column`` that no parent has, with the number of its rows."""
-    used = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    named = rows.where(F.col(column).isNotNull())
+    used = named.groupBy(column).agg(F.count("*").alias("row_count"))
     known = parents.select(F.col(parent_column).alias(column)).distinct()
-    return used.join(known, column, "left_anti").select(
-        F.col(column).cast("string").alias("missing_value"), F.col("count").alias("row_count")
-    )
+    return used.join(known, column, "left_anti")
 
 
 def key_summary(rows: DataFrame, key: str, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,20 +38,30 @@ def key_summary(rows: DataFrame, key: str, dimensions: Mapping[str, DataFrame])
     It has the extent of the table's own ``key``, the number of rows with a key that is missing
     from its dimension, and the highest review score if the table has scores.
     """
+    missing = {name: orphans(rows, name, dimension, name) for name, dimension in dimensions.items()}
     is_orphan = F.lit(False)
-    for column, dimension in dimensions.items():
-        known = dimension.select(column).distinct().withColumn(f"{column}_known", F.lit(True))
-        rows = join_summary(rows, known, [column], "left")
-        is_orphan |= F.col(column).isNotNull() & F.col(f"{column}_known").isNull()
+    for name, keys in missing.items():
+        # Missing keys are few or none. Stored, they are known to be, and the table is not shuffled.
+        few = materialize(keys.select(name, F.lit(True).alias(f"{name}_missing")), "orphans")
+        rows = rows.join(few, name, "left")
+        is_orphan |= F.col(f"{name}_missing")
     score = F.col("performance_score") if "performance_score" in rows.columns else F.lit(None)
-    return rows.agg(
+    words = rows.groupBy(word_of(F.col(key))).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(key).alias("distinct_keys"),
+        F.bit_count(F.bit_or(bit_of(F.col(key)))).alias("distinct_keys"),
         F.min(key).alias("min_key"),
         F.max(key).alias("max_key"),
         F.count_if(is_orphan).alias("orphan_rows"),
         F.max(score.cast("decimal(3,1)")).alias("max_score"),
     )
+    return words.agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("distinct_keys").alias("distinct_keys"),
+        F.min("min_key").alias("min_key"),
+        F.max("max_key").alias("max_key"),
+        F.sum("orphan_rows").alias("orphan_rows"),
+        F.max("max_score").alias("max_score"),
+    ).fillna(0, ["row_count", "distinct_keys", "orphan_rows"])
 
 
 def fact_reconciliation(

@@ -65,7 +65,7 @@ def key_lookup(employee: DataFrame, employees: DataFrame, departments: DataFrame
 def attendance_facts(attendance: DataFrame, keys: Lookup) -> DataFrame:
     """Attendance under its dimension keys. Records that match none drop out."""
     day = date_key(F.col("attendance_date"))
-    return keys.join_to(attendance, DIMENSION_KEYS).select(
+    return keys.join_to(attendance).select(
         "attendance_id",
         *DIMENSION_KEYS,
         day.alias("date_key"),
@@ -77,7 +77,7 @@ def attendance_facts(attendance: DataFrame, keys: Lookup) -> DataFrame:
 
 def review_facts(reviews: DataFrame, keys: Lookup) -> DataFrame:
     """Reviews under their dimension keys. Reviews that match none drop out."""
-    return keys.join_to(reviews, DIMENSION_KEYS).select(
+    return keys.join_to(reviews).select(
         "review_id", *DIMENSION_KEYS, "review_period", "performance_score", "feedback"
     )
 
@@ -89,19 +89,19 @@ def calendar_range(calendar: DataFrame, first: datetime.date, last: datetime.dat
 
 def monthly_attendance(facts: DataFrame, departments: DataFrame, calendar: DataFrame) -> DataFrame:
     """Records, people, hours and attendance rate per department key and month."""
-    months = calendar.select("date_key", month_start("full_date").alias("attendance_month"))
+    months = calendar.select(
+        month_key(F.col("date_key")).alias("month_key"),
+        month_start("full_date").alias("attendance_month"),
+    ).distinct()
     present_pct = rounded_ratio(F.count_if(is_present()) * 100, F.count("*"), 4, 1)
-    figures = (
-        facts.join(months, "date_key")
-        .groupBy("department_key", "attendance_month")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("employee_key").alias("employee_keys"),
-            exact_sum("working_hours").alias("total_hours"),
-            present_pct.alias("attendance_rate_pct"),
-        )
+    figures = facts.groupBy("department_key", "month_key").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("employee_key").alias("employee_keys"),
+        exact_sum("working_hours").alias("total_hours"),
+        present_pct.alias("attendance_rate_pct"),
     )
-    return figures.join(departments, "department_key").select(
+    described = figures.join(months, "month_key").join(departments, "department_key")
+    return described.select(
         "department_key",
         "attendance_month",
         "department_name",
@@ -136,12 +136,14 @@ def daily_attendance(
         "half_day_rows": F.count_if(is_half_day()),
     }
     figures = (
-        in_range.join(departments, "department_key")
-        .groupBy("date_key", "office_location")
+        in_range.groupBy("date_key", "department_key")
         .agg(
             *(count.alias(name) for name, count in counts.items()),
             exact_sum("working_hours").alias("total_hours"),
         )
+        .join(departments, "department_key")
+        .groupBy("date_key", "office_location")
+        .agg(*(F.sum(name).alias(name) for name in [*counts, "total_hours"]))
     )
     # The calendar has no gaps, so its days in the range follow from the first and the last.
     span = days.agg(days_between(F.min("full_date"), F.max("full_date")))
@@ -156,5 +158,5 @@ def daily_attendance(
         "full_date",
         "office_location",
         *(F.zeroifnull(name).alias(name) for name in counts),
-        "total_hours",
+        F.col("total_hours").cast("decimal(18,2)"),
     )

@@ -15,7 +15,7 @@ from crewmart.sources.tables import SourceTables
 from crewmart.storage.store import Store, Update
 from crewmart.streaming.runner import CATCH_UP, Pace, consume
 from crewmart.warehouse.layout import CHANGE_ACTIVITY, SEEN_CHANGES
-from crewmart.warehouse.merging import extend_star, merge_changes
+from crewmart.warehouse.merging import carry_into_star, merge_changes
 from crewmart.warehouse.star import apply_employee_changes
 
 
@@ -42,7 +42,8 @@ def keep_star_current(
     A fact is made from the first INSERT of its record and is never revised. Files need not be in
     the order of their changes, so a batch always takes all files that are waiting.
     """
-    _follow(warehouse, "star", source, entities, extend_star, replace(pace, files_per_batch=None))
+    unbatched = replace(pace, files_per_batch=None)
+    _follow(warehouse, "star", source, entities, carry_into_star, unbatched)
 
 
 def monitor_feeds(warehouse: Store, source: SourceTables, pace: Pace = CATCH_UP) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from crewmart.sources.loads import STANDING_LOADS, Load
 from crewmart.sources.stage import Stage
+from crewmart.storage.scratch import cached
 from crewmart.storage.store import Store, Update
 from crewmart.streaming.runner import CATCH_UP, Pace, consume
 from crewmart.warehouse.loading import load_files
@@ -21,8 +22,10 @@ def follow_stage(
     The load history is shared with the bulk loads, so a file that either took is not taken again.
     """
 
-    def load_batch(update: Update, files: DataFrame) -> None:
-        load_files(update, stage, files, loads)
+    def load_batch(update: Update, batch: DataFrame) -> None:
+        # Spark cannot push a filter into a micro-batch, so each load would read all of it again.
+        with cached(batch) as files:
+            load_files(update, stage, files, loads)
 
     claimed = reduce(operator.or_, (load.rule.matches() for load in loads))
     name = "-".join(["files", *(load.target.lower() for load in loads)])

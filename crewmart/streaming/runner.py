@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from crewmart.storage.scratch import cached
 from crewmart.storage.store import Store, Update
 from crewmart.warehouse.catalog import stream_checkpoint
 
@@ -24,6 +23,7 @@ class Pace:
 
 
 CATCH_UP = Pace()
+ALL_AT_ONCE = Pace(files_per_batch=None)
 
 
 def consume(
@@ -40,8 +40,8 @@ def consume(
     """
 
     def publish_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as rows, warehouse.update() as update:
-            apply(update, rows)
+        with warehouse.update() as update:
+            apply(update, batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

@@ -69,7 +69,7 @@ def load_files(update: Update, stage: Stage, files: DataFrame, loads: Sequence[L
         }
         run_together(
             update.spark,
-            partial(_extend_star, update, added),
+            partial(_carry_into_star, update, added),
             partial(refresh_reports, update, deltas),
         )
 
@@ -147,17 +147,18 @@ def _attach_documents(update: Update, landed: DataFrame) -> None:
     update.upsert(RAW[EMPLOYEE], ids, metadata.with_documents(described, latest))
 
 
-def _extend_star(update: Update, added: Mapping[Entity, DataFrame]) -> None:
+def _carry_into_star(update: Update, added: Mapping[Entity, DataFrame]) -> None:
     """In file order, an employee's last record counts, and any other id's first."""
     file_order = F.struct("file_path", "position")
+    dimension_steps = []
     if DEPARTMENT in added and update.has(DIM_DEPARTMENT):
-        star.add_departments(update, added[DEPARTMENT])
+        dimension_steps.append(partial(star.add_departments, update, added[DEPARTMENT]))
     if EMPLOYEE in added and update.has(DIM_EMPLOYEE):
-        images = last_per_key(added[EMPLOYEE], EMPLOYEE.id, file_order)
-        star.overwrite_employees(update, materialize(images, "images"))
+        images = materialize(last_per_key(added[EMPLOYEE], EMPLOYEE.id, file_order), "images")
+        dimension_steps.append(partial(star.overwrite_employees, update, images))
     arrived = {
         fact.entity: first_per_key(added[fact.entity], fact.entity.id, file_order)
         for fact in star.FACTS
         if fact.entity in added
     }
-    star.load_facts(update, arrived)
+    star.extend_star(update, dimension_steps, arrived)

@@ -34,20 +34,20 @@ def merge_changes(update: Update, changes: Mapping[Entity, DataFrame]) -> None:
     refresh_reports(update, dict(zip(changes, run_together(update.spark, *merges), strict=True)))
 
 
-def extend_star(update: Update, changes: Mapping[Entity, DataFrame]) -> None:
+def carry_into_star(update: Update, changes: Mapping[Entity, DataFrame]) -> None:
     """Carry changes into the star schema: employees first, then the first INSERT of each record."""
+    dimension_steps = []
     if EMPLOYEE in changes:
-        run_together(
-            update.spark,
+        dimension_steps = [
             partial(merge_changes, update, {EMPLOYEE: changes[EMPLOYEE]}),
             partial(star.apply_employee_changes, update, changes[EMPLOYEE]),
-        )
+        ]
     arrived = {
         entity: first_per_key(rows.where(is_insert()), entity.id, F.col("change_id"))
         for entity, rows in changes.items()
         if entity is not EMPLOYEE
     }
-    star.load_facts(update, arrived)
+    star.extend_star(update, dimension_steps, arrived)
 
 
 def run_cycle(
@@ -71,7 +71,8 @@ def run_cycle(
                 return
             if look_back is not None:
                 due &= F.col("changed_at") >= moment(reached) - interval(look_back)
-        extend_star(update, {entity: source.changes(entity).where(due) for entity in STAR_FEEDS})
+        changes = {entity: source.changes(entity).where(due) for entity in STAR_FEEDS}
+        carry_into_star(update, changes)
         if until:
             update.marks["cycled_until"] = until.isoformat()
 

@@ -84,7 +84,7 @@ def check_star(snapshot: Snapshot) -> DataFrame:
         found = quality.key_summary(snapshot.read(table), _key_of(table), parents)
         return labelled(found, object_name=table.name)
 
-    return union_all(map(summary, STAR))
+    return union_all(run_together(snapshot.spark, *(partial(summary, table) for table in STAR)))
 
 
 def add_departments(update: Update, department: DataFrame) -> None:
@@ -110,19 +110,30 @@ def apply_employee_changes(update: Update, changes: DataFrame) -> None:
     overwrite_employees(update, update.append(DIMENSION_CHANGES, newer))
 
 
-def load_facts(update: Update, arrived: Mapping[Entity, DataFrame]) -> None:
-    """Run one cycle of the fact loads, given at most one ``arrived`` record per id.
+def extend_star(
+    update: Update,
+    dimension_steps: Sequence[Callable[[], None]],
+    arrived: Mapping[Entity, DataFrame],
+) -> None:
+    """One cycle: update the dimensions, then make facts of ``arrived`` records, one per id.
 
     An id is taken only once. A record whose employee or department is unknown waits in a pending
-    table and is tried again in every cycle, so the dimensions should be updated first.
+    table and is tried again in every cycle.
     """
-    cycle = update.marks["cycle"] = update.marks.get("cycle", 0) + 1
-    loads = [
-        partial(_load_fact, update, fact, arrived.get(fact.entity), cycle)
-        for fact in FACTS
-        if update.has(fact.table)
-    ]
-    run_together(update.spark, *loads)
+    facts = [fact for fact in FACTS if update.has(fact.table)]
+    cycle = update.marks.get("cycle", 0) + 1
+    if facts:
+        update.marks["cycle"] = cycle
+    candidates = {}
+
+    def gather(fact: Fact) -> None:
+        candidates[fact] = _candidates(update, fact, arrived.get(fact.entity), cycle)
+
+    def load(fact: Fact) -> None:
+        _load_candidates(update, fact, candidates[fact], cycle)
+
+    run_together(update.spark, *dimension_steps, *(partial(gather, fact) for fact in facts))
+    run_together(update.spark, *(partial(load, fact) for fact in facts))
 
 
 def appended_facts(snapshot: Snapshot, fact: Fact) -> DataFrame:
@@ -166,15 +177,21 @@ def _build_facts(update: Update, facts: Sequence[Fact]) -> None:
     run_together(update.spark, *(partial(build, fact) for fact in facts))
 
 
-def _load_fact(update: Update, fact: Fact, arrived: DataFrame | None, cycle: int) -> None:
+def _candidates(update: Update, fact: Fact, arrived: DataFrame | None, cycle: int) -> DataFrame:
+    """The pending records, and those arrived ones whose id is neither a fact nor pending."""
+    entity = fact.entity
+    pending = update.read(PENDING[entity])
+    if arrived is None:
+        return pending
+    taken = update.read(fact.table).select(entity.id).union(pending.select(entity.id))
+    # Stored, the arrivals have a known size. When they are few, the fact table is not shuffled.
+    records = materialize(arrived.select(*entity.columns), "arrived")
+    new = absent_from(records, taken, [entity.id]).withColumn("arrived_cycle", F.lit(cycle))
+    return pending.unionByName(materialize(new, "new"))
+
+
+def _load_candidates(update: Update, fact: Fact, candidates: DataFrame, cycle: int) -> None:
     entity = fact.entity
-    candidates = update.read(PENDING[entity])
-    if arrived is not None:
-        taken = update.read(fact.table).select(entity.id).union(candidates.select(entity.id))
-        # Stored, the arrivals have a known size. When they are few, the fact table is not shuffled.
-        records = materialize(arrived.select(*entity.columns), "arrived")
-        new = absent_from(records, taken, [entity.id]).withColumn("arrived_cycle", F.lit(cycle))
-        candidates = materialize(candidates.unionByName(new), "candidates")
 
     def extend_calendar() -> None:
         if fact is ATTENDANCE_FACT:

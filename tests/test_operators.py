@@ -51,10 +51,10 @@ def test_identical_rows_are_numbered_by_several_tasks(spark, skewed):
 
 def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, skewed, monkeypatch):
     table = spark.range(600).select((F.col("id") % 400).alias("key"), F.col("id").alias("number"))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 599)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     lookup = joins.Lookup(table, "key")
     with settings(spark, KEEP_PARTITIONS):
-        joined = lookup.join_to(skewed, ["number"])
+        joined = lookup.join_to(skewed)
         assert rows_of(joined) == rows_of(skewed.join(table, "key"))
         assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.3
 

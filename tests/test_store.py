@@ -93,7 +93,7 @@ def test_scratch_space_is_in_the_checkpoint_folder(spark, notes):
     assert path.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=r"spark\.checkpoint\.dir"):
