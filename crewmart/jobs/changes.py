@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewmart.jobs import Dir
 from crewmart.operators.changes import net_changes, snapshot_diff
 from crewmart.plans import history
-from crewmart.schemas import ALERT, EMPLOYEE
+from crewmart.schemas import ALERT, ATTENDANCE, EMPLOYEE, REVIEW, Entity
 from crewmart.sources.tables import SourceTables
 from crewmart.warehouse.catalog import open_warehouse
 from crewmart.warehouse.layout import EMPLOYEE_VERSIONS
@@ -17,10 +17,24 @@ def employee_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_diff(source.read(EMPLOYEE), source.employee_extract(), EMPLOYEE.id)
 
 
+def employee_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the employee feed to its net effect. A change that was undone leaves nothing."""
+    return _net_changes(spark, data_dir, EMPLOYEE)
+
+
+def attendance_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the attendance feed to its net effect. A change that was undone leaves nothing."""
+    return _net_changes(spark, data_dir, ATTENDANCE)
+
+
+def review_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the review feed to its net effect. A change that was undone leaves nothing."""
+    return _net_changes(spark, data_dir, REVIEW)
+
+
 def alert_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the alert feed to its net effect. A change that was undone leaves nothing."""
-    source = SourceTables(spark, data_dir)
-    return net_changes(source.read(ALERT), source.changes(ALERT), ALERT.id)
+    return _net_changes(spark, data_dir, ALERT)
 
 
 def employee_version_history(
@@ -36,3 +50,8 @@ def employee_version_history(
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves of staff between each pair of departments."""
     return history.department_transfers(SourceTables(spark, data_dir).changes(EMPLOYEE))
+
+
+def _net_changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    source = SourceTables(spark, data_dir)
+    return net_changes(source.read(entity), source.changes(entity), entity.id)

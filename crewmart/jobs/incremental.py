@@ -26,7 +26,7 @@ from crewmart.warehouse.layout import (
     STAR,
     TOP_ALERT,
 )
-from crewmart.warehouse.merging import merge_changes, run_cycle
+from crewmart.warehouse.merging import STAR_FEEDS, merge_changes, run_cycle
 from crewmart.warehouse.setup import prepare_warehouse
 
 FIRST_CYCLE_END = datetime.datetime(2025, 4, 8)
@@ -66,6 +66,17 @@ def stream_fact_performance(
     return _follow_fact(spark, data_dir, warehouse_dir, star.REVIEW_FACT)
 
 
+def stream_core_cycle(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
+    """Load the star from whatever has arrived in its three feeds since the last run.
+
+    This is the job to schedule. Returns every new record with the cycles of its arrival and load.
+    """
+    source = SourceTables(spark, data_dir)
+    warehouse = prepare_warehouse(source, warehouse_dir, STAR)
+    feeds.keep_star_current(warehouse, source, STAR_FEEDS)
+    return star.cycle_log(warehouse.snapshot())
+
+
 def incremental_core_cycle(
     spark: SparkSession,
     data_dir: str,

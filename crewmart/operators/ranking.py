@@ -26,10 +26,10 @@ def last_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
 def with_successor(rows: DataFrame, key: str, order: str, value: Column) -> DataFrame:
     """Add ``successor``: the ``value`` of the key's next row in ``order``, null for its last.
 
-    ``order`` is a number that does not repeat within a key; ``value`` is never null. A window
-    over the key alone would sort a hot key in one task, so the order is cut into ranges of about
-    equal size. Successors are found within each range, and the last row of a range takes the
-    first row of the key's next range.
+    ``order`` is a number that does not repeat within a key; none of the three is ever null. A
+    window over the key alone would sort a hot key in one task, so the order is cut into ranges of
+    about equal size. Successors are found within each range, and the last row of a range takes
+    the first row of the key's next range.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(4 * partitions, _MAX_RANGES)

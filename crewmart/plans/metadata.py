@@ -17,7 +17,7 @@ def unpack_documents(landed: DataFrame) -> DataFrame:
 
     ``element_index`` counts all elements of a file from 0, objects or not.
     """
-    unpacked = F.posexplode(documents.elements(F.col("document"))).alias("index", "element")
+    unpacked = F.posexplode(documents.elements(F.parse_json("document"))).alias("index", "element")
     return (
         landed.select("file_path", unpacked)
         .select(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,11 +35,12 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that small Spark jobs fill the gaps beside large ones.
 
-    The steps keep the caller's job group. Results come in the order of the steps; if a step
-    fails, its error is raised once all have ended.
+    The steps keep the caller's job group and context. Results come in the order of the steps; if
+    a step fails, its error is raised once all have ended.
     """
     if len(steps) < 2:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

@@ -59,14 +59,14 @@ def csv_field_count() -> Column:
 
 
 def json_files(files: DataFrame) -> DataFrame:
-    """One record per file, with the whole file as the variant ``document``."""
+    """One record per file, with its whole text as ``document``. It must be one JSON value."""
     return _parsed(files).select(
         "file_path",
         F.lit(None).cast("bigint").alias("position"),
         F.col("file_text").alias("record_text"),
-        "document",
+        F.col("file_text").alias("document"),
         F.lit(None).cast("string").alias("bad_column"),
-        F.when(F.col("document").isNull(), "BAD_JSON").alias("reason"),
+        F.when(F.col("parsed").isNull(), "BAD_JSON").alias("reason"),
     )
 
 
@@ -78,7 +78,7 @@ def json_records(files: DataFrame, entity: Entity, keys: Sequence[str]) -> DataF
     item = F.col("item")
     items = (
         _parsed(files)
-        .withColumn("items", elements(F.col("document")))
+        .withColumn("items", elements(F.col("parsed")))
         .withColumn("unreadable", F.when(F.col("items").isNull(), F.col("file_text")))
         .select("file_path", "unreadable", F.posexplode_outer("items").alias("index", "item"))
         .where(F.col("index").isNotNull() | F.col("unreadable").isNotNull())
@@ -102,8 +102,9 @@ def json_records(files: DataFrame, entity: Entity, keys: Sequence[str]) -> DataF
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    """Add each file's ``document``, after dealing the files out to all tasks."""
-    return files.repartition("file_path").withColumn("document", parse_document("file_text"))
+    """Add each file's text ``parsed`` as a variant, after dealing the files out to all tasks."""
+    dealt_out = files.repartition("file_path")
+    return with_columns_once(dealt_out, {"parsed": parse_document("file_text")})
 
 
 def _typed(records: DataFrame, entity: Entity, null_tokens: Sequence[str]) -> DataFrame:

@@ -144,9 +144,8 @@ class FolderStage(Stage):
 
     def _lines_by_block(self, paths: list[str]) -> DataFrame:
         """Read files in parallel blocks, and number each line from the sizes of earlier blocks."""
-        uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-            self._relative(uri).alias("file_path"),
+            self._file_path(),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             _text("value"),
@@ -172,14 +171,16 @@ class FolderStage(Stage):
 
     def _listing(self, found: DataFrame) -> DataFrame:
         return found.select(
-            self._relative(F.col("path")).alias("file_path"),
+            self._file_path(),
             as_utc("modificationTime").alias("staged_at"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
             F.col("length").alias("size_bytes"),
         )
 
-    def _relative(self, uri: Column) -> Column:
-        return F.substr(uri, F.lit(len(self._root) + 2))
+    def _file_path(self) -> Column:
+        """The relative path. Spark applies filters on file metadata before it opens any file."""
+        uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return F.substr(uri, F.lit(len(self._root) + 2)).alias("file_path")
 
 
 def open_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> Stage:

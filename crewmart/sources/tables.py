@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from crewmart.schemas import CHANGE_COLUMNS, EMPLOYEE, LOAD_HISTORY_COLUMNS, Entity, ddl
 from crewmart.session import accept_repeated_json_keys
-from crewmart.storage.files import escape_glob
+from crewmart.storage.files import Folder, escape_glob
 from crewmart.storage.store import Store
 
 
@@ -41,6 +41,9 @@ class SourceTables:
     def path(self, name: str) -> str:
         return f"{self._stored.root}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return bool(Folder(self.spark, self._stored.root).find(f"{name}.parquet"))
+
     def read(self, entity: Entity) -> DataFrame:
         for table in self._stored.tables():
             if (table.layer, table.name) == ("raw", entity.name):

@@ -3,6 +3,7 @@
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,8 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._to_path = self._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(self._to_path(path))
+        self._files, self._path = _locate(spark, path)
         self.uri: str = self._path.toString()
 
     def find(self, pattern: str) -> list[str]:
@@ -45,9 +45,23 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def make_temporary_folder(self, prefix: str) -> str:
-        """Create a new folder inside this one. The new folder goes when the application ends."""
-        created = self._to_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(created)
-        self._files.deleteOnExit(created)
-        return created.toString()
+
+class TemporaryFolder:
+    """A newly made folder with a name of its own. It is gone when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._files, self._path = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+        self.uri: str = self._path.toString()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path in full."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(given)

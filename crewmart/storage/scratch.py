@@ -1,15 +1,15 @@
 """Intermediate results that outlive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewmart.storage.files import Folder, escape_glob
+from crewmart.storage.files import TemporaryFolder, escape_glob
 
-_run_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,12 +23,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder."""
-    parent = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, parent)
-    if run not in _run_folders:
-        _run_folders[run] = Folder(spark, parent).make_temporary_folder("crewmart")
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder.
+
+    What is written there lasts until the enclosing ``scratch_scope`` or else the application ends.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark), "crewmart")
+    _scope.get([]).append(folder)
+    return f"{folder.uri}/{label}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken inside the block at its end."""
+    made: list[TemporaryFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -21,6 +21,7 @@ from crewmart.operators.frames import no_rows, union_all
 from crewmart.schemas import ddl
 from crewmart.session import run_together
 from crewmart.storage.files import Folder, escape_glob
+from crewmart.storage.scratch import scratch_scope
 
 # After this many upserts a table is written afresh, so that reads stay cheap.
 MAX_UPSERTS = 48
@@ -119,11 +120,11 @@ class Update(Snapshot):
         entry = {"table": asdict(table), "linked": linked, "rows": [], "replaced": []}
         self._tables[table.folder] = entry
 
-    def ensure(self, table: Table, linked: str | None = None) -> None:
-        """Create ``table`` as ``reset`` does, unless it exists."""
+    def ensure(self, table: Table) -> None:
+        """Create ``table`` without rows, unless it exists."""
         with self._lock:
             if not self.has(table):
-                self.reset(table, linked)
+                self.reset(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows by column name, and return them as stored. Absent tracking columns are null."""
@@ -206,11 +207,13 @@ class Store:
         """Collect changes, and publish them if the block ends without an error.
 
         Publishing fails with ``FileExistsError`` if another writer published in the meantime.
+        Intermediate results that were materialized inside the block end with it.
         """
         published = self._published_state()
         state = copy.deepcopy(published)
         update = Update(self.spark, self.root, state)
-        yield update
+        with scratch_scope():
+            yield update
         if state != published:
             state["version"] += 1
             self._folder.create_text(f"_versions/{state['version']:010d}.json", json.dumps(state))

@@ -65,7 +65,8 @@ def visible_objects(snapshot: Snapshot, role: str) -> dict[tuple[str, str], Data
 def publish_names(update: Update, role: str) -> None:
     """From this update on, keep what ``role`` may see registered by name for Spark SQL.
 
-    Every later update points the names at the new tables, so a view never needs a refresh.
+    Every later update points the names in its session at the new tables, so a view needs no
+    refresh. A session that only reads calls ``register_names`` to get them.
     """
     update.marks["named_for_role"] = role
 
@@ -78,9 +79,10 @@ def register_names(snapshot: Snapshot, role: str | None = None) -> None:
             rows.createOrReplaceTempView(name if layer == "mart" else f"{layer}_{name}")
 
 
-def rewind_streams(update: Update) -> None:
-    """Make every stream read its source from the start, because tables have been built anew."""
+def rewind_feeds(update: Update) -> None:
+    """Make streams and cycles read their sources from the start, for tables that are built anew."""
     update.marks["stream_generation"] = uuid.uuid4().hex
+    update.marks.pop("cycled_until", None)
 
 
 def stream_checkpoint(snapshot: Snapshot, stream_name: str) -> str:

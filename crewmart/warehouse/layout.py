@@ -48,9 +48,7 @@ RAW = {
     for entity in ENTITIES
 }
 
-LANDED_DOCUMENTS = Table(
-    "landing", "employee_metadata", {"file_path": "string", "document": "variant"}
-)
+LANDED_DOCUMENTS = Table("landing", "employee_metadata", _strings("file_path", "document"))
 LANDED_REVIEWS = Table("landing", "exported_review", _ORIGIN | REVIEW.columns)
 
 DIM_DEPARTMENT = Table("core", "dim_department", _bigints("department_key") | DEPARTMENT.columns)

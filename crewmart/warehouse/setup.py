@@ -29,8 +29,8 @@ def prepare_warehouse(
         due = [table for table in tables if rebuild or not update.has(table)]
         inputs = [RAW[entity] for table in due for entity in _SOURCES.get(table, ())]
         for table in _DELIVERED:
-            if table in due or table in inputs:
-                update.ensure(table, linked=source.path(table.name))
+            if (table in due or table in inputs) and not update.has(table):
+                _start_from_delivery(update, source, table)
         build_tables(update, due)
     return warehouse
 
@@ -43,3 +43,11 @@ def build_tables(update: Update, tables: Sequence[Table]) -> None:
     if star_tables := [table for table in tables if table in STAR]:
         builds.append(partial(build_star, update, star_tables))
     run_together(update.spark, *builds)
+
+
+def _start_from_delivery(update: Update, source: SourceTables, table: Table) -> None:
+    """Link a delivered table. Only the load history may be absent, as before any load."""
+    if source.has(table.name):
+        update.reset(table, linked=source.path(table.name))
+    elif table is not LOAD_HISTORY:
+        raise FileNotFoundError(source.path(table.name))

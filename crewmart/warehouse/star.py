@@ -16,7 +16,7 @@ from crewmart.schemas import ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, Entity
 from crewmart.session import run_together
 from crewmart.storage.scratch import materialize
 from crewmart.storage.store import Snapshot, Table, Update
-from crewmart.warehouse.catalog import rewind_streams
+from crewmart.warehouse.catalog import rewind_feeds
 from crewmart.warehouse.layout import (
     DIM_DATE,
     DIM_DEPARTMENT,
@@ -56,24 +56,23 @@ STAR_SOURCES = {
 
 
 def build_star(update: Update, tables: Sequence[Table] = STAR) -> None:
-    """Write star ``tables`` from the raw tables, dimensions first, replacing earlier ones.
+    """Write star ``tables`` and the dimensions they need from the raw tables, dimensions first.
 
-    The star is always left consistent: a fact table brings along any dimension that is missing,
-    and a dimension that is numbered anew brings along the stored facts that point at it.
+    New tables join the stored ones, whose keys stay. Replacing a table rebuilds all that is
+    stored of the star, so that facts and dimensions always agree.
     """
-    replaced = [table for table in tables if update.has(table)]
-    facts = [
-        fact
-        for fact in FACTS
-        if fact.table in tables
-        or (update.has(fact.table) and any(parent in replaced for parent in _parents(fact.table)))
-    ]
-    missing = {table for fact in facts for table in _parents(fact.table) if not update.has(table)}
-    dimensions = [table for table in DIMENSIONS if table in tables or table in missing]
+    due = {*tables, *(parent for table in tables for parent in _parents(table))}
+    stored = {table for table in STAR if update.has(table)}
+    if stored.isdisjoint(tables):
+        due -= stored - {DIM_DATE}
+    else:
+        due |= stored
+        update.marks.pop("cycle", None)
+    dimensions = [table for table in DIMENSIONS if table in due]
     run_together(update.spark, *(partial(_build_dimension, update, table) for table in dimensions))
-    if facts:
+    if facts := [fact for fact in FACTS if fact.table in due]:
         _build_facts(update, facts)
-    rewind_streams(update)
+    rewind_feeds(update)
 
 
 def check_star(snapshot: Snapshot) -> DataFrame:

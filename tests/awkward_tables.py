@@ -56,6 +56,7 @@ JSON_FILES = [
     "[]",
     "null",
     '{"export": "failed"}',
+    '[{"employeeId": 5, "": 1, "a.b c": {"A": 1, "a": [2.50]}, "skills": ["\\ud83d\\ude00"]}]',
     '[{"employeeId": 1, "reviewId": 1}, {"employeeId": 2',
     '[{"employeeId": 1, "reviewId": 1}][{"employeeId": 2}]',
     '[7, null, "{}", [{"employeeId": 3}], {"employeeId": 1, "skills": ["A"], "reviewId": "x"},\r\n'

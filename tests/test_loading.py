@@ -14,7 +14,7 @@ from crewmart.sources.stage import FileRule, FolderStage, open_stage
 from crewmart.warehouse.catalog import open_warehouse
 from crewmart.warehouse.layout import LOAD_HISTORY, QUARANTINE, RAW
 from tests.awkward_tables import awkward_files
-from tests.support import assert_matches_sql, deliver, rows_of, staged, write_tables
+from tests.support import assert_matches_sql, deliver, rows_of, settings, staged, write_tables
 
 
 def write_files(folder, files: dict[str, str]) -> str:
@@ -131,6 +131,19 @@ def test_lines_keep_their_numbers_when_a_large_file_is_split(spark, tmp_path, mo
     assert rows_of(stage.lines(stage.files())) == [*expected, ("small.csv", 1, "only")]
 
 
+def test_a_load_opens_no_file_that_it_does_not_claim(spark, tmp_path):
+    files = {"employee_metadata.json": '[{"employeeId": 1}]', "attendance.csv": "1\n" * 1000}
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        loaded = loads.load_metadata_json(spark, tmp_path, stage_dir=write_files(tmp_path, files))
+    assert loaded.count() == 1
+
+
+def test_a_missing_table_is_reported_before_anything_is_published(spark, tmp_path, warehouse_dir):
+    with pytest.raises(FileNotFoundError, match="attendance.parquet"):
+        standing_loads.stream_attendance_files(spark, str(tmp_path), warehouse_dir)
+    assert not open_warehouse(spark, warehouse_dir).snapshot().tables()
+
+
 def test_a_pattern_must_match_the_whole_path(spark, tmp_path):
     files = dict.fromkeys(["in/a1.csv", "in/a1.csv.bak", "in/b.csv", "out/a2.csv"], "")
     stage = open_stage(spark, write_tables(tmp_path, staged_file=staged(files)))

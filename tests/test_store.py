@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from crewmart.session import run_together
 from crewmart.storage import store as store_module
 from crewmart.storage.scratch import materialize, shared_folder
 from crewmart.storage.store import Store, Table
@@ -66,7 +67,7 @@ def test_linked_data_is_read_in_place_and_never_changed(spark, store, notes, tmp
     delivered = str(tmp_path / "delivered")
     notes((1, "a"), (2, "b")).write.parquet(delivered)
     with store.update() as update:
-        update.ensure(NOTES, linked=delivered)
+        update.reset(NOTES, linked=delivered)
         assert not update.folders(NOTES)
         update.upsert(NOTES, notes((1, "")), notes())
         update.take_over(NOTES)
@@ -93,6 +94,18 @@ def test_scratch_space_is_in_the_checkpoint_folder(spark, notes):
     assert path.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_an_update_frees_only_its_own_scratch_space(spark, store, notes):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(notes((1, "a")), "earlier")
+    folders = set(shared.iterdir())
+    with store.update() as update:
+        copies = run_together(spark, *[lambda: materialize(earlier, "copy")] * 2)
+        update.append(NOTES, copies[0])
+        assert len(set(shared.iterdir()) - folders) == 2
+    assert set(shared.iterdir()) == folders
+    assert rows_of(store.read(NOTES)) == rows_of(earlier)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
