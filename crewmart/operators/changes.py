@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.operators.frames import repeat_rows
-from crewmart.operators.joins import join_summary
+from crewmart.operators.joins import join_summary, with_keys_in
 from crewmart.operators.ranking import last_per_key
 from crewmart.storage.scratch import materialize
 
@@ -31,7 +31,7 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
 def unapplied_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """The deciding change of each key, unless ``applied`` holds it or a later one."""
     reached = (
-        applied.join(changes.select(key), key, "left_semi")
+        with_keys_in(applied, changes.select(key))
         .groupBy(key)
         .agg(F.max("change_id").alias("reached"))
     )
@@ -70,6 +70,6 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 def net_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Reduce a feed to its net effect on ``table``. Untouched keys are never compared."""
-    before = table.join(changes.select(key), key, "left_semi").select(*table.columns)
+    before = with_keys_in(table, changes.select(key))
     after = latest_changes(changes, key).where(is_insert()).select(*table.columns)
     return snapshot_diff(before, after, key)

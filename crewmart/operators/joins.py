@@ -1,4 +1,10 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+Adaptive execution splits the partition of a hot key, but only if both sides of the join come
+straight from a shuffle. An equality join with an aggregated side reuses the partitioning of the
+aggregation and forgoes that. A null-safe join shuffles that small side afresh, so the functions
+here join null-safely.
+"""
 
 from collections.abc import Sequence
 
@@ -41,7 +47,9 @@ class Lookup:
             return facts.join(F.broadcast(self.rows), self.key)
         salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         is_hot = F.col(self.key).isin(hot_key_candidates(facts, self.key, HOT_KEY_SHARE))
-        one_salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
+        # The input partition tells identical rows apart, and is the same when a task runs again.
+        scatter = F.hash(F.spark_partition_id(), *facts.columns)
+        one_salt = F.when(is_hot, F.pmod(scatter, F.lit(salts))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         return (
             facts.withColumn("salt", one_salt)
@@ -53,12 +61,7 @@ class Lookup:
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Give each row the figures of its group. Null is a group like any other.
-
-    Adaptive execution splits the partition of a hot key only if both sides of the join come
-    straight from a shuffle. An equality join would reuse the partitioning of the aggregation
-    behind ``summary`` and forgo that; a null-safe join shuffles the summary afresh.
-    """
+    """Give each row the figures of its group. Null is a group like any other."""
     renamed = {key: f"summary_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
@@ -66,9 +69,12 @@ def join_summary(
 
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns. Nulls agree."""
-    renamed = {name: f"wanted_{name}" for name in keys.columns}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(keys.withColumnsRenamed(renamed), same_key, "left_semi")
+    return join_summary(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys_in`` leaves out."""
+    return join_summary(rows, keys.distinct(), keys.columns, "left_anti")
 
 
 def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,8 +83,7 @@ def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     An anti join cannot broadcast its left side and would shuffle all of ``stored``. Narrowing
     the table to the keys of the batch first only scans it.
     """
-    known = stored.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
-    return batch.join(known, list(keys), "left_anti")
+    return without_keys_in(batch, with_keys_in(stored.select(*keys), batch.select(*keys)))
 
 
 def _bytes_in_memory(rows: DataFrame) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewmart.functions.bitsets import bit_of, word_of
 from crewmart.functions.numbers import exact_sum
 from crewmart.operators.frames import labelled, union_all
+from crewmart.operators.joins import join_summary, with_keys_in
 from crewmart.storage.scratch import materialize
 
 
@@ -15,7 +16,7 @@ def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     """Each value of ``key`` on more than one row, with how many of those rows differ."""
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
     # Stored, the ids have a known size. When they are few, no other row is shuffled in full.
-    suspects = rows.join(materialize(repeated, "repeated"), key, "left_semi")
+    suspects = with_keys_in(rows, materialize(repeated, "repeated"))
     return (
         suspects.groupBy(*rows.columns)
         .count()
@@ -38,13 +39,17 @@ def key_summary(rows: DataFrame, key: str, dimensions: Mapping[str, DataFrame])
     It has the extent of the table's own ``key``, the number of rows with a key that is missing
     from its dimension, and the highest review score if the table has scores.
     """
-    missing = {name: orphans(rows, name, dimension, name) for name, dimension in dimensions.items()}
+    missing = {
+        name: materialize(orphans(rows, name, dimension, name), "orphans")
+        for name, dimension in dimensions.items()
+    }
     is_orphan = F.lit(False)
     for name, keys in missing.items():
-        # Missing keys are few or none. Stored, they are known to be, and the table is not shuffled.
-        few = materialize(keys.select(name, F.lit(True).alias(f"{name}_missing")), "orphans")
-        rows = rows.join(few, name, "left")
-        is_orphan |= F.col(f"{name}_missing")
+        # The rows themselves are joined only if some of their keys are missing.
+        if not keys.isEmpty():
+            flags = keys.select(name, F.lit(True).alias(f"{name}_missing"))
+            rows = join_summary(rows, flags, [name], "left")
+            is_orphan |= F.col(f"{name}_missing")
     score = F.col("performance_score") if "performance_score" in rows.columns else F.lit(None)
     words = rows.groupBy(word_of(F.col(key))).agg(
         F.count("*").alias("row_count"),
@@ -98,7 +103,7 @@ def attendance_day_conflicts(attendance: DataFrame) -> DataFrame:
     day = ["employee_id", "attendance_date"]
     crowded = attendance.dropna(subset=day).groupBy(*day).count().where(F.col("count") > 1)
     return (
-        attendance.join(materialize(crowded.select(*day), "days"), day, "left_semi")
+        with_keys_in(attendance, materialize(crowded.select(*day), "days"))
         .distinct()
         .groupBy(*day)
         .agg(

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from crewmart.operators.changes import is_insert, unapplied_changes
 from crewmart.operators.frames import labelled, union_all
-from crewmart.operators.joins import Lookup, absent_from, join_summary
+from crewmart.operators.joins import (
+    Lookup,
+    absent_from,
+    join_summary,
+    with_keys_in,
+    without_keys_in,
+)
 from crewmart.operators.numbering import Numbered, number_rows
 from crewmart.plans import quality, star
 from crewmart.schemas import ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, Entity
@@ -200,14 +206,14 @@ def _load_candidates(update: Update, fact: Fact, candidates: DataFrame, cycle: i
 
     def look_up_keys() -> Lookup:
         wanted = candidates.select("employee_id")
-        employee = update.read(RAW[EMPLOYEE]).join(wanted, "employee_id", "left_semi")
-        employees = update.read(DIM_EMPLOYEE).join(wanted, "employee_id", "left_semi")
+        employee = with_keys_in(update.read(RAW[EMPLOYEE]), wanted)
+        employees = with_keys_in(update.read(DIM_EMPLOYEE), wanted)
         return star.key_lookup(employee, employees, update.read(DIM_DEPARTMENT))
 
     _, keys = run_together(update.spark, extend_calendar, look_up_keys)
     placed = keys.rows.groupBy("employee_id").agg(F.min("department_name").alias("department_name"))
     loaded = join_summary(candidates, placed, ["employee_id"])
-    waiting = candidates.join(keys.rows, "employee_id", "left_anti")
+    waiting = without_keys_in(candidates, keys.rows.select("employee_id"))
     run_together(
         update.spark,
         lambda: _append_facts(update, fact, candidates, keys, _last_key(update, fact.table)),

@@ -13,6 +13,7 @@ from crewmart.operators.components import component_roots
 from crewmart.operators.frames import literal_rows, repeat_rows
 from crewmart.operators.numbering import number_rows
 from crewmart.operators.ranking import with_successor
+from crewmart.plans.quality import key_summary
 from tests.support import rows_of, settings
 
 KEEP_PARTITIONS = {
@@ -82,6 +83,13 @@ def test_a_diff_leads_from_the_old_rows_to_the_new(skewed):
     assert snapshot_diff(old, old, "key").isEmpty()
 
 
+def test_the_key_check_finds_repeated_keys_and_counts_each_orphan_once(spark):
+    rows = [(-1, 1, 1), (63, 9, 1), (63, 9, 9), (64, None, 9), (2**40, None, None)]
+    facts = literal_rows(spark, dict.fromkeys(["own", "left", "right"], "bigint"), rows)
+    dimensions = {name: spark.range(2).toDF(name) for name in ("left", "right")}
+    assert rows_of(key_summary(facts, "own", dimensions)) == [(5, 4, -1, 2**40, 3, None)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(5).sample(range(-1000, 1000), 330)
     chain, hub, ring = nodes[:200], nodes[200:320], nodes[320:]
