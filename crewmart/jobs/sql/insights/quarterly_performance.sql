@@ -1,6 +1,6 @@
 WITH quarters AS (
     SELECT department, quarter_start, count(*) AS review_count,
-           avg(performance_score) AS avg_score,
+           sum(performance_score)::DOUBLE / count(performance_score) AS avg_score,
            count(*) FILTER (performance_score >= 8) AS high_reviews,
            count(*) FILTER (performance_score < 5) AS low_reviews
     FROM {{quarterly_reviews}}

@@ -1,4 +1,5 @@
-SELECT *, count(*) OVER title AS peer_count, median(salary::DOUBLE) OVER title AS median_salary,
+SELECT *, count(*) OVER title AS peer_count,
+       (median(salary::DECIMAL(11, 3)) OVER title)::DOUBLE AS median_salary,
        (rank() OVER (title ORDER BY salary) - 1) / count(*) OVER title AS share_paid_less
 FROM (
     SELECT DISTINCT employee_id, designation, salary

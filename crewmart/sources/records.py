@@ -44,9 +44,11 @@ def csv_fields(lines: DataFrame, entity: Entity) -> DataFrame:
     Each field gives a typed column and, as ``NAME_text``, its text unless that is a null token.
     """
     schema = ", ".join(f"{field.name}_text string" for field in entity.fields)
+    # The leading space is ignored, and keeps Spark from dropping a stray byte order mark.
+    fields = F.from_csv(F.concat(F.lit(" "), "record_text"), schema, _CSV_OPTIONS)
     records = (
         lines.where((F.col("position") > 1) & (F.trim("record_text") != ""))
-        .withColumn("fields", F.from_csv("record_text", schema, _CSV_OPTIONS))
+        .withColumn("fields", fields)
         .select(*lines.columns, "fields.*")
     )
     return _typed(records, entity, CSV_NULL_TOKENS)

@@ -145,12 +145,10 @@ QUARANTINED_LINES = Table(
 # The changes that each raw table and the employee dimension have taken. A change that arrives
 # late or again is recognised by them, even if its row has been deleted since.
 APPLIED_CHANGES = {
-    entity: Table("ops", f"applied_{entity.feed}", CHANGE_COLUMNS | entity.columns)
+    entity: Table("ops", f"applied_{entity.feed}", _bigints(entity.id, "change_id"))
     for entity in CHANGING_ENTITIES
 }
-DIMENSION_CHANGES = Table(
-    "ops", "applied_dimension_changes", _bigints("change_id") | _from(EMPLOYEE, *EMPLOYEE_COLUMNS)
-)
+DIMENSION_CHANGES = Table("ops", "applied_dimension_changes", _bigints("employee_id", "change_id"))
 
 # Records that wait for their employee or department, and those that have become facts.
 PENDING = {

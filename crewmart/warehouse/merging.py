@@ -16,6 +16,7 @@ from crewmart.operators.ranking import first_per_key
 from crewmart.schemas import ATTENDANCE, EMPLOYEE, REVIEW, Entity
 from crewmart.session import run_together
 from crewmart.sources.tables import SourceTables
+from crewmart.storage.scratch import materialize
 from crewmart.storage.store import Store, Update
 from crewmart.warehouse import star
 from crewmart.warehouse.layout import APPLIED_CHANGES, RAW
@@ -31,7 +32,8 @@ def merge_changes(update: Update, changes: Mapping[Entity, DataFrame]) -> None:
     that one image, any other action no row.
     """
     merges = [partial(_merge, update, entity, rows) for entity, rows in changes.items()]
-    refresh_reports(update, dict(zip(changes, run_together(update.spark, *merges), strict=True)))
+    deltas = zip(changes, run_together(update.spark, *merges), strict=True)
+    refresh_reports(update, {entity: delta for entity, delta in deltas if delta})
 
 
 def carry_into_star(update: Update, changes: Mapping[Entity, DataFrame]) -> None:
@@ -77,12 +79,19 @@ def run_cycle(
             update.marks["cycled_until"] = until.isoformat()
 
 
-def _merge(update: Update, entity: Entity, changes: DataFrame) -> Delta:
+def _merge(update: Update, entity: Entity, changes: DataFrame) -> Delta | None:
+    """Merge one feed into its raw table. None means that it held nothing new."""
     applied = APPLIED_CHANGES[entity]
     update.ensure(applied)
-    deciding = update.append(applied, unapplied_changes(changes, update.read(applied), entity.id))
+    deciding = materialize(unapplied_changes(changes, update.read(applied), entity.id), "changes")
+    if deciding.isEmpty():
+        return None
     ids = deciding.select(entity.id)
     before = update.read(RAW[entity])
     added = deciding.where(is_insert()).select(*entity.columns)
-    update.upsert(RAW[entity], ids, added)
+    run_together(
+        update.spark,
+        partial(update.upsert, RAW[entity], ids, added),
+        partial(update.append, applied, deciding),
+    )
     return Delta(before, before.join(ids, entity.id, "left_semi"), added)

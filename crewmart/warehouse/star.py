@@ -110,9 +110,15 @@ def overwrite_employees(update: Update, images: DataFrame) -> None:
 
 def apply_employee_changes(update: Update, changes: DataFrame) -> None:
     """Give the dimension each employee's latest inserted image. Deletes leave it as it is."""
-    inserts = changes.where(is_insert()).select(*DIMENSION_CHANGES.columns)
-    newer = unapplied_changes(inserts, update.read(DIMENSION_CHANGES), "employee_id")
-    overwrite_employees(update, update.append(DIMENSION_CHANGES, newer))
+    inserts = changes.where(is_insert()).select("change_id", *star.EMPLOYEE_COLUMNS)
+    applied = update.read(DIMENSION_CHANGES)
+    images = materialize(unapplied_changes(inserts, applied, "employee_id"), "images")
+    if not images.isEmpty():
+        run_together(
+            update.spark,
+            partial(overwrite_employees, update, images),
+            partial(update.append, DIMENSION_CHANGES, images),
+        )
 
 
 def extend_star(
@@ -135,7 +141,8 @@ def extend_star(
         candidates[fact] = _candidates(update, fact, arrived.get(fact.entity), cycle)
 
     def load(fact: Fact) -> None:
-        _load_candidates(update, fact, candidates[fact], cycle)
+        if not candidates[fact].isEmpty():
+            _load_candidates(update, fact, candidates[fact], cycle)
 
     run_together(update.spark, *dimension_steps, *(partial(gather, fact) for fact in facts))
     run_together(update.spark, *(partial(load, fact) for fact in facts))

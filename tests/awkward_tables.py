@@ -8,7 +8,7 @@ import random
 
 BIG_ID = 6_000_000_000
 
-DEPARTMENTS = ["Sales", "Sales ", "sales", "Café", "Café", "Stores", "Unknown", None]
+DEPARTMENTS = ["Sales", "Sales ", "sales", "Café", "Cafe\u0301", "Stores", "Unknown", None]
 EMPLOYEE_IDS = [-3, *range(1, 40), BIG_ID]
 DOCUMENTS = [
     None,
@@ -85,7 +85,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         address = f"{pick('Pp')}{pick(range(40))}@x.example "
         return (
             pick(ids),
-            pick(["Ana", "Zoë", "￮", "𠮷", None]),
+            pick(["Ana", "Zoë", "\uffee", "𠮷", None]),
             pick([None, "", " ", "É@x.example", "é@x.example"] + [address] * 9),
             pick(DEPARTMENTS),
             pick(["Clerk", "Clerk", "Fitter", None]),
