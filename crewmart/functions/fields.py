@@ -1,9 +1,10 @@
-"""Turn delivered text into typed values, and say why a value cannot be taken."""
+"""Turn delivered text into typed values, and say why a value cannot be taken.
 
-from collections.abc import Sequence
+The text of a field is in the column ``NAME_text`` and its value in ``NAME``. The rules are given
+as Spark SQL, because a record has dozens of them and each then reaches Spark in a single call.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
 from crewmart.schemas import Field
 
@@ -15,25 +16,34 @@ _YEAR_FIRST_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _DAY_FIRST_DATE = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
 
 
-def without_tokens(text: Column, null_tokens: Sequence[str]) -> Column:
-    """The text, or null if it is one of the spellings of "no value"."""
-    return F.when(~text.isin(*null_tokens), text)
+def text_column(field: Field) -> str:
+    return f"{field.name}_text"
+
+
+def without_tokens(text: str, null_tokens: Sequence[str]) -> str:
+    """The column ``text``, or null if it is one of the spellings of "no value"."""
+    tokens = ", ".join(f"'{token}'" for token in null_tokens)
+    return f"CASE WHEN {text} NOT IN ({tokens}) THEN {text} END"
 
 
-def typed_value(field: Field, text: Column) -> Column:
-    """The text as a value of ``field``; null if it is malformed or does not fit."""
+def typed_value(field: Field) -> str:
+    """The text of ``field`` as a value; null if it is malformed or does not fit."""
+    text = text_column(field)
+    if field.max_length:
+        return f"CASE WHEN length({text}) <= {field.max_length} THEN {text} END"
     if field.type == "string":
-        if field.max_length is None:
-            return text
-        return F.when(F.length(text) <= field.max_length, text)
+        return text
     if field.day_first:
-        return F.when(text.rlike(_DAY_FIRST_DATE), F.try_to_date(text, "d-M-yyyy"))
-    spelling = {"bigint": _INTEGER, "date": _YEAR_FIRST_DATE}.get(field.type, _DECIMAL)
-    return F.when(text.rlike(spelling), text.try_cast(field.type))
+        spelling, value = _DAY_FIRST_DATE, f"try_to_date({text}, 'd-M-yyyy')"
+    else:
+        spelling = {"bigint": _INTEGER, "date": _YEAR_FIRST_DATE}.get(field.type, _DECIMAL)
+        value = f"try_cast({text} AS {field.type})"
+    return f"CASE WHEN {text} RLIKE r'{spelling}' THEN {value} END"
 
 
-def fault(field: Field, text: Column, value: Column) -> Column:
-    """Why ``text``, which converted to ``value``, is not acceptable; null if it is."""
+def fault(field: Field) -> str:
+    """Why the text of ``field`` is not acceptable; null if it is."""
+    text = text_column(field)
+    missing = "'MISSING'" if field.required else "NULL"
     reason = {"string": "TOO_LONG", "date": "BAD_DATE"}.get(field.type, "BAD_NUMBER")
-    unconvertible = F.when(value.isNull() & text.isNotNull(), reason)
-    return unconvertible.when(text.isNull(), "MISSING") if field.required else unconvertible
+    return f"CASE WHEN {text} IS NULL THEN {missing} WHEN {field.name} IS NULL THEN '{reason}' END"

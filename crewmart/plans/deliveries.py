@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.functions.dates import interval, moment
+from crewmart.functions.fields import text_column
 from crewmart.operators.frames import labelled, literal_rows
 from crewmart.operators.joins import join_summary
-from crewmart.schemas import Entity
+from crewmart.schemas import Entity, Field
 from crewmart.sources.loads import Load
 from crewmart.sources.records import csv_field_count, csv_fields, is_bad
 from crewmart.sources.stage import Stage
@@ -165,19 +166,18 @@ def recent_loads(
 def column_profile(lines: DataFrame, entity: Entity) -> DataFrame:
     """For each field, in how many CSV records it is absent, a null token, invalid or valid."""
 
-    def profile(index: int, name: str) -> Column:
-        text, value = F.col(f"{name}_text"), F.col(name)
-        is_given = F.col("field_count") > index
-        return F.struct(
-            F.lit(name).alias("field_name"),
-            F.count_if(~is_given & text.isNull()).alias("absent_count"),
-            F.count_if(is_given & text.isNull()).alias("null_token_count"),
-            (F.count(text) - F.count(value)).alias("invalid_count"),
-            F.count(value).alias("valid_count"),
-            F.max(F.length(text)).cast("bigint").alias("max_length"),
-        )
-
-    profiles = [profile(index, field.name) for index, field in enumerate(entity.fields)]
+    def profile(index: int, field: Field) -> Column:
+        text = text_column(field)
+        return F.expr(f"""struct(
+            '{field.name}' AS field_name,
+            count_if({text} IS NULL AND field_count <= {index}) AS absent_count,
+            count_if({text} IS NULL AND field_count > {index}) AS null_token_count,
+            count({text}) - count({field.name}) AS invalid_count,
+            count({field.name}) AS valid_count,
+            bigint(max(length({text}))) AS max_length
+        )""")
+
+    profiles = [profile(index, field) for index, field in enumerate(entity.fields)]
     summary = (
         csv_fields(lines, entity)
         .withColumn("field_count", csv_field_count())

@@ -17,9 +17,9 @@ def unpack_documents(landed: DataFrame) -> DataFrame:
 
     ``element_index`` counts all elements of a file from 0, objects or not.
     """
-    unpacked = F.posexplode(documents.elements(F.parse_json("document"))).alias("index", "element")
+    elements = documents.elements(F.try_parse_json("document"))
     return (
-        landed.select("file_path", unpacked)
+        landed.select("file_path", F.posexplode(elements).alias("index", "element"))
         .select(
             "file_path",
             F.col("index").cast("bigint").alias("element_index"),
@@ -33,18 +33,19 @@ def unpack_documents(landed: DataFrame) -> DataFrame:
 def typed_documents(landed: DataFrame) -> DataFrame:
     """The known keys of every landed employee document as typed columns."""
     document = F.col("document")
-    name = without_tokens(documents.text_at(document, "employeeName"), JSON_NULL_TOKENS)
-    return unpack_documents(landed).select(
+    typed = unpack_documents(landed).select(
         "file_path",
         "element_index",
         documents.integer_at(document, "employeeId").alias("employee_id"),
-        name.alias("employee_name"),
+        documents.text_at(document, "employeeName").alias("employee_name"),
         documents.texts_at(document, "skills").alias("skills"),
         documents.texts_at(document, "certifications").alias("certifications"),
         documents.texts_at(document, "languages").alias("languages"),
         documents.integer_at(document, "yearsExperience").alias("years_experience"),
         documents.boolean_at(document, "remoteEligible").alias("remote_eligible"),
     )
+    name = F.expr(without_tokens("employee_name", JSON_NULL_TOKENS))
+    return typed.withColumn("employee_name", name)
 
 
 def latest_documents(landed: DataFrame) -> DataFrame:

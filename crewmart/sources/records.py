@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.functions.documents import elements, is_object, parse_document, text_at
-from crewmart.functions.fields import fault, typed_value, without_tokens
+from crewmart.functions.fields import fault, text_column, typed_value, without_tokens
 from crewmart.operators.frames import with_columns_once
 from crewmart.schemas import Entity
 
@@ -43,7 +43,7 @@ def csv_fields(lines: DataFrame, entity: Entity) -> DataFrame:
 
     Each field gives a typed column and, as ``NAME_text``, its text unless that is a null token.
     """
-    schema = ", ".join(f"{field.name}_text string" for field in entity.fields)
+    schema = ", ".join(f"{text_column(field)} string" for field in entity.fields)
     # The leading space is ignored, and keeps Spark from dropping a stray byte order mark.
     fields = F.from_csv(F.concat(F.lit(" "), "record_text"), schema, _CSV_OPTIONS)
     records = (
@@ -90,7 +90,7 @@ def json_records(files: DataFrame, entity: Entity, keys: Sequence[str]) -> DataF
         "file_path",
         F.col("index").cast("bigint").alias("position"),
         F.coalesce("unreadable", F.to_json(item)).alias("record_text"),
-        *(text_at(item, key).alias(f"{field.name}_text") for field, key in fields),
+        *(text_at(item, key).alias(text_column(field)) for field, key in fields),
     )
     misshapen = F.when(F.col("position").isNull(), "BAD_JSON").when(
         ~is_object(F.col("record_text")), "NOT_AN_OBJECT"
@@ -110,24 +110,20 @@ def _parsed(files: DataFrame) -> DataFrame:
 
 
 def _typed(records: DataFrame, entity: Entity, null_tokens: Sequence[str]) -> DataFrame:
-    texts = {field: f"{field.name}_text" for field in entity.fields}
-    cleaned = {text: without_tokens(F.col(text), null_tokens) for text in texts.values()}
-    values = {field.name: typed_value(field, F.col(text)) for field, text in texts.items()}
+    texts = map(text_column, entity.fields)
+    cleaned = {text: F.expr(without_tokens(text, null_tokens)) for text in texts}
+    values = {field.name: F.expr(typed_value(field)) for field in entity.fields}
     return with_columns_once(records.withColumns(cleaned), values)
 
 
 def _checked(records: DataFrame, entity: Entity) -> DataFrame:
-    faults = {
-        field.name: fault(field, F.col(f"{field.name}_text"), F.col(field.name))
-        for field in entity.fields
-    }
-    faulty_columns = [F.when(reason.isNotNull(), name) for name, reason in faults.items()]
-    return records.select(
+    faulty_columns = [f"nvl2({fault(field)}, '{field.name}', NULL)" for field in entity.fields]
+    return records.selectExpr(
         "file_path",
         "position",
         "record_text",
-        *faults,
-        *(F.lit(None).cast(field.type).alias(field.name) for field in entity.attached),
-        F.coalesce(*faulty_columns).alias("bad_column"),
-        F.coalesce(*faults.values()).alias("reason"),
+        *(field.name for field in entity.fields),
+        *(f"CAST(NULL AS {field.type}) AS {field.name}" for field in entity.attached),
+        f"coalesce({', '.join(faulty_columns)}) AS bad_column",
+        f"coalesce({', '.join(map(fault, entity.fields))}) AS reason",
     )

@@ -64,13 +64,13 @@ def test_a_decimal_is_rounded_before_it_must_fit(check):
     good = {"7.125": "7.13", "-7.125": "-7.13", "+099.994": "99.99", "7.124" + "9" * 60: "7.12"}
     bad = dict.fromkeys(["99.995", "1e1", "NaN", "7,5", "7\n"])
     expected = {text: Decimal(value) for text, value in good.items()} | bad
-    check(typed_value(Field("hours", "decimal(4,2)"), F.col("x")), expected)
+    check(F.expr(typed_value(Field("hours", "decimal(4,2)"))), expected, "hours_text")
 
 
 def test_a_date_must_be_in_the_calendar(check):
     bad = dict.fromkeys(["31-02-2020", "2020-02-03", "1-1-0000", "1-1-20200"])
     expected = {"3-2-2020": datetime.date(2020, 2, 3)} | bad
-    check(typed_value(Field("hired", "date", day_first=True), F.col("x")), expected)
+    check(F.expr(typed_value(Field("hired", "date", day_first=True))), expected, "hired_text")
 
 
 def test_a_document_is_exactly_one_json_value(check):
