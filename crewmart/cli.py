@@ -23,6 +23,11 @@ _OPTION_FORMS = {
     Sequence[str]: {"nargs": "+"},
 }
 
+_OPTION_HELP = {
+    "warehouse_dir": "the warehouse to work on; without it, nothing is kept after the run",
+    "stage_dir": "the folder of delivered files; without it, the table staged_file is read",
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
@@ -43,13 +48,14 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the delivered tables")
+        command.add_argument("data_dir", help="the folder of the delivered tables, or a warehouse")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         _spark, _data_dir, *options = inspect.signature(job).parameters.values()
         for option in options:
             flag = "--" + option.name.replace("_", "-")
             form = _OPTION_FORMS.get(option.annotation, {})
-            command.add_argument(flag, default=option.default, **form)
+            explanation = _OPTION_HELP.get(option.name, "default: %(default)s")
+            command.add_argument(flag, default=option.default, help=explanation, **form)
     return parser
 
 

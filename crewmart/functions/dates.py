@@ -6,11 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def in_utc(value: datetime.datetime) -> datetime.datetime:
+    """The time in UTC without a zone. A value without a zone is taken to be in UTC already."""
+    return value.astimezone(datetime.timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+
+
 def moment(value: datetime.datetime) -> Column:
-    """A zoneless timestamp in UTC. A value without a zone is taken to be in UTC already."""
-    if value.tzinfo:
-        value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    """A time as a zoneless timestamp in UTC."""
+    return F.lit(in_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def interval(length: datetime.timedelta) -> Column:

@@ -16,6 +16,7 @@ from crewmart.storage.store import Table
 from crewmart.streaming import feeds
 from crewmart.warehouse import star
 from crewmart.warehouse.catalog import open_warehouse
+from crewmart.warehouse.growth import growth
 from crewmart.warehouse.layout import (
     ATTRITION_RISK,
     CHANGE_ACTIVITY,
@@ -23,6 +24,7 @@ from crewmart.warehouse.layout import (
     DIM_EMPLOYEE,
     MONTHLY_ATTENDANCE,
     RAW,
+    STANDARD_REPORTS,
     STAR,
     TOP_ALERT,
 )
@@ -32,6 +34,21 @@ from crewmart.warehouse.setup import prepare_warehouse
 FIRST_CYCLE_END = datetime.datetime(2025, 4, 8)
 
 
+def new_changes_to_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: Dir = None
+) -> DataFrame:
+    """Carry all four feeds into the raw tables, the star schema and the stored reports together.
+
+    The other jobs here each do a part of this. Returns the row count of each table that can
+    change, before and after the run.
+    """
+    source = SourceTables(spark, data_dir)
+    warehouse = prepare_warehouse(source, warehouse_dir, [*STAR, *STANDARD_REPORTS])
+    before = warehouse.snapshot()
+    feeds.keep_warehouse_current(warehouse, source)
+    return growth(before, warehouse.snapshot())
+
+
 def merge_attendance_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir = None
 ) -> DataFrame:
@@ -69,7 +86,7 @@ def stream_fact_performance(
 def stream_core_cycle(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
     """Load the star from whatever has arrived in its three feeds since the last run.
 
-    This is the job to schedule. Returns every new record with the cycles of its arrival and load.
+    Returns every new record with the cycles of its arrival and load.
     """
     source = SourceTables(spark, data_dir)
     warehouse = prepare_warehouse(source, warehouse_dir, STAR)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.jobs import Dir
-from crewmart.operators.frames import row_count, union_all
 from crewmart.plans import metadata
 from crewmart.schemas import ALERT, ATTENDANCE, EMPLOYEE, REVIEW, Entity
 from crewmart.sources.loads import STANDING_CSV, STANDING_DOCUMENTS, Load
@@ -16,15 +15,8 @@ from crewmart.sources.stage import open_stage
 from crewmart.sources.tables import SourceTables
 from crewmart.streaming.files import follow_stage
 from crewmart.streaming.runner import ALL_AT_ONCE
-from crewmart.warehouse.layout import (
-    DIM_EMPLOYEE,
-    FACT_ATTENDANCE,
-    FACT_PERFORMANCE,
-    LOAD_HISTORY,
-    RAW,
-    STANDARD_REPORTS,
-    STAR,
-)
+from crewmart.warehouse.growth import growth
+from crewmart.warehouse.layout import LOAD_HISTORY, RAW, STANDARD_REPORTS, STAR
 from crewmart.warehouse.setup import prepare_warehouse
 
 
@@ -40,15 +32,7 @@ def new_files_to_marts(
     before = warehouse.snapshot()
     # The star goes by the order of the paths, which only a single batch sees in full.
     follow_stage(warehouse, open_stage(spark, data_dir, stage_dir), pace=ALL_AT_ONCE)
-    moments = {"rows_before": before, "rows_after": warehouse.snapshot()}
-    raw_tables = [RAW[entity] for entity in STANDING_CSV]
-    tables = [*raw_tables, DIM_EMPLOYEE, FACT_ATTENDANCE, FACT_PERFORMANCE, *STANDARD_REPORTS]
-    counts = union_all(
-        row_count(snapshot.read(table), object_name=table.name, moment=moment)
-        for table in tables
-        for moment, snapshot in moments.items()
-    )
-    return counts.groupBy("object_name").pivot("moment", list(moments)).sum("row_count")
+    return growth(before, warehouse.snapshot())
 
 
 def stream_employee_files(

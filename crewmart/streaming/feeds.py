@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,13 @@ def keep_star_current(
     _follow(warehouse, "star", source, entities, carry_into_star, unbatched)
 
 
+def keep_warehouse_current(warehouse: Store, source: SourceTables, pace: Pace = CATCH_UP) -> None:
+    """Do the work of ``keep_reports_current`` and ``keep_star_current`` for all feeds at once."""
+    carry = partial(carry_into_star, merged=CHANGING_ENTITIES)
+    unbatched = replace(pace, files_per_batch=None)
+    _follow(warehouse, "warehouse", source, CHANGING_ENTITIES, carry, unbatched)
+
+
 def monitor_feeds(warehouse: Store, source: SourceTables, pace: Pace = CATCH_UP) -> None:
     """Keep hourly counts of the changes in all feeds, each change counted once.
 

@@ -4,13 +4,13 @@ Every step here recognises the changes it has already taken, so a replayed batch
 """
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmart.functions.dates import interval, moment
+from crewmart.functions.dates import in_utc, interval, moment
 from crewmart.operators.changes import is_insert, unapplied_changes
 from crewmart.operators.ranking import first_per_key
 from crewmart.schemas import ATTENDANCE, EMPLOYEE, REVIEW, Entity
@@ -36,20 +36,24 @@ def merge_changes(update: Update, changes: Mapping[Entity, DataFrame]) -> None:
     refresh_reports(update, {entity: delta for entity, delta in deltas if delta})
 
 
-def carry_into_star(update: Update, changes: Mapping[Entity, DataFrame]) -> None:
-    """Carry changes into the star schema: employees first, then the first INSERT of each record."""
-    dimension_steps = []
+def carry_into_star(
+    update: Update, changes: Mapping[Entity, DataFrame], merged: Sequence[Entity] = (EMPLOYEE,)
+) -> None:
+    """Carry changes into the star schema: employees first, then the first INSERT of each record.
+
+    The changes of ``merged`` also go into the raw tables. The star needs that for employees,
+    because only the raw table knows their departments.
+    """
+    for_raw = {entity: rows for entity, rows in changes.items() if entity in merged}
+    steps = [partial(merge_changes, update, for_raw)]
     if EMPLOYEE in changes:
-        dimension_steps = [
-            partial(merge_changes, update, {EMPLOYEE: changes[EMPLOYEE]}),
-            partial(star.apply_employee_changes, update, changes[EMPLOYEE]),
-        ]
+        steps.append(partial(star.apply_employee_changes, update, changes[EMPLOYEE]))
     arrived = {
-        entity: first_per_key(rows.where(is_insert()), entity.id, F.col("change_id"))
-        for entity, rows in changes.items()
-        if entity is not EMPLOYEE
+        entity: first_per_key(changes[entity].where(is_insert()), entity.id, F.col("change_id"))
+        for entity in (ATTENDANCE, REVIEW)
+        if entity in changes
     }
-    star.extend_star(update, dimension_steps, arrived)
+    star.extend_star(update, steps, arrived)
 
 
 def run_cycle(
@@ -69,14 +73,14 @@ def run_cycle(
         due = F.col("changed_at") < moment(until) if until else F.lit(True)
         if "cycled_until" in update.marks:
             reached = datetime.datetime.fromisoformat(update.marks["cycled_until"])
-            if until and until <= reached:
+            if until and in_utc(until) <= reached:
                 return
             if look_back is not None:
                 due &= F.col("changed_at") >= moment(reached) - interval(look_back)
         changes = {entity: source.changes(entity).where(due) for entity in STAR_FEEDS}
         carry_into_star(update, changes)
         if until:
-            update.marks["cycled_until"] = until.isoformat()
+            update.marks["cycled_until"] = in_utc(until).isoformat()
 
 
 def _merge(update: Update, entity: Entity, changes: DataFrame) -> Delta | None:

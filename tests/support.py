@@ -57,7 +57,9 @@ def deliver(data_dir: str | Path, name: str, rows: Sequence[tuple] | pa.Table) -
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+    # Spark overlooks the draft, so a running stream never sees half a file.
+    pq.write_table(table, folder / "_draft")
+    (folder / "_draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Sequence[tuple] | pa.Table) -> str:

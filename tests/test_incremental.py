@@ -1,12 +1,14 @@
 """Incremental jobs must end at the one-batch result, however changes arrive and runs stop."""
 
 import datetime
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crewmart.jobs import builds, incremental, standing_loads
+from crewmart.jobs import builds, incremental, loads, standing_loads
 from crewmart.jobs import star as star_jobs
 from crewmart.schemas import ALERT, CHANGING_ENTITIES
 from crewmart.sources.tables import SourceTables
@@ -26,6 +28,7 @@ from tests.support import (
     deliver,
     rows_of,
     run_sql,
+    staged,
     write_tables,
 )
 
@@ -110,6 +113,28 @@ def test_a_backlog_can_be_worked_off_file_by_file(spark, data_dir):
     assert_matches_sql(warehouse.read(layout.TOP_ALERT), "stream_top_alert", data_dir)
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    source = SourceTables(spark, data_dir)
+    warehouse = prepare_warehouse(source, None, [layout.TOP_ALERT])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(feeds.keep_reports_current, warehouse, source, [ALERT], pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for alert_id, score in [(1, 30), (2, 80)]:
+                deliver(data_dir, "alert_changes", [insert(alert_id, 1, alert_id, 7, score)])
+                # The first wait may end with a check that began before the file was there.
+                for _ in range(2):
+                    query.processAllAvailable()
+                assert warehouse.read(layout.TOP_ALERT).first().alert_id == alert_id
+        finally:
+            query.stop()
+    running.result()
+
+
 def test_a_late_change_does_not_undo_a_merge(spark, data_dir, warehouse_dir):
     for half in (0, 1):
         deliver_half(data_dir, half)
@@ -162,6 +187,32 @@ def test_a_fact_waits_for_its_employee(spark, tmp_path):
     assert_sound_star(warehouse)
 
 
+def test_a_loaded_department_releases_the_facts_that_waited_for_it(spark, tmp_path, warehouse_dir):
+    data_dir = write_tables(
+        tmp_path,
+        employee=[(7, "Ana", None, "Sales")],
+        review_changes=[insert(1, 1, 70, 7, None, 9)],
+        staged_file=staged({"departments.csv": "header\n1,Sales"}),
+    )
+    incremental.new_changes_to_marts(spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    assert warehouse.read(layout.FACT_PERFORMANCE).isEmpty()
+
+    loads.load_department_csv(spark, data_dir, warehouse_dir)
+    assert rows_of(warehouse.read(layout.FACT_PERFORMANCE)) == [(1, 70, 1, 1, None, 9, None)]
+    assert rows_of(warehouse.read(layout.DEPT_PERFORMANCE)) == [("Sales", 1, 9, 0, 1)]
+
+
+def test_a_cycle_looks_back_as_far_as_it_is_told(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    source = SourceTables(spark, data_dir)
+    warehouse = prepare_warehouse(source, None, [layout.FACT_PERFORMANCE])
+    run_cycle(warehouse, source, until=datetime.datetime.fromisoformat("2025-04-05T02:00+02:00"))
+    deliver(data_dir, "review_changes", [insert(day, day, day) for day in (3, 4, 5)])
+    run_cycle(warehouse, source, look_back=datetime.timedelta(days=1))
+    assert rows_of(cycle_log(warehouse.snapshot()).select("source_id")) == [(4,), (5,)]
+
+
 def test_repeated_cycles_add_nothing(spark, tmp_path, warehouse_dir):
     data_dir = write_tables(tmp_path, **TABLES)
     incremental.incremental_core_cycle(spark, data_dir, warehouse_dir)
