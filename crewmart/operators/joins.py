@@ -18,6 +18,9 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # A key with this share of the rows is spread over all tasks.
 HOT_KEY_SHARE = 0.005
 
+# Salts reach tasks by hash. With one salt per task, some tasks would get several and others none.
+SALTS_PER_TASK = 8
+
 
 def hot_key_candidates(rows: DataFrame, key: str, share: float) -> list:
     """At most ``1 / share`` values of ``key``, among them all with more than that share of rows.
@@ -45,7 +48,7 @@ class Lookup:
         """
         if self._broadcast:
             return facts.join(F.broadcast(self.rows), self.key)
-        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         is_hot = F.col(self.key).isin(hot_key_candidates(facts, self.key, HOT_KEY_SHARE))
         # The input partition tells identical rows apart, and is the same when a task runs again.
         scatter = F.hash(F.spark_partition_id(), *facts.columns)
