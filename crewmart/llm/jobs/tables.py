@@ -1,0 +1,33 @@
+"""The inputs of the corpus jobs."""
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crewmart.storage.files import escape_glob
+
+DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """The given columns of a table, or all of them."""
+    return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet")).select(*columns or "*")
+
+
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents", "doc_id", "text")
+
+
+def held_out() -> Column:
+    """Whether ``doc_id`` belongs to the fifth of the documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels", "doc_id", "quality").where(~held_out())
+
+
+def default_tokenizer_file() -> str:
+    """The default tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
