@@ -1,0 +1,61 @@
+"""Formatted conversations, read back to show that nothing was lost or added."""
+
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from crewmart.llm.chat import format_conversations
+from crewmart.llm.chat_template import parse, render, unescape
+from crewmart.llm.frames import shuffle_partitions
+
+_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long, rewrites_history boolean"
+)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format ``turns`` with the escaping template, and describe each conversation's output.
+
+    ``turns_sha256`` covers the role and text of each turn parsed from the output, each followed by
+    a line break. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask.
+    A digest cannot be split, so the parts of a conversation stream through one task, one by one.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        rows = ((key, *_digests(own)) for key, own in groupby(parts, itemgetter("conv_id")))
+        while batch := list(islice(rows, 4096)):
+            yield pa.record_batch(list(map(list, zip(*batch))), schema=schema)
+
+    return (
+        format_conversations(turns, render)
+        .drop("turns")
+        .repartition(shuffle_partitions(turns.sparkSession), "conv_id")
+        .sortWithinPartitions("conv_id", "segment", "part")
+        .mapInArrow(read_back, _DIGESTS)
+    )
+
+
+def _digests(parts: Iterable[dict]) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    rewrites = False
+    for part in parts:
+        for role, text in parse(part["formatted"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in part["loss_spans"]:
+            text = unescape(part["formatted"][span["start"] : span["end"]])
+            loss.update(text.encode())
+            loss_chars += len(text)
+        formatted_chars += len(part["formatted"])
+        rewrites |= part["rewrites_history"]
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, rewrites
