@@ -37,7 +37,9 @@ NOT_UPDATED = [
 _NOT_MODIFIED_PROFILE = r"/warc/[0-9.]+/revisit/server-not-modified>?$"
 
 
-def resolve_revisits(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def resolve_revisits(
+    records: DataFrame, bucket_seconds: int = 3600, revisits_per_task: int = 100
+) -> DataFrame:
     """Resolve every revisit with the not-modified profile among the rows of ``parse_records``.
 
     Each gives one row: ``record_id``, ``url`` (canonical), ``date``, ``outcome``, the
@@ -51,7 +53,7 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = 3600) -> DataFram
 
     Of responses that tie in URL and date, the greatest record id counts. Revisits that repeat are
     each returned. Null headers are no headers, payloads are never cut, other columns are ignored,
-    and an empty table gives no rows. ``bucket_seconds`` only sets how a busy URL is split.
+    and an empty table gives no rows. The two parameters only set how a busy URL is split.
     """
     is_revisit = (F.col("record_type") == "revisit") & F.col("profile").rlike(_NOT_MODIFIED_PROFILE)
     is_full = (
@@ -59,8 +61,8 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = 3600) -> DataFram
         & (F.col("status") == 200)
         & ~F.coalesce("partial", F.lit(False))
     )
-    # Only copies of one record agree in this, whatever has happened to record ids.
-    identity = F.struct("record_id", F.xxhash64("target_uri", "date", "payload").alias("checksum"))
+    # The checksum tells apart records whose id is null or used twice.
+    identity = F.struct("record_id", F.xxhash64("target_uri", "date", "headers").alias("checksum"))
     captures = records.where(is_revisit | is_full).select(
         identity.alias("identity"),
         is_full.eqNullSafe(True).alias("is_full"),
@@ -68,21 +70,13 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = 3600) -> DataFram
         "date",
         F.coalesce("headers", F.array()).alias("headers"),
     )
-    captures = settle(captures, "captures")
-    judged = settle(_judge(_with_responses(captures, bucket_seconds)), "judged")
+    judged = _judge(_with_responses(settle(captures, "captures"), bucket_seconds))
+    judged = settle(judged, "judged")
 
     resolved = F.col("outcome").startswith("resolved")
     payloads = records.where(is_full).select(identity.alias("source"), "payload")
-    one_copy = F.row_number().over(Window.partitionBy("source").orderBy("source")) == 1
-    payloads = (
-        payloads.withColumn("is_first", one_copy)
-        .where("is_first")
-        .join(judged.where(resolved).select("source").distinct(), "source")
-    )
-    payloads = settle(payloads.drop("is_first"), "payloads")
     return (
-        judged.where(resolved)
-        .join(payloads, "source")
+        _with_payloads(judged.where(resolved), payloads, revisits_per_task)
         .unionByName(judged.where(~resolved), allowMissingColumns=True)
         .drop("source")
     )
@@ -181,3 +175,26 @@ def _judge(revisits: DataFrame) -> DataFrame:
         merged.alias("headers"),
         F.col("response.identity").alias("source"),
     )
+
+
+def _with_payloads(revisits: DataFrame, payloads: DataFrame, revisits_per_task: int) -> DataFrame:
+    """Join revisits to one copy of the payload of their ``source``.
+
+    Only a payload that very many revisits need is shuffled a second time, to several tasks.
+    """
+    copy_number = F.row_number().over(Window.partitionBy("source").orderBy("payload"))
+    payloads = payloads.withColumn("copy", copy_number).where(F.col("copy") == 1).drop("copy")
+    demand = revisits.groupBy("source").agg(F.ceil(F.count("*") / revisits_per_task).alias("salts"))
+    popular = settle(demand.where(F.col("salts") > 1), "popular")
+    if popular.isEmpty():
+        return revisits.join(payloads, "source")
+
+    one_salt = F.pmod(F.hash("record_id", "date", F.spark_partition_id()), F.col("salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    spread = (
+        revisits.join(popular, "source")
+        .withColumn("salt", one_salt)
+        .join(payloads.join(popular, "source").withColumn("salt", every_salt), ["source", "salt"])
+        .drop("salt", "salts")
+    )
+    return revisits.join(popular, "source", "left_anti").join(payloads, "source").union(spread)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewmart.operators.frames import with_columns_once
 
-_BLANK_LINE = b"\r\n\r\n"
+_BLANK_LINE = "\r\n\r\n"
 
 # Scheme, user, host, port, path and query of an absolute URL. A fragment may follow.
 _URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(?::0*(\d*))?([^?#]*)\??([^#]*)"
@@ -22,25 +22,27 @@ def parse_records(records: DataFrame, record_column: str = "record") -> DataFram
     and ``value`` in their order, and the ``payload`` as it was sent. What is missing or malformed
     is null.
     """
-    head, rest = _split_at_blank_line(F.col(record_column).cast("binary"))
-    rows = with_columns_once(records.select(record_column), {"fields": _fields(head), "rest": rest})
+    warc = _split_at_blank_line(records.select(F.col(record_column).cast("binary").alias("rest")))
+    warc = with_columns_once(warc, {"fields": _fields(F.col("head"))})
     length = header_value("fields", "content-length").try_cast("int")
-    block = F.substring("rest", 1, F.coalesce(length, F.length("rest")))
-    head, payload = _split_at_blank_line(F.col("block"))
     marked_partial = F.coalesce(
         header_value("fields", "warc-truncated"), header_value("fields", "warc-segment-number")
     )
-    cut_short = F.coalesce(F.length("block") < length, F.lit(False))
-    return with_columns_once(rows, {"block": block}).select(
+    cut_short = F.coalesce(F.length("rest") < length, F.lit(False))
+    blocks = warc.select(
         header_value("fields", "warc-record-id").alias("record_id"),
         F.lower(header_value("fields", "warc-type")).alias("record_type"),
         F.btrim(header_value("fields", "warc-target-uri"), F.lit("<>")).alias("target_uri"),
         header_value("fields", "warc-date").try_cast("timestamp").alias("date"),
         header_value("fields", "warc-profile").alias("profile"),
         (marked_partial.isNotNull() | cut_short).alias("partial"),
-        F.regexp_extract(head, r"^HTTP/\S+ +(\d{3})\b", 1).try_cast("int").alias("status"),
-        _fields(head).alias("headers"),
-        payload.alias("payload"),
+        F.substring("rest", 1, F.coalesce(length, F.length("rest"))).alias("rest"),
+    )
+    return _split_at_blank_line(blocks).select(
+        *blocks.columns[:-1],
+        F.regexp_extract("head", r"^HTTP/\S+ +(\d{3})\b", 1).try_cast("int").alias("status"),
+        _fields(F.col("head")).alias("headers"),
+        F.col("rest").alias("payload"),
     )
 
 
@@ -70,12 +72,15 @@ def canonical_url(url: Column | str) -> Column:
     return F.when(host != "", F.concat_ws("", *parts))
 
 
-def _split_at_blank_line(message: Column) -> tuple[Column, Column]:
-    """The head of a binary message as text, and its body. Without a blank line all is head."""
-    found = F.instr(F.decode(message, "ISO-8859-1"), _BLANK_LINE.decode())
-    end = F.when(found > 0, found - 1).otherwise(F.length(message))
-    head = F.make_valid_utf8(F.substring(message, 1, end).cast("string"))
-    return head, F.substr(message, end + len(_BLANK_LINE) + 1)
+def _split_at_blank_line(rows: DataFrame) -> DataFrame:
+    """Take the ``head`` off the binary message in ``rest``. Without a blank line all is head."""
+    found = F.instr(F.decode("rest", "ISO-8859-1"), _BLANK_LINE)
+    end = F.when(F.col("found") > 0, F.col("found") - 1).otherwise(F.length("rest"))
+    parts = {
+        "head": F.make_valid_utf8(F.substring("rest", 1, end).cast("string")),
+        "rest": F.substr("rest", end + len(_BLANK_LINE) + 1),
+    }
+    return with_columns_once(rows, {"found": found}).withColumns(parts).drop("found")
 
 
 def _fields(head: Column) -> Column:
