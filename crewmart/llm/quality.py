@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.llm.arrays import owners, run_heads, text_bytes
-from crewmart.llm.frames import text_function
+from crewmart.llm.frames import settle, text_function
 from crewmart.llm.hashing import hash_pairs
 from crewmart.llm.words import WHITESPACE, Words, word_rule
 
@@ -212,10 +212,13 @@ def quality_scorer(
     """
     if not 0 < accept_at < 1 or not 0 <= (quantile or 0) <= 1:
         raise ValueError("accept_at must lie inside (0, 1), and quantile in [0, 1]")
+    doc_id = F.col(id_column).alias("doc_id")
+    labels = labels.select("doc_id", "quality").join(documents.select(doc_id), "doc_id", "semi")
+    labels = settle(labels, "labels")
     pairs = preferences_from_labels(labels, max_per_label)
     ranker = fit_ranker(documents, pairs, id_column=id_column, text_column=text_column)
     strength = ranker.strength(text_column)
-    strengths = documents.select(F.col(id_column).alias("doc_id"), strength.alias("strength"))
+    strengths = documents.select(doc_id, strength.alias("strength"))
     cut = quantile_cut(strengths, labels, quantile, accept_at)
     return 1 / (1 + F.exp(cut.strength - strength) * (1 / accept_at - 1))
 
