@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.llm.decontamination import remove_benchmark_passages
-from crewmart.llm.jobs.tables import read_table, read_texts
+from crewmart.llm.tables import read_table, read_texts
 from crewmart.llm.repeats import remove_repeats
 from crewmart.llm.simhash import near_duplicate_groups
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewmart.llm.jobs.tables import read_table, read_texts
+from crewmart.llm.tables import read_table, read_texts
 from crewmart.llm.licenses import known_licenses, scan_licenses
 from crewmart.llm.neighbours import build_index, search, usable_vectors
 

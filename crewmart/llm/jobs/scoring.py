@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewmart.llm.jobs.tables import held_out, read_table, read_texts, read_training_labels
+from crewmart.llm.tables import held_out, read_table, read_texts, read_training_labels
 from crewmart.llm.language import fit_language_model, identify_language
 from crewmart.llm.quality import quality_scorer
 

@@ -1,27 +1,15 @@
 """The documents as training sequences."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crewmart.llm.jobs.tables import default_tokenizer_file, read_texts
-from crewmart.llm.packing import pack_documents
+from crewmart.llm.packing import pack_documents, with_checksums
+from crewmart.llm.tables import default_tokenizer_file, read_texts
 
 
-def checked_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack ``documents`` into sequences of 1024 tokens, with a checksum beside each piece's ids."""
-    tokenizer_file = tokenizer_file or default_tokenizer_file()
-    return pack_documents(documents, tokenizer_file, sequence_length=1024, end_id=0).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("token_ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "token_ids",
-    )
-
-
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Say where each piece of each document lies in the packed sequences of 1024 tokens."""
-    return checked_pieces(read_texts(spark, data_dir), tokenizer_file).drop("token_ids")
+    tokenizer_file = tokenizer_file or default_tokenizer_file()
+    pieces = pack_documents(read_texts(spark, data_dir), tokenizer_file, 1024, end_id=0)
+    return with_checksums(pieces).drop("token_ids")

@@ -118,7 +118,15 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Put the CRC-32 of each piece's ids, ``ids_crc32``, after its length."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
+
+
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Join the pieces of ``pack_documents`` into one row per sequence.
 
     It has ``sequence_id``, the ``doc_ids`` and ``lengths`` of its pieces in order, ``n_tokens``

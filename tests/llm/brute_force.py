@@ -80,3 +80,15 @@ def components(fingerprints: list[int], max_distance: int) -> list[int]:
             first[near] = start
             waiting.extend(np.flatnonzero(near))
     return first.tolist()
+
+
+def nearest(vectors: dict[int, np.ndarray], queries, k: int) -> dict[int, list[tuple[int, float]]]:
+    """For each query id, the ids and cosines of the ``k`` nearest other vectors."""
+    ids, unit = np.array(list(vectors)), np.array(list(vectors.values()), np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    found = {}
+    for query in queries:
+        scores = unit @ unit[ids == query][0]
+        best = [at for at in np.lexsort((ids, -scores))[: k + 1] if ids[at] != query][:k]
+        found[query] = list(zip(ids[best].tolist(), scores[best]))
+    return found
