@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from crewmart.llm.decontamination import remove_benchmark_passages
 from crewmart.llm.frames import run_stages, unused_name
 from crewmart.llm.jobs.scoring import ACCEPT_AT
-from crewmart.llm.jobs.sequences import checked_pieces
-from crewmart.llm.jobs.tables import read_table, read_training_labels
+from crewmart.llm.packing import pack_documents, with_checksums
 from crewmart.llm.quality import quality_scorer
 from crewmart.llm.repeats import remove_repeats
 from crewmart.llm.simhash import drop_near_duplicates
+from crewmart.llm.tables import default_tokenizer_file, read_table, read_training_labels
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end id alone, and rows that repeat are packed again.
     """
-    return checked_pieces(docs)
+    return with_checksums(pack_documents(docs, default_tokenizer_file(), 1024, end_id=0))
 
 
 STAGES = [
