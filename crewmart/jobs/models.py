@@ -55,10 +55,17 @@ def review_score_forecast(
     return predictions
 
 
-def feedback_themes(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
-    """Find the ``count`` most common themes in feedback, and relate them to scores and teams."""
+def feedback_themes(
+    spark: SparkSession, data_dir: str, min_share: float = 0.0001, count: int | None = None
+) -> DataFrame:
+    """Find the themes in feedback, and relate them to scores and departments.
+
+    A theme is a phrase of at least two reviews and of ``min_share`` of all. All themes are
+    reported, or the ``count`` most common.
+    """
     reviews, employee = read_tables(spark, data_dir, REVIEW, EMPLOYEE)
-    return themes.theme_report(reviews, employee, themes.discover_themes(reviews, count))
+    found = themes.discover_themes(reviews, min_share, count)
+    return themes.theme_report(reviews, employee, found)
 
 
 def _store(spark: SparkSession, warehouse_dir: Dir, name: str, model: Model) -> None:

@@ -1,21 +1,20 @@
 """A linear forecast of each employee's review score from their earlier quarters."""
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewmart.functions.dates import is_quarter, quarter_start
 from crewmart.functions.numbers import mean
-from crewmart.learning.parameters import Model, feature_vector, named
+from crewmart.learning.parameters import Model, named
 
 FEATURES = ("previous_score", "earlier_mean")
 
-# The forecast "as last time". It stands unless a model is learned from enough examples and beats
-# it on them by more than chance.
+# The forecast "as last time", which the model corrects.
 CARRY_FORWARD = Model({"weight": {"intercept": 0.0, "previous_score": 1.0, "earlier_mean": 0.0}})
-_MIN_EXAMPLES = 20
-# The 99th percentile of a chi-square distribution with one degree of freedom per weight.
-_CHANCE_GAIN = 11.3
+
+# The ridge penalty on the correction. It weighs like this many examples that need none.
+_PENALTY = 25.0
 
 
 def score_history(reviews: DataFrame) -> DataFrame:
@@ -46,19 +45,23 @@ def score_history(reviews: DataFrame) -> DataFrame:
 
 
 def fit_forecast(history: DataFrame) -> Model:
-    """Learn from the quarters of a ``score_history`` that lie before the target."""
-    training = history.where(~F.col("is_target"))
-    examples, baseline_error = training.agg(F.count("*"), _rmse("previous_score")).first()
-    if examples < _MIN_EXAMPLES or not baseline_error:
-        return CARRY_FORWARD
-    regression = LinearRegression(labelCol="actual_score", solver="normal", regParam=0.001)
-    features = feature_vector([F.col(name) for name in FEATURES])
-    fitted = regression.fit(training.select(features, "actual_score"))
-    error = fitted.summary.rootMeanSquaredError
-    if examples * (baseline_error**2 - error**2) <= _CHANCE_GAIN * error**2:
-        return CARRY_FORWARD
-    weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-    return Model({"weight": named(["intercept", *FEATURES], weights)})
+    """Learn from the quarters of a ``score_history`` that lie before the target.
+
+    A ridge regression predicts the change from the previous score, from how far that score lies
+    from everyone's mean and from the employee's own. The fewer examples there are, the closer the
+    forecast stays to the previous score.
+    """
+    previous, own_mean, actual = map(F.col, [*FEATURES, "actual_score"])
+    terms = [F.lit(1.0), previous, own_mean - previous, actual - previous]
+    sums = [F.zeroifnull(F.sum(one * other)) for one in terms[:3] for other in terms]
+    products = np.reshape(history.where(~F.col("is_target")).agg(*sums).first(), (3, 4))
+
+    centring = np.eye(3)
+    centring[1, 0] = -products[0, 1] / max(products[0, 0], 1)
+    normal = centring @ products[:, :3] @ centring.T + _PENALTY * np.eye(3)
+    shift, level, own = centring.T @ np.linalg.solve(normal, centring @ products[:, 3])
+    weights = map(float, [shift, 1 + level - own, own])
+    return Model({"weight": named(["intercept", *FEATURES], list(weights))})
 
 
 def predict_target(history: DataFrame, model: Model) -> DataFrame:

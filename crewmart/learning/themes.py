@@ -5,13 +5,10 @@ Rose et al., "Automatic Keyword Extraction from Individual Documents" (2010). Un
 of a topic model, such phrases can be read as they are and come out the same in every run.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewmart.functions.numbers import ratio
-from crewmart.operators.frames import with_columns_once
 from crewmart.operators.joins import join_summary
 from crewmart.plans.common import memberships, review_totals
 from crewmart.storage.scratch import materialize
@@ -25,46 +22,44 @@ FUNCTION_WORDS = """
 """.split()
 
 
-def discover_themes(reviews: DataFrame, count: int) -> list[str]:
-    """The ``count`` recurring key phrases that the most reviews use, less any redundant ones.
+def discover_themes(reviews: DataFrame, min_share: float, count: int | None = None) -> DataFrame:
+    """Each key phrase that two reviews and ``min_share`` of all with feedback use, as ``theme``.
 
     A phrase that contains a more common one, such as "slow stock count", is no theme of its own.
+    After that, ``count`` may keep just the most common themes.
     """
-    tokens = F.transform(
-        F.split(_spaced_words(), " "),
-        lambda token: F.when(token.isin(FUNCTION_WORDS), "|").otherwise(token),
-    )
-    runs = F.split(F.array_join(tokens, " "), r"\|")
-    phrases = F.array_distinct(F.transform(runs, lambda run: F.trim(run)))
-    most_used = (
-        reviews.select(F.explode(phrases).alias("phrase"))
-        .where(F.col("phrase").contains(" "))
-        .groupBy("phrase")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "phrase")
-    )
-    themes = []
-    for phrase, _ in most_used.take(count):
-        if not any(f" {theme} " in f" {phrase} " for theme in themes):
-            themes.append(phrase)
-    return themes
+    support = max(2, min_share * reviews.where(F.col("feedback").isNotNull()).count())
+    used = reviews.select(F.explode(_key_phrases()).alias("theme")).groupBy("theme").count()
+    recurring = materialize(used.where(F.col("count") >= support), "phrases")
+
+    longer = recurring.select(F.col("theme").alias("phrase"), F.col("count").alias("own_count"))
+    redundant = _themes_inside(longer, recurring).where(F.col("count") > F.col("own_count"))
+    themes = recurring.join(redundant.select(F.col("phrase").alias("theme")), "theme", "left_anti")
+    if count is not None:
+        themes = themes.orderBy(F.desc("count"), "theme").limit(count)
+    return materialize(themes.select("theme"), "themes")
 
 
-def theme_report(reviews: DataFrame, employee: DataFrame, themes: Sequence[str]) -> DataFrame:
+def theme_report(reviews: DataFrame, employee: DataFrame, themes: DataFrame) -> DataFrame:
     """One row per theme and department that has a review mentioning it.
 
     ``score_gap`` is how far the theme's reviews score above all reviews with feedback.
     ``department_lift`` is how many times more often the department's reviews mention the theme
     than reviews do in general.
     """
-    padded = F.lit([f" {theme} " for theme in themes]).cast("array<string>")
-    mentioned = F.filter(padded, lambda theme: F.col("words").contains(theme))
+    # Reviews may repeat, so each gets a number, and storing them makes the numbers stay.
+    numbered = reviews.where(F.col("feedback").isNotNull()).select(
+        F.monotonically_increasing_id().alias("review"),
+        "employee_id",
+        "performance_score",
+        _key_phrases().alias("phrase"),
+    )
+    numbered = materialize(numbered, "reviews")
+    phrases = numbered.withColumn("phrase", F.explode("phrase"))
+    mentions = _themes_inside(phrases, themes).drop("phrase").distinct()
     # Every review also counts under the null theme, which gives the totals to compare with.
-    tags = F.explode(F.array_append(mentioned, F.lit(None).cast("string")))
-    with_feedback = reviews.where(F.col("feedback").isNotNull())
-    tagged = with_columns_once(with_feedback, {"words": _spaced_words()}).withColumn("tag", tags)
-    per_employee = materialize(review_totals(tagged, F.trim("tag").alias("theme")), "mentions")
+    tagged = mentions.unionByName(numbered.drop("phrase"), allowMissingColumns=True)
+    per_employee = materialize(review_totals(tagged, F.col("theme")), "mentions")
 
     is_total = F.col("theme").isNull()
     average = ratio(F.sum("score_sum"), F.sum("scored_reviews"))
@@ -100,6 +95,30 @@ def theme_report(reviews: DataFrame, employee: DataFrame, themes: Sequence[str])
     )
 
 
+def _themes_inside(phrases: DataFrame, themes: DataFrame) -> DataFrame:
+    """Pair each ``phrase`` with every ``theme`` in it, by joining on its runs of a theme's size."""
+    sizes = themes.select(F.size(F.split("theme", " "))).distinct().collect()
+    run = F.array_join(F.slice("words", F.col("start"), F.col("size")), " ")
+    return (
+        phrases.withColumn("words", F.split("phrase", " "))
+        .withColumn("size", F.explode(F.lit([size for (size,) in sizes]).cast("array<int>")))
+        .where(F.col("size") <= F.size("words"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)))
+        .select(*phrases.columns, run.alias("theme"))
+        .join(themes, "theme")
+    )
+
+
+def _key_phrases() -> Column:
+    """The distinct key phrases of a review's feedback."""
+    tokens = F.transform(
+        F.split(_spaced_words(), " "),
+        lambda token: F.when(token.isin(FUNCTION_WORDS), "|").otherwise(token),
+    )
+    runs = F.transform(F.split(F.array_join(tokens, " "), r"\|"), lambda run: F.trim(run))
+    return F.array_distinct(F.filter(runs, lambda run: run.contains(" ")))
+
+
 def _spaced_words() -> Column:
     """The whole feedback in lower case, with single spaces and with ``|`` for any punctuation."""
     enclosed = F.concat(F.lit("."), F.lower("feedback"), F.lit("."))

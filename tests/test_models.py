@@ -149,6 +149,27 @@ def test_without_enough_history_the_forecast_is_the_previous_score(spark, tmp_pa
     assert rows_of(result) == [(1, "Q1-2025", 9.0, 5.5, 5.5)]
 
 
+def test_the_forecast_trusts_its_examples_more_as_they_grow(spark):
+    def correction(examples: int) -> float:
+        history = spark.range(examples).selectExpr(
+            "5d AS previous_score", "5d AS earlier_mean", "7d AS actual_score", "false AS is_target"
+        )
+        weight = forecast.fit_forecast(history).parameters["weight"]
+        return weight["intercept"] + 5 * (weight["previous_score"] + weight["earlier_mean"]) - 5
+
+    sizes = [0, 1, 19, 20, 5000]
+    assert list(map(correction, sizes)) == pytest.approx([2 * size / (size + 25) for size in sizes])
+
+
+def test_redundant_phrases_do_not_use_up_the_wanted_number_of_themes(spark):
+    # Made-up feedback.
+    texts = ["stock count"] * 5 + ["slow stock count"] * 4 + ["night rota"] * 3 + ["new till"] * 2
+    reviews = frame(spark, "performance_review", [(1, 1, None, None, text) for text in texts])
+    assert rows_of(themes.discover_themes(reviews, 0, 2)) == [("night rota",), ("stock count",)]
+    assert themes.discover_themes(reviews, 0).count() == 3
+    assert rows_of(themes.discover_themes(reviews, 0.25)) == [("stock count",)]
+
+
 def test_themes_equal_a_brute_force_count(spark, tmp_path):
     tables = awkward_tables()
     # Made-up feedback, long enough to show that a phrase at the very end is found.
