@@ -154,7 +154,8 @@ def _text_span(
 ) -> tuple[int, int] | None:
     """Where ``output`` shows the text of one message; None if the template leaves it out."""
     earlier, later = messages[:place], messages[place + 1 :]
-    one, other = (template([*earlier, {**messages[place], "content": text}, *later]) for text in "01")
+    stand_ins = ({**messages[place], "content": text} for text in "01")
+    one, other = (template([*earlier, stand_in, *later]) for stand_in in stand_ins)
     if one == other:
         return None
     start = _shared_start(_shared_start(one, other), output)

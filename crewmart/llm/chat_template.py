@@ -52,6 +52,7 @@ def parse(formatted: str) -> list[tuple[str, str]]:
         if turn is None:
             raise ValueError(f"no turn starts at character {place}")
         opening, named_role, text = turn.groups()
-        turns.append((_ROLE_OF_OPENING[opening] if opening else unescape(named_role), unescape(text)))
+        role = _ROLE_OF_OPENING[opening] if opening else unescape(named_role)
+        turns.append((role, unescape(text)))
         place = turn.end()
     return turns

@@ -218,7 +218,7 @@ def _sample(
     # Each language is thinned out first, so that only about the sample itself is shuffled. It is
     # then held to its limit stratum by stratum, which keeps it spread over many tasks.
     shares = [(name, number, limit / max(size, 1)) for number, (name, size) in enumerate(sizes)]
-    shares = examples.sparkSession.createDataFrame(shares, "name string, language int, share double")
+    shares = usable.sparkSession.createDataFrame(shares, "name string, language int, share double")
     strata = math.ceil(limit / 100)
     stratum = Window.partitionBy("language", F.pmod("draw", F.lit(strata))).orderBy("draw")
     sample = (

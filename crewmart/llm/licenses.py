@@ -77,7 +77,9 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 _MARGIN = r"\n[^\p{L}\p{N}(©\n]*+"
 # A copyright line has a sign, a year or a placeholder. "Copyright notice ..." and "(c) You may ..."
 # are wording.
-_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+(?:\d{4}|copyright))[^\n]*+"
+_COPYRIGHT = (
+    r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+(?:\d{4}|copyright))[^\n]*+"
+)
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 
 

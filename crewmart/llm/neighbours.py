@@ -123,7 +123,7 @@ def build_index(
     blocks = (
         filed.groupBy("list", _block_number(sizes, block_rows).alias("block"))
         .agg(F.array_sort(F.collect_list(F.struct("id", "vector"))).alias("rows"))
-        .select("list", "block", F.col("rows.id").alias("ids"), F.col("rows.vector").alias("vectors"))
+        .selectExpr("list", "block", "rows.id AS ids", "rows.vector AS vectors")
         .withColumn("columns", column_blocks("vectors"))
     )
     return VectorIndex(quantiser, settle(blocks, "index"), sizes, block_rows, column_block)

@@ -76,6 +76,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     kinds = np.frombuffer(raw.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     words = Words.split(texts, _WORDS)
     names, rows = words.hashes(), owners(words.counts)
+    lengths = np.minimum(words.ends - words.starts, _WORD_LENGTHS)
     before = np.where(run_heads(rows), 0, np.roll(names, 1))
 
     def shares(values: np.ndarray, width: int, sizes: np.ndarray) -> np.ndarray:
@@ -91,7 +92,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
     parts = [
         shares(kinds, len(_BYTE_KINDS) + 1, np.diff(offsets)),
-        shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS, words.counts),
+        shares(lengths - 1, _WORD_LENGTHS, words.counts),
         shares((names % _WORD_BUCKETS).view(np.int64), _WORD_BUCKETS, words.counts),
         share_of_repeats(names),
         share_of_repeats(sorted_within_texts(names)),

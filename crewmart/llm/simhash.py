@@ -138,7 +138,7 @@ def drop_near_duplicates(
 def fingerprint_links(
     fingerprints: DataFrame, max_distance: int = 4, tile_rows: int = 8192
 ) -> DataFrame:
-    """Pairs (``one``, ``other``) that connect the distinct values of ``fingerprint`` as links do."""
+    """Pairs (``one``, ``other``) that connect distinct ``fingerprint`` values as links do."""
     if not 0 <= max_distance < BITS // 2 or tile_rows < 1:
         raise ValueError("max_distance must lie between 0 and 31, and tile_rows be at least 1")
     ring = Ring(max_distance)
@@ -254,7 +254,8 @@ def _close_pairs(cells: pa.RecordBatch, ring: Ring) -> Iterator[tuple[np.ndarray
 
     # Within one tile a row meets the later rows; between two tiles, the rows of the later tile.
     rows = np.arange(len(values))
-    partners = np.where(column["low_tile"] == column["high_tile"], rows + 1, run_ends(*_CELL, "tile"))
+    is_one_tile = column["low_tile"] == column["high_tile"]
+    partners = np.where(is_one_tile, rows + 1, run_ends(*_CELL, "tile"))
     cell_ends = run_ends(*_CELL)
     while (going := partners < cell_ends).any():
         if not going.all():

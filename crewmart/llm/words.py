@@ -118,8 +118,8 @@ class Words:
         kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
         lost = np.bincount(rows, cut_to - cut_from, len(self.texts)).astype(np.int64)
         new_offsets = (offsets - offsets_of(lost)).astype(np.int32)
-        filled = self.texts.is_valid().to_numpy(zero_copy_only=False)
-        buffers = map(pa.py_buffer, [np.packbits(filled, bitorder="little"), new_offsets, raw[kept]])
+        valid = np.packbits(self.texts.is_valid().to_numpy(zero_copy_only=False), bitorder="little")
+        buffers = map(pa.py_buffer, [valid, new_offsets, raw[kept]])
         return pa.Array.from_buffers(pa.string(), len(self.texts), list(buffers))
 
 

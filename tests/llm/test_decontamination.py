@@ -11,6 +11,7 @@ from tests.llm.brute_force import leaks, plain_words
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 SYMBOLS = st.sampled_from([1, 2, 3, 70_000])
+TEXTS = st.lists(SYMBOLS, max_size=200)
 
 
 def benchmark(spark, items):
@@ -18,7 +19,7 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(SYMBOLS, max_size=200))
+@given(TEXTS)
 def test_suffixes_are_sorted(symbols):
     text = [*symbols, 0]
     expected = sorted(range(len(text)), key=lambda start: text[start:])
@@ -26,7 +27,7 @@ def test_suffixes_are_sorted(symbols):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(SYMBOLS, max_size=200), st.lists(SYMBOLS, min_size=1, max_size=4), st.integers(1, 9))
+@given(TEXTS, st.lists(SYMBOLS, min_size=1, max_size=4), st.integers(1, 9))
 def test_the_index_locates_exactly_the_occurrences_of_a_phrase(text, phrase, sample_every):
     index = FMIndex(np.array(text, np.int32), sample_every)
     known = np.array([symbol if symbol in text else -1 for symbol in phrase])
@@ -69,4 +70,5 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 def test_empty_tables(spark):
     (row,) = remove_benchmark_passages(documents(spark, ["a b"]), benchmark(spark, [])).collect()
     assert tuple(row.leaks) == ("a b", 2, 0, [], [])
-    assert not remove_benchmark_passages(documents(spark, []), benchmark(spark, [(1, "a")])).collect()
+    items = benchmark(spark, [(1, "a")])
+    assert remove_benchmark_passages(documents(spark, []), items).collect() == []

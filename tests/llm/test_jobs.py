@@ -42,7 +42,7 @@ def test_simhash_groups(spark, sample_dir, texts):
 
 def test_packed_pieces(spark, sample_dir, texts, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    encoded = tokenizer.encode_batch([text or "" for text in texts.values()], add_special_tokens=False)
+    encoded = [tokenizer.encode(text or "", add_special_tokens=False) for text in texts.values()]
     ids = {doc_id: np.array([*one.ids, 0], "<u4") for doc_id, one in zip(texts, encoded)}
     pieces = sequences.packed_pieces(spark, sample_dir).collect()
     for piece in pieces:

@@ -23,12 +23,13 @@ def scanned(spark, texts, catalogue=None) -> list:
 def test_layout_and_spelling_do_not_matter_but_wording_does(spark):
     mit, bsd, apache = map(license_text, ["MIT", "BSD-3-Clause", "Apache-2.0_header"])
     lettered = re.sub(r"(?m)^\d\.", "(a)", bsd).replace("COPYRIGHT HOLDER ", "COPYRIGHT\nOWNER ")
+    commented = textwrap.indent(f"Copyright 2031 Bo\n{apache.replace('http', 'https')}", " * ")
     cases = {
         f"MIT Licence\n\nCopyright (c) 2031 Ana Example\n\n{mit}": "MIT",
         mit.upper().replace("SUBLICENSE", "sub-licence").replace(" AND ", " & "): "MIT",
         textwrap.fill(mit, 10).replace('"', "”").replace("\n", "\r\n"): "MIT",
         f"© Example Works\nAll rights reserved.\n{lettered}": "BSD-3-Clause",
-        textwrap.indent(f"Copyright 2031 Bo\n{apache.replace('http', 'https')}", " * "): "Apache-2.0",
+        commented: "Apache-2.0",
         license_text("BSD-2-Clause"): "BSD-2-Clause",
         mit.replace("without restriction", "with restriction"): None,
         f"{mit}\nThe Software shall not be sold.": None,
@@ -52,7 +53,7 @@ def test_notices_are_entire_lines_anywhere_in_a_text(spark):
 
 def test_odd_rows_and_an_own_catalogue_too_large_to_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", 0)
-    for name, text in {"Own-B": "Do as you like.", "Own-A": "DO AS YOU LIKE", "Blank": "--"}.items():
+    for name, text in [("Own-B", "Do as you like."), ("Own-A", "DO AS YOU LIKE"), ("Blank", "--")]:
         (tmp_path / f"{name}.txt").write_text(text)
     texts = ["Do as\nyou like!", "Do as\nyou like!", "Élan", None, "", "(c) 2031 Bo"]
     given = with_clashing_columns(documents(spark, texts, ids=[1, 1, None, 2, 3, 4]))

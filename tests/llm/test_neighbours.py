@@ -72,7 +72,8 @@ def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     vectors = vectors_of(spark, [*good, *enumerate(odd, 10), (None, [1.0, 0.0])])
     found = ranked_lists(search(build_index(vectors), vectors, k=5, probes=1))
-    assert {query: list(dict(own)) for query, own in found.items()} == {1: [2, 3], 2: [1, 3], 3: [2, 1]}
+    ids = {query: list(dict(own)) for query, own in found.items()}
+    assert ids == {1: [2, 3], 2: [1, 3], 3: [2, 1]}
     assert dict(found[1]) == pytest.approx({2: math.sqrt(0.5), 3: -1})
 
 

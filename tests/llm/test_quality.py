@@ -36,7 +36,8 @@ def test_unlabelled_junk_is_rejected_and_prose_kept(spark):
     is_good = [number % 4 > 0 for number in range(400)]
     texts = [prose(number, 20 + number % 90) for number in range(400)]
     texts = [text if is_good[at] else CORRUPTIONS[at % 3](text) for at, text in enumerate(texts)]
-    marks = [(at, int(is_good[at])) for at in range(200)] + [(None, 1), (300, None), (999, 0), (0, 0)]
+    marks = [(at, int(is_good[at])) for at in range(200)]
+    marks += [(None, 1), (300, None), (999, 0), (0, 0)]
     junk_after_prose = f"{prose(1, 2000)} {prose(2, 100_000).upper()}"
     given = documents(spark, [*texts, texts[1], junk_after_prose, *ODD_TEXTS])
 

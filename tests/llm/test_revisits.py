@@ -27,7 +27,8 @@ def record(kind, name, url, second, http, payload=b"", fields=()) -> bytes:
 
 
 def response(name, url, second, *headers, payload=b"body", status=200, fields=()) -> bytes:
-    return record("response", name, url, second, [f"HTTP/1.1 {status} X", *headers], payload, fields)
+    http = [f"HTTP/1.1 {status} X", *headers]
+    return record("response", name, url, second, http, payload, fields)
 
 
 def revisit(name, url, second, *headers, profile=NOT_MODIFIED) -> bytes:

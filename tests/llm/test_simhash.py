@@ -17,7 +17,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 def test_every_difference_of_four_bits_has_a_bucket_with_viable_chains():
     ring = Ring(4)
-    differences = (np.uint64(1) << np.array(list(combinations(range(64), 4)), np.uint64)).sum(axis=1)
+    bits = np.array(list(combinations(range(64), 4)), np.uint64)
+    differences = (np.uint64(1) << bits).sum(axis=1)
     found = np.zeros(len(differences), bool)
     for table, mask in enumerate(ring.bucket_masks()):
         viable = differences & mask == 0
@@ -28,7 +29,9 @@ def test_every_difference_of_four_bits_has_a_bucket_with_viable_chains():
     assert found.all()
 
 
-@pytest.mark.parametrize(("max_distance", "tile_rows"), [(0, 50), (1, 50), (4, 8192), (4, 20), (7, 50)])
+@pytest.mark.parametrize(
+    ("max_distance", "tile_rows"), [(0, 50), (1, 50), (4, 8192), (4, 20), (7, 50)]
+)
 def test_links_connect_what_brute_force_connects(spark, max_distance, tile_rows):
     draw = random.Random(max_distance)
 
