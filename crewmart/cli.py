@@ -7,15 +7,18 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmart import jobs
 from crewmart.session import build_session
+from crewmart.storage.scratch import scratch_scope
 
 # How an option is read, by the annotation of the job's parameter. Any other is plain text.
 _OPTION_FORMS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     datetime.date: {"type": datetime.date.fromisoformat},
     datetime.datetime: {"type": datetime.datetime.fromisoformat},
@@ -29,10 +32,10 @@ _OPTION_HELP = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules, by name."""
+def find_jobs(package: ModuleType = jobs) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of a package's job modules, by name."""
     found = {}
-    for listed in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
+    for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
         if not listed.ispkg:
             module = importlib.import_module(listed.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -41,10 +44,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="crewmart", description="Run a warehouse job.")
+def build_parser(package: ModuleType = jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__.removesuffix(".jobs"))
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(package).items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -62,15 +65,16 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = dict(vars(arguments))
     job, output = options.pop("job"), options.pop("output")
-    result = job(spark, **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(40, truncate=40)
+    with scratch_scope():
+        result = job(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(40, truncate=40)
 
 
-def main() -> None:
-    arguments = build_parser().parse_args()
+def main(package: ModuleType = jobs) -> None:
+    arguments = build_parser(package).parse_args()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("crewmart").setLevel(logging.INFO)
     with build_session() as spark:

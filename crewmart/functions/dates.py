@@ -40,7 +40,7 @@ def hour_start(timestamp: str) -> Column:
     return F.make_timestamp_ntz(*day, F.hour(timestamp), F.lit(0), F.lit(0))
 
 
-def as_utc(timestamp: str) -> Column:
+def as_utc(timestamp: Column | str) -> Column:
     """An instant as a zoneless timestamp in UTC."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), epoch)

@@ -24,20 +24,40 @@ _TYPE_BY_FIRST_CHARACTER = {
     "n": "null",
 }
 
+# Spark's JSON reader accepts more than JSON unless it is told otherwise.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_document(text: str) -> Column:
-    """The text as a variant; null unless it is exactly one valid JSON value.
+    """The text as a variant; null unless it is exactly one valid JSON value."""
+    return F.expr(parse_document_sql(text))
+
+
+def parse_document_sql(text: str) -> str:
+    return f"CASE WHEN {_is_one_value_sql(text)} THEN try_parse_json({text}) END"
+
+
+def is_json(text: str) -> Column:
+    """Whether a text of any size is exactly one valid JSON value. It is only skipped over."""
+    framed = F.concat(F.lit('{"value":'), F.col(text), F.lit(',"ends":true}'))
+    is_strict = F.from_json(framed, "ends boolean", _STRICT)["ends"]
+    return F.coalesce(F.expr(_is_one_value_sql(text)) & is_strict, F.lit(False))
+
 
-    Spark stops reading after the first value and ignores the rest. Skipping over the text inside
-    an array, ahead of a marker, shows whether anything comes after that value.
+def array_elements(text: str) -> Column:
+    """The elements of a text that is exactly one JSON array, each a variant; else null.
+
+    A variant cannot exceed 128 MB. Parsed like this, the array as a whole has no such limit. A
+    marker after the text shows whether anything else follows the array.
     """
-    framed = F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_OF_TEXT}"]'))
-    return F.when(F.get_json_object(framed, "$[1]") == _END_OF_TEXT, F.try_parse_json(text))
+    framed = F.concat(F.lit("["), F.col(text), F.lit(f',["{_END_OF_TEXT}"]]'))
 
+    def unframed(pair: Column) -> Column:
+        marker = F.get(F.get(pair, 1), 0).try_cast("string")
+        return F.when(marker == _END_OF_TEXT, F.get(pair, 0))
 
-def elements(document: Column) -> Column:
-    """The elements of a JSON array, each a variant."""
-    return F.try_variant_get(document, "$", "array<variant>")
+    # Inside a one-element array, the parsed text can be used twice without being parsed twice.
+    return F.transform(F.array(F.from_json(framed, "array<array<variant>>", _STRICT)), unframed)[0]
 
 
 def members(document: Column) -> Column:
@@ -84,3 +104,13 @@ def integer_at(document: Column, key: str) -> Column:
 def boolean_at(document: Column, key: str) -> Column:
     value = F.try_variant_get(document, f"$.{key}", "variant")
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def _is_one_value_sql(text: str) -> str:
+    """Spark stops reading after the first value and ignores the rest.
+
+    Skipping over the text inside an array, ahead of a marker, shows whether anything comes after
+    that value.
+    """
+    framed = f"""concat('[', {text}, ',"{_END_OF_TEXT}"]')"""
+    return f"get_json_object({framed}, '$[1]') = '{_END_OF_TEXT}'"

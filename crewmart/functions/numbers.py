@@ -8,12 +8,16 @@ from pyspark.sql.types import DecimalType
 
 
 def exact_sum(column: str) -> Column:
+    return F.expr(exact_sum_sql(column))
+
+
+def exact_sum_sql(column: str) -> str:
     """Sum scores or hours as decimal(18,2).
 
     Spark gives a sum ten more digits than its input, which a decimal(4,2) outgrows on a large
     table. Eighteen digits are the most that Spark still adds as plain 64-bit integers.
     """
-    return F.sum(F.col(column).cast("decimal(8,2)"))
+    return f"sum(CAST({column} AS DECIMAL(8, 2)))"
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -40,3 +44,10 @@ def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale:
     digits = scale + 1
     cut_off = F.call_function("div", numerator * 10**digits, F.nullif(denominator, F.lit(0)))
     return (cut_off * F.lit(Decimal(1).scaleb(-digits))).cast(DecimalType(precision, scale))
+
+
+def rounded_ratio_sql(numerator: str, denominator: str, precision: int, scale: int) -> str:
+    """``rounded_ratio`` for the text of a view."""
+    digits = scale + 1
+    cut_off = f"({numerator}) * {10**digits} div nullif({denominator}, 0)"
+    return f"CAST(({cut_off}) * {Decimal(1).scaleb(-digits)} AS DECIMAL({precision}, {scale}))"

@@ -19,23 +19,27 @@ URGENT_RISK_BANDS = ((CRITICAL_RISK, "Critical Risk"), (HIGH_RISK, "High Risk"))
 RISK_BANDS = (*URGENT_RISK_BANDS, (MEDIUM_RISK, "Medium Risk"))
 
 
-def band(score: str, bands: Sequence[tuple[int, str]], otherwise: str) -> Column:
-    """The label of the first band whose floor the score reaches. A null reaches none."""
-    reached = [F.when(F.col(score) >= floor, label) for floor, label in bands]
-    return F.coalesce(*reached, F.lit(otherwise))
+def band(score: str, bands: Sequence[tuple[int, str]], otherwise: str) -> str:
+    """SQL for the label of the first band whose floor the score reaches. A null reaches none."""
+    reached = " ".join(f"WHEN {score} >= {floor} THEN '{label}'" for floor, label in bands)
+    return f"CASE {reached} ELSE '{otherwise}' END"
+
+
+PERFORMANCE_CATEGORY = band("performance_score", PERFORMANCE_BANDS, "Low Performer")
+RISK_LEVEL = band("attrition_score", RISK_BANDS, "Low Risk")
 
 
 def performance_category() -> Column:
-    return band("performance_score", PERFORMANCE_BANDS, "Low Performer")
+    return F.expr(PERFORMANCE_CATEGORY)
 
 
 def risk_level() -> Column:
-    return band("attrition_score", RISK_BANDS, "Low Risk")
+    return F.expr(RISK_LEVEL)
 
 
 def watchlist_risk_level() -> Column:
     """The risk level of the stored report, where any alert means at least a medium risk."""
-    return band("attrition_score", URGENT_RISK_BANDS, "Medium Risk")
+    return F.expr(band("attrition_score", URGENT_RISK_BANDS, "Medium Risk"))
 
 
 def is_high_score() -> Column:

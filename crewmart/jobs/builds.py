@@ -1,5 +1,10 @@
-"""Jobs that build or publish whole layers of the warehouse."""
+"""Jobs that build or publish whole layers of the warehouse.
 
+Names go into the databases ``raw``, ``core`` and ``mart``, and for analysts ``hr_analyst_core``
+and ``hr_analyst_mart``. A ``name_prefix`` keeps several warehouses apart in one catalog.
+"""
+
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,20 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from crewmart.jobs import Dir
 from crewmart.operators.frames import labelled, row_count, union_all
 from crewmart.plans.access import HR_ADMIN, HR_ANALYST
+from crewmart.plans.views import VIEWS
+from crewmart.schemas import CHANGING_ENTITIES
 from crewmart.session import run_together
 from crewmart.sources.loads import BULK_LOADS
 from crewmart.sources.stage import open_stage
 from crewmart.sources.tables import SourceTables
-from crewmart.warehouse import catalog
-from crewmart.warehouse.extracts import extract_inventory, publish_extract
+from crewmart.storage.scratch import scratch_scope
+from crewmart.storage.store import Update
+from crewmart.warehouse.catalog import open_warehouse, visible_objects
+from crewmart.warehouse.extracts import inventory, publish_extract, with_fresh_star
 from crewmart.warehouse.layout import RAW, STANDARD_REPORTS, STAR
 from crewmart.warehouse.loading import load_files
+from crewmart.warehouse.merging import merge_changes
+from crewmart.warehouse.names import publish_names, published_names
 from crewmart.warehouse.setup import build_tables, prepare_warehouse
 from crewmart.warehouse.star import check_star
 
+_ALL_TABLES = (*RAW.values(), *STAR, *STANDARD_REPORTS)
+_ROLES = (HR_ADMIN, HR_ANALYST)
+
+# What a reader's session takes over from the publishing one.
+_READER_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.variant.allowDuplicateKeys")
+
 
 def warehouse_full_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: Dir = None, stage_dir: Dir = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: Dir = None,
+    stage_dir: Dir = None,
+    name_prefix: str | None = None,
 ) -> DataFrame:
     """Build the raw tables, the star schema and the reports from the staged files alone.
 
@@ -28,15 +49,16 @@ def warehouse_full_build(
     it was. Returns the row count of every published table and view.
     """
     stage = open_stage(spark, data_dir, stage_dir)
-    warehouse = catalog.open_warehouse(spark, warehouse_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
     with warehouse.update() as update:
+        name_prefix = _prefix(update, warehouse_dir, name_prefix)
         update.clear()
         load_files(update, stage, stage.files(), BULK_LOADS)
         build_tables(update, [*STAR, *STANDARD_REPORTS])
-        catalog.publish_names(update, HR_ADMIN)
+        publish_names(update, name_prefix)
     return union_all(
         row_count(rows, layer=layer.upper(), object_name=name)
-        for (layer, name), rows in catalog.visible_objects(warehouse.snapshot(), HR_ADMIN).items()
+        for (layer, name), rows in visible_objects(warehouse.snapshot(), HR_ADMIN).items()
     )
 
 
@@ -47,41 +69,100 @@ def core_star_build(spark: SparkSession, data_dir: str, warehouse_dir: Dir = Non
 
 
 def mart_publish(
-    spark: SparkSession, data_dir: str, warehouse_dir: Dir = None, role: str = HR_ADMIN
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: Dir = None,
+    role: str = HR_ADMIN,
+    name_prefix: str | None = None,
 ) -> DataFrame:
-    """Publish six views and two stored reports by name, and count their rows through the names.
+    """Publish six views and two stored reports by name, and count their rows as ``role``.
 
-    The views follow every later load or merge into the warehouse's raw tables.
+    In every session, the views follow each later load or merge into the warehouse's raw tables.
     """
     source, tables = SourceTables(spark, data_dir), [*RAW.values(), *STANDARD_REPORTS]
     with prepare_warehouse(source, warehouse_dir, tables, rebuild=True).update() as update:
-        catalog.publish_names(update, role)
-    kinds = {view.name: "VIEW" for view in catalog.VIEWS}
+        publish_names(update, _prefix(update, warehouse_dir, name_prefix))
+    names = published_names(update, role)
+    kinds = {view.name: "VIEW" for view in VIEWS}
     kinds |= {table.name: "TABLE" for table in STANDARD_REPORTS}
     return union_all(
-        row_count(spark.table(name), object_name=name, object_kind=kind)
+        row_count(spark.table(names["mart", name]), object_name=name, object_kind=kind)
         for name, kind in kinds.items()
     )
 
 
+def shared_catalog(
+    spark: SparkSession, data_dir: str, warehouse_dir: Dir = None, name_prefix: str | None = None
+) -> DataFrame:
+    """Publish all three layers by name, merge the feeds, and show what each role then reads.
+
+    Each role counts its objects in a session of its own that knows only their names, before and
+    after the raw tables take their changes. The raw tables and the views over them follow at once.
+    The star schema and the stored reports stay as they were until their own jobs run.
+    """
+    source = SourceTables(spark, data_dir)
+    warehouse = prepare_warehouse(source, warehouse_dir, _ALL_TABLES)
+    with warehouse.update() as update:
+        publish_names(update, _prefix(update, warehouse_dir, name_prefix))
+    names = {role: published_names(update, role) for role in _ROLES}
+    readers = {role: _reader_session(spark) for role in _ROLES}
+
+    def count_as(role: str) -> dict[tuple, tuple]:
+        objects = {key: readers[role].table(name) for key, name in names[role].items()}
+        return {(role, *row[:2]): row[2:] for row in inventory(objects).collect()}
+
+    def count_all() -> dict[tuple, tuple]:
+        admin, analyst = run_together(spark, *(partial(count_as, role) for role in _ROLES))
+        return admin | analyst
+
+    before = count_all()
+    with warehouse.update() as update:
+        changes = {entity: source.changes(entity) for entity in CHANGING_ENTITIES}
+        merge_changes(update, changes, refresh=False)
+    return spark.createDataFrame(
+        [(*key, before[key][0], *after) for key, after in count_all().items()],
+        "role_name string, layer string, object_name string, "
+        "rows_before bigint, rows_after bigint, visible_salaries bigint",
+    )
+
+
 def publish_role_extracts(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: Dir = None,
     extracts_dir: Dir = None,
 ) -> DataFrame:
-    """Write one extract per role, and list what each received.
+    """Write one extract per role from the raw tables as they are now, and list what each received.
 
     Administrators get all layers. Analysts get the star schema and the reports without salaries.
-    Each extract is a folder in ``extracts_dir``, by default ``_extracts`` in the warehouse.
+    Each role has a folder in ``extracts_dir``, by default ``_extracts`` in the warehouse. There the
+    ``publication-`` folder with the highest number holds one plain Parquet folder per object.
     """
-    source = SourceTables(spark, data_dir)
-    warehouse = prepare_warehouse(source, warehouse_dir, [*RAW.values(), *STAR, *STANDARD_REPORTS])
-    snapshot = warehouse.snapshot()
+    earlier = open_warehouse(spark, warehouse_dir).snapshot()
+    warehouse = prepare_warehouse(SourceTables(spark, data_dir), earlier.root, _ALL_TABLES)
     folder = extracts_dir or f"{warehouse.root}/_extracts"
 
     def publish(role: str) -> DataFrame:
         extract = publish_extract(snapshot, role, f"{folder}/{role.lower()}")
-        return labelled(extract_inventory(extract.snapshot()), role_name=role)
+        return labelled(inventory(extract), role_name=role)
+
+    with scratch_scope():
+        snapshot = warehouse.snapshot()
+        if any(map(earlier.has, STAR)):
+            snapshot = with_fresh_star(snapshot)
+        return union_all(run_together(spark, *(partial(publish, role) for role in _ROLES)))
+
+
+def _prefix(update: Update, warehouse_dir: Dir, name_prefix: str | None) -> str:
+    """A warehouse keeps its prefix. A trial run in scratch space must not take over real names."""
+    if name_prefix is not None:
+        return name_prefix
+    default = "" if warehouse_dir else f"trial_{uuid.uuid4().hex[:8]}_"
+    return update.marks.get("name_prefix", default)
+
 
-    return union_all(run_together(spark, partial(publish, HR_ADMIN), partial(publish, HR_ANALYST)))
+def _reader_session(spark: SparkSession) -> SparkSession:
+    reader = spark.newSession()
+    for name in _READER_SETTINGS:
+        reader.conf.set(name, spark.conf.get(name))
+    return reader

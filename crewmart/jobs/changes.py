@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmart.jobs import Dir
-from crewmart.operators.changes import net_changes, snapshot_diff
-from crewmart.plans import history
+from crewmart.operators.changes import current_state, net_changes, snapshot_diff
+from crewmart.plans import history, staffing
 from crewmart.schemas import ALERT, ATTENDANCE, EMPLOYEE, REVIEW, Entity
 from crewmart.sources.tables import SourceTables
 from crewmart.warehouse.catalog import open_warehouse
@@ -52,6 +52,28 @@ def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.department_transfers(SourceTables(spark, data_dir).changes(EMPLOYEE))
 
 
+def daily_headcount_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report active staff per department and day, with its joiners, leavers and transfers.
+
+    There is a row for each day with changes on which the department has a member at the start or
+    the end. Joiners were members nowhere at the start, and leavers are members nowhere at the end.
+    """
+    source = SourceTables(spark, data_dir)
+    return staffing.headcount_movement(source.read(EMPLOYEE), source.changes(EMPLOYEE))
+
+
+def point_in_time_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit attendance to the departments that each employee was in on that day.
+
+    Beside it stand the figures under today's departments, which transfers and deletions rewrite.
+    """
+    source = SourceTables(spark, data_dir)
+    attendance = current_state(source.read(ATTENDANCE), source.changes(ATTENDANCE), ATTENDANCE.id)
+    return staffing.attendance_then_and_now(
+        attendance, source.read(EMPLOYEE), source.changes(EMPLOYEE)
+    )
+
+
 def _net_changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     source = SourceTables(spark, data_dir)
     return net_changes(source.read(entity), source.changes(entity), entity.id)

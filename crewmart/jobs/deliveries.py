@@ -1,6 +1,7 @@
 """Jobs that inspect the stage and the load history. None of them loads anything."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ from crewmart.warehouse.layout import LOAD_HISTORY, QUARANTINED_LINES
 
 def stage_listing(spark: SparkSession, data_dir: str, stage_dir: Dir = None) -> DataFrame:
     """List the staged files, showing re-sent ones and those that no load or several would take."""
-    return deliveries.stage_listing(open_stage(spark, data_dir, stage_dir).files(), STANDING_LOADS)
+    stage = open_stage(spark, data_dir, stage_dir)
+    return deliveries.stage_listing(stage.texts(stage.files(), spread=False), STANDING_LOADS)
 
 
 def unloaded_files(
@@ -54,6 +56,24 @@ def load_audit_last_hour(
     return deliveries.recent_loads(stage, history, load, datetime.timedelta(hours=1), now)
 
 
+def load_history_audit(
+    spark: SparkSession,
+    data_dir: str,
+    target_tables: Sequence[str] = tuple(load.target for load in STANDING_LOADS),
+    now: datetime.datetime | None = None,
+    look_back_minutes: int = 60,
+) -> DataFrame:
+    """Show what the loads recorded lately in the warehouse ``data_dir``, skipped files included.
+
+    Only the stored history is read, so the files may have left the stage. ``now`` is in UTC and
+    defaults to the present.
+    """
+    history = open_warehouse(spark, data_dir).read(LOAD_HISTORY)
+    period = datetime.timedelta(minutes=look_back_minutes)
+    now = now or datetime.datetime.now(datetime.timezone.utc)
+    return deliveries.recorded_loads(history, target_tables, period, now)
+
+
 def file_load_outcomes(spark: SparkSession, data_dir: str, stage_dir: Dir = None) -> DataFrame:
     """Validate the CSV files, and show what skipping bad records or whole files would load."""
     stage = open_stage(spark, data_dir, stage_dir)

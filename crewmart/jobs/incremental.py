@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewmart.jobs import Dir
 from crewmart.schemas import ALERT, ATTENDANCE, EMPLOYEE, REVIEW, Entity
 from crewmart.sources.tables import SourceTables
+from crewmart.storage.rewrite import take_over
 from crewmart.storage.store import Table
 from crewmart.streaming import feeds
 from crewmart.warehouse import star
@@ -29,6 +30,7 @@ from crewmart.warehouse.layout import (
     TOP_ALERT,
 )
 from crewmart.warehouse.merging import STAR_FEEDS, merge_changes, run_cycle
+from crewmart.warehouse.restating import restate, restatement_log
 from crewmart.warehouse.setup import prepare_warehouse
 
 FIRST_CYCLE_END = datetime.datetime(2025, 4, 8)
@@ -49,6 +51,20 @@ def new_changes_to_marts(
     return growth(before, warehouse.snapshot())
 
 
+def restate_facts(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:
+    """Catch up with all feeds, then repair the facts of corrected and deleted records.
+
+    The fact loads only append, so they ignore such changes. Returns the stored log: each restated
+    id with its number of facts and their total hours or score, before and after.
+    """
+    source = SourceTables(spark, data_dir)
+    warehouse = prepare_warehouse(source, warehouse_dir, [*STAR, *STANDARD_REPORTS])
+    feeds.keep_warehouse_current(warehouse, source)
+    with warehouse.update() as update:
+        restate(update, {fact.entity: source.changes(fact.entity) for fact in star.FACTS})
+    return restatement_log(warehouse.snapshot())
+
+
 def merge_attendance_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir = None
 ) -> DataFrame:
@@ -57,7 +73,7 @@ def merge_attendance_changes(
     warehouse = prepare_warehouse(source, warehouse_dir, [RAW[ATTENDANCE]])
     with warehouse.update() as update:
         merge_changes(update, {ATTENDANCE: source.changes(ATTENDANCE)})
-        update.take_over(RAW[ATTENDANCE])
+        take_over(update, RAW[ATTENDANCE])
     return warehouse.read(RAW[ATTENDANCE])
 
 

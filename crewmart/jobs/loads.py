@@ -11,15 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from crewmart.jobs import Dir
 from crewmart.plans import metadata
 from crewmart.schemas import ALERT, ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, Entity
-from crewmart.sources.loads import BULK_CSV, BULK_DOCUMENTS, BULK_LOADS, REVIEW_EXPORTS, Load
+from crewmart.sources.loads import (
+    BULK_CSV,
+    BULK_DOCUMENTS,
+    BULK_LOADS,
+    REVIEW_EXPORTS,
+    Load,
+    requested_load,
+)
 from crewmart.sources.stage import open_stage
 from crewmart.sources.tables import SourceTables
+from crewmart.storage.rewrite import take_over
 from crewmart.storage.store import Snapshot
 from crewmart.warehouse.catalog import open_warehouse
-from crewmart.warehouse.layout import LANDED_DOCUMENTS, LANDED_REVIEWS, LOAD_HISTORY, RAW
-from crewmart.warehouse.loading import load_files, load_totals
+from crewmart.warehouse.layout import LANDED_REVIEWS, RAW, UNPACKED_DOCUMENTS
+from crewmart.warehouse.loading import (
+    attach_documents,
+    load_files,
+    load_totals,
+    recorded_history,
+    request_outcomes,
+)
 from crewmart.warehouse.setup import prepare_warehouse
 
+# Attendance is loaded strictly, and what can be saved of the skipped files is then recovered.
+# Reviews are loaded leniently under their usual name, and strictly under any other.
+STANDARD_REQUESTS = (
+    "ATTENDANCE:SKIP_FILE:.*attendance.*[.]csv",
+    "ATTENDANCE:CONTINUE:.*attendance.*[.]csv",
+    "PERFORMANCE_REVIEW:CONTINUE:.*performance_review.*[.]csv",
+    "PERFORMANCE_REVIEW:SKIP_FILE:.*performance.*[.]csv",
+)
+
 
 def raw_bulk_load(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir = None, stage_dir: Dir = None
@@ -32,10 +55,32 @@ def bulk_load_history(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir = None, stage_dir: Dir = None
 ) -> DataFrame:
     """Fill the raw layer, and show what the load history recorded for each file."""
-    history = _load(spark, data_dir, warehouse_dir, stage_dir, BULK_LOADS).read(LOAD_HISTORY)
+    history = recorded_history(_load(spark, data_dir, warehouse_dir, stage_dir, BULK_LOADS))
     return history.drop("loaded_at", "loader_name")
 
 
+def load_by_pattern(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: Dir = None,
+    stage_dir: Dir = None,
+    requests: Sequence[str] = STANDARD_REQUESTS,
+) -> DataFrame:
+    """Run load ``requests`` in order, and report what each made of every file that it took.
+
+    A request reads TARGET:ON_ERROR:PATTERN. The regular expression must match a file's whole path.
+    CONTINUE loads the good records of a file, and SKIP_FILE nothing of a file with a bad record. A
+    request takes again the files that were skipped before, but none that has been loaded.
+    """
+    loads = [requested_load(request, number) for number, request in enumerate(requests, 1)]
+    stage = open_stage(spark, data_dir, stage_dir)
+    warehouse, files = open_warehouse(spark, warehouse_dir), stage.files()
+    for load in loads:
+        with warehouse.update() as update:
+            load_files(update, stage, files, [load])
+    return request_outcomes(warehouse.snapshot())
+
+
 def load_department_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir = None, stage_dir: Dir = None
 ) -> DataFrame:
@@ -76,7 +121,7 @@ def load_metadata_json(
 ) -> DataFrame:
     """Land each JSON file of employee documents whole, and unpack the documents as typed rows."""
     loaded = _load(spark, data_dir, warehouse_dir, stage_dir, [BULK_DOCUMENTS])
-    return metadata.typed_documents(loaded.read(LANDED_DOCUMENTS))
+    return metadata.typed_documents(loaded.read(UNPACKED_DOCUMENTS))
 
 
 def load_review_json(
@@ -92,13 +137,15 @@ def attach_employee_metadata(
 ) -> DataFrame:
     """Give each employee their last staged document and write the updated employee table.
 
-    Returns every employee row with its document and the place that the document came from.
+    Files that have been landed before count too. Returns every employee row with its document and
+    the place that the document came from.
     """
     stage = open_stage(spark, data_dir, stage_dir)
     warehouse = prepare_warehouse(SourceTables(spark, data_dir), warehouse_dir, [RAW[EMPLOYEE]])
     with warehouse.update() as update:
+        attach_documents(update)
         load_files(update, stage, stage.files(), [BULK_DOCUMENTS])
-        update.take_over(RAW[EMPLOYEE])
+        take_over(update, RAW[EMPLOYEE])
     return metadata.document_sources(warehouse.read(RAW[EMPLOYEE], tracking=True))
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmart.jobs import Dir
-from crewmart.plans import marts
-from crewmart.plans.access import HR_ADMIN
+from crewmart.plans import views
+from crewmart.plans.access import HR_ADMIN, as_role
 from crewmart.schemas import ALERT, ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW
 from crewmart.sources.tables import SourceTables, read_tables
 from crewmart.storage.store import Table
@@ -14,33 +14,34 @@ from crewmart.warehouse.setup import prepare_warehouse
 
 def employee_profile(spark: SparkSession, data_dir: str, role: str = HR_ADMIN) -> DataFrame:
     """List employees with department, location, top alert and, if ``role`` may see it, salary."""
-    return marts.employee_profile(*read_tables(spark, data_dir, EMPLOYEE, DEPARTMENT, ALERT), role)
+    employee, *others = read_tables(spark, data_dir, EMPLOYEE, DEPARTMENT, ALERT)
+    return views.employee_profile(as_role(employee, role), *others)
 
 
 def department_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report headcount, average score and average daily hours per department, best score first."""
     tables = read_tables(spark, data_dir, DEPARTMENT, EMPLOYEE, REVIEW, ATTENDANCE)
-    return marts.department_kpi(*tables)
+    return views.department_kpi(*tables)
 
 
 def employee_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every skill in every employee's document."""
-    return marts.employee_skills(*read_tables(spark, data_dir, EMPLOYEE))
+    return views.employee_skills(*read_tables(spark, data_dir, EMPLOYEE))
 
 
 def employee_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reviews of active employees as high, average or low performance."""
-    return marts.employee_performance(*read_tables(spark, data_dir, EMPLOYEE, REVIEW))
+    return views.employee_performance(*read_tables(spark, data_dir, EMPLOYEE, REVIEW))
 
 
 def attendance_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each employee's days, average hours and attendance rate month by month."""
-    return marts.attendance_trends(*read_tables(spark, data_dir, ATTENDANCE, EMPLOYEE))
+    return views.attendance_trends(*read_tables(spark, data_dir, ATTENDANCE, EMPLOYEE))
 
 
 def attrition_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every alert with its employee and a risk level from low to critical."""
-    return marts.attrition_analysis(*read_tables(spark, data_dir, EMPLOYEE, ALERT))
+    return views.attrition_analysis(*read_tables(spark, data_dir, EMPLOYEE, ALERT))
 
 
 def dept_performance(spark: SparkSession, data_dir: str, warehouse_dir: Dir = None) -> DataFrame:

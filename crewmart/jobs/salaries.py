@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewmart.jobs import Dir
 from crewmart.operators.frames import labelled, union_all
-from crewmart.plans import marts, pay
+from crewmart.plans import pay, views
 from crewmart.plans.access import ACCOUNT_ADMIN, HR_ADMIN, HR_ANALYST, as_role
 from crewmart.schemas import ALERT, DEPARTMENT, EMPLOYEE
 from crewmart.sources.tables import SourceTables, read_tables
@@ -30,9 +30,10 @@ def masked_employee_profile(
     spark: SparkSession, data_dir: str, roles: Sequence[str] = (HR_ADMIN, HR_ANALYST)
 ) -> DataFrame:
     """Read the employee profile once for each role, to show that the mask holds through a view."""
-    tables = read_tables(spark, data_dir, EMPLOYEE, DEPARTMENT, ALERT)
+    employee, *others = read_tables(spark, data_dir, EMPLOYEE, DEPARTMENT, ALERT)
     return union_all(
-        labelled(marts.employee_profile(*tables, role), role_name=role) for role in roles
+        labelled(views.employee_profile(as_role(employee, role), *others), role_name=role)
+        for role in roles
     )
 
 

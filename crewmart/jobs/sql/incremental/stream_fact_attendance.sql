@@ -1,4 +1,4 @@
--- For a feed that arrives as one batch, in which new keys follow the order of a full build.
+-- For a feed that arrives as one batch. Which row gets which of the new keys is open.
 WITH built AS MATERIALIZED {{fact_attendance}}, arrived AS (
     SELECT DISTINCT ON (attendance_id) *
     FROM attendance_changes ANTI JOIN built USING (attendance_id)

@@ -4,21 +4,29 @@ A CSV file loads wholly or not at all. On its first run a job starts the warehou
 delivered raw tables and load history; later runs on the same warehouse carry on from there.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewmart.functions.dates import moment
 from crewmart.jobs import Dir
+from crewmart.jobs.deliveries import load_history_audit
 from crewmart.plans import metadata
-from crewmart.schemas import ALERT, ATTENDANCE, EMPLOYEE, REVIEW, Entity
-from crewmart.sources.loads import STANDING_CSV, STANDING_DOCUMENTS, Load
+from crewmart.schemas import ALERT, ATTENDANCE, CHANGING_ENTITIES, EMPLOYEE, REVIEW, Entity
+from crewmart.sources.loads import STANDING_CSV, STANDING_DOCUMENTS, STANDING_LOADS, Load
 from crewmart.sources.stage import open_stage
 from crewmart.sources.tables import SourceTables
 from crewmart.streaming.files import follow_stage
 from crewmart.streaming.runner import ALL_AT_ONCE
 from crewmart.warehouse.growth import growth
 from crewmart.warehouse.layout import LOAD_HISTORY, RAW, STANDARD_REPORTS, STAR
+from crewmart.warehouse.loading import load_files
 from crewmart.warehouse.setup import prepare_warehouse
 
+FIRST_RUN = datetime.datetime(2025, 4, 8)
+SECOND_RUN = datetime.datetime(2025, 4, 15)
+
 
 def new_files_to_marts(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir = None, stage_dir: Dir = None
@@ -74,6 +82,30 @@ def stream_metadata_files(
     return metadata.document_sources(employee)
 
 
+def recorded_load_audit(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: Dir = None,
+    stage_dir: Dir = None,
+    first_run: datetime.datetime = FIRST_RUN,
+    second_run: datetime.datetime = SECOND_RUN,
+) -> DataFrame:
+    """Run all standing loads at two moments, and audit their records an hour after the second.
+
+    The first run takes the files staged before it, and the second all others. To audit a warehouse
+    without loading anything, use ``load_history_audit``.
+    """
+    source, stage = SourceTables(spark, data_dir), open_stage(spark, data_dir, stage_dir)
+    delivered = [RAW[entity] for entity in CHANGING_ENTITIES if source.has(entity.name)]
+    warehouse = prepare_warehouse(source, warehouse_dir, [LOAD_HISTORY, *delivered])
+    files = stage.files()
+    early_files = files.where(F.col("staged_at") < moment(first_run))
+    for clock, staged in [(first_run, early_files), (second_run, files)]:
+        with warehouse.update() as update:
+            load_files(update, stage, staged, STANDING_LOADS, now=clock)
+    return load_history_audit(spark, warehouse.root, now=second_run + datetime.timedelta(hours=1))
+
+
 def _follow_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: Dir, stage_dir: Dir, entity: Entity
 ) -> DataFrame:

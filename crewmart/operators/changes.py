@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.operators.frames import repeat_rows
-from crewmart.operators.joins import join_summary, with_keys_in
+from crewmart.operators.joins import join_summary, with_keys_in, without_keys_in
 from crewmart.operators.ranking import last_per_key
 from crewmart.storage.scratch import materialize
 
@@ -28,6 +28,12 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     return last_per_key(changes, key, F.col("change_id"))
 
 
+def current_state(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` once all ``changes`` are applied."""
+    images = latest_changes(changes, key).where(is_insert()).select(*table.columns)
+    return without_keys_in(table, changes.select(key)).union(images)
+
+
 def unapplied_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """The deciding change of each key, unless ``applied`` holds it or a later one."""
     reached = (

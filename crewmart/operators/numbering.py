@@ -1,15 +1,24 @@
-"""Gap-free surrogate keys without a single-task sort."""
+"""Gap-free surrogate keys without a single-task sort.
+
+A row's key is its place in its partition plus the sizes of the earlier partitions.
+"""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewmart.operators.ranges import with_range_number
 from crewmart.storage.scratch import materialize
 
+_SAMPLES_PER_RANGE = 40
+
+# A range with this many times the average number of rows holds a hot value.
+_MAX_IMBALANCE = 3
+
 # monotonically_increasing_id keeps the position within the partition in this many low bits, and
 # the partition above them.
 _POSITION_BITS = 33
@@ -20,27 +29,65 @@ class Numbered(NamedTuple):
     last_key: int
 
 
-def number_rows(rows: DataFrame, key: str, order: Sequence[str], after: int = 0) -> Numbered:
+def number_rows(
+    rows: DataFrame, key: str, order: Sequence[str], after: int = 0, like: DataFrame | None = None
+) -> Numbered:
     """Add the column ``key``, counting on from ``after`` in ascending order with nulls last.
 
-    Spark sorts the rows into range partitions, and each row notes its place there. A row's key
-    is that place plus the sizes of the earlier partitions. Spark samples the range boundaries
-    anew in every job, so the sorted rows are written down before they are counted.
+    The first column of ``order`` is a number. Its ranges are fixed once, from a sample of ``like``
+    if that is cheaper to read and has much the same values, and counted in a narrow pass. The
+    full rows are then shuffled and numbered in the job that uses them.
     """
-    # The input partition breaks the last ties, so that even a huge run of identical rows can be
-    # split between ranges. Unlike a random salt, it is the same when a task is run again.
-    placed = materialize(
-        rows.withColumn("origin", F.spark_partition_id())
-        .orderBy(*(F.asc_nulls_last(name) for name in order), "origin")
-        .select(*rows.columns, F.monotonically_increasing_id().alias("place")),
-        "sorted",
+    leads = (rows if like is None else like).select(order[0])
+    total = leads.count()
+    cuts = _cuts(leads, total)
+    ranged = with_range_number(rows, order[0], cuts)
+    sizes = {0: total}
+    if cuts or like is not None:
+        sizes = dict(ranged.groupBy("range").count().collect())
+
+    if max(sizes.values(), default=0) * (len(cuts) + 1) > _MAX_IMBALANCE * sum(sizes.values()):
+        # Only a sort on all columns can split a hot value. The input partition breaks the last
+        # ties; unlike a random salt, it is the same when a task is run again.
+        in_order = [*map(F.asc_nulls_last, order), "origin"]
+        spread = rows.withColumn("origin", F.spark_partition_id()).orderBy(*in_order)
+        return number_as_they_come(spread.drop("origin"), key, after)
+
+    placed = (
+        ranged.repartitionById(len(cuts) + 1, "range")
+        .sortWithinPartitions(*map(F.asc_nulls_last, order))
+        .select(*rows.columns, F.monotonically_increasing_id().alias("place"))
     )
-    partition = F.shiftright("place", _POSITION_BITS).cast("int")
-    position = F.col("place") % (1 << _POSITION_BITS)
+    return _with_keys(placed, key, sizes, after)
+
 
-    sizes = dict(placed.groupBy(partition).count().collect())
+def number_as_they_come(rows: DataFrame, key: str, after: int = 0) -> Numbered:
+    """Add the column ``key``, counting on from ``after``, without any shuffle.
+
+    Partitions may come out differently in every job, so they are written down before counting.
+    """
+    placed = materialize(rows.withColumn("place", F.monotonically_increasing_id()), "placed")
+    sizes = placed.groupBy(F.shiftright("place", _POSITION_BITS)).count()
+    return _with_keys(placed, key, dict(sizes.collect()), after)
+
+
+def _cuts(leads: DataFrame, total: int) -> list[int]:
+    """Values that part the one column of ``leads`` into ranges of about equal size."""
+    partitions = int(leads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A small table gets few ranges, and so few files.
+    ranges = min(partitions, total // 500, 8 + total // 100_000)
+    if ranges < 2:
+        return []
+    drawn = leads.sample(min(_SAMPLES_PER_RANGE * ranges / total, 1.0), seed=0).dropna().collect()
+    sample = sorted(value for (value,) in drawn) or [0]
+    return [sample[len(sample) * number // ranges] for number in range(1, ranges)]
+
+
+def _with_keys(placed: DataFrame, key: str, sizes: Mapping[int, int], after: int) -> Numbered:
     in_order = [sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)]
     offsets = list(accumulate(in_order, initial=after))
+    partition = F.shiftright("place", _POSITION_BITS).cast("int")
     # As JSON the offsets reach Spark in one piece, even for a million partitions.
     offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[partition]
-    return Numbered(placed.select((offset + position + 1).alias(key), *rows.columns), offsets[-1])
+    number = offset + F.col("place") % (1 << _POSITION_BITS) + 1
+    return Numbered(placed.select(number.alias(key), "*").drop("place"), offsets[-1])

@@ -1,10 +1,10 @@
 """Pick one row per key, or a row's successor, without gathering a key's rows in one task."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewmart.operators.ranges import with_range_number
+
 _MAX_RANGES = 1024
 
 
@@ -35,7 +35,7 @@ def with_successor(rows: DataFrame, key: str, order: str, value: Column) -> Data
     ranges = min(4 * partitions, _MAX_RANGES)
     quantiles = [index / ranges for index in range(1, ranges)]
     cuts = sorted(set(rows.approxQuantile(order, quantiles, 1 / (4 * ranges))))
-    ranged = rows.withColumn("range", _range_index(F.col(order), cuts))
+    ranged = with_range_number(rows, order, cuts)
 
     heads = ranged.groupBy(key, "range").agg(F.min_by(value, order).alias("head"))
     next_head = F.lead("head").over(Window.partitionBy(key).orderBy("range"))
@@ -49,18 +49,6 @@ def with_successor(rows: DataFrame, key: str, order: str, value: Column) -> Data
     )
 
 
-def _range_index(position: Column, cuts: Sequence[float]) -> Column:
-    """How many of the sorted ``cuts`` lie below ``position``, found by bisection."""
-    steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
-    bounds = F.lit(list(cuts)).cast("array<double>")
-
-    def advance(below: Column, step: Column) -> Column:
-        passed = F.try_element_at(bounds, below + step) < position
-        return F.when(passed, below + step).otherwise(below)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
 def _others(rows: DataFrame, key: str) -> Column:
     return F.struct(*(name for name in rows.columns if name != key))
 

@@ -21,10 +21,14 @@ GRANTED_LAYERS = {
 }
 
 
+def hidden_columns(role: str) -> list[str]:
+    return [name for name, roles in VISIBLE_TO.items() if role not in roles]
+
+
 def as_role(rows: DataFrame, role: str) -> DataFrame:
     """The table as ``role`` sees it.
 
     Apply this directly to the scan, so that filters and totals cannot leak a masked value.
     """
-    hidden = [name for name in rows.columns if name in VISIBLE_TO and role not in VISIBLE_TO[name]]
+    hidden = [name for name in rows.columns if name in hidden_columns(role)]
     return rows.withColumns({name: F.lit(None).cast(rows.schema[name].dataType) for name in hidden})

@@ -17,7 +17,16 @@ from crewmart.functions.rules import (
     is_open,
     is_present,
 )
-from crewmart.operators.ranking import nulls_last
+
+# The highest-scoring alert of a group. Ties go to the lowest id, then the lowest status.
+TOP_ALERT = """min_by(
+    struct(alert_id, attrition_score, alert_status),
+    struct(
+        isnull(attrition_score), -attrition_score,
+        isnull(alert_id), alert_id,
+        isnull(alert_status), alert_status
+    )
+)"""
 
 
 def memberships(employee: DataFrame) -> DataFrame:
@@ -58,14 +67,9 @@ def open_alert_totals(alerts: DataFrame) -> DataFrame:
 
 
 def top_alerts(alerts: DataFrame) -> DataFrame:
-    """Each employee's number of alerts and the highest-scoring one, of any status.
-
-    Ties go to the lowest ``alert_id``, then the lowest ``alert_status``.
-    """
-    rank = nulls_last(-F.col("attrition_score"), F.col("alert_id"), F.col("alert_status"))
-    top = F.min_by(F.struct("alert_id", "attrition_score", "alert_status"), rank)
+    """Each employee's number of alerts and the highest-scoring one, of any status."""
     return (
         alerts.groupBy("employee_id")
-        .agg(F.count("*").alias("alert_count"), top.alias("top"))
+        .agg(F.count("*").alias("alert_count"), F.expr(TOP_ALERT).alias("top"))
         .select("employee_id", "alert_count", "top.*")
     )

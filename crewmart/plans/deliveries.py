@@ -82,6 +82,8 @@ def backlog(files: DataFrame, history: DataFrame, loads: Sequence[Load]) -> Data
 
 def file_counts(files: DataFrame, records: DataFrame) -> DataFrame:
     """The records, errors and first bad position of every file, even of one without records."""
+    if "is_element" in records.columns:
+        records = records.where(~F.col("is_element"))
     checks = records.select("file_path", "position", is_bad().alias("is_bad"))
     return (
         checks.unionByName(files.select("file_path"), allowMissingColumns=True)
@@ -150,7 +152,7 @@ def recent_loads(
         .distinct(),
         "loads",
     )
-    files = stage.fetch(stage.files(), recent)
+    files = stage.files().join(recent, "file_path", "left_semi")
     judged = join_summary(
         recent, file_counts(files, load.read(stage, files)), ["file_path"], "left"
     )
@@ -163,6 +165,27 @@ def recent_loads(
     )
 
 
+def recorded_loads(
+    history: DataFrame, targets: Sequence[str], period: datetime.timedelta, now: datetime.datetime
+) -> DataFrame:
+    """What the loads into ``targets`` recorded in the ``period`` up to ``now``, ends included.
+
+    Rows taken over from a delivered history hold no counts and are left out.
+    """
+    in_period = F.col("loaded_at").between(moment(now - period), moment(now))
+    recorded = F.col("load_status").isNotNull() & F.col("target_table").isin(*targets)
+    return history.where(recorded & in_period).select(
+        "target_table",
+        "file_path",
+        "loaded_at",
+        "loader_name",
+        "rows_parsed",
+        "rows_loaded",
+        "error_count",
+        "load_status",
+    )
+
+
 def column_profile(lines: DataFrame, entity: Entity) -> DataFrame:
     """For each field, in how many CSV records it is absent, a null token, invalid or valid."""
 

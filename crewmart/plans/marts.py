@@ -1,119 +1,21 @@
-"""The standard reports. All of them read the raw tables, not the star schema.
+"""The reports that are stored and refreshed. Like the ``views``, they read the raw tables.
 
 No key is enforced in the raw tables, and the reports count as a plain join would: a repeated
 employee or department row counts its reviews and attendance again. The summaries get the same
 figures by weighting per-employee totals, without ever forming the joined rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.functions import rules
 from crewmart.functions.dates import month_start
-from crewmart.functions.documents import parse_document, texts_at
 from crewmart.functions.numbers import rounded_ratio
-from crewmart.operators.joins import join_summary
-from crewmart.plans.access import HR_ADMIN, as_role
 from crewmart.plans.common import attendance_totals, review_totals, top_alerts
 
 TREND_KEYS = ("employee_id", "employee_name", "department", "attendance_month")
 
 
-def employee_profile(
-    employee: DataFrame, department: DataFrame, alerts: DataFrame, role: str = HR_ADMIN
-) -> DataFrame:
-    """Each employee of a known department, with its location and their highest-scoring alert."""
-    placed = as_role(employee, role).join(
-        department, F.col("department") == F.col("department_name")
-    )
-    return join_summary(placed, top_alerts(alerts), ["employee_id"], "left").select(
-        "employee_id",
-        "employee_name",
-        "designation",
-        "salary",
-        "department_name",
-        "office_location",
-        "attrition_score",
-        "alert_status",
-    )
-
-
-def department_kpi(
-    department: DataFrame, employee: DataFrame, reviews: DataFrame, attendance: DataFrame
-) -> DataFrame:
-    """Headcount, average score and average hours of every department, best score first.
-
-    The averages run over all pairings of an employee's reviews with their attendance. So a score
-    weighs as much as its employee has attendance rows, and hours as much as they have reviews.
-    """
-
-    def weighted_sum(total: str, paired_with: str) -> Column:
-        weight = F.col("copies") * F.coalesce(paired_with, F.lit(1)).cast("decimal(20,0)")
-        return F.sum(F.col(total) * weight)
-
-    def weighted_mean(total: str, count: str, paired_with: str, precision: int) -> Column:
-        sums = weighted_sum(total, paired_with), weighted_sum(count, paired_with)
-        return rounded_ratio(*sums, precision, 1)
-
-    figures = (
-        _staff(employee)
-        .join(review_totals(reviews), "employee_id", "left")
-        .join(attendance_totals(attendance), "employee_id", "left")
-        .groupBy("department_name")
-        .agg(
-            F.count("*").alias("total_employees"),
-            weighted_mean("score_sum", "scored_reviews", "attendance_rows", 3).alias("score"),
-            weighted_mean("hours_sum", "timed_records", "review_rows", 4).alias("hours"),
-        )
-    )
-    return (
-        department.select("department_name")
-        .distinct()
-        .join(figures, "department_name", "left")
-        .select(
-            "department_name",
-            F.zeroifnull("total_employees").alias("total_employees"),
-            F.col("score").alias("avg_department_score"),
-            F.col("hours").alias("avg_daily_hours"),
-        )
-        .orderBy(F.desc_nulls_first("avg_department_score"))
-    )
-
-
-def employee_skills(employee: DataFrame) -> DataFrame:
-    """One row for each element of the ``skills`` array in an employee's document."""
-    skills = texts_at(parse_document("employee_metadata"), "skills")
-    return employee.where(F.col("employee_metadata").isNotNull()).select(
-        "employee_id", "employee_name", F.explode(skills).alias("skill")
-    )
-
-
-def employee_performance(employee: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The reviews of active employees, each with its performance category."""
-    return reviews.join(employee.where(rules.is_active()), "employee_id").select(
-        "employee_id",
-        "employee_name",
-        "designation",
-        "department",
-        "review_period",
-        "performance_score",
-        "feedback",
-        rules.performance_category().alias("performance_category"),
-    )
-
-
-def attendance_trends(attendance: DataFrame, employee: DataFrame) -> DataFrame:
-    """Days present, absent and half, average hours and attendance rate per employee and month."""
-    return with_trend_rates(trend_totals(attendance, employee)).select(
-        *TREND_KEYS,
-        "present_days",
-        "absent_days",
-        "half_days",
-        "avg_working_hours",
-        "attendance_rate_pct",
-    )
-
-
 def trend_totals(attendance: DataFrame, employee: DataFrame) -> DataFrame:
     """The sums and counts behind ``attendance_trends``. They are additive in both inputs."""
     monthly = attendance_totals(
@@ -135,20 +37,6 @@ def with_trend_rates(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"avg_working_hours": hours, "attendance_rate_pct": rate})
 
 
-def attrition_analysis(employee: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Every alert, open or not, with its employee and one of four risk levels."""
-    return alerts.join(employee, "employee_id").select(
-        "employee_id",
-        "employee_name",
-        "designation",
-        "department",
-        "attrition_score",
-        "alert_reason",
-        "alert_status",
-        rules.risk_level().alias("risk_level"),
-    )
-
-
 def attrition_risk(employee: DataFrame, alerts: DataFrame) -> DataFrame:
     """Every alert, open or not, with its employee and one of three risk levels.
 

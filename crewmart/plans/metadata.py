@@ -12,31 +12,13 @@ from crewmart.sources.records import JSON_NULL_TOKENS
 from crewmart.storage.scratch import materialize
 
 
-def unpack_documents(landed: DataFrame) -> DataFrame:
-    """One row per object in the landed arrays, as the variant ``document`` and as ``json``.
-
-    ``element_index`` counts all elements of a file from 0, objects or not.
-    """
-    elements = documents.elements(F.try_parse_json("document"))
-    return (
-        landed.select("file_path", F.posexplode(elements).alias("index", "element"))
-        .select(
-            "file_path",
-            F.col("index").cast("bigint").alias("element_index"),
-            F.col("element").alias("document"),
-            F.to_json("element").alias("json"),
-        )
-        .where(documents.is_object(F.col("json")))
-    )
-
-
-def typed_documents(landed: DataFrame) -> DataFrame:
+def typed_documents(unpacked: DataFrame) -> DataFrame:
     """The known keys of every landed employee document as typed columns."""
     document = F.col("document")
-    typed = unpack_documents(landed).select(
+    typed = unpacked.withColumn("document", F.parse_json("document")).select(
         "file_path",
-        "element_index",
-        documents.integer_at(document, "employeeId").alias("employee_id"),
+        F.col("position").alias("element_index"),
+        "employee_id",
         documents.text_at(document, "employeeName").alias("employee_name"),
         documents.texts_at(document, "skills").alias("skills"),
         documents.texts_at(document, "certifications").alias("certifications"),
@@ -48,22 +30,23 @@ def typed_documents(landed: DataFrame) -> DataFrame:
     return typed.withColumn("employee_name", name)
 
 
-def latest_documents(landed: DataFrame) -> DataFrame:
+def latest_documents(unpacked: DataFrame) -> DataFrame:
     """Each employee id's last document, by file path and then by position in the file."""
-    described = unpack_documents(landed).select(
-        documents.integer_at(F.col("document"), "employeeId").alias("employee_id"),
+    described = unpacked.where(F.col("employee_id").isNotNull()).select(
+        "employee_id",
         F.col("file_path").alias("new_path"),
-        F.col("element_index").alias("new_index"),
-        F.col("json").alias("new_document"),
+        F.col("position").alias("new_index"),
+        F.col("document").alias("new_document"),
     )
     return last_per_key(described, "employee_id", F.struct("new_path", "new_index"))
 
 
 def with_documents(employee: DataFrame, latest: DataFrame) -> DataFrame:
-    """Give employees their ``latest_documents``; no row is added or lost.
+    """All rows of the employees who have one of the ``latest_documents``, with that document.
 
     ``source_path`` and ``source_index`` on ``employee`` say where a row's document came from. One
-    from a later place stays, so the order in which files arrive does not matter.
+    from a later place stays, so the order in which files arrive does not matter. ``is_changed``
+    marks the rows that got another document.
     """
 
     def place(path: str, index: str) -> Column:
@@ -79,8 +62,9 @@ def with_documents(employee: DataFrame, latest: DataFrame) -> DataFrame:
     chosen = {
         old: F.when(is_newer, F.col(new)).otherwise(F.col(old)) for old, new in replacements.items()
     }
-    joined = join_summary(employee, latest, ["employee_id"], "left")
-    return joined.withColumns(chosen).select(*employee.columns)
+    joined = join_summary(employee, latest, ["employee_id"])
+    changed = joined.withColumns(chosen | {"is_changed": is_newer})
+    return changed.select(*employee.columns, "is_changed")
 
 
 def document_sources(employee: DataFrame) -> DataFrame:

@@ -82,6 +82,34 @@ def review_facts(reviews: DataFrame, keys: Lookup) -> DataFrame:
     )
 
 
+def outdated_facts(
+    facts: DataFrame, records: DataFrame, employees: DataFrame, id_: str, measure: str
+) -> DataFrame:
+    """The ids whose stored ``facts`` disagree with their one raw record, or have none left.
+
+    Each comes with its ``restatement``, its ``facts_before`` and their ``total_before``. The
+    department is not compared, so a transfer restates nothing.
+    """
+    _key, _id, *values = (name for name in facts.columns if name not in DIMENSION_KEYS)
+    if "date_key" in values:
+        records = records.withColumn("date_key", date_key(F.col("attendance_date")))
+    content = F.struct("employee_id", *values)
+    restatement = F.when(F.count("record") == 0, "REMOVED").when(
+        F.bool_or(F.col("record") != content), "REPLACED"
+    )
+    return (
+        facts.join(employees.select("employee_key", "employee_id"), "employee_key", "left")
+        .join(records.select(id_, content.alias("record")), id_, "left")
+        .groupBy(id_)
+        .agg(
+            restatement.alias("restatement"),
+            F.count("*").alias("facts_before"),
+            exact_sum(measure).alias("total_before"),
+        )
+        .where(F.col("restatement").isNotNull())
+    )
+
+
 def calendar_range(calendar: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
     """The days of the calendar from ``first`` to ``last``, both included."""
     return calendar.where(F.col("full_date").between(first, last))

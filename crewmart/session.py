@@ -16,8 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let a small batch of cached records make few tasks and few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,7 @@
 """The loads: which staged files go to which table, and what a bad record costs."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -42,25 +42,30 @@ class OnError(Enum):
 
 @dataclass(frozen=True)
 class Load:
-    """``read`` turns files of a stage into checked records. Standing loads have a name."""
+    """``read`` turns files of a stage into checked records.
+
+    A standing load has a ``loader_name``. A load on request has a ``request_no``, and it alone
+    takes again the files that an earlier load skipped.
+    """
 
     target: str
     rule: FileRule
     read: Callable[[Stage, DataFrame], DataFrame]
     on_error: OnError = OnError.CONTINUE
     loader_name: str | None = None
+    request_no: int | None = None
 
 
 def csv_reader(entity: Entity) -> Callable[[Stage, DataFrame], DataFrame]:
     return lambda stage, files: csv_records(stage.lines(files), entity)
 
 
-def _read_documents(_stage: Stage, files: DataFrame) -> DataFrame:
-    return json_files(files)
+def _read_documents(stage: Stage, files: DataFrame) -> DataFrame:
+    return json_files(stage.texts(files))
 
 
-def _read_exported_reviews(_stage: Stage, files: DataFrame) -> DataFrame:
-    return json_records(files, REVIEW, REVIEW_JSON_KEYS)
+def _read_exported_reviews(stage: Stage, files: DataFrame) -> DataFrame:
+    return json_records(stage.texts(files), REVIEW, REVIEW_JSON_KEYS)
 
 
 BULK_CSV = {
@@ -93,3 +98,16 @@ STANDING_LOADS = (*STANDING_CSV.values(), STANDING_DOCUMENTS)
 REVIEW_EXPORTS = Load(
     EXPORTED_REVIEWS, FileRule(keyword="performance_review", suffix=".json"), _read_exported_reviews
 )
+
+
+def requested_load(request: str, request_no: int) -> Load:
+    """The load that a request of the form ``TARGET:ON_ERROR:PATTERN`` asks for."""
+    loads = {load.target: load for load in (*BULK_LOADS, REVIEW_EXPORTS)}
+    match request.split(":", 2):
+        case [target, mode, pattern] if target in loads and mode in OnError.__members__:
+            rule = FileRule(pattern=pattern)
+            return replace(loads[target], rule=rule, on_error=OnError[mode], request_no=request_no)
+    raise ValueError(
+        f"{request!r} must read TARGET:ON_ERROR:PATTERN, with one of the targets "
+        f"{', '.join(loads)} and one of the modes {', '.join(OnError.__members__)}."
+    )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewmart.functions.documents import elements, is_object, parse_document, text_at
+from crewmart.functions.documents import array_elements, integer_at, is_json, is_object, text_at
 from crewmart.functions.fields import fault, text_column, typed_value, without_tokens
 from crewmart.operators.frames import with_columns_once
 from crewmart.schemas import Entity
@@ -61,14 +61,36 @@ def csv_field_count() -> Column:
 
 
 def json_files(files: DataFrame) -> DataFrame:
-    """One record per file, with its whole text as ``document``. It must be one JSON value."""
-    return _parsed(files).select(
-        "file_path",
-        F.lit(None).cast("bigint").alias("position"),
-        F.col("file_text").alias("record_text"),
-        F.col("file_text").alias("document"),
-        F.lit(None).cast("string").alias("bad_column"),
-        F.when(F.col("parsed").isNull(), "BAD_JSON").alias("reason"),
+    """One record per file, with its whole text as ``document``. It must be one JSON value.
+
+    The same parse also gives a row that ``is_element`` for each object in a file's array, with its
+    ``position`` among all elements from 0, its ``employee_id`` and its JSON as ``document``.
+    """
+    with_file_first = F.concat(F.array(F.lit(None).cast("variant")), F.coalesce("items", F.array()))
+    # The text comes out of the same expansion as the elements, so it is not copied to each.
+    rows = F.transform(
+        with_file_first,
+        lambda item, index: F.struct(
+            F.nullif(index - 1, F.lit(-1)).cast("bigint").alias("position"),
+            F.when(index == 0, F.col("file_text")).otherwise(F.to_json(item)).alias("document"),
+            item.alias("item"),
+        ),
+    )
+    is_element = F.col("position").isNotNull()
+    return (
+        _with_items(files)
+        .select("file_path", F.col("items").isNull().alias("is_no_array"), F.inline(rows))
+        .where(~is_element | is_object(F.col("document")))
+        .select(
+            "file_path",
+            "position",
+            F.col("document").alias("record_text"),
+            "document",
+            integer_at(F.col("item"), "employeeId").alias("employee_id"),
+            is_element.alias("is_element"),
+            F.lit(None).cast("string").alias("bad_column"),
+            F.when(F.col("is_no_array") & ~is_json("document"), "BAD_JSON").alias("reason"),
+        )
     )
 
 
@@ -79,8 +101,7 @@ def json_records(files: DataFrame, entity: Entity, keys: Sequence[str]) -> DataF
     """
     item = F.col("item")
     items = (
-        _parsed(files)
-        .withColumn("items", elements(F.col("parsed")))
+        _with_items(files)
         .withColumn("unreadable", F.when(F.col("items").isNull(), F.col("file_text")))
         .select("file_path", "unreadable", F.posexplode_outer("items").alias("index", "item"))
         .where(F.col("index").isNotNull() | F.col("unreadable").isNotNull())
@@ -103,10 +124,8 @@ def json_records(files: DataFrame, entity: Entity, keys: Sequence[str]) -> DataF
     )
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    """Add each file's text ``parsed`` as a variant, after dealing the files out to all tasks."""
-    dealt_out = files.repartition("file_path")
-    return with_columns_once(dealt_out, {"parsed": parse_document("file_text")})
+def _with_items(files: DataFrame) -> DataFrame:
+    return with_columns_once(files, {"items": array_elements("file_text")})
 
 
 def _typed(records: DataFrame, entity: Entity, null_tokens: Sequence[str]) -> DataFrame:

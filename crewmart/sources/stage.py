@@ -1,8 +1,8 @@
 """The stage, where delivered files wait to be loaded.
 
 A stage is either a folder of files or a Parquet table with one row per file, the usual way to
-keep very many small files. Both list their files as ``file_path`` (relative), ``staged_at``,
-``size_bytes`` and ``file_text``. The text is read only if a query uses it.
+keep very many small files. Both list their files as ``file_path`` (relative), ``staged_at`` and
+``size_bytes``. Pass any selection of those rows to ``texts`` or ``lines`` to read the files.
 """
 
 from abc import ABC, abstractmethod
@@ -11,21 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewmart.functions.dates import as_utc
 from crewmart.schemas import STAGED_FILE_COLUMNS, ddl
 from crewmart.session import accept_repeated_json_keys
-from crewmart.sources.tables import SourceTables, file_stream_reader, parquet_stream
-from crewmart.storage.files import Folder, escape_glob
+from crewmart.sources.file_tree import FileTree
+from crewmart.sources.tables import SourceTables, parquet_stream
+from crewmart.storage.files import escape_glob
 from crewmart.storage.scratch import materialize
 
-# In a folder, files above this size are read by several tasks.
-MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# In a folder, files above this size are read in blocks of it, by several tasks.
+MAX_WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 _MAX_BLOCK_BYTES = 256 * 1024
 _LINES_PER_BLOCK = 2_000
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 @dataclass(frozen=True)
 class FileRule:
@@ -43,7 +41,7 @@ class FileRule:
             chosen &= path.startswith(self.prefix)
         if self.keyword:
             chosen &= path.contains(self.keyword)
-        if self.pattern:
+        if self.pattern is not None:
             chosen &= path.rlike(rf"\A(?:{self.pattern})\z")
         return chosen
 
@@ -60,34 +58,32 @@ class Stage(ABC):
         """The files that are staged now."""
 
     @abstractmethod
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the files as they are staged. Use ``fetch`` to get at their text."""
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame | None:
+        """A stream of the files as they are staged; None if only ``files`` can tell."""
 
     @abstractmethod
-    def fetch(self, files: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Those of ``files`` whose ``file_path`` is in ``wanted``, with their text."""
-
-    def lines(self, files: DataFrame) -> DataFrame:
-        """Every line of ``files``: ``file_path``, ``position`` from 1 and ``record_text``.
+    def texts(self, files: DataFrame, spread: bool = True) -> DataFrame:
+        """``files`` with their whole ``file_text``.
 
-        Checking a line costs far more than moving it, and the files of one load tend to lie
-        together. So the files are first dealt out to all tasks, large ones in blocks of lines.
+        Parsing a text costs far more than moving it, and the files of one load tend to lie
+        together. With ``spread``, they are therefore dealt out to all tasks.
         """
-        is_large = F.col("size_bytes") > _MAX_BLOCK_BYTES
-        pieces = F.when(is_large, F.split("file_text", "\n")).otherwise(F.array("file_text"))
-        starts = F.sequence(F.lit(1), F.size("pieces"), F.lit(_LINES_PER_BLOCK))
 
-        def block_from(start: Column) -> Column:
-            block = F.array_join(F.slice("pieces", start, _LINES_PER_BLOCK), "\n")
-            return F.struct(start.cast("bigint").alias("start"), block.alias("block"))
+    @abstractmethod
+    def _blocks(self, files: DataFrame) -> DataFrame:
+        """``files`` in blocks of lines, spread over all tasks, with the ``start`` line of each."""
 
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Every line of ``files``: ``file_path``, ``position`` from 1 and ``record_text``."""
         lines = F.posexplode(F.split("block", "\n")).alias("index", "line")
         return (
-            files.select("file_path", pieces.alias("pieces"))
-            .select("file_path", F.inline(F.transform(starts, block_from)))
-            .repartition("file_path", "start")
+            self._blocks(files)
             .select("file_path", "start", lines)
-            .select("file_path", (F.col("start") + F.col("index")).alias("position"), _text("line"))
+            .select(
+                "file_path",
+                (F.col("start") + F.col("index")).alias("position"),
+                F.rtrim("line", F.lit("\r")).alias("record_text"),
+            )
         )
 
 
@@ -106,8 +102,23 @@ class TableStage(Stage):
         rows = parquet_stream(self.spark, self._path, STAGED_FILE_COLUMNS, files_per_batch)
         return self._listing(rows)
 
-    def fetch(self, files: DataFrame, wanted: DataFrame) -> DataFrame:
-        return files.join(wanted, "file_path", "left_semi")
+    def texts(self, files: DataFrame, spread: bool = True) -> DataFrame:
+        return files.repartition("file_path") if spread else files
+
+    def _blocks(self, files: DataFrame) -> DataFrame:
+        is_large = F.col("size_bytes") > _MAX_BLOCK_BYTES
+        pieces = F.when(is_large, F.split("file_text", "\n")).otherwise(F.array("file_text"))
+        starts = F.sequence(F.lit(1), F.size("pieces"), F.lit(_LINES_PER_BLOCK))
+
+        def block_from(start: Column) -> Column:
+            block = F.array_join(F.slice("pieces", start, _LINES_PER_BLOCK), "\n")
+            return F.struct(start.cast("bigint").alias("start"), block.alias("block"))
+
+        return (
+            files.select("file_path", pieces.alias("pieces"))
+            .select("file_path", F.inline(F.transform(starts, block_from)))
+            .repartition("file_path", "start")
+        )
 
     @staticmethod
     def _listing(rows: DataFrame) -> DataFrame:
@@ -115,72 +126,39 @@ class TableStage(Stage):
 
 
 class FolderStage(Stage):
-    """UTF-8 files in a folder tree.
-
-    Spark does not see files of zero bytes, or names that start with ``_`` or ``.``. Its readers
-    take a list of paths, so the names of the files to read are collected; their contents never are.
-    """
+    """All files in a folder tree, whatever their name and size. Invalid UTF-8 is repaired."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
-        self._root = Folder(spark, root).uri
+        self._tree = FileTree(spark, root)
 
     def files(self) -> DataFrame:
-        return self._read_whole([escape_glob(self._root)])
-
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        reader = file_stream_reader(self.spark, files_per_batch).format("binaryFile")
-        reader = reader.schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-        return self._listing(reader.load(escape_glob(self._root))).drop("file_text")
-
-    def fetch(self, files: DataFrame, wanted: DataFrame) -> DataFrame:
-        return self._read_whole(self._paths(files.join(wanted, "file_path", "left_semi")))
-
-    def lines(self, files: DataFrame) -> DataFrame:
-        is_large = F.col("size_bytes") > MAX_WHOLE_FILE_BYTES
-        lines = super().lines(files.where(~is_large))
-        large = self._paths(files.where(is_large))
-        return lines.unionByName(self._lines_by_block(large)) if large else lines
-
-    def _lines_by_block(self, paths: list[str]) -> DataFrame:
-        """Read files in parallel blocks, and number each line from the sizes of earlier blocks."""
-        text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-            self._file_path(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            _text("value"),
-        )
-        lines = materialize(text, "lines")
-        blocks = lines.groupBy("file_path", "block").agg(
-            F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-        )
-        last_position = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
-        shift = (last_position - F.col("last_serial")).alias("shift")
-        shifts = materialize(blocks.select("file_path", "block", shift), "blocks")
-        return lines.join(shifts, ["file_path", "block"]).select(
-            "file_path", (F.col("serial") + F.col("shift")).alias("position"), "record_text"
+        # Stored, so that all steps of a job see the same files.
+        return materialize(self._tree.listing(), "listing")
+
+    def arrivals(self, files_per_batch: int | None = None) -> None:
+        return None
+
+    def texts(self, files: DataFrame, spread: bool = True) -> DataFrame:
+        whole = files.withColumns({"offset": F.lit(0), "length": F.col("size_bytes")})
+        return self._tree.with_lines(whole).select(*files.columns, _decoded().alias("file_text"))
+
+    def _blocks(self, files: DataFrame) -> DataFrame:
+        """The lines of a large file are numbered from a first pass that counts them per block."""
+        size, step = F.col("size_bytes"), F.lit(MAX_WHOLE_FILE_BYTES)
+        offset = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step))
+        blocks = files.select("file_path", "size_bytes", offset.alias("offset"))
+        blocks = blocks.withColumn("length", F.least(step, size - F.col("offset")))
+
+        count = F.zeroifnull(F.regexp_count(_decoded(), F.lit("\n")) + 1).alias("lines")
+        so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("offset"))
+        of_large_files = (
+            self._tree.with_lines(blocks.where(size > step))
+            .select(*blocks.columns, count)
+            .select(*blocks.columns, (so_far - F.col("lines") + 1).alias("start"))
         )
-
-    def _paths(self, files: DataFrame) -> list[str]:
-        names = files.select("file_path").collect()
-        return [escape_glob(f"{self._root}/{name}") for (name,) in names]
-
-    def _read_whole(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._listing(reader.load(paths))
-
-    def _listing(self, found: DataFrame) -> DataFrame:
-        return found.select(
-            self._file_path(),
-            as_utc("modificationTime").alias("staged_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-            F.col("length").alias("size_bytes"),
-        )
-
-    def _file_path(self) -> Column:
-        """The relative path. Spark applies filters on file metadata before it opens any file."""
-        uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return F.substr(uri, F.lit(len(self._root) + 2)).alias("file_path")
+        numbered = of_large_files.union(blocks.where(size <= step).withColumn("start", F.lit(1)))
+        return self._tree.with_lines(numbered).withColumn("block", _decoded())
 
 
 def open_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> Stage:
@@ -190,6 +168,5 @@ def open_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None)
     return TableStage(spark, SourceTables(spark, data_dir).path("staged_file"))
 
 
-def _text(line: str) -> Column:
-    """A line without the carriage return of a CRLF ending."""
-    return F.rtrim(line, F.lit("\r")).alias("record_text")
+def _decoded() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string"))

@@ -1,7 +1,8 @@
 """The Parquet tables delivered in one folder, read under their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from crewmart.schemas import CHANGE_COLUMNS, EMPLOYEE, LOAD_HISTORY_COLUMNS, Entity, ddl
 from crewmart.session import accept_repeated_json_keys
@@ -9,21 +10,21 @@ from crewmart.storage.files import Folder, escape_glob
 from crewmart.storage.store import Store
 
 
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of arriving files. Without ``files_per_batch``, a batch takes all that wait."""
-    # By default Spark passes over a file that is dated a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def parquet_stream(
     spark: SparkSession, path: str, columns: dict[str, str], files_per_batch: int | None
 ) -> DataFrame:
-    """Stream the rows of a Parquet table, which is a single file or a growing folder."""
+    """Stream the rows of a Parquet table, which is a single file or a growing folder.
+
+    Without ``files_per_batch``, a batch takes all files that wait.
+    """
     parent, slash, name = escape_glob(path.rstrip("/")).rpartition("/")
     # Spark streams a single file only if the path is a pattern.
     pattern = f"{parent}{slash}{{{name}}}"
-    return file_stream_reader(spark, files_per_batch).schema(ddl(columns)).parquet(pattern)
+    # By default Spark passes over a file that is dated a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d").schema(ddl(columns))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 class SourceTables:
@@ -42,7 +43,7 @@ class SourceTables:
         return f"{self._stored.root}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        return bool(Folder(self.spark, self._stored.root).find(f"{name}.parquet"))
+        return Folder(self.spark, self._stored.root).holds(f"{name}.parquet")
 
     def read(self, entity: Entity) -> DataFrame:
         for table in self._stored.tables():
@@ -50,8 +51,16 @@ class SourceTables:
                 return self._stored.read(table)
         return self._scan(entity.name, entity.columns)
 
-    def changes(self, entity: Entity) -> DataFrame:
-        return self._scan(entity.feed, CHANGE_COLUMNS | entity.columns)
+    def changes(self, entity: Entity, files: Sequence[str] | None = None) -> DataFrame:
+        """The changes in the whole feed of ``entity``, or in some of its ``files``."""
+        columns = CHANGE_COLUMNS | entity.columns
+        if files is None:
+            return self._scan(entity.feed, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*map(escape_glob, files))
+
+    def feed_files(self, entity: Entity) -> DataFrame:
+        """A row for each file of a feed. Only its ``_metadata`` is meant to be read."""
+        return self.spark.read.format("binaryFile").load(escape_glob(self.path(entity.feed)))
 
     def change_stream(self, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
         columns = CHANGE_COLUMNS | entity.columns

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,6 +13,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def path_of_uri(uri: str) -> str:
+    """The plain path for the escaped form in which Spark names the files that it reads."""
+    scheme, authority, path, *_ = urlsplit(uri)
+    return f"{scheme}:{authority and '//'}{authority}{unquote(path)}"
+
+
 class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 
@@ -26,6 +33,9 @@ class Folder:
         found = self._files.globStatus(self._to_path(f"{escape_glob(self.uri)}/{pattern}")) or []
         return sorted(entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in found)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))
         try:
@@ -35,14 +45,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft = self._to_path(self._path, f"_{uuid.uuid4().hex}.draft")
-        target = self._to_path(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._to_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.publish_draft(draft, name)
+
+    def publish_draft(self, draft: str, name: str) -> None:
+        """Give a file or folder that has just been written its final name, which must be free."""
+        source, target = self._to_path(self._path, draft), self._to_path(self._path, name)
+        if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(f"{self.uri}/{name}")
 
 

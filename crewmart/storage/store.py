@@ -1,38 +1,33 @@
 """Parquet tables that a job changes all together or not at all.
 
 Plain Parquet has no transactions, so a job never touches a folder that someone may be reading.
-It writes new folders and then publishes one small JSON file that names the current folders of
-every table. A job that stops before that has changed nothing and can simply run again.
+It writes new folders and then publishes one small JSON file that points each table at its current
+paths. A job that stops before that has changed nothing and can simply run again.
 """
 
 import copy
 import json
-import threading
 import uuid
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crewmart.operators.frames import no_rows, union_all
+from crewmart.operators.frames import no_rows
 from crewmart.schemas import ddl
-from crewmart.session import run_together
 from crewmart.storage.files import Folder, escape_glob
 from crewmart.storage.scratch import scratch_scope
 
-# After this many upserts a table is written afresh, so that reads stay cheap.
-MAX_UPSERTS = 48
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """The declaration of a stored table.
 
     ``tracking`` columns serve the upkeep of the table and are hidden from ordinary reads.
-    ``key`` says which rows an upsert replaces; it need not be unique.
+    ``key`` says by which columns rows are replaced; it need not be unique.
     """
 
     layer: str
@@ -50,6 +45,15 @@ class Table:
     def stored_columns(self) -> dict[str, str]:
         return self.columns | self.tracking
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The stored columns of ``rows`` in their types. Absent tracking columns are null."""
+        absent = self.tracking.keys() - set(rows.columns)
+        typed = [
+            f"CAST({'NULL' if name in absent else name} AS {type_}) AS {name}"
+            for name, type_ in self.stored_columns.items()
+        ]
+        return rows.selectExpr(*typed)
+
 
 class Snapshot:
     """The tables of a store as they stood at one moment."""
@@ -67,119 +71,69 @@ class Snapshot:
     def tables(self) -> list[Table]:
         return [Table(**entry["table"]) for _, entry in sorted(self._tables.items())]
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders, relative to the root, that ``table`` is read from."""
-        entry = self._tables[table.folder]
-        kinds = ("rows", "replaced")
-        return [f"{table.folder}/{kind}/part={part}" for kind in kinds for part in entry[kind]]
-
-    def read(self, table: Table, tracking: bool = False) -> DataFrame:
-        """The rows of ``table``. Later changes to the store do not affect the result."""
+    def paths(self, table: Table) -> list[str]:
+        """The Parquet folders and files that ``table`` points at."""
         if not self.has(table):
             raise LookupError(f"There is no table {table.layer}.{table.name} in {self.root}.")
-        entry = self._tables[table.folder]
-        stored = table.stored_columns
-        pieces = []
-        if entry["linked"]:
-            linked = self.spark.read.schema(ddl(stored)).parquet(escape_glob(entry["linked"]))
-            pieces.append(linked.withColumn("part", F.lit("")))
-        if entry["rows"]:
-            pieces.append(self._scan(table, "rows", entry["rows"], stored))
-        rows = union_all(pieces) if pieces else no_rows(self.spark, stored)
-        if entry["replaced"]:
-            key_columns = {name: stored[name] for name in table.key}
-            replaced = self._scan(table, "replaced", entry["replaced"], key_columns)
-            same_key = [rows[name].eqNullSafe(replaced[name]) for name in table.key]
-            rows = rows.join(replaced, [*same_key, rows["part"] < replaced["part"]], "left_anti")
-        return rows.selectExpr(*(stored if tracking else table.columns))
-
-    def _scan(self, table: Table, kind: str, parts: list[str], columns: dict) -> DataFrame:
-        base = f"{self.root}/{table.folder}/{kind}"
-        reader = self.spark.read.schema(ddl(columns | {"part": "string"})).option("basePath", base)
-        return reader.parquet(*(escape_glob(f"{base}/part={part}") for part in parts))
+        listed = self._tables[table.folder]["paths"]
+        return [self.root + path if path.startswith("/") else path for path in listed]
+
+    def read(self, table: Table, tracking: bool = False) -> DataFrame:
+        """The rows of ``table``, as a plain scan. Later changes do not affect the result."""
+        rows = self.scan(table, self.paths(table))
+        return rows.selectExpr(*(table.stored_columns if tracking else table.columns))
+
+    def scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The stored columns of ``table`` in some of its paths."""
+        if not paths:
+            return no_rows(self.spark, table.stored_columns)
+        reader = self.spark.read.schema(ddl(table.stored_columns))
+        if table.partition_by:
+            reader = reader.option("basePath", f"{self.root}/{table.folder}")
+        return reader.parquet(*map(escape_glob, paths)).drop("part")
 
 
 class Update(Snapshot):
     """Changes that are not published yet. Reads see them. Threads may share an update."""
 
-    def __init__(self, spark: SparkSession, root: str, state: dict):
-        super().__init__(spark, root, state)
-        self._state = state
-        self._lock = threading.Lock()
-
     def clear(self) -> None:
         """Start again without any table or mark."""
         self._tables.clear()
         self.marks.clear()
 
-    def reset(self, table: Table, linked: str | None = None) -> None:
-        """Make ``table`` empty, or let it start from the Parquet data at the path ``linked``.
-
-        Linked data is read where it lies, and is never copied or changed.
-        """
-        entry = {"table": asdict(table), "linked": linked, "rows": [], "replaced": []}
-        self._tables[table.folder] = entry
-
     def ensure(self, table: Table) -> None:
         """Create ``table`` without rows, unless it exists."""
-        with self._lock:
-            if not self.has(table):
-                self.reset(table)
+        self._tables.setdefault(table.folder, {"table": asdict(table), "paths": []})
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows by column name, and return them as stored. Absent tracking columns are null."""
+    def reset(self, table: Table, paths: Sequence[str] = ()) -> None:
+        """Point ``table`` at ``paths`` alone. They are read where they lie and never changed."""
+        listed = [self._listed(path) for path in paths]
+        self._tables[table.folder] = {"table": asdict(table), "paths": listed}
+
+    def add(self, table: Table, path: str) -> None:
+        """Point ``table`` at one more path."""
         self.ensure(table)
-        part = self._next_part()
-        self._write_rows(table, part, rows)
-        return self._scan(table, "rows", [part], table.stored_columns).drop("part")
+        self._tables[table.folder]["paths"].append(self._listed(path))
+
+    def new_folder(self, table: Table) -> str:
+        """A path for ``table`` that no job, not even a stopped one, has used."""
+        return f"{self.root}/{table.folder}/part=p{uuid.uuid4().hex[:16]}"
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows by column name, and return them as stored."""
+        folder = self.new_folder(table)
+        table.conform(rows).write.partitionBy(*table.partition_by).parquet(folder)
+        self.add(table, folder)
+        return self.scan(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         self.reset(table)
         return self.append(table, rows)
 
-    def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Take out all rows that have one of ``keys``, and put ``rows`` in their place.
-
-        Only the keys and the new rows are written, however large the table is.
-        """
-        self.ensure(table)
-        part = self._next_part()
-        keys_path = f"{self.root}/{table.folder}/replaced/part={part}"
-        run_together(
-            self.spark,
-            lambda: keys.select(*table.key).write.parquet(keys_path),
-            lambda: self._write_rows(table, part, rows),
-        )
-        upserts = self._tables[table.folder]["replaced"]
-        upserts.append(part)
-        if len(upserts) >= MAX_UPSERTS:
-            self.compact(table)
-
-    def compact(self, table: Table) -> None:
-        """Write the current rows of ``table`` into one folder of its own."""
-        self.replace(table, self.read(table, tracking=True))
-
-    def take_over(self, table: Table) -> None:
-        """Write a table out in full if it still depends on linked data."""
-        if self._tables[table.folder]["linked"]:
-            self.compact(table)
-
-    def _next_part(self) -> str:
-        """A name that sorts after all earlier ones and that no stopped job has used."""
-        with self._lock:
-            self._state["parts"] += 1
-            return f"{self._state['parts']:010d}-{uuid.uuid4().hex[:12]}"
-
-    def _write_rows(self, table: Table, part: str, rows: DataFrame) -> None:
-        absent = table.tracking.keys() - set(rows.columns)
-        typed = [
-            f"CAST({'NULL' if name in absent else name} AS {type_}) AS {name}"
-            for name, type_ in table.stored_columns.items()
-        ]
-        writer = rows.selectExpr(*typed).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self.root}/{table.folder}/rows/part={part}")
-        self._tables[table.folder]["rows"].append(part)
+    def _listed(self, path: str) -> str:
+        """Paths inside the store are kept without its root, so that it can be moved."""
+        return path.removeprefix(self.root) if path.startswith(f"{self.root}/") else path
 
 
 class Store:
@@ -189,12 +143,12 @@ class Store:
         self,
         spark: SparkSession,
         root: str,
-        on_publish: Callable[[Snapshot], None] | None = None,
+        after_update: Callable[[Snapshot], None] | None = None,
     ):
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
-        self._on_publish = on_publish
+        self._after_update = after_update
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root, self._published_state())
@@ -215,20 +169,25 @@ class Store:
         with scratch_scope():
             yield update
         if state != published:
-            state["version"] += 1
-            self._folder.create_text(f"_versions/{state['version']:010d}.json", json.dumps(state))
-            if self._on_publish:
-                self._on_publish(update)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that hold superseded or unpublished rows, for a retention policy to act on."""
-        written = self._folder.find("*/*/{rows,replaced}/part=*")
-        snapshot = self.snapshot()
-        used = {folder for table in snapshot.tables() for folder in snapshot.folders(table)}
-        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+            state["number"] += 1
+            self._folder.create_text(_pointer(state["number"]), json.dumps(state))
+        if self._after_update:
+            self._after_update(update)
 
     def _published_state(self) -> dict:
-        versions = self._folder.find("_versions/*.json")
-        if not versions:
-            return {"version": 0, "parts": 0, "tables": {}, "marks": {}}
-        return json.loads(self._folder.read_text(versions[-1]))
+        """Pointer files are numbered without gaps, so the last is found without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.holds(_pointer(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=is_free)
+        if not last:
+            return {"number": 0, "tables": {}, "marks": {}}
+        return json.loads(self._folder.read_text(_pointer(last)))
+
+
+def _pointer(number: int) -> str:
+    return f"_pointers/{number:010d}.json"

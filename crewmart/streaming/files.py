@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from crewmart.sources.loads import STANDING_LOADS, Load
 from crewmart.sources.stage import Stage
-from crewmart.storage.scratch import cached
+from crewmart.storage.scratch import materialize
 from crewmart.storage.store import Store, Update
-from crewmart.streaming.runner import CATCH_UP, Pace, consume
+from crewmart.streaming.runner import CATCH_UP, Pace, consume, poll
 from crewmart.warehouse.loading import load_files
 
 
@@ -24,9 +24,15 @@ def follow_stage(
 
     def load_batch(update: Update, batch: DataFrame) -> None:
         # Spark cannot push a filter into a micro-batch, so each load would read all of it again.
-        with cached(batch) as files:
-            load_files(update, stage, files, loads)
+        load_files(update, stage, materialize(batch, "arrivals"), loads)
+
+    def load_listing(update: Update) -> None:
+        load_files(update, stage, stage.files(), loads)
 
-    claimed = reduce(operator.or_, (load.rule.matches() for load in loads))
     name = "-".join(["files", *(load.target.lower() for load in loads)])
-    consume(warehouse, name, stage.arrivals(pace.files_per_batch).where(claimed), load_batch, pace)
+    arrivals = stage.arrivals(pace.files_per_batch)
+    if arrivals is None:
+        poll(warehouse, name, load_listing, pace)
+    else:
+        claimed = reduce(operator.or_, (load.rule.matches() for load in loads))
+        consume(warehouse, name, arrivals.where(claimed), load_batch, pace)

@@ -54,3 +54,15 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def poll(
+    warehouse: Store, name: str, apply: Callable[[Update], None], pace: Pace = CATCH_UP
+) -> None:
+    """Publish what ``apply`` finds to do by itself: once, or again after each interval."""
+    if pace.interval:
+        clock = warehouse.spark.readStream.format("rate").load()
+        consume(warehouse, f"{name}-clock", clock, lambda update, _ticks: apply(update), pace)
+    else:
+        with warehouse.update() as update:
+            apply(update)

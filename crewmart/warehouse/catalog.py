@@ -1,37 +1,16 @@
-"""Opening a warehouse, and reaching its tables and report views by name."""
+"""Opening a warehouse, and reaching its tables and reports as a role."""
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewmart.plans import marts
 from crewmart.plans.access import GRANTED_LAYERS, as_role
-from crewmart.schemas import ALERT, ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, Entity
+from crewmart.plans.views import VIEWS
 from crewmart.session import accept_repeated_json_keys
 from crewmart.storage.scratch import scratch_path
 from crewmart.storage.store import Snapshot, Store, Update
-from crewmart.warehouse.layout import RAW
-
-
-@dataclass(frozen=True)
-class View:
-    """A report that is computed from the raw tables whenever it is read."""
-
-    name: str
-    define: Callable[..., DataFrame]
-    inputs: tuple[Entity, ...]
-
-
-VIEWS = (
-    View("employee_profile", marts.employee_profile, (EMPLOYEE, DEPARTMENT, ALERT)),
-    View("department_kpi", marts.department_kpi, (DEPARTMENT, EMPLOYEE, REVIEW, ATTENDANCE)),
-    View("employee_skills", marts.employee_skills, (EMPLOYEE,)),
-    View("employee_performance", marts.employee_performance, (EMPLOYEE, REVIEW)),
-    View("attendance_trends", marts.attendance_trends, (ATTENDANCE, EMPLOYEE)),
-    View("attrition_analysis", marts.attrition_analysis, (EMPLOYEE, ALERT)),
-)
+from crewmart.warehouse.layout import RAW, TAKEN_FEED_FILES
+from crewmart.warehouse.names import repoint_names
 
 
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Store:
@@ -40,7 +19,7 @@ def open_warehouse(spark: SparkSession, root: str | None = None) -> Store:
     Without ``root`` it is a new one in scratch space, which lasts as long as the application.
     """
     accept_repeated_json_keys(spark)
-    return Store(spark, str(root or scratch_path(spark, "warehouse")), on_publish=register_names)
+    return Store(spark, str(root or scratch_path(spark, "warehouse")), after_update=repoint_names)
 
 
 def visible_objects(snapshot: Snapshot, role: str) -> dict[tuple[str, str], DataFrame]:
@@ -58,31 +37,15 @@ def visible_objects(snapshot: Snapshot, role: str) -> dict[tuple[str, str], Data
     }
     for view in VIEWS:
         if "mart" in layers and all(entity in raw for entity in view.inputs):
-            objects["mart", view.name] = view.define(*(raw[entity] for entity in view.inputs))
+            objects["mart", view.name] = view(*(raw[entity] for entity in view.inputs))
     return objects
 
 
-def publish_names(update: Update, role: str) -> None:
-    """From this update on, keep what ``role`` may see registered by name for Spark SQL.
-
-    Every later update points the names in its session at the new tables, so a view needs no
-    refresh. A session that only reads calls ``register_names`` to get them.
-    """
-    update.marks["named_for_role"] = role
-
-
-def register_names(snapshot: Snapshot, role: str | None = None) -> None:
-    """Register reports under their own names, and other tables as ``raw_NAME`` or ``core_NAME``."""
-    role = role or snapshot.marks.get("named_for_role")
-    if role:
-        for (layer, name), rows in visible_objects(snapshot, role).items():
-            rows.createOrReplaceTempView(name if layer == "mart" else f"{layer}_{name}")
-
-
 def rewind_feeds(update: Update) -> None:
     """Make streams and cycles read their sources from the start, for tables that are built anew."""
     update.marks["stream_generation"] = uuid.uuid4().hex
     update.marks.pop("cycled_until", None)
+    update.reset(TAKEN_FEED_FILES)
 
 
 def stream_checkpoint(snapshot: Snapshot, stream_name: str) -> str:

@@ -1,41 +1,80 @@
-"""Copies of the warehouse that hold only what one role may see."""
+"""Copies of the warehouse that hold only what one role may see.
 
+A publication is a numbered folder with one plain Parquet folder per object, such as
+``publication-000002/core/dim_employee``. It appears whole or not at all, and the one with the
+highest number replaces the others. Those stay for their last readers until retention removes them.
+"""
+
+import uuid
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.operators.frames import labelled, union_all
 from crewmart.session import run_together
-from crewmart.storage.store import Snapshot, Store, Table
-from crewmart.warehouse.catalog import visible_objects
+from crewmart.storage.files import Folder, escape_glob
+from crewmart.storage.store import Snapshot
+from crewmart.warehouse.catalog import open_warehouse, visible_objects
+from crewmart.warehouse.layout import STAR
+from crewmart.warehouse.star import build_star
+
+Objects = Mapping[tuple[str, str], DataFrame]
+
 
+def current_publication(spark: SparkSession, root: str) -> str | None:
+    """The folder of the latest publication in a role's folder ``root``."""
+    folder = Folder(spark, root)
+    return next((f"{folder.uri}/{name}" for name in reversed(folder.find("publication-*"))), None)
 
-def publish_extract(snapshot: Snapshot, role: str, root: str) -> Store:
-    """Write every table and view granted to ``role`` under ``root``, replacing an earlier extract.
+
+def publish_extract(snapshot: Snapshot, role: str, root: str) -> Objects:
+    """Publish every table and view granted to ``role`` under ``root``, and read them back.
 
     Masked values never reach these files, so storage permissions on ``root`` are enough to
     enforce the role.
     """
-    extract = Store(snapshot.spark, root)
-    with extract.update() as update:
-        update.clear()
-        writes = [
-            partial(update.replace, Table(layer, name, dict(rows.dtypes)), rows)
-            for (layer, name), rows in visible_objects(snapshot, role).items()
-        ]
-        run_together(snapshot.spark, *writes)
-    return extract
-
-
-def extract_inventory(extract: Snapshot) -> DataFrame:
-    """Each table of an extract with its rows and, if it has the column, its visible salaries."""
-
-    def inventory(table: Table) -> DataFrame:
-        salaries = F.count("salary") if "salary" in table.columns else F.lit(None).cast("bigint")
-        counts = extract.read(table).agg(
-            F.count("*").alias("row_count"), salaries.alias("visible_salaries")
-        )
-        return labelled(counts, layer=table.layer.upper(), object_name=table.name)
-
-    return union_all(map(inventory, extract.tables()))
+    spark = snapshot.spark
+    folder, draft = Folder(spark, root), f"_draft-{uuid.uuid4().hex}"
+    objects = visible_objects(snapshot, role)
+    writes = [
+        partial(rows.write.parquet, f"{folder.uri}/{draft}/{layer}/{name}")
+        for (layer, name), rows in objects.items()
+    ]
+    run_together(spark, *writes)
+    latest = current_publication(spark, root) or "-0"
+    publication = f"publication-{int(latest.rpartition('-')[2]) + 1:06d}"
+    folder.publish_draft(draft, publication)
+    base = escape_glob(f"{folder.uri}/{publication}")
+    return {
+        (layer, name): spark.read.schema(rows.schema).parquet(f"{base}/{layer}/{name}")
+        for (layer, name), rows in objects.items()
+    }
+
+
+def with_fresh_star(snapshot: Snapshot) -> Snapshot:
+    """The warehouse with a star schema built from its raw tables as they are now.
+
+    That star lies in scratch space, so the stored one keeps its keys and pending records.
+    """
+    copy = open_warehouse(snapshot.spark)
+    with copy.update() as update:
+        for table in snapshot.tables():
+            if table.folder not in {star_table.folder for star_table in STAR}:
+                update.reset(table, snapshot.paths(table))
+        build_star(update)
+    return copy.snapshot()
+
+
+def inventory(objects: Objects) -> DataFrame:
+    """Each object with its rows and, if it has the column, its visible salaries."""
+
+    def counts(rows: DataFrame) -> DataFrame:
+        salaries = F.count("salary") if "salary" in rows.columns else F.lit(None).cast("bigint")
+        return rows.agg(F.count("*").alias("row_count"), salaries.alias("visible_salaries"))
+
+    return union_all(
+        labelled(counts(rows), layer=layer.upper(), object_name=name)
+        for (layer, name), rows in objects.items()
+    )

@@ -48,7 +48,11 @@ RAW = {
     for entity in ENTITIES
 }
 
+# The JSON files of employee documents as they were delivered, and the single documents in them.
 LANDED_DOCUMENTS = Table("landing", "employee_metadata", _strings("file_path", "document"))
+UNPACKED_DOCUMENTS = Table(
+    "landing", "employee_document", _ORIGIN | _bigints("employee_id") | _strings("document")
+)
 LANDED_REVIEWS = Table("landing", "exported_review", _ORIGIN | REVIEW.columns)
 
 DIM_DEPARTMENT = Table("core", "dim_department", _bigints("department_key") | DEPARTMENT.columns)
@@ -65,6 +69,7 @@ FACT_ATTENDANCE = Table(
     _bigints("attendance_key", "attendance_id", *DIMENSION_KEYS, "date_key")
     | _from(ATTENDANCE, "attendance_status", "working_hours"),
     tracking=_bigints("month_key"),
+    key=("attendance_id",),
     partition_by=("month_key",),
 )
 FACT_PERFORMANCE = Table(
@@ -72,6 +77,7 @@ FACT_PERFORMANCE = Table(
     "fact_performance",
     _bigints("review_key", "review_id", *DIMENSION_KEYS)
     | _from(REVIEW, "review_period", "performance_score", "feedback"),
+    key=("review_id",),
 )
 DIMENSIONS = (DIM_DEPARTMENT, DIM_EMPLOYEE, DIM_DATE)
 STAR = (*DIMENSIONS, FACT_ATTENDANCE, FACT_PERFORMANCE)
@@ -128,11 +134,13 @@ LOAD_HISTORY = Table(
     LOAD_HISTORY_COLUMNS
     | _bigints("rows_parsed", "rows_loaded", "error_count", "first_error_line")
     | _strings("load_status"),
+    tracking={"request_no": "bigint", "on_error": "string", "file_skipped": "boolean"},
 )
 QUARANTINE = Table(
     "ops",
     "quarantine",
     _strings("target_table") | _ORIGIN | _strings("bad_column", "reason", "record_text"),
+    key=("target_table", "file_path"),
 )
 QUARANTINED_LINES = Table(
     "ops",
@@ -142,17 +150,33 @@ QUARANTINED_LINES = Table(
     | _strings("bad_column", "reason", "line_text"),
 )
 
-# The changes that each raw table and the employee dimension have taken. A change that arrives
-# late or again is recognised by them, even if its row has been deleted since.
+# The last change of each id that a raw table or the employee dimension has taken. A change that
+# arrives late or again is recognised by it, even if its row has been deleted since.
 APPLIED_CHANGES = {
-    entity: Table("ops", f"applied_{entity.feed}", _bigints(entity.id, "change_id"))
+    entity: Table(
+        "ops", f"applied_{entity.feed}", _bigints(entity.id, "change_id"), key=(entity.id,)
+    )
     for entity in CHANGING_ENTITIES
 }
-DIMENSION_CHANGES = Table("ops", "applied_dimension_changes", _bigints("employee_id", "change_id"))
+DIMENSION_CHANGES = Table(
+    "ops", "applied_dimension_changes", _bigints("employee_id", "change_id"), key=("employee_id",)
+)
+
+# The feed files of which scheduled cycles have taken every change.
+TAKEN_FEED_FILES = Table(
+    "ops",
+    "taken_feed_files",
+    {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"},
+)
 
 # Records that wait for their employee or department, and those that have become facts.
 PENDING = {
-    entity: Table("ops", f"pending_{entity.name}", entity.columns | _bigints("arrived_cycle"))
+    entity: Table(
+        "ops",
+        f"pending_{entity.name}",
+        entity.columns | _bigints("arrived_cycle"),
+        tracking=_bigints("change_id"),
+    )
     for entity in (ATTENDANCE, REVIEW)
 }
 FACT_LOADS = {
@@ -165,6 +189,15 @@ FACT_LOADS = {
     for entity in PENDING
 }
 
+RESTATEMENTS = Table(
+    "ops",
+    "restatements",
+    {"fact_table": "string", "source_id": "bigint", "restatement": "string"}
+    | _bigints("facts_before", "facts_after")
+    | dict.fromkeys(["total_before", "total_after"], "decimal(18,2)"),
+    tracking=_bigints("run"),
+)
+
 SEEN_CHANGES = Table(
     "ops",
     "seen_changes",

@@ -4,12 +4,12 @@ import datetime
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.functions.dates import moment
-from crewmart.operators.frames import literal_rows
-from crewmart.operators.joins import absent_from
+from crewmart.operators.frames import labelled, literal_rows, union_all
+from crewmart.operators.joins import absent_from, with_keys_in
 from crewmart.operators.ranking import first_per_key, last_per_key
 from crewmart.plans import deliveries, metadata
 from crewmart.schemas import DEPARTMENT, EMPLOYEE, Entity
@@ -17,8 +17,10 @@ from crewmart.session import run_together
 from crewmart.sources.loads import DOCUMENTS, EXPORTED_REVIEWS, Load, OnError
 from crewmart.sources.records import is_bad
 from crewmart.sources.stage import Stage
-from crewmart.storage.scratch import cached, materialize
-from crewmart.storage.store import Snapshot, Update
+from crewmart.storage.files import Folder, escape_glob
+from crewmart.storage.rewrite import replace_keys
+from crewmart.storage.scratch import materialize, scratch_path
+from crewmart.storage.store import Snapshot, Table, Update
 from crewmart.warehouse import star
 from crewmart.warehouse.layout import (
     DIM_DEPARTMENT,
@@ -28,6 +30,7 @@ from crewmart.warehouse.layout import (
     LOAD_HISTORY,
     QUARANTINE,
     RAW,
+    UNPACKED_DOCUMENTS,
 )
 from crewmart.warehouse.reports import Delta, refresh_reports
 
@@ -38,29 +41,37 @@ TARGET_TABLES = {
 }
 
 
-def load_files(update: Update, stage: Stage, files: DataFrame, loads: Sequence[Load]) -> None:
+def load_files(
+    update: Update,
+    stage: Stage,
+    files: DataFrame,
+    loads: Sequence[Load],
+    now: datetime.datetime | None = None,
+) -> None:
     """Run ``loads`` on those of the staged ``files`` that the load history does not list yet.
 
-    Good records go to the load's table, bad ones to quarantine, and each file into the history.
-    New documents are attached to their employees. If the warehouse has a star schema or stored
-    reports, the new records are carried into them as well.
+    Good records go to the load's table, bad ones to quarantine, and each file into the history,
+    at the time ``now``. Documents and employees find each other, whichever comes first. If the
+    warehouse has a star schema or stored reports, the new records are carried into them as well.
     """
+    now = now or datetime.datetime.now(datetime.timezone.utc)
     tables = [TARGET_TABLES[load.target] for load in loads]
-    history = update.read(LOAD_HISTORY) if update.has(LOAD_HISTORY) else None
-    for table in (*tables, LOAD_HISTORY, QUARANTINE):
+    history = update.read(LOAD_HISTORY, tracking=True) if update.has(LOAD_HISTORY) else None
+    for table in (*tables, UNPACKED_DOCUMENTS, LOAD_HISTORY, QUARANTINE):
         update.ensure(table)
     before = {entity: update.read(table) for entity, table in RAW.items() if table in tables}
-    loaded = {}
+    loaded: dict[Table, DataFrame] = {}
 
     def run(load: Load) -> None:
-        new_files = _new_files(stage, files, load, history)
+        new_files = _new_files(update, files, load, history)
         if new_files is not None:
-            loaded[TARGET_TABLES[load.target]] = _load(update, stage, new_files, load)
+            loaded.update(_load(update, stage, new_files, load, now))
 
     run_together(update.spark, *(partial(run, load) for load in loads))
 
-    if LANDED_DOCUMENTS in loaded and update.has(RAW[EMPLOYEE]):
-        _attach_documents(update, loaded[LANDED_DOCUMENTS])
+    concerned = [loaded[table] for table in (UNPACKED_DOCUMENTS, RAW[EMPLOYEE]) if table in loaded]
+    if concerned:
+        attach_documents(update, union_all(rows.select("employee_id") for rows in concerned))
     added = {entity: loaded[table] for entity, table in RAW.items() if table in loaded}
     if added:
         deltas = {
@@ -74,11 +85,43 @@ def load_files(update: Update, stage: Stage, files: DataFrame, loads: Sequence[L
         )
 
 
+def attach_documents(update: Update, ids: DataFrame | None = None) -> None:
+    """Give all employees, or those with ``ids``, their last landed document if they lack it."""
+    table = RAW[EMPLOYEE]
+    if not all(update.has(one) and update.paths(one) for one in (table, UNPACKED_DOCUMENTS)):
+        return
+    documents = update.read(UNPACKED_DOCUMENTS)
+    latest = metadata.latest_documents(documents if ids is None else with_keys_in(documents, ids))
+    described = metadata.with_documents(update.read(table, tracking=True), latest)
+    described = materialize(described, "described")
+    changed = described.where("is_changed").select("employee_id")
+    if not changed.isEmpty():
+        replace_keys(update, table, changed, with_keys_in(described, changed))
+
+
+def recorded_history(snapshot: Snapshot) -> DataFrame:
+    """The loads that ran on this warehouse, without those of a delivered history."""
+    return snapshot.read(LOAD_HISTORY).where(_is_recorded())
+
+
+def request_outcomes(snapshot: Snapshot) -> DataFrame:
+    """What each load on request made of each file, the last time that it took it."""
+    outcome = ["rows_parsed", "error_count", "rows_loaded", "file_skipped"]
+    request = ["request_no", "target_table", "on_error", "file_path"]
+    return (
+        snapshot.read(LOAD_HISTORY, tracking=True)
+        .where(F.col("request_no").isNotNull())
+        .groupBy(*request)
+        .agg(F.max_by(F.struct(*outcome), "loaded_at").alias("outcome"))
+        .select(*request, "outcome.*")
+    )
+
+
 def load_totals(snapshot: Snapshot, loads: Sequence[Load]) -> DataFrame:
     """Per load, the files and records that the history accounts for; zeros without files."""
     targets = [(load.target,) for load in loads]
     totals = (
-        snapshot.read(LOAD_HISTORY)
+        recorded_history(snapshot)
         .groupBy("target_table")
         .agg(
             F.count("*").alias("file_count"),
@@ -91,47 +134,96 @@ def load_totals(snapshot: Snapshot, loads: Sequence[Load]) -> DataFrame:
     return listed.join(totals, "target_table", "left").fillna(0)
 
 
+def _is_recorded() -> Column:
+    return F.col("load_status").isNotNull()
+
+
 def _new_files(
-    stage: Stage, files: DataFrame, load: Load, history: DataFrame | None
+    update: Update, files: DataFrame, load: Load, history: DataFrame | None
 ) -> DataFrame | None:
     """The files that ``load`` claims and has not taken yet; None if it is known to have none."""
     claimed = files.where(load.rule.matches())
     if history is None:
         return claimed
     taken = history.where(F.col("target_table") == load.target)
+    # The delivered history says what is in the delivered tables and where the standing loads
+    # stand. It does not hold back a bulk load into a table that started empty.
+    if not (load.loader_name or load.target in update.marks.get("delivered_targets", ())):
+        taken = taken.where(_is_recorded())
+    if load.request_no is not None:
+        taken = taken.where(~F.col("file_skipped").eqNullSafe(True))
     # Settled by path alone, so that a run with few new files does not shuffle the old ones' text.
     paths = materialize(absent_from(claimed.select("file_path"), taken, ["file_path"]), "paths")
-    return None if paths.isEmpty() else stage.fetch(claimed, paths)
+    return None if paths.isEmpty() else claimed.join(paths, "file_path", "left_semi")
+
 
+def _load(
+    update: Update, stage: Stage, files: DataFrame, load: Load, now: datetime.datetime
+) -> dict[Table, DataFrame]:
+    """Parse ``files`` once, and return the rows that each table gained.
 
-def _load(update: Update, stage: Stage, files: DataFrame, load: Load) -> DataFrame:
-    """Parse ``files`` once for the table, the quarantine and the history. Return the new rows."""
+    The checked records are written with a folder for each kind, and counted from there. Unless
+    whole files may have to be held back, the table simply points at the folder of the good ones.
+    """
+    spark, table = update.spark, TARGET_TABLES[load.target]
     skips_file = load.on_error is OnError.SKIP_FILE
     checked = load.read(stage, files)
     if not skips_file:
         checked = checked.withColumn("record_text", F.when(is_bad(), F.col("record_text")))
+    kind = F.when(is_bad(), "bad")
+    if table is LANDED_DOCUMENTS:
+        kind = kind.when(F.col("is_element"), "element")
+    checked = checked.withColumn("kind", kind.otherwise("good"))
+    folder = scratch_path(spark, "checked") if skips_file else update.new_folder(table)
+    checked.write.partitionBy("kind").parquet(folder)
+    records = spark.read.schema(checked.schema).parquet(escape_glob(folder))
+
     stamp = {
         "target_table": F.lit(load.target),
-        "loaded_at": moment(datetime.datetime.now(datetime.timezone.utc)),
+        "loaded_at": moment(now),
         "loader_name": F.lit(load.loader_name),
+        "request_no": F.lit(load.request_no),
+        "on_error": F.lit(load.on_error.name),
+        "file_skipped": F.lit(skips_file) & (F.col("error_count") > 0),
     }
-    with cached(checked) as records:
-        counts = deliveries.file_counts(files, records)
-        results = deliveries.with_load_result(counts, F.lit(skips_file)).withColumns(stamp)
-        results = update.append(LOAD_HISTORY, results)
+    results = deliveries.with_load_result(deliveries.file_counts(files, records), F.lit(skips_file))
+    record_results = partial(update.append, LOAD_HISTORY, results.withColumns(stamp))
+    if skips_file:
+        records = _fail_whole_files(records, record_results())
+    gained = {}
+
+    def keep(kind: str, target: Table) -> None:
+        if not Folder(spark, folder).holds(f"kind={kind}"):
+            return
         if skips_file:
-            records = _fail_whole_files(records, results)
-        added, _ = run_together(
-            update.spark,
-            partial(update.append, TARGET_TABLES[load.target], records.where(~is_bad())),
-            partial(update.append, QUARANTINE, records.where(is_bad()).withColumns(stamp)),
-        )
-    return added
+            of_sound_files = records.where((F.col("kind") == kind) & ~is_bad())
+            gained[target] = update.append(target, of_sound_files)
+        else:
+            update.add(target, f"{folder}/kind={kind}")
+            gained[target] = update.scan(target, [f"{folder}/kind={kind}"])
+
+    run_together(
+        spark,
+        partial(keep, "good", table),
+        partial(keep, "element", UNPACKED_DOCUMENTS),
+        partial(_quarantine, update, load, files, records.where(is_bad())),
+        *([] if skips_file else [record_results]),
+    )
+    return gained
+
+
+def _quarantine(update: Update, load: Load, files: DataFrame, bad: DataFrame) -> None:
+    """Set bad records aside. For a file that is taken again, they replace its earlier ones."""
+    bad = labelled(bad, target_table=load.target)
+    if load.request_no is None:
+        update.append(QUARANTINE, bad)
+    else:
+        replace_keys(update, QUARANTINE, labelled(files, target_table=load.target), bad)
 
 
 def _fail_whole_files(records: DataFrame, results: DataFrame) -> DataFrame:
     """Mark the good records of failed files too, so that those files are set aside whole."""
-    failed = results.where(F.col("error_count") > 0).select(
+    failed = results.where("file_skipped").select(
         "file_path", F.lit("FILE_SKIPPED").alias("file_reason")
     )
     return records.join(failed, "file_path", "left").withColumn(
@@ -139,14 +231,6 @@ def _fail_whole_files(records: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _attach_documents(update: Update, landed: DataFrame) -> None:
-    """Rewrite the rows of the employees whom the newly landed documents describe."""
-    latest = materialize(metadata.latest_documents(landed), "documents")
-    ids = latest.select("employee_id")
-    described = update.read(RAW[EMPLOYEE], tracking=True).join(ids, "employee_id", "left_semi")
-    update.upsert(RAW[EMPLOYEE], ids, metadata.with_documents(described, latest))
-
-
 def _carry_into_star(update: Update, added: Mapping[Entity, DataFrame]) -> None:
     """In file order, an employee's last record counts, and any other id's first."""
     file_order = F.struct("file_path", "position")

@@ -4,45 +4,58 @@ Every step here recognises the changes it has already taken, so a replayed batch
 """
 
 import datetime
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmart.functions.dates import in_utc, interval, moment
+from crewmart.functions.dates import in_utc, moment
 from crewmart.operators.changes import is_insert, unapplied_changes
+from crewmart.operators.frames import labelled, union_all
+from crewmart.operators.joins import without_keys_in
+from crewmart.operators.ranges import near_ids
 from crewmart.operators.ranking import first_per_key
 from crewmart.schemas import ATTENDANCE, EMPLOYEE, REVIEW, Entity
 from crewmart.session import run_together
 from crewmart.sources.tables import SourceTables
+from crewmart.storage.files import path_of_uri
+from crewmart.storage.rewrite import replace_keys
 from crewmart.storage.scratch import materialize
 from crewmart.storage.store import Store, Update
 from crewmart.warehouse import star
-from crewmart.warehouse.layout import APPLIED_CHANGES, RAW
-from crewmart.warehouse.reports import Delta, refresh_reports
+from crewmart.warehouse.layout import APPLIED_CHANGES, RAW, TAKEN_FEED_FILES
+from crewmart.warehouse.reports import Delta, mark_stale, refresh_reports
 
 STAR_FEEDS = (EMPLOYEE, ATTENDANCE, REVIEW)
 
 
-def merge_changes(update: Update, changes: Mapping[Entity, DataFrame]) -> None:
-    """Merge changes into the raw tables, and refresh the stored reports that depend on them.
+def merge_changes(
+    update: Update, changes: Mapping[Entity, DataFrame], refresh: bool = True
+) -> None:
+    """Merge changes into the raw tables, and ``refresh`` the stored reports that depend on them.
 
     Per id the change with the highest ``change_id`` decides, whenever it arrives: an INSERT leaves
-    that one image, any other action no row.
+    that one image, any other action no row. Reports that are not refreshed are marked as stale.
     """
     merges = [partial(_merge, update, entity, rows) for entity, rows in changes.items()]
-    deltas = zip(changes, run_together(update.spark, *merges), strict=True)
-    refresh_reports(update, {entity: delta for entity, delta in deltas if delta})
+    merged = zip(changes, run_together(update.spark, *merges), strict=True)
+    deltas = {entity: delta for entity, delta in merged if delta}
+    (refresh_reports if refresh else mark_stale)(update, deltas)
 
 
 def carry_into_star(
-    update: Update, changes: Mapping[Entity, DataFrame], merged: Sequence[Entity] = (EMPLOYEE,)
+    update: Update,
+    changes: Mapping[Entity, DataFrame],
+    merged: Sequence[Entity] = (EMPLOYEE,),
+    pending_yields: bool = True,
 ) -> None:
     """Carry changes into the star schema: employees first, then the first INSERT of each record.
 
     The changes of ``merged`` also go into the raw tables. The star needs that for employees,
-    because only the raw table knows their departments.
+    because only the raw table knows their departments. With ``pending_yields``, a waiting record
+    gives way to an INSERT that arrives later but has a lower ``change_id``.
     """
     for_raw = {entity: rows for entity, rows in changes.items() if entity in merged}
     steps = [partial(merge_changes, update, for_raw)]
@@ -53,41 +66,67 @@ def carry_into_star(
         for entity in (ATTENDANCE, REVIEW)
         if entity in changes
     }
-    star.extend_star(update, steps, arrived)
+    star.extend_star(update, steps, arrived, pending_yields)
 
 
 def run_cycle(
-    warehouse: Store,
-    source: SourceTables,
-    until: datetime.datetime | None = None,
-    look_back: datetime.timedelta | None = None,
+    warehouse: Store, source: SourceTables, until: datetime.datetime | None = None
 ) -> None:
     """One scheduled load of the star schema, from the changes made before ``until`` (UTC).
 
-    All it knows of earlier cycles is in the warehouse, and repeating a cycle adds nothing. By
-    default it looks at the whole feeds, so that no change is missed that was stored late. If
-    changes are never later than ``look_back``, say so, and it starts that long before the
-    previous cycle's end.
+    All it knows of earlier cycles is in the warehouse, and repeating a cycle adds nothing. It opens
+    only the feed files of which earlier cycles have not taken every change. So its cost follows the
+    new changes, and none is missed for being stored late. The first cycle to see a record decides
+    which image of it counts.
     """
     with warehouse.update() as update:
-        due = F.col("changed_at") < moment(until) if until else F.lit(True)
-        if "cycled_until" in update.marks:
-            reached = datetime.datetime.fromisoformat(update.marks["cycled_until"])
-            if until and in_utc(until) <= reached:
-                return
-            if look_back is not None:
-                due &= F.col("changed_at") >= moment(reached) - interval(look_back)
-        changes = {entity: source.changes(entity).where(due) for entity in STAR_FEEDS}
-        carry_into_star(update, changes)
+        reached = update.marks.get("cycled_until")
+        if until and reached and in_utc(until) <= datetime.datetime.fromisoformat(reached):
+            return
+        is_due = F.col("changed_at") < moment(until) if until else F.lit(True)
+        untaken = _untaken_files(update, source)
+        waiting = _changes_in(untaken, source)
+        due = {entity: rows.where(is_due) for entity, rows in waiting.items()}
+        for rows in waiting.values():
+            untaken = without_keys_in(untaken, rows.where(~is_due).select("_metadata.file_path"))
+        run_together(
+            update.spark,
+            partial(carry_into_star, update, due, pending_yields=False),
+            partial(update.append, TAKEN_FEED_FILES, untaken),
+        )
         if until:
             update.marks["cycled_until"] = in_utc(until).isoformat()
 
 
+def _untaken_files(update: Update, source: SourceTables) -> DataFrame:
+    """The files that no cycle has finished, each with the name of its ``feed``."""
+    update.ensure(TAKEN_FEED_FILES)
+    identity = [f"_metadata.{name}" for name in TAKEN_FEED_FILES.columns]
+    listed = union_all(
+        labelled(source.feed_files(entity).select(*identity), feed=entity.feed)
+        for entity in STAR_FEEDS
+    )
+    return without_keys_in(listed, update.read(TAKEN_FEED_FILES))
+
+
+def _changes_in(files: DataFrame, source: SourceTables) -> dict[Entity, DataFrame]:
+    paths = defaultdict(list)
+    for feed, uri in files.select("feed", "file_path").collect():
+        paths[feed].append(path_of_uri(uri))
+    return {
+        entity: source.changes(entity, paths[entity.feed])
+        for entity in STAR_FEEDS
+        if entity.feed in paths
+    }
+
+
 def _merge(update: Update, entity: Entity, changes: DataFrame) -> Delta | None:
     """Merge one feed into its raw table. None means that it held nothing new."""
     applied = APPLIED_CHANGES[entity]
     update.ensure(applied)
-    deciding = materialize(unapplied_changes(changes, update.read(applied), entity.id), "changes")
+    near = near_ids(changes, entity.id)
+    deciding = unapplied_changes(changes, update.read(applied).where(near), entity.id)
+    deciding = materialize(deciding, "changes")
     if deciding.isEmpty():
         return None
     ids = deciding.select(entity.id)
@@ -95,7 +134,7 @@ def _merge(update: Update, entity: Entity, changes: DataFrame) -> Delta | None:
     added = deciding.where(is_insert()).select(*entity.columns)
     run_together(
         update.spark,
-        partial(update.upsert, RAW[entity], ids, added),
-        partial(update.append, applied, deciding),
+        partial(replace_keys, update, RAW[entity], ids, added, near),
+        partial(replace_keys, update, applied, ids, deciding, near),
     )
-    return Delta(before, before.join(ids, entity.id, "left_semi"), added)
+    return Delta(before, before.where(near).join(ids, entity.id, "left_semi"), added)

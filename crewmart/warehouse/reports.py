@@ -15,8 +15,9 @@ from crewmart.operators.joins import with_keys_in
 from crewmart.plans import marts
 from crewmart.schemas import ALERT, ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, Entity
 from crewmart.session import run_together
+from crewmart.storage.rewrite import replace_keys
 from crewmart.storage.scratch import materialize
-from crewmart.storage.store import Table, Update
+from crewmart.storage.store import Snapshot, Table, Update
 from crewmart.warehouse.layout import (
     ATTRITION_RISK,
     DEPT_PERFORMANCE,
@@ -55,6 +56,7 @@ class StoredReport:
 def build_report(update: Update, report: StoredReport) -> None:
     """Compute a report from the raw tables and store it, replacing an earlier one."""
     update.replace(report.table, report.define(*map(_reader(update), report.inputs)))
+    update.marks.pop(f"{report.table.name}.stale", None)
 
 
 def refresh_reports(update: Update, deltas: Deltas) -> None:
@@ -62,11 +64,24 @@ def refresh_reports(update: Update, deltas: Deltas) -> None:
     refreshes = []
     for report in STORED_REPORTS:
         changed = {entity: deltas[entity] for entity in report.inputs if entity in deltas}
-        if changed and update.has(report.table):
+        if is_stale(update, report.table):
+            refreshes.append(partial(build_report, update, report))
+        elif changed and update.has(report.table):
             refreshes.append(partial(report.refresh, update, changed))
     run_together(update.spark, *refreshes)
 
 
+def mark_stale(update: Update, deltas: Deltas) -> None:
+    """Note which stored reports have missed a change. Their next refresh builds them anew."""
+    for report in STORED_REPORTS:
+        if update.has(report.table) and deltas.keys() & set(report.inputs):
+            update.marks[f"{report.table.name}.stale"] = True
+
+
+def is_stale(snapshot: Snapshot, table: Table) -> bool:
+    return f"{table.name}.stale" in snapshot.marks
+
+
 def _refresh_dept_performance(update: Update, deltas: Deltas) -> None:
     """Take out what the touched employees contributed and put in what they contribute now.
 
@@ -97,7 +112,7 @@ def _refresh_attrition_risk(update: Update, deltas: Deltas) -> None:
         stale.append(with_keys_in(now(ALERT), edited).select("alert_id"))
     touched = _distinct(stale)
     rows = marts.attrition_risk(now(EMPLOYEE), with_keys_in(now(ALERT), touched))
-    update.upsert(ATTRITION_RISK, touched, rows)
+    replace_keys(update, ATTRITION_RISK, touched, rows)
 
 
 def _refresh_monthly_attendance(update: Update, deltas: Deltas) -> None:
@@ -118,14 +133,14 @@ def _refresh_monthly_attendance(update: Update, deltas: Deltas) -> None:
     stored = with_keys_in(update.read(MONTHLY_ATTENDANCE, tracking=True), touched)
     totals = net_totals(marts.TREND_KEYS, [shifts, stored.select(*shifts.columns)])
     rows = marts.with_trend_rates(totals.where(F.col("attendance_rows") > 0))
-    update.upsert(MONTHLY_ATTENDANCE, touched, rows)
+    replace_keys(update, MONTHLY_ATTENDANCE, touched, rows)
 
 
 def _refresh_top_alert(update: Update, deltas: Deltas) -> None:
     """Pick anew among the remaining alerts of each touched employee."""
     touched = _distinct([deltas[ALERT].touched("employee_id")])
     alerts = with_keys_in(update.read(RAW[ALERT]), touched)
-    update.upsert(TOP_ALERT, touched, marts.top_alert(alerts))
+    replace_keys(update, TOP_ALERT, touched, marts.top_alert(alerts))
 
 
 def _reader(update: Update) -> RawReader:

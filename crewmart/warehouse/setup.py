@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from functools import partial
 
+from crewmart.schemas import EMPLOYEE, Entity
 from crewmart.session import run_together
 from crewmart.sources.tables import SourceTables
 from crewmart.storage.store import Store, Table, Update
 from crewmart.warehouse.catalog import open_warehouse
 from crewmart.warehouse.layout import LOAD_HISTORY, RAW, STAR
-from crewmart.warehouse.reports import STORED_REPORTS, build_report
+from crewmart.warehouse.loading import attach_documents
+from crewmart.warehouse.reports import STORED_REPORTS, build_report, is_stale
 from crewmart.warehouse.star import STAR_SOURCES, build_star
 
-_DELIVERED = (*RAW.values(), LOAD_HISTORY)
 _SOURCES = STAR_SOURCES | {report.table: report.inputs for report in STORED_REPORTS}
 
 
@@ -20,17 +21,21 @@ def prepare_warehouse(
 ) -> Store:
     """Open the warehouse at ``root``, making sure that it has ``tables``.
 
-    Raw tables and a load history that it lacks start from the delivered ones, without a copy.
-    Star tables and reports are built from the warehouse's raw tables: if they are missing, so that
-    later runs carry on from the first, or with ``rebuild`` in any case.
+    Raw tables that it lacks start from the delivered ones and their load history, without a copy.
+    Star tables and reports are built from the warehouse's raw tables: if they are missing or stale,
+    so that later runs carry on from the first, or with ``rebuild`` in any case.
     """
     warehouse = open_warehouse(source.spark, root)
     with warehouse.update() as update:
-        due = [table for table in tables if rebuild or not update.has(table)]
-        inputs = [RAW[entity] for table in due for entity in _SOURCES.get(table, ())]
-        for table in _DELIVERED:
-            if (table in due or table in inputs) and not update.has(table):
-                _start_from_delivery(update, source, table)
+        due = [
+            table for table in tables if rebuild or not update.has(table) or is_stale(update, table)
+        ]
+        needed = [*due, *(RAW[entity] for table in due for entity in _SOURCES.get(table, ()))]
+        for entity, table in RAW.items():
+            if table in needed and not update.has(table):
+                _start_from_delivery(update, source, entity)
+        if LOAD_HISTORY in tables:
+            _take_delivered_history(update, source)
         build_tables(update, due)
     return warehouse
 
@@ -45,9 +50,20 @@ def build_tables(update: Update, tables: Sequence[Table]) -> None:
     run_together(update.spark, *builds)
 
 
-def _start_from_delivery(update: Update, source: SourceTables, table: Table) -> None:
-    """Link a delivered table. Only the load history may be absent, as before any load."""
-    if source.has(table.name):
-        update.reset(table, linked=source.path(table.name))
-    elif table is not LOAD_HISTORY:
-        raise FileNotFoundError(source.path(table.name))
+def _start_from_delivery(update: Update, source: SourceTables, entity: Entity) -> None:
+    """Point a raw table at the delivered one, whose history says which files it holds already."""
+    if not source.has(entity.name):
+        raise FileNotFoundError(source.path(entity.name))
+    update.reset(RAW[entity], [source.path(entity.name)])
+    update.marks.setdefault("delivered_targets", []).append(entity.label)
+    _take_delivered_history(update, source)
+    if entity is EMPLOYEE:
+        attach_documents(update)
+
+
+def _take_delivered_history(update: Update, source: SourceTables) -> None:
+    """Add the delivered load history, if there is one, to what the warehouse has recorded."""
+    path = source.path(LOAD_HISTORY.name)
+    is_taken = update.has(LOAD_HISTORY) and path in update.paths(LOAD_HISTORY)
+    if not is_taken and source.has(LOAD_HISTORY.name):
+        update.add(LOAD_HISTORY, path)

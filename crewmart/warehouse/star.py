@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.operators.changes import is_insert, unapplied_changes
@@ -16,10 +16,12 @@ from crewmart.operators.joins import (
     with_keys_in,
     without_keys_in,
 )
-from crewmart.operators.numbering import Numbered, number_rows
+from crewmart.operators.numbering import Numbered, number_as_they_come, number_rows
+from crewmart.operators.ranges import near_ids
 from crewmart.plans import quality, star
 from crewmart.schemas import ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, Entity
 from crewmart.session import run_together
+from crewmart.storage.rewrite import replace_keys
 from crewmart.storage.scratch import materialize
 from crewmart.storage.store import Snapshot, Table, Update
 from crewmart.warehouse.catalog import rewind_feeds
@@ -40,15 +42,16 @@ from crewmart.warehouse.layout import (
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table, the records it is made from, and how they get their dimension keys."""
+    """A fact table, its records, how they get their dimension keys, and what they measure."""
 
     table: Table
     entity: Entity
     with_keys: Callable[[DataFrame, Lookup], DataFrame]
+    measure: str
 
 
-ATTENDANCE_FACT = Fact(FACT_ATTENDANCE, ATTENDANCE, star.attendance_facts)
-REVIEW_FACT = Fact(FACT_PERFORMANCE, REVIEW, star.review_facts)
+ATTENDANCE_FACT = Fact(FACT_ATTENDANCE, ATTENDANCE, star.attendance_facts, "working_hours")
+REVIEW_FACT = Fact(FACT_PERFORMANCE, REVIEW, star.review_facts, "performance_score")
 FACTS = (ATTENDANCE_FACT, REVIEW_FACT)
 
 # The raw tables that each star table is built from.
@@ -62,23 +65,31 @@ STAR_SOURCES = {
 
 
 def build_star(update: Update, tables: Sequence[Table] = STAR) -> None:
-    """Write star ``tables`` and the dimensions they need from the raw tables, dimensions first.
+    """Write star ``tables`` from the raw tables, dimensions first.
 
-    New tables join the stored ones, whose keys stay. Replacing a table rebuilds all that is
-    stored of the star, so that facts and dimensions always agree.
+    Dimensions that they need and that are missing are built too, and so are the stored facts that
+    hold the surrogate key of a renumbered dimension. Every other table stays as it is.
     """
-    due = {*tables, *(parent for table in tables for parent in _parents(table))}
-    stored = {table for table in STAR if update.has(table)}
-    if stored.isdisjoint(tables):
-        due -= stored - {DIM_DATE}
-    else:
-        due |= stored
-        update.marks.pop("cycle", None)
-    dimensions = [table for table in DIMENSIONS if table in due]
+    renumbered = {DIM_DEPARTMENT, DIM_EMPLOYEE}.intersection(tables)
+    stored_facts = [fact for fact in FACTS if update.has(fact.table)]
+    facts = [fact for fact in FACTS if fact.table in tables or renumbered and fact in stored_facts]
+    needed = {parent for fact in facts for parent in _parents(fact.table)}
+    dimensions = [
+        table
+        for table in DIMENSIONS
+        if table in tables or table in needed and (table is DIM_DATE or not update.has(table))
+    ]
+    for fact in facts:
+        for table in (fact.table, PENDING[fact.entity], FACT_LOADS[fact.entity]):
+            update.reset(table)
     run_together(update.spark, *(partial(_build_dimension, update, table) for table in dimensions))
-    if facts := [fact for fact in FACTS if fact.table in due]:
-        _build_facts(update, facts)
-    rewind_feeds(update)
+    if facts:
+        keys = star.key_lookup(*map(update.read, (RAW[EMPLOYEE], DIM_EMPLOYEE, DIM_DEPARTMENT)))
+        run_together(update.spark, *(partial(_build_fact, update, fact, keys) for fact in facts))
+    if set(facts) >= set(stored_facts):
+        update.marks.pop("cycle", None)
+    if facts or DIM_EMPLOYEE in dimensions:
+        rewind_feeds(update)
 
 
 def check_star(snapshot: Snapshot) -> DataFrame:
@@ -97,27 +108,28 @@ def add_departments(update: Update, department: DataFrame) -> None:
     update.append(DIM_DEPARTMENT, _note_keys(update, DIM_DEPARTMENT, numbered))
 
 
-def overwrite_employees(update: Update, images: DataFrame) -> None:
+def overwrite_employees(update: Update, images: DataFrame, near: Column | None = None) -> None:
     """Upsert one image per employee id: known rows keep their keys, new ids get the next ones."""
     images = images.select(*star.EMPLOYEE_COLUMNS)
-    keys = update.read(DIM_EMPLOYEE).select("employee_id", "employee_key")
-    newcomers = star.dim_employee(
-        absent_from(images, keys, ["employee_id"]), after=_last_key(update, DIM_EMPLOYEE)
-    )
+    near = near_ids(images, "employee_id") if near is None else near
+    keys = update.read(DIM_EMPLOYEE).where(near).select("employee_id", "employee_key")
+    unknown = materialize(absent_from(images, keys, ["employee_id"]), "newcomers")
+    newcomers = star.dim_employee(unknown, after=_last_key(update, DIM_EMPLOYEE))
     rows = keys.join(images, "employee_id").unionByName(_note_keys(update, DIM_EMPLOYEE, newcomers))
-    update.upsert(DIM_EMPLOYEE, images, rows)
+    replace_keys(update, DIM_EMPLOYEE, images, rows, near)
 
 
 def apply_employee_changes(update: Update, changes: DataFrame) -> None:
     """Give the dimension each employee's latest inserted image. Deletes leave it as it is."""
     inserts = changes.where(is_insert()).select("change_id", *star.EMPLOYEE_COLUMNS)
-    applied = update.read(DIMENSION_CHANGES)
+    near = near_ids(inserts, "employee_id")
+    applied = update.read(DIMENSION_CHANGES).where(near)
     images = materialize(unapplied_changes(inserts, applied, "employee_id"), "images")
     if not images.isEmpty():
         run_together(
             update.spark,
-            partial(overwrite_employees, update, images),
-            partial(update.append, DIMENSION_CHANGES, images),
+            partial(overwrite_employees, update, images, near),
+            partial(replace_keys, update, DIMENSION_CHANGES, images, images, near),
         )
 
 
@@ -125,11 +137,13 @@ def extend_star(
     update: Update,
     dimension_steps: Sequence[Callable[[], None]],
     arrived: Mapping[Entity, DataFrame],
+    pending_yields: bool = False,
 ) -> None:
     """One cycle: update the dimensions, then make facts of ``arrived`` records, one per id.
 
     An id is taken only once. A record whose employee or department is unknown waits in a pending
-    table and is tried again in every cycle.
+    table and is tried again in every cycle. With ``pending_yields``, it gives way there to an
+    arrival with a lower ``change_id``.
     """
     facts = [fact for fact in FACTS if update.has(fact.table)]
     cycle = update.marks.get("cycle", 0) + 1
@@ -138,7 +152,8 @@ def extend_star(
     candidates = {}
 
     def gather(fact: Fact) -> None:
-        candidates[fact] = _candidates(update, fact, arrived.get(fact.entity), cycle)
+        records = arrived.get(fact.entity)
+        candidates[fact] = _candidates(update, fact, records, cycle, pending_yields)
 
     def load(fact: Fact) -> None:
         if not candidates[fact].isEmpty():
@@ -148,6 +163,31 @@ def extend_star(
     run_together(update.spark, *(partial(load, fact) for fact in facts))
 
 
+def prepare_dimensions(update: Update, fact: Fact, records: DataFrame) -> Lookup:
+    """Extend the calendar to the days of a batch of ``records``, and look up their other keys."""
+
+    def extend_calendar() -> None:
+        if fact is ATTENDANCE_FACT:
+            known_days = update.read(DIM_DATE).select("full_date")
+            new_days = records.select("attendance_date")
+            update.replace(DIM_DATE, star.dim_date(known_days.union(new_days)))
+
+    def look_up_keys() -> Lookup:
+        wanted = records.select("employee_id")
+        employee = with_keys_in(update.read(RAW[EMPLOYEE]), wanted)
+        employees = with_keys_in(update.read(DIM_EMPLOYEE), wanted)
+        return star.key_lookup(employee, employees, update.read(DIM_DEPARTMENT))
+
+    return run_together(update.spark, extend_calendar, look_up_keys)[1]
+
+
+def next_facts(update: Update, fact: Fact, records: DataFrame, keys: Lookup) -> DataFrame:
+    """The facts of ``records`` under the next free keys. Their order is open, so none is sorted."""
+    rows = fact.with_keys(records, keys)
+    numbered = number_as_they_come(rows, _key_of(fact.table), _last_key(update, fact.table))
+    return _note_keys(update, fact.table, numbered)
+
+
 def appended_facts(snapshot: Snapshot, fact: Fact) -> DataFrame:
     """The rows that cycles have added to a fact table since it was built."""
     last_built_key = snapshot.marks[f"{fact.table.name}.last_built_key"]
@@ -169,7 +209,12 @@ def cycle_log(snapshot: Snapshot) -> DataFrame:
 def _build_dimension(update: Update, table: Table) -> None:
     rows = update.read(RAW[STAR_SOURCES[table][0]])
     if table is DIM_DATE:
-        update.replace(table, star.dim_date(rows.select("attendance_date")))
+        days = rows.select("attendance_date")
+        # Stored facts may come from the feeds alone, and must keep their days.
+        if update.has(FACT_ATTENDANCE) and update.paths(FACT_ATTENDANCE):
+            used = with_keys_in(update.read(table), update.read(FACT_ATTENDANCE).select("date_key"))
+            days = days.union(used.select("full_date"))
+        update.replace(table, star.dim_date(days))
     elif table is DIM_DEPARTMENT:
         update.replace(table, _note_keys(update, table, star.dim_department(rows)))
     else:
@@ -177,65 +222,48 @@ def _build_dimension(update: Update, table: Table) -> None:
         update.reset(DIMENSION_CHANGES)
 
 
-def _build_facts(update: Update, facts: Sequence[Fact]) -> None:
-    keys = star.key_lookup(*map(update.read, (RAW[EMPLOYEE], DIM_EMPLOYEE, DIM_DEPARTMENT)))
-
-    def build(fact: Fact) -> None:
-        for table in (fact.table, PENDING[fact.entity], FACT_LOADS[fact.entity]):
-            update.reset(table)
-        last_key = _append_facts(update, fact, update.read(RAW[fact.entity]), keys, after=0)
-        update.marks[f"{fact.table.name}.last_built_key"] = last_key
-
-    run_together(update.spark, *(partial(build, fact) for fact in facts))
+def _build_fact(update: Update, fact: Fact, keys: Lookup) -> None:
+    key, *order = fact.table.columns
+    records = update.read(RAW[fact.entity])
+    numbered = number_rows(fact.with_keys(records, keys), key, order, like=records)
+    update.append(fact.table, _note_keys(update, fact.table, numbered))
+    update.marks[f"{fact.table.name}.last_built_key"] = numbered.last_key
 
 
-def _candidates(update: Update, fact: Fact, arrived: DataFrame | None, cycle: int) -> DataFrame:
-    """The pending records, and those arrived ones whose id is neither a fact nor pending."""
-    entity = fact.entity
-    pending = update.read(PENDING[entity])
+def _candidates(
+    update: Update, fact: Fact, arrived: DataFrame | None, cycle: int, pending_yields: bool
+) -> DataFrame:
+    """One record for each id that is pending, or that has arrived and is no fact yet."""
+    id_, table = fact.entity.id, PENDING[fact.entity]
+    pending = update.read(table, tracking=True)
     if arrived is None:
         return pending
-    taken = update.read(fact.table).select(entity.id).union(pending.select(entity.id))
+    arrived = arrived.withColumn("arrived_cycle", F.lit(cycle))
     # Stored, the arrivals have a known size. When they are few, the fact table is not shuffled.
-    records = materialize(arrived.select(*entity.columns), "arrived")
-    new = absent_from(records, taken, [entity.id]).withColumn("arrived_cycle", F.lit(cycle))
-    return pending.unionByName(materialize(new, "new"))
+    records = materialize(table.conform(arrived), "arrived")
+    new = absent_from(records, update.read(fact.table).where(near_ids(records, id_)), [id_])
+
+    # A record that came from a file has no change id, which sorts first, and so never yields.
+    precedence = F.struct(*(["change_id"] if pending_yields else []), "arrived_cycle")
+    image = F.min_by(F.struct(*fact.entity.columns, "change_id"), precedence).alias("image")
+    chosen = pending.unionByName(new).groupBy(id_).agg(image, F.min("arrived_cycle").alias("first"))
+    return materialize(chosen.selectExpr("image.*", "first AS arrived_cycle"), "candidates")
 
 
 def _load_candidates(update: Update, fact: Fact, candidates: DataFrame, cycle: int) -> None:
     entity = fact.entity
-
-    def extend_calendar() -> None:
-        if fact is ATTENDANCE_FACT:
-            known_days = update.read(DIM_DATE).select("full_date")
-            new_days = candidates.select("attendance_date")
-            update.replace(DIM_DATE, star.dim_date(known_days.union(new_days)))
-
-    def look_up_keys() -> Lookup:
-        wanted = candidates.select("employee_id")
-        employee = with_keys_in(update.read(RAW[EMPLOYEE]), wanted)
-        employees = with_keys_in(update.read(DIM_EMPLOYEE), wanted)
-        return star.key_lookup(employee, employees, update.read(DIM_DEPARTMENT))
-
-    _, keys = run_together(update.spark, extend_calendar, look_up_keys)
+    keys = prepare_dimensions(update, fact, candidates)
     placed = keys.rows.groupBy("employee_id").agg(F.min("department_name").alias("department_name"))
     loaded = join_summary(candidates, placed, ["employee_id"])
     waiting = without_keys_in(candidates, keys.rows.select("employee_id"))
     run_together(
         update.spark,
-        lambda: _append_facts(update, fact, candidates, keys, _last_key(update, fact.table)),
+        lambda: update.append(fact.table, next_facts(update, fact, candidates, keys)),
         lambda: update.append(FACT_LOADS[entity], loaded.withColumn("loaded_cycle", F.lit(cycle))),
         lambda: update.replace(PENDING[entity], waiting),
     )
 
 
-def _append_facts(update: Update, fact: Fact, records: DataFrame, keys: Lookup, after: int) -> int:
-    key, *order = fact.table.columns
-    numbered = number_rows(fact.with_keys(records, keys), key, order, after)
-    update.append(fact.table, _note_keys(update, fact.table, numbered))
-    return numbered.last_key
-
-
 def _key_of(table: Table) -> str:
     return next(iter(table.columns))
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from crewmart import schemas
 from crewmart.jobs.sql import statement
@@ -79,6 +79,20 @@ def plan_of(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def written_plans(monkeypatch) -> Iterator[list[tuple[str, str]]]:
+    """Collect the path and the physical plan of every Parquet write inside the block."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, **options) -> None:
+        writes.append((path, plan_of(writer._df)))
+        write(writer, path, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield writes
+
+
 def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a statement over a data folder."""
     with duckdb.connect() as database:
@@ -102,6 +116,10 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     if "source_path" in result.columns:
         actual = [_with_plain_document(row) for row in actual]
         expected = [_with_plain_document(row) for row in expected]
+    if name.startswith("stream_fact_"):
+        # Appended facts take the next keys in any order.
+        assert sorted(row[0] for row in actual) == sorted(row[0] for row in expected)
+        actual, expected = [row[1:] for row in actual], [row[1:] for row in expected]
     assert_same_rows(actual, expected)
 
 

@@ -1,6 +1,8 @@
 """Incremental jobs must end at the one-batch result, however changes arrive and runs stop."""
 
 import datetime
+import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from crewmart.jobs import builds, incremental, loads, standing_loads
 from crewmart.jobs import star as star_jobs
-from crewmart.schemas import ALERT, CHANGING_ENTITIES
+from crewmart.schemas import ALERT, ATTENDANCE, CHANGING_ENTITIES
 from crewmart.sources.tables import SourceTables
 from crewmart.storage.files import Folder
 from crewmart.streaming import feeds
@@ -30,11 +32,15 @@ from tests.support import (
     run_sql,
     staged,
     write_tables,
+    written_plans,
 )
 
 TABLES = awkward_tables(seed=3)
 FEEDS = [entity.feed for entity in CHANGING_ENTITIES]
 
+# One made-up employee in one department.
+STAFF = {"department": [(1, "Sales")], "employee": [(7, "Ana", None, "Sales")]}
+
 
 @pytest.fixture
 def data_dir(tmp_path) -> str:
@@ -203,14 +209,80 @@ def test_a_loaded_department_releases_the_facts_that_waited_for_it(spark, tmp_pa
     assert rows_of(warehouse.read(layout.DEPT_PERFORMANCE)) == [("Sales", 1, 9, 0, 1)]
 
 
-def test_a_cycle_looks_back_as_far_as_it_is_told(spark, tmp_path):
-    data_dir = write_tables(tmp_path)
+def test_a_cycle_reads_only_new_files_and_nearby_facts(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, **STAFF, performance_review=[(1, 7)])
     source = SourceTables(spark, data_dir)
     warehouse = prepare_warehouse(source, None, [layout.FACT_PERFORMANCE])
+    deliver(data_dir, "review_changes", [insert(2, 4, 2, 7)])
+    taken = list((tmp_path / "review_changes.parquet").iterdir())
+    deliver(data_dir, "review_changes", [insert(3, 4, 3, 7), insert(9, 5, 900, 7)])
     run_cycle(warehouse, source, until=datetime.datetime.fromisoformat("2025-04-05T02:00+02:00"))
-    deliver(data_dir, "review_changes", [insert(day, day, day) for day in (3, 4, 5)])
-    run_cycle(warehouse, source, look_back=datetime.timedelta(days=1))
-    assert rows_of(cycle_log(warehouse.snapshot()).select("source_id")) == [(4,), (5,)]
+
+    # The finished files are corrupted on purpose, so that opening one again would fail.
+    for file in taken:
+        stamp = file.stat()
+        file.write_bytes(bytes(stamp.st_size))
+        os.utime(file, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    stored_late = insert(1, 1, 500, 7)
+    deliver(data_dir, "review_changes", [stored_late])
+    with written_plans(monkeypatch) as writes:
+        run_cycle(warehouse, source)
+
+    log = cycle_log(warehouse.snapshot()).select("source_id", "loaded_cycle")
+    assert rows_of(log) == [(2, 1), (3, 1), (500, 2), (900, 2)]
+    plans = "".join(plan for _, plan in writes)
+    scans = re.findall(r"Location: .*/core/fact_performance/.*\nPushedFilters: (.*)", plans)
+    assert scans and all("LessThanOrEqual(review_id,500)" in pushed for pushed in scans)
+    assert "rangepartitioning" not in plans
+
+
+def test_a_pending_record_yields_to_a_late_first_insert(spark, tmp_path, warehouse_dir):
+    data_dir = write_tables(tmp_path, **STAFF, review_changes=[insert(5, 2, 70, 99, None, 9)])
+    assert incremental.stream_fact_performance(spark, data_dir, warehouse_dir).isEmpty()
+    first, last = insert(1, 1, 70, 7, None, 3), insert(6, 3, 70, 7, None, 1)
+    deliver(data_dir, "review_changes", [first, last])
+    facts = incremental.stream_fact_performance(spark, data_dir, warehouse_dir)
+    assert rows_of(facts.select("review_id", "performance_score")) == [(70, 3)]
+
+
+def test_building_one_star_table_leaves_the_others_alone(spark, tmp_path, warehouse_dir):
+    days = [insert(1, 1, 70, 3, "2025-04-01"), insert(2, 1, 71, 99, "2025-04-01")]
+    hire = insert(1, 1, 3, "Bo", None, "Sales")
+    data_dir = write_tables(tmp_path, **STAFF, employee_changes=[hire], attendance_changes=days)
+    incremental.stream_core_cycle(spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    others = [layout.DIM_EMPLOYEE, layout.FACT_ATTENDANCE, layout.PENDING[ATTENDANCE]]
+    before = list(map(warehouse.snapshot().paths, others))
+
+    star_jobs.dim_date(spark, data_dir, warehouse_dir)
+    star_jobs.fact_performance(spark, data_dir, warehouse_dir)
+    assert list(map(warehouse.snapshot().paths, others)) == before
+    assert warehouse.read(layout.PENDING[ATTENDANCE]).count() == 1
+    assert_sound_star(warehouse)
+
+
+def test_restating_repairs_facts_once_and_leaves_all_others(spark, tmp_path, warehouse_dir):
+    day = ("2025-03-31", "PRESENT", 8)
+    changes = [
+        insert(1, 1, 2, 7, "2025-05-02", "PRESENT", 6),
+        (2, "2025-04-01", "DELETE", False, 3),
+        insert(3, 1, 4, 99, *day),
+        insert(4, 1, 1, 7, *day),
+    ]
+    days = [(attendance_id, 7, *day) for attendance_id in range(1, 6)]
+    data_dir = write_tables(tmp_path, **STAFF, attendance=days, attendance_changes=changes)
+    expected = [(2, "REPLACED", 1, 1, 8, 6), (3, "REMOVED", 1, 0, 8, None)]
+    expected.append((4, "REPLACED", 1, 0, 8, None))
+    log = incremental.restate_facts(spark, data_dir, warehouse_dir)
+    assert rows_of(log.drop("fact_table")) == expected
+
+    deliver(data_dir, "employee_changes", [insert(1, 2, 99, "Bo", None, "Sales")])
+    log = incremental.restate_facts(spark, data_dir, warehouse_dir)
+    assert rows_of(log.drop("fact_table")) == expected
+    stored = open_warehouse(spark, warehouse_dir).snapshot()
+    facts = stored.read(layout.FACT_ATTENDANCE).select("attendance_key", "attendance_id")
+    assert rows_of(facts) == [(1, 1), (5, 5), (6, 2), (7, 4)]
+    assert not any(table.orphan_rows for table in check_star(stored).collect())
 
 
 def test_repeated_cycles_add_nothing(spark, tmp_path, warehouse_dir):

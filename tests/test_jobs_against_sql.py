@@ -8,7 +8,9 @@ import pytest
 from crewmart.cli import find_jobs
 from crewmart.jobs.sql import STATEMENT_FILES
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, plan_of, write_tables
+from tests.support import assert_matches_sql, plan_of, write_tables, written_plans
+
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython|InMemoryTableScan"
 
 JOBS = {name: job for name, job in find_jobs().items() if name in STATEMENT_FILES}
 
@@ -41,13 +43,15 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
             session.conf.set(key, value)
         result = JOBS[name](session, data_dir)
         assert_matches_sql(result, name, data_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert not re.search(UNSCALABLE, plan_of(result))
 
     selected = {item.name for item in request.session.items}
     names = [name for name in JOBS if f"test_job_matches_its_sql[{data_set}-{name}]" in selected]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with written_plans(pytest.MonkeyPatch) as writes:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+    assert not [path for path, plan in writes if re.search(UNSCALABLE, plan)]
 
 
 @pytest.mark.parametrize("name", JOBS)

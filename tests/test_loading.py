@@ -8,13 +8,15 @@ from decimal import Decimal
 import pytest
 
 from crewmart.jobs import deliveries, loads, standing_loads
-from crewmart.schemas import EMPLOYEE
+from crewmart.schemas import ATTENDANCE, EMPLOYEE
 from crewmart.sources import stage as stage_module
+from crewmart.sources.loads import BULK_DOCUMENTS
 from crewmart.sources.stage import FileRule, FolderStage, open_stage
 from crewmart.warehouse.catalog import open_warehouse
-from crewmart.warehouse.layout import LOAD_HISTORY, QUARANTINE, RAW
+from crewmart.warehouse.layout import LOAD_HISTORY, QUARANTINE, RAW, UNPACKED_DOCUMENTS
+from crewmart.warehouse.loading import load_files
 from tests.awkward_tables import awkward_files
-from tests.support import assert_matches_sql, deliver, rows_of, settings, staged, write_tables
+from tests.support import assert_matches_sql, deliver, rows_of, staged, write_tables
 
 
 def write_files(folder, files: dict[str, str]) -> str:
@@ -107,19 +109,96 @@ def test_the_last_document_wins_whatever_the_order_of_arrival(spark, tmp_path, w
         assert rows_of(rows.select("years_experience")) == [(expected,), (expected,)]
 
 
-def test_a_folder_loads_like_a_table_of_its_non_empty_files(spark, tmp_path):
+def test_a_folder_loads_like_a_table_of_all_its_files(spark, tmp_path):
     files = awkward_files(random.Random(2))
-    non_empty = {path: text for path, text in files.items() if text}
-    data_dir = write_tables(tmp_path, staged_file=staged(non_empty))
-    stage_dir = write_files(tmp_path / "stage [é]", files)
+    files |= {f"attendance.csv/{name}.csv": "header\n1\nx" for name in ("_late", ".dot", "_a/b/c")}
+    files |= {"attendance.csv/empty.csv": "", "employee_metadata.json/_empty.json": ""}
+    data_dir = write_tables(tmp_path, staged_file=staged(files))
+    stage_dir = write_files(tmp_path / "stage [é] 100%", files)
     for job in (loads.bulk_load_history, deliveries.load_reject_report):
         assert_matches_sql(job(spark, data_dir, stage_dir=stage_dir), job.__name__, data_dir)
+    listings = [deliveries.stage_listing(spark, data_dir, place) for place in (stage_dir, None)]
+    assert rows_of(listings[0].drop("staged_at")) == rows_of(listings[1].drop("staged_at"))
+
+
+def test_a_json_array_beyond_the_limit_of_a_variant_loads_in_full(spark, tmp_path):
+    document = '{"employeeId": 7, "notes": "%s"}' % ("x" * 100_000)
+    text = f"[{','.join([document] * 1400)}]"
+    stage_dir = write_files(tmp_path / "stage", {"employee_metadata.json": text})
+    loaded = loads.load_metadata_json(spark, tmp_path, stage_dir=stage_dir)
+    assert len(text) > 128 * 1024 * 1024
+    assert rows_of(loaded.select("element_index", "employee_id")) == [(at, 7) for at in range(1400)]
+
+
+def test_documents_find_their_employees_whichever_comes_first(spark, tmp_path):
+    files = {"employee_metadata.json": '[{"employeeId": 1}, {"employeeId": 2}]'}
+    data_dir = write_tables(tmp_path, employee=[(1,), (3,)], staged_file=staged(files))
+    fresh = rows_of(loads.attach_employee_metadata(spark, data_dir))
+    warehouse_dir = str(tmp_path / "shared")
+    loads.load_metadata_json(spark, data_dir, warehouse_dir)
+    attached = loads.attach_employee_metadata(spark, data_dir, warehouse_dir)
+    assert rows_of(attached) == fresh and fresh[0][-1] == '{"employeeId":1}'
+    again = loads.attach_employee_metadata(spark, data_dir, warehouse_dir)
+    assert sorted(again.inputFiles()) == sorted(attached.inputFiles())
+
+    deliver(data_dir, "staged_file", staged({"employees.csv": "header\n2,Bo"}))
+    loads.raw_bulk_load(spark, data_dir, warehouse_dir)
+    hired = open_warehouse(spark, warehouse_dir).read(RAW[EMPLOYEE]).where("employee_id = 2")
+    assert hired.first().employee_metadata == '{"employeeId":2}'
+
+
+@pytest.mark.parametrize("first_job", [loads.attach_employee_metadata, loads.load_department_csv])
+def test_no_order_of_jobs_reloads_a_file_of_the_delivered_history(
+    spark, tmp_path, warehouse_dir, first_job
+):
+    files = {"old_attrition.csv": "header\n1,1,50", "attendance.csv": "header\n1"}
+    history = [
+        ("old_attrition.csv", "ATTRITION_ALERT", "2025-01-01"),
+        ("attendance.csv", "ATTENDANCE", "2025-01-01"),
+    ]
+    data_dir = write_tables(tmp_path, staged_file=staged(files), load_history=history)
+    first_job(spark, data_dir, warehouse_dir)
+    assert standing_loads.stream_alert_files(spark, data_dir, warehouse_dir).isEmpty()
+    # This table starts empty, so it does not hold what the delivered history lists.
+    assert loads.load_attendance_csv(spark, data_dir, warehouse_dir).count() == 1
+
+
+def test_a_request_recovers_a_skipped_file_once(spark, tmp_path, warehouse_dir):
+    data_dir = write_tables(tmp_path, staged_file=staged({"in/a:1": "h\n1\nx", "in/b": "h\n2"}))
+    requests = ["ATTENDANCE:SKIP_FILE:in/.*", "ATTENDANCE:CONTINUE:in/(a:1|b)"]
+    for _ in range(2):
+        outcomes = loads.load_by_pattern(spark, data_dir, warehouse_dir, requests=requests)
+        assert rows_of(outcomes.select("request_no", "file_path", "rows_loaded")) == [
+            (1, "in/a:1", 0),
+            (1, "in/b", 1),
+            (2, "in/a:1", 1),
+        ]
+    warehouse = open_warehouse(spark, warehouse_dir)
+    assert rows_of(warehouse.read(RAW[ATTENDANCE]).select("attendance_id")) == [(1,), (2,)]
+    assert rows_of(warehouse.read(QUARANTINE).select("record_text")) == [("x",)]
+    with pytest.raises(ValueError, match="TARGET:ON_ERROR:PATTERN"):
+        loads.load_by_pattern(spark, data_dir, requests=["ATTENDANCE:ABORT:.*"])
+
+
+def test_the_history_shows_a_skipped_file_without_the_stage(spark, tmp_path, warehouse_dir):
+    stage_dir = write_files(tmp_path / "stage", {"attendance_bad.csv": "header\n3\nx"})
+    standing_loads.stream_attendance_files(spark, write_tables(tmp_path), warehouse_dir, stage_dir)
+    audit = deliveries.load_history_audit(spark, warehouse_dir)
+    assert rows_of(audit.drop("loaded_at")) == [
+        ("ATTENDANCE", "attendance_bad.csv", "feed_attendance", 2, 0, 1, "LOAD_FAILED")
+    ]
+    assert not any("stage" in path.rpartition(tmp_path.name)[2] for path in audit.inputFiles())
+    later = audit.first().loaded_at + datetime.timedelta(minutes=5)
+    for minutes, expected in [(5, 1), (4, 0)]:
+        found = deliveries.load_history_audit(spark, warehouse_dir, ["ATTENDANCE"], later, minutes)
+        assert found.count() == expected
+    assert deliveries.load_history_audit(spark, warehouse_dir, ["EMPLOYEE"]).isEmpty()
 
 
 @pytest.mark.parametrize("kind", ["table", "folder"])
 def test_lines_keep_their_numbers_when_a_large_file_is_split(spark, tmp_path, monkeypatch, kind):
     monkeypatch.setattr(stage_module, "MAX_WHOLE_FILE_BYTES", 1000)
-    lines = ["é" * (number % 90) for number in range(9000)] + ["last"]
+    lines = ["é" * (number % 90) for number in range(9000)] + ["long" * 1000, "last"]
     files = {"a b+é%20[1].csv": "\r\n".join(lines), "small.csv": "only"}
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "50000")
@@ -132,10 +211,13 @@ def test_lines_keep_their_numbers_when_a_large_file_is_split(spark, tmp_path, mo
 
 
 def test_a_load_opens_no_file_that_it_does_not_claim(spark, tmp_path):
-    files = {"employee_metadata.json": '[{"employeeId": 1}]', "attendance.csv": "1\n" * 1000}
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
-        loaded = loads.load_metadata_json(spark, tmp_path, stage_dir=write_files(tmp_path, files))
-    assert loaded.count() == 1
+    stage_dir = write_files(tmp_path / "stage", {"employee_metadata.json": '[{"employeeId": 1}]'})
+    stage = FolderStage(spark, stage_dir)
+    listed = stage.files()
+    unreadable = listed.replace("employee_metadata.json", "attendance.csv")
+    with open_warehouse(spark).update() as update:
+        load_files(update, stage, listed.union(unreadable), [BULK_DOCUMENTS])
+    assert update.read(UNPACKED_DOCUMENTS).count() == 1
 
 
 def test_a_missing_table_is_reported_before_anything_is_published(spark, tmp_path, warehouse_dir):

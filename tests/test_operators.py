@@ -12,6 +12,7 @@ from crewmart.operators.changes import snapshot_diff
 from crewmart.operators.components import component_roots
 from crewmart.operators.frames import literal_rows, repeat_rows
 from crewmart.operators.numbering import number_rows
+from crewmart.operators.ranges import near_ids
 from crewmart.operators.ranking import with_successor
 from crewmart.plans.quality import key_summary
 from tests.support import rows_of, settings
@@ -101,3 +102,19 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     roots = component_roots(spark.createDataFrame(edges * 2, "one bigint, other bigint"))
     expected = [(node, min(part)) for part in (chain, hub, ring) for node in part]
     assert rows_of(roots) == sorted(pair for pair in expected if pair[0] != pair[1])
+
+
+def test_evenly_spread_rows_are_numbered_without_being_written_first(spark):
+    rows = spark.range(5000).selectExpr("nullif(id * 7919 % 5000, 17) * 1000000000000000 AS value")
+    numbered = number_rows(rows.where("value IS NULL OR value > 0"), "number", ["value"], like=rows)
+    assert not numbered.rows.inputFiles() and numbered.rows.rdd.getNumPartitions() > 1
+    values = [value * 10**15 for value in range(1, 5000) if value != 17]
+    assert rows_of(numbered.rows) == list(enumerate([*values, None], 1))
+
+
+def test_id_ranges_let_every_id_through_and_leave_out_the_wide_gaps(spark):
+    ids = [-(2**63), 2**63 - 1, None, *range(1000, 2000, 7), *range(10**12, 10**12 + 50)]
+    batch = spark.createDataFrame([(value,) for value in ids], "id bigint")
+    others = spark.createDataFrame([(0,), (5000,), (10**13,)], "id bigint")
+    assert rows_of(batch.union(others).where(near_ids(batch, "id"))) == rows_of(batch)
+    assert others.where(near_ids(batch.limit(0), "id")).isEmpty()

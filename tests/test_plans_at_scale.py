@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewmart.jobs import insights, marts, star
 from crewmart.operators.joins import join_summary
 from crewmart.plans import marts as mart_plans
+from crewmart.plans import views
 from crewmart.schemas import ALERT, EMPLOYEE, REVIEW
 from crewmart.sources.tables import read_tables
 from tests.support import plan_of, settings
@@ -36,8 +37,8 @@ def executed_plan(result) -> str:
 @pytest.mark.parametrize(
     ("report", "entity"),
     [
-        (mart_plans.employee_performance, REVIEW),
-        (mart_plans.attrition_analysis, ALERT),
+        (views.employee_performance, REVIEW),
+        (views.attrition_analysis, ALERT),
         (mart_plans.attrition_risk, ALERT),
     ],
 )

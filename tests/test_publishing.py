@@ -3,16 +3,22 @@
 import datetime
 import re
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from crewmart import cli
-from crewmart.jobs import builds, incremental, marts, quality, salaries, star, upkeep
+from crewmart.jobs import builds, incremental, marts, quality, salaries, star
 from crewmart.plans.access import HR_ANALYST
+from crewmart.schemas import EMPLOYEE
+from crewmart.sources.tables import SourceTables
 from crewmart.warehouse.catalog import open_warehouse, visible_objects
-from crewmart.warehouse.layout import TOP_ALERT
+from crewmart.warehouse.extracts import current_publication
+from crewmart.warehouse.layout import DIM_EMPLOYEE, STANDARD_REPORTS
+from crewmart.warehouse.merging import merge_changes
+from crewmart.warehouse.setup import prepare_warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, deliver, plan_of, rows_of, staged, write_tables
 
@@ -44,16 +50,52 @@ def test_a_stopped_build_leaves_the_earlier_warehouse(spark, tmp_path, warehouse
     assert_matches_sql(rebuilt, "warehouse_full_build", data_dir)
 
 
-def test_published_names_show_later_changes_without_a_refresh(spark, tmp_path, warehouse_dir):
+def test_another_session_sees_the_names_and_later_changes(spark, tmp_path, warehouse_dir):
     change = (1, "2025-04-01", "INSERT", False, 5, 1, 80)
-    data_dir = write_tables(tmp_path, employee=[(1, "Ana")], alert_changes=[change])
+    data_dir = write_tables(
+        tmp_path,
+        department=[(1, "Sales")],
+        employee=[(1, "Ana", None, "Sales", None, None, 900)],
+        alert_changes=[change],
+    )
     builds.mart_publish(spark, data_dir, warehouse_dir)
-    assert spark.table("attrition_analysis").isEmpty()
+    reader = spark.newSession()
+    assert reader.table("mart.attrition_analysis").isEmpty()
 
-    incremental.stream_top_alert(spark, data_dir, warehouse_dir)
-    for name in ("attrition_analysis", "attrition_risk"):
-        found = spark.sql(f"SELECT employee_name, risk_level FROM {name}")
+    incremental.stream_top_alert(spark.newSession(), data_dir, warehouse_dir)
+    for database, report in product(["mart", "hr_analyst_mart"], ["analysis", "risk"]):
+        found = reader.sql(f"SELECT employee_name, risk_level FROM {database}.attrition_{report}")
         assert rows_of(found) == [("Ana", "Critical Risk")]
+    assert reader.table("raw.employee").first().salary == 900
+    assert reader.table("mart.employee_profile").first().salary == 900
+    assert reader.table("hr_analyst_mart.employee_profile").first().salary is None
+    assert not reader.catalog.databaseExists("hr_analyst_raw")
+
+    builds.warehouse_full_build(spark, data_dir, warehouse_dir)
+    assert reader.table("hr_analyst_core.fact_attendance").isEmpty()
+    assert not reader.catalog.tableExists("mart.top_alert")
+
+
+def test_reports_that_missed_a_merge_are_rebuilt_by_their_next_job(spark, data_dir, warehouse_dir):
+    source = SourceTables(spark, data_dir)
+    with prepare_warehouse(source, warehouse_dir, STANDARD_REPORTS).update() as update:
+        merge_changes(update, {EMPLOYEE: source.changes(EMPLOYEE)}, refresh=False)
+    refreshed = incremental.refresh_dept_performance(spark, data_dir, warehouse_dir)
+    assert_matches_sql(refreshed, "refresh_dept_performance", data_dir)
+
+
+def test_a_second_extract_is_current_and_plain_parquet(spark, tmp_path, warehouse_dir):
+    hire = (1, "2025-04-01", "INSERT", False, 3, "Bo")
+    data_dir = write_tables(tmp_path, department=[(1,)], employee=[(7,)], employee_changes=[hire])
+    builds.publish_role_extracts(spark, data_dir, warehouse_dir, str(tmp_path))
+    incremental.refresh_attrition_risk(spark, data_dir, warehouse_dir)
+    builds.publish_role_extracts(spark, data_dir, warehouse_dir, str(tmp_path))
+
+    current = current_publication(spark, str(tmp_path / "hr_analyst"))
+    keys = ["employee_key", "employee_id"]
+    assert spark.read.parquet(f"{current}/core/dim_department").count() == 1
+    assert rows_of(spark.read.parquet(f"{current}/core/dim_employee")[keys]) == [(1, 3), (2, 7)]
+    assert rows_of(open_warehouse(spark, warehouse_dir).read(DIM_EMPLOYEE)[keys]) == [(1, 7)]
 
 
 def test_no_file_of_the_analyst_extract_holds_a_salary(spark, data_dir, warehouse_dir, tmp_path):
@@ -98,15 +140,6 @@ def test_the_preview_is_five_rows_of_the_profile(spark, data_dir):
     assert preview.exceptAll(profile).isEmpty()
 
 
-def test_compaction_keeps_the_rows_and_lists_what_is_left_over(spark, data_dir, warehouse_dir):
-    incremental.stream_top_alert(spark, data_dir, warehouse_dir)
-    unused = upkeep.compact_warehouse(spark, warehouse_dir, max_folders=1)
-    compacted = open_warehouse(spark, warehouse_dir).snapshot()
-    assert {len(compacted.folders(table)) for table in compacted.tables()} == {1}
-    assert unused.count() == 5
-    assert_matches_sql(compacted.read(TOP_ALERT), "stream_top_alert", data_dir)
-
-
 def test_the_command_line_passes_typed_options(spark, data_dir, tmp_path):
     output = str(tmp_path / "days")
     words = ["calendar_range", data_dir, "--last-day", "2025-01-02", "--output", output]

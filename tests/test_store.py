@@ -1,13 +1,14 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from crewmart.session import run_together
-from crewmart.storage import store as store_module
+from crewmart.storage.rewrite import replace_keys, take_over
 from crewmart.storage.scratch import materialize, shared_folder
 from crewmart.storage.store import Store, Table
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 NOTES = Table("raw", "notes", {"id": "bigint", "note": "string"}, {"origin": "string"}, key=("id",))
 OTHER = Table("raw", "other", NOTES.columns)
@@ -33,7 +34,6 @@ def test_tables_change_together_or_not_at_all(store, notes):
         raise InterruptedError
     assert rows_of(store.read(NOTES)) == [(1, "kept")]
     assert not store.snapshot().has(OTHER)
-    assert len(store.unused_folders()) == 2
 
 
 def test_a_reader_keeps_its_snapshot(store, notes):
@@ -49,31 +49,44 @@ def test_a_reader_keeps_its_snapshot(store, notes):
 def test_an_upsert_replaces_only_earlier_rows_of_its_keys(store, notes):
     with store.update() as update:
         update.append(NOTES, notes((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
-        update.upsert(NOTES, notes((1, ""), (2, ""), (None, "")), notes((1, "f")))
+        replace_keys(update, NOTES, notes((1, ""), (2, ""), (None, "")), notes((1, "f")))
         update.append(NOTES, notes((2, "g")))
     assert rows_of(store.read(NOTES)) == [(1, "f"), (2, "g"), (3, "d")]
 
 
-def test_many_upserts_are_folded_into_one_folder(store, notes, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 3)
-    for row in [(1, "a"), (2, "b"), (1, "c")]:
+def test_an_upsert_rewrites_only_touched_files_and_leaves_a_plain_scan(spark, store, notes):
+    with store.update() as update:
+        update.append(NOTES, spark.range(0, 40, 1, 4).selectExpr("id", "'old' AS note"))
+    before = set(store.read(NOTES).inputFiles())
+    with store.update() as update:
+        replace_keys(update, NOTES, notes((11, ""), (12, "")), notes((11, "new")))
+
+    assert len(before & set(store.read(NOTES).inputFiles())) == 3
+    expected = [(number, "new" if number == 11 else "old") for number in range(40) if number != 12]
+    assert rows_of(store.read(NOTES)) == expected
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not re.search("Join|Exchange", plan_of(store.read(NOTES)))
+
+
+def test_the_latest_of_many_publications_is_found(store):
+    for number in range(1, 11):
         with store.update() as update:
-            update.upsert(NOTES, notes(row), notes(row))
-    assert len(store.snapshot().folders(NOTES)) == 1
-    assert rows_of(store.read(NOTES)) == [(1, "c"), (2, "b")]
+            update.marks["number"] = number
+        assert store.snapshot().marks == {"number": number}
 
 
 def test_linked_data_is_read_in_place_and_never_changed(spark, store, notes, tmp_path):
     delivered = str(tmp_path / "delivered")
     notes((1, "a"), (2, "b")).write.parquet(delivered)
+    notes((3, "c")).write.parquet(delivered, mode="append")
     with store.update() as update:
-        update.reset(NOTES, linked=delivered)
-        assert not update.folders(NOTES)
-        update.upsert(NOTES, notes((1, "")), notes())
-        update.take_over(NOTES)
-    assert rows_of(store.read(NOTES)) == [(2, "b")]
+        update.reset(NOTES, [f"file:{delivered}"])
+        assert all("delivered" in path for path in update.read(NOTES).inputFiles())
+        replace_keys(update, NOTES, notes((1, "")), notes())
+        take_over(update, NOTES)
+    assert rows_of(store.read(NOTES)) == [(2, "b"), (3, "c")]
     assert not any("delivered" in path for path in store.read(NOTES).inputFiles())
-    assert rows_of(spark.read.parquet(delivered)) == [(1, "a"), (2, "b")]
+    assert rows_of(spark.read.parquet(delivered)) == [(1, "a"), (2, "b"), (3, "c")]
 
 
 def test_the_second_of_two_writers_fails(store, notes):
