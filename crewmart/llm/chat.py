@@ -21,10 +21,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from crewmart.llm.frames import settle, shuffle_partitions, use_small_batches
+from crewmart.llm.frames import arrow_schema, settle, shuffle_partitions, use_small_batches
 from crewmart.operators.joins import join_summary
 
 Message = Mapping[str, str]
@@ -112,7 +110,7 @@ def format_conversations(
     if min(part_turns, context_turns, segment_turns) < 1:
         raise ValueError("part_turns, context_turns and segment_turns must be at least 1")
     use_small_batches(turns.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(_PART))
+    schema = arrow_schema(_PART)
 
     def parts_of(key: tuple, rows: Iterable[dict]) -> Iterator[dict]:
         context: list[Message] = []

@@ -3,11 +3,14 @@
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crewmart.llm.arrays import slices_by_size
 from crewmart.storage.files import TemporaryFolder, escape_glob
@@ -69,6 +72,10 @@ def text_function(
     return F.arrow_udf(in_slices, result_type).asNondeterministic()
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def struct_array(fields: dict) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -76,12 +83,11 @@ def struct_array(fields: dict) -> pa.StructArray:
 def document_key(id_column: str, text_column: str) -> list[Column]:
     """Two columns, never null, that bring a result back to its document.
 
-    The checksum of the text tells apart documents whose id is null or used twice. Rows that agree
-    in both id and text share a key, and so a result.
+    Hashes of the text tell apart documents whose id is null or used twice. Rows that agree in both
+    id and text share a key, and so a result.
     """
-    no_id = F.lit(-(1 << 63))
-    parts = [F.coalesce(F.col(id_column).cast("long"), no_id), F.hash(text_column)]
-    return [part.alias(name) for part, name in zip(parts, KEY)]
+    known_id = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))
+    return [part.alias(name) for part, name in zip([known_id, F.hash(text_column)], KEY)]
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
@@ -102,6 +108,14 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def settle_outcome(spark: SparkSession, steps: Callable[[], DataFrame], path: str) -> DataFrame:
+    """Write the result of ``steps`` to a new ``path``, and free all scratch space they took."""
+    with scratch_scope(), _setting(spark, _CLEANUP_SETTING, "true"):
+        result = steps()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(escape_glob(path))
+
+
 def recurring(rows: DataFrame, keys: Sequence[str], weight: Column | str) -> DataFrame:
     """The rows of the groups whose weights add up to more than 1. ``rows`` is read twice.
 
@@ -121,10 +135,7 @@ def run_stages(rows: DataFrame, stages: Sequence[tuple[str, Callable]], data_dir
     spark, stored_input = rows.sparkSession, None
     for name, stage in stages:
         output = TemporaryFolder(spark, shared_folder(spark), "crewmart")
-        with scratch_scope(), _setting(spark, _CLEANUP_SETTING, "true"):
-            result = stage(spark, rows, data_dir)
-            result.write.parquet(f"{output.uri}/{name}")
-        rows = spark.read.schema(result.schema).parquet(escape_glob(f"{output.uri}/{name}"))
+        rows = settle_outcome(spark, partial(stage, spark, rows, data_dir), f"{output.uri}/{name}")
         if stored_input:
             stored_input.remove()
         stored_input = output

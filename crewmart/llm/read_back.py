@@ -7,12 +7,10 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from crewmart.llm.chat import format_conversations
 from crewmart.llm.chat_template import parse, render, unescape
-from crewmart.llm.frames import shuffle_partitions
+from crewmart.llm.frames import arrow_schema, shuffle_partitions
 
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -27,7 +25,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     a line break. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask.
     A digest cannot be split, so the parts of a conversation stream through one task, one by one.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
+    schema = arrow_schema(_DIGESTS)
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())

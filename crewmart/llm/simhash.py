@@ -59,7 +59,7 @@ class Ring:
         return np.array(masks, np.uint64)
 
     def _halves(self, *numbers: int) -> int:
-        """The bits of some half segments, which are numbered round and round the ring."""
+        """The bits of some half segments, whose numbers wrap around the ring."""
         count = 2 * self.segments
         wanted = {number % count for number in numbers}
         return sum(1 << bit for bit in range(BITS) if bit * count // BITS in wanted)
