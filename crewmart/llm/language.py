@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewmart.llm.arrays import offsets_of, owners, runs
+from crewmart.llm.arrays import offsets_of, runs
 from crewmart.llm.frames import settle, share, struct_array, text_function, use_small_batches
 
 UNDETERMINED = "und"
@@ -32,6 +32,7 @@ _LONGEST_NGRAM = 4
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
+_CHARS_AT_ONCE = 1 << 20
 
 # In the character table, a letter is its lower-case code point with this bit set.
 _LETTER = 1 << 24
@@ -185,20 +186,34 @@ def _ngrams(texts: list[str], characters: np.ndarray) -> _NGrams:
     has_letter = np.maximum.reduceat(symbols, offsets[:-1]) >= _LETTER
 
     # The n-grams that start in the padding go to one more row, which is left out.
-    rows = owners(sizes).astype(np.uint32)
+    rows = np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
     rows[offsets[1:, None] - np.arange(1, _LONGEST_NGRAM + 1)] = len(texts)
-    cells = np.empty((_LONGEST_NGRAM, len(symbols)), np.uint32)
-    hashes = np.zeros_like(symbols)
+    counted = [
+        _count_cells(rows[at : at + _CHARS_AT_ONCE], symbols[at:])
+        for at in range(0, len(symbols), _CHARS_AT_ONCE)
+    ]
+    cells, counts = map(np.concatenate, zip(*counted))
+    if len(counted) > 1:
+        cells, places = np.unique(cells, return_inverse=True)
+        counts = np.bincount(places, counts)
+
+    starts = np.searchsorted(cells, np.arange(len(texts) + 1, dtype=np.uint32) << _BUCKET_BITS)
+    totals = np.repeat(_LONGEST_NGRAM * (sizes - _LONGEST_NGRAM), np.diff(starts))
+    values = np.sqrt(counts[: starts[-1]] / totals, dtype=np.float32)
+    return _NGrams(starts, (cells[: starts[-1]] % _BUCKETS).astype(np.int64), values, has_letter)
+
+
+def _count_cells(rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count by row and bucket the n-grams that start at the first ``len(rows)`` symbols."""
+    symbols = np.resize(symbols[: len(rows) + _LONGEST_NGRAM], len(rows) + _LONGEST_NGRAM)
+    cells = np.empty((_LONGEST_NGRAM, len(rows)), np.uint32)
+    hashes = np.zeros_like(rows)
     for ahead in range(_LONGEST_NGRAM):
-        hashes = (hashes ^ (hashes >> 15) ^ np.roll(symbols, -ahead)) * _HASH_FACTOR
+        hashes = (hashes ^ (hashes >> 15) ^ symbols[ahead:][: len(rows)]) * _HASH_FACTOR
         cells[ahead] = (rows << _BUCKET_BITS) | (hashes >> (32 - _BUCKET_BITS))
-    totals = _LONGEST_NGRAM * (sizes - _LONGEST_NGRAM)
-    cells = np.sort(cells, axis=None)[: totals.sum()]
-
+    cells = np.sort(cells, axis=None)
     heads, counts = runs(cells)
-    rows, buckets = np.divmod(cells[heads].astype(np.int64), _BUCKETS)
-    values = np.sqrt(counts / totals[rows], dtype=np.float32)
-    return _NGrams(np.searchsorted(rows, np.arange(len(texts) + 1)), buckets, values, has_letter)
+    return cells[heads], counts
 
 
 def _sample(

@@ -62,7 +62,7 @@ def test_unseen_texts_get_their_language(spark, count):
     assert np.mean([row.ambiguous for row in found]) < 0.2
     assert all(0 < row.score <= 1 and row.runner_up != row.language for row in found)
 
-    long_text = f"{prose(1, 500, alphabets['x6'])} {prose(2, 100_000, alphabets['y'])}"
+    long_text = f"{prose(1, 500, alphabets['x6'])} {prose(2, 200_000, alphabets['y'])}"
     odd = [long_text, prose(3, 8, alphabets["y"]).upper(), "字", None, "", "1 + 2 😀́"]
     mostly_late, capitals, unknown, *no_letter = identified(spark, model, odd)
     assert mostly_late.language == capitals.language == "y"
