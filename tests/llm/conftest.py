@@ -1,8 +1,18 @@
+import hypothesis
 import pytest
 
 from crewmart.llm.tables import default_tokenizer_file
 from tests.support import settings
 
+hypothesis.settings.register_profile(
+    "repeatable",
+    deadline=None,
+    derandomize=True,
+    max_examples=200,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(autouse=True)
 def as_if_large(request):

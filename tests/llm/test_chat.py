@@ -1,7 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from crewmart.llm.chat import format_conversations, locate_turns
@@ -30,7 +30,6 @@ def shown_texts(rendering) -> list[str]:
     return [rendering.formatted[turn.text_start : turn.text_end] for turn in rendering.turns]
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.tuples(ROLES, TEXTS), min_size=1, max_size=6))
 def test_any_turns_are_located_and_read_back(turns):
     rendering = locate_turns(render, messages(turns))

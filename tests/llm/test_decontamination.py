@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from crewmart.llm.decontamination import remove_benchmark_passages
@@ -18,7 +18,6 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS)
 def test_suffixes_are_sorted(symbols):
     text = [*symbols, 0]
@@ -26,7 +25,6 @@ def test_suffixes_are_sorted(symbols):
     assert suffix_array(np.array(text, np.int32)).tolist() == expected
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS, st.lists(SYMBOLS, min_size=1, max_size=4), st.integers(1, 9))
 def test_the_index_locates_exactly_the_occurrences_of_a_phrase(text, phrase, sample_every):
     index = FMIndex(np.array(text, np.int32), sample_every)

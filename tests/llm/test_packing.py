@@ -4,7 +4,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -12,7 +12,7 @@ from crewmart.llm.packing import assemble_sequences, first_fit_decreasing, pack_
 from crewmart.llm.tokens import CachingEncoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r 　\x85\x1c", "  ", "the", "'s", "é", "字", "1", ".", "<", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r 　\x85\x1c", "  ", "the", "'s", "é", "字", "1", "<|endoftext|>", *".!'<|"]
 
 
 def ids_of(raw: bytes) -> list[int]:
@@ -25,7 +25,6 @@ def encoders(request, tokenizer_file):
     return CachingEncoder(definition, cached_words=50), Tokenizer.from_str(definition)
 
 
-@settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_cached_ids_equal_those_of_the_tokenizer(encoders, texts):
     caching, plain = encoders
@@ -34,7 +33,6 @@ def test_cached_ids_equal_those_of_the_tokenizer(encoders, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20)))
 def test_the_tree_places_items_as_a_linear_search_does(sizes):
     used, expected = [0] * len(sizes), {}

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from crewmart.llm.recompression import window_anchors
@@ -24,7 +24,6 @@ def assert_equals_brute_force(spark, texts, width):
         assert row.repeats.n_removed or row.repeats.text == row.text
 
 
-@settings(deadline=None, database=None)
 @given(SEQUENCES.filter(len), SEQUENCES, SEQUENCES)
 def test_an_anchor_does_not_depend_on_what_surrounds_its_window(window, before, after):
     (alone,) = window_anchors(NAMES[window], len(window))

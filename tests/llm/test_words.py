@@ -1,7 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import xxhash
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from crewmart.llm.arrays import slices_by_size
@@ -19,7 +19,6 @@ def test_hashes_of_every_length_equal_the_library():
     assert hashes.tolist() == [xxhash.xxh64_intdigest(data[at : 2 * at], 42) for at in starts]
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("ab é\t\n 😀"), min_size=2))
 def test_words_equal_a_regular_expression(texts):
     words = Words.split(pa.array(texts, pa.string())[1:], RULE)
