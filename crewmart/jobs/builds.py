@@ -22,14 +22,13 @@ from crewmart.storage.scratch import scratch_scope
 from crewmart.storage.store import Update
 from crewmart.warehouse.catalog import open_warehouse, visible_objects
 from crewmart.warehouse.extracts import inventory, publish_extract, with_fresh_star
-from crewmart.warehouse.layout import RAW, STANDARD_REPORTS, STAR
+from crewmart.warehouse.layout import RAW, STANDARD_REPORTS, STANDARD_TABLES, STAR
 from crewmart.warehouse.loading import load_files
 from crewmart.warehouse.merging import merge_changes
 from crewmart.warehouse.names import publish_names, published_names
 from crewmart.warehouse.setup import build_tables, prepare_warehouse
 from crewmart.warehouse.star import check_star
 
-_ALL_TABLES = (*RAW.values(), *STAR, *STANDARD_REPORTS)
 _ROLES = (HR_ADMIN, HR_ANALYST)
 
 # What a reader's session takes over from the publishing one.
@@ -101,14 +100,16 @@ def shared_catalog(
     The star schema and the stored reports stay as they were until their own jobs run.
     """
     source = SourceTables(spark, data_dir)
-    warehouse = prepare_warehouse(source, warehouse_dir, _ALL_TABLES)
+    warehouse = prepare_warehouse(source, warehouse_dir, STANDARD_TABLES)
     with warehouse.update() as update:
         publish_names(update, _prefix(update, warehouse_dir, name_prefix))
     names = {role: published_names(update, role) for role in _ROLES}
+    standard = {one.name for one in (*STANDARD_TABLES, *VIEWS)}
     readers = {role: _reader_session(spark) for role in _ROLES}
 
     def count_as(role: str) -> dict[tuple, tuple]:
-        objects = {key: readers[role].table(name) for key, name in names[role].items()}
+        wanted = {key: name for key, name in names[role].items() if key[1] in standard}
+        objects = {key: readers[role].table(name) for key, name in wanted.items()}
         return {(role, *row[:2]): row[2:] for row in inventory(objects).collect()}
 
     def count_all() -> dict[tuple, tuple]:
@@ -139,7 +140,7 @@ def publish_role_extracts(
     ``publication-`` folder with the highest number holds one plain Parquet folder per object.
     """
     earlier = open_warehouse(spark, warehouse_dir).snapshot()
-    warehouse = prepare_warehouse(SourceTables(spark, data_dir), earlier.root, _ALL_TABLES)
+    warehouse = prepare_warehouse(SourceTables(spark, data_dir), earlier.root, STANDARD_TABLES)
     folder = extracts_dir or f"{warehouse.root}/_extracts"
 
     def publish(role: str) -> DataFrame:

@@ -95,6 +95,7 @@ class FileTree:
                     rows = [
                         (entry.path, not entry.is_file, entry.size, (entry.mtime_ns or 0) // 1000)
                         for entry in found
+                        if entry.type.name in ("File", "Directory")
                     ]
                     if rows:
                         yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)

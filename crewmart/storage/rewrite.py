@@ -26,14 +26,7 @@ def replace_keys(
         .withColumn("origin", F.spark_partition_id())
         .orderBy(*table.key, "origin")
     )
-    untouched = []
-    for path in update.paths(table):
-        if any(f"{file}/".startswith(f"{path}/") for file in touched):
-            files = map(path_of_uri, update.scan(table, [path]).inputFiles())
-            untouched += sorted(set(files) - touched)
-        else:
-            untouched.append(path)
-    update.reset(table, untouched)
+    update.reset(table, _paths_without(update, table, touched))
     update.append(table, rewritten)
 
 
@@ -55,3 +48,11 @@ def _files_holding(update: Update, table: Table, keys: DataFrame, near: Column |
         stored = stored.where(near_ids(keys, lead) if near is None else near)
     holders = with_keys_in(stored, keys).select("holder").distinct()
     return {path_of_uri(uri) for (uri,) in holders.collect()}
+
+
+def _paths_without(update: Update, table: Table, files: set[str]) -> list[str]:
+    """The table's paths, with each folder that holds one of ``files`` replaced by its others."""
+    enclosing = {file.rsplit("/", depth)[0] for file in files for depth in range(file.count("/"))}
+    paths = set(update.paths(table))
+    beside = update.scan(table, sorted(paths & enclosing)).inputFiles()
+    return sorted((paths - enclosing) | (set(map(path_of_uri, beside)) - files))

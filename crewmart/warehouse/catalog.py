@@ -9,7 +9,7 @@ from crewmart.plans.views import VIEWS
 from crewmart.session import accept_repeated_json_keys
 from crewmart.storage.scratch import scratch_path
 from crewmart.storage.store import Snapshot, Store, Update
-from crewmart.warehouse.layout import RAW, TAKEN_FEED_FILES
+from crewmart.warehouse.layout import RAW, STANDARD_TABLES, TAKEN_FEED_FILES
 from crewmart.warehouse.names import repoint_names
 
 
@@ -23,12 +23,12 @@ def open_warehouse(spark: SparkSession, root: str | None = None) -> Store:
 
 
 def visible_objects(snapshot: Snapshot, role: str) -> dict[tuple[str, str], DataFrame]:
-    """The tables and views granted to ``role``, masked for it, by layer and name."""
+    """The standard tables and views granted to ``role``, masked for it, by layer and name."""
     layers = GRANTED_LAYERS.get(role, ())
     objects = {
         (table.layer, table.name): as_role(snapshot.read(table), role)
-        for table in snapshot.tables()
-        if table.layer in layers
+        for table in STANDARD_TABLES
+        if table.layer in layers and snapshot.has(table)
     }
     raw = {
         entity: as_role(snapshot.read(table), role)

@@ -17,7 +17,7 @@ from crewmart.session import run_together
 from crewmart.storage.files import Folder, escape_glob
 from crewmart.storage.store import Snapshot
 from crewmart.warehouse.catalog import open_warehouse, visible_objects
-from crewmart.warehouse.layout import STAR
+from crewmart.warehouse.layout import STANDARD_TABLES, STAR
 from crewmart.warehouse.star import build_star
 
 Objects = Mapping[tuple[str, str], DataFrame]
@@ -30,7 +30,7 @@ def current_publication(spark: SparkSession, root: str) -> str | None:
 
 
 def publish_extract(snapshot: Snapshot, role: str, root: str) -> Objects:
-    """Publish every table and view granted to ``role`` under ``root``, and read them back.
+    """Publish the tables and views granted to ``role`` under ``root``, and read them back.
 
     Masked values never reach these files, so storage permissions on ``root`` are enough to
     enforce the role.
@@ -60,8 +60,8 @@ def with_fresh_star(snapshot: Snapshot) -> Snapshot:
     """
     copy = open_warehouse(snapshot.spark)
     with copy.update() as update:
-        for table in snapshot.tables():
-            if table.folder not in {star_table.folder for star_table in STAR}:
+        for table in STANDARD_TABLES:
+            if table not in STAR:
                 update.reset(table, snapshot.paths(table))
         build_star(update)
     return copy.snapshot()

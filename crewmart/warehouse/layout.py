@@ -107,6 +107,7 @@ ATTRITION_RISK = Table(
     key=("alert_id",),
 )
 STANDARD_REPORTS = (DEPT_PERFORMANCE, ATTRITION_RISK)
+STANDARD_TABLES = (*RAW.values(), *STAR, *STANDARD_REPORTS)
 
 # These reports are stored only in a warehouse on which their own job has run.
 MONTHLY_ATTENDANCE = Table(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crewmart.functions.dates import moment
 from crewmart.operators.frames import labelled, literal_rows, union_all
 from crewmart.operators.joins import absent_from, with_keys_in
+from crewmart.operators.ranges import near_ids
 from crewmart.operators.ranking import first_per_key, last_per_key
 from crewmart.plans import deliveries, metadata
 from crewmart.schemas import DEPARTMENT, EMPLOYEE, Entity
@@ -90,13 +91,16 @@ def attach_documents(update: Update, ids: DataFrame | None = None) -> None:
     table = RAW[EMPLOYEE]
     if not all(update.has(one) and update.paths(one) for one in (table, UNPACKED_DOCUMENTS)):
         return
-    documents = update.read(UNPACKED_DOCUMENTS)
-    latest = metadata.latest_documents(documents if ids is None else with_keys_in(documents, ids))
-    described = metadata.with_documents(update.read(table, tracking=True), latest)
+    documents, near = update.read(UNPACKED_DOCUMENTS), F.lit(True)
+    if ids is not None:
+        near = near_ids(ids, "employee_id")
+        documents = with_keys_in(documents.where(near), ids)
+    employee = update.read(table, tracking=True).where(near)
+    described = metadata.with_documents(employee, metadata.latest_documents(documents))
     described = materialize(described, "described")
     changed = described.where("is_changed").select("employee_id")
     if not changed.isEmpty():
-        replace_keys(update, table, changed, with_keys_in(described, changed))
+        replace_keys(update, table, changed, with_keys_in(described, changed), near)
 
 
 def recorded_history(snapshot: Snapshot) -> DataFrame:
