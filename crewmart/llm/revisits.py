@@ -36,6 +36,10 @@ NOT_UPDATED = [
 
 _NOT_MODIFIED_PROFILE = r"/warc/[0-9.]+/revisit/server-not-modified>?$"
 
+# The columns by which a payload is found again. They are flat, so that picking one copy of it and
+# joining it can share a shuffle.
+_SOURCE = ["source_id", "source_checksum"]
+
 
 def resolve_revisits(
     records: DataFrame, bucket_seconds: int = 3600, revisits_per_task: int = 100
@@ -62,9 +66,11 @@ def resolve_revisits(
         & ~F.coalesce("partial", F.lit(False))
     )
     # The checksum tells apart records whose id is null or used twice.
-    identity = F.struct("record_id", F.xxhash64("target_uri", "date", "headers").alias("checksum"))
+    parts = [F.coalesce("record_id", F.lit("")), F.xxhash64("target_uri", "date", "headers")]
+    identity = [part.alias(name) for part, name in zip(parts, _SOURCE)]
     captures = records.where(is_revisit | is_full).select(
-        identity.alias("identity"),
+        "record_id",
+        *identity,
         is_full.eqNullSafe(True).alias("is_full"),
         canonical_url("target_uri").alias("url"),
         "date",
@@ -74,16 +80,16 @@ def resolve_revisits(
     judged = settle(judged, "judged")
 
     resolved = F.col("outcome").startswith("resolved")
-    payloads = records.where(is_full).select(identity.alias("source"), "payload")
+    payloads = records.where(is_full).select(*identity, "payload")
     return (
         _with_payloads(judged.where(resolved), payloads, revisits_per_task)
         .unionByName(judged.where(~resolved), allowMissingColumns=True)
-        .drop("source")
+        .drop(*_SOURCE)
     )
 
 
 def merge_headers(stored: Column, update: Column) -> Column:
-    """The ``stored`` headers that ``update`` leaves alone, then the permitted ones of ``update``."""
+    """The ``stored`` headers that ``update`` leaves alone, then its own permitted ones."""
     connection = F.filter(update, lambda header: F.lower(header["name"]) == "connection")
     hop_by_hop = F.split(F.lower(F.array_join(connection["value"], ",")), r"\s*,\s*")
     barred = F.concat(F.lit(NOT_UPDATED), hop_by_hop)
@@ -102,7 +108,7 @@ def _with_responses(captures: DataFrame, bucket_seconds: int) -> DataFrame:
     responses = (
         captures.where("is_full")
         .groupBy("url", F.col("date").alias("response_date"))
-        .agg(F.max(F.struct("identity", "headers")).alias("response"))
+        .agg(F.max(F.struct("record_id", *_SOURCE, "headers")).alias("response"))
     )
     return (
         captures.where(~F.col("is_full"))
@@ -128,8 +134,8 @@ def _latest_earlier(captures: DataFrame, bucket_seconds: int) -> DataFrame:
     )
 
     def latest_before(order: str, *group: str) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max("answered").over(earlier)
+        in_time = Window.partitionBy(*group).orderBy(order)
+        return F.max("answered").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
 
     # These rows have no date, so they sort to the front of their bucket.
     openings = (
@@ -155,7 +161,7 @@ def _judge(revisits: DataFrame) -> DataFrame:
         "stored_modified": header_value(stored, "last-modified"),
     }
     tag, stored_tag, modified, stored_modified = map(F.col, validators)
-    # A weak tag is satisfied by the strong tag of the same value, but not the other way round.
+    # A weak tag is satisfied by the strong tag of the same value, but not the reverse.
     tags_agree = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
     outcome = (
         F.when(F.col("url").isNull() | F.col("date").isNull(), "malformed")
@@ -166,35 +172,35 @@ def _judge(revisits: DataFrame) -> DataFrame:
     )
     merged = F.when(outcome.startswith("resolved"), merge_headers(stored, F.col("headers")))
     return with_columns_once(revisits, validators).select(
-        "identity.record_id",
+        "record_id",
         "url",
         "date",
         outcome.alias("outcome"),
-        F.col("response.identity.record_id").alias("response_id"),
+        F.col("response.record_id").alias("response_id"),
         "response_date",
         merged.alias("headers"),
-        F.col("response.identity").alias("source"),
+        *(f"response.{name}" for name in _SOURCE),
     )
 
 
 def _with_payloads(revisits: DataFrame, payloads: DataFrame, revisits_per_task: int) -> DataFrame:
-    """Join revisits to one copy of the payload of their ``source``.
+    """Join revisits to one copy of the payload of their response.
 
     Only a payload that very many revisits need is shuffled a second time, to several tasks.
     """
-    copy_number = F.row_number().over(Window.partitionBy("source").orderBy("payload"))
+    copy_number = F.row_number().over(Window.partitionBy(*_SOURCE).orderBy("payload"))
     payloads = payloads.withColumn("copy", copy_number).where(F.col("copy") == 1).drop("copy")
-    demand = revisits.groupBy("source").agg(F.ceil(F.count("*") / revisits_per_task).alias("salts"))
+    demand = revisits.groupBy(*_SOURCE).agg(F.ceil(F.count("*") / revisits_per_task).alias("salts"))
     popular = settle(demand.where(F.col("salts") > 1), "popular")
     if popular.isEmpty():
-        return revisits.join(payloads, "source")
+        return revisits.join(payloads, _SOURCE)
 
     one_salt = F.pmod(F.hash("record_id", "date", F.spark_partition_id()), F.col("salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     spread = (
-        revisits.join(popular, "source")
+        revisits.join(popular, _SOURCE)
         .withColumn("salt", one_salt)
-        .join(payloads.join(popular, "source").withColumn("salt", every_salt), ["source", "salt"])
+        .join(payloads.join(popular, _SOURCE).withColumn("salt", every_salt), [*_SOURCE, "salt"])
         .drop("salt", "salts")
     )
-    return revisits.join(popular, "source", "left_anti").join(payloads, "source").union(spread)
+    return revisits.join(popular, _SOURCE, "left_anti").join(payloads, _SOURCE).union(spread)

@@ -1,5 +1,7 @@
 """The parts of WARC records (ISO 28500) and of the HTTP messages in them, as columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,10 @@ from crewmart.operators.frames import with_columns_once
 _BLANK_LINE = "\r\n\r\n"
 
 # Scheme, user, host, port, path and query of an absolute URL. A fragment may follow.
-_URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(?::0*(\d*))?([^?#]*)\??([^#]*)"
+_URL = (
+    r"^([A-Za-z][A-Za-z0-9+.-]*+)://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*+)(?::0*+(\d*+))?"
+    r"([^?#]*+)\??([^#]*+).*"
+)
 
 # The escapes of letters, digits and "-._~", which mean the same as those characters.
 _NEEDLESS_ESCAPE = r"(?i)^(?:[46][1-9a-f]|[57][0-9a]|3[0-9]|2[de]|5f|7e)"
@@ -23,25 +28,29 @@ def parse_records(records: DataFrame, record_column: str = "record") -> DataFram
     is null.
     """
     warc = _split_at_blank_line(records.select(F.col(record_column).cast("binary").alias("rest")))
-    warc = with_columns_once(warc, {"fields": _fields(F.col("head"))})
-    length = header_value("fields", "content-length").try_cast("int")
-    marked_partial = F.coalesce(
-        header_value("fields", "warc-truncated"), header_value("fields", "warc-segment-number")
-    )
+    fields = {"names": _field_names(F.lower("head")), "values": _field_values(F.col("head"))}
+
+    def field(name: str) -> Column:
+        return F.get("values", F.array_position("names", name).cast("int") - 1)
+
+    length = field("content-length").try_cast("int")
+    marked_partial = F.coalesce(field("warc-truncated"), field("warc-segment-number")).isNotNull()
     cut_short = F.coalesce(F.length("rest") < length, F.lit(False))
-    blocks = warc.select(
-        header_value("fields", "warc-record-id").alias("record_id"),
-        F.lower(header_value("fields", "warc-type")).alias("record_type"),
-        F.btrim(header_value("fields", "warc-target-uri"), F.lit("<>")).alias("target_uri"),
-        header_value("fields", "warc-date").try_cast("timestamp").alias("date"),
-        header_value("fields", "warc-profile").alias("profile"),
-        (marked_partial.isNotNull() | cut_short).alias("partial"),
+    blocks = with_columns_once(warc, fields).select(
+        field("warc-record-id").alias("record_id"),
+        F.lower(field("warc-type")).alias("record_type"),
+        F.btrim(field("warc-target-uri"), F.lit("<>")).alias("target_uri"),
+        field("warc-date").try_cast("timestamp").alias("date"),
+        field("warc-profile").alias("profile"),
+        (marked_partial | cut_short).alias("partial"),
         F.substring("rest", 1, F.coalesce(length, F.length("rest"))).alias("rest"),
     )
+    head = F.col("head")
+    headers = F.arrays_zip(_field_names(head).alias("name"), _field_values(head).alias("value"))
     return _split_at_blank_line(blocks).select(
         *blocks.columns[:-1],
         F.regexp_extract("head", r"^HTTP/\S+ +(\d{3})\b", 1).try_cast("int").alias("status"),
-        _fields(F.col("head")).alias("headers"),
+        headers.alias("headers"),
         F.col("rest").alias("payload"),
     )
 
@@ -58,18 +67,29 @@ def canonical_url(url: Column | str) -> Column:
     RFC 3986. The default port, the fragment and a dot after the host go, and query parameters are
     sorted. Schemes, "www." and a final slash stay apart, since servers may tell them apart.
     """
-    trimmed = F.trim(url)
-    scheme, user, host, port, path, query = (F.regexp_extract(trimmed, _URL, n) for n in range(1, 7))
+    # No URL holds a line break, so one match can hand over all six parts as lines.
+    lines = F.regexp_replace(F.trim(url), _URL, "$1\n$2\n$3\n$4\n$5\n$6")
+    return _let(F.split(lines, "\n"), lambda parts: F.when(F.size(parts) == 6, _assembled(parts)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _assembled(parts: Column) -> Column:
+    scheme, user, host, port, path, query = (parts[number] for number in range(6))
     scheme, host = F.lower(scheme), F.lower(F.rtrim(host, F.lit(".")))
-    usual_port = F.concat(scheme, F.lit(":"), port).rlike("^http:80$|^https:443$|:$")
-    parameters = F.array_sort(F.array_remove(F.split(_normal_escapes(query), "&"), ""))
-    parts = [
+    is_usual_port = (port == "") | F.concat(scheme, F.lit(":"), port).isin("http:80", "https:443")
+    has_query = F.btrim(query, F.lit("&")) != ""
+    parameters = F.sort_array(F.array_remove(F.split(_normal_escapes(query), "&"), ""))
+    pieces = [
         F.concat(scheme, F.lit("://"), user, host),
-        F.when(~usual_port, F.concat(F.lit(":"), port)),
-        _without_dot_segments(_normal_escapes(path)),
-        F.regexp_replace(F.array_join(parameters, "&"), r"^(?=.)", "?"),
+        F.when(~is_usual_port, F.concat(F.lit(":"), port)),
+        _let(_normal_escapes(path), _without_dot_segments),
+        F.when(has_query, F.concat(F.lit("?"), F.array_join(parameters, "&"))),
     ]
-    return F.when(host != "", F.concat_ws("", *parts))
+    return F.when(host != "", F.concat_ws("", *pieces))
 
 
 def _split_at_blank_line(rows: DataFrame) -> DataFrame:
@@ -83,16 +103,14 @@ def _split_at_blank_line(rows: DataFrame) -> DataFrame:
     return with_columns_once(rows, {"found": found}).withColumns(parts).drop("found")
 
 
-def _fields(head: Column) -> Column:
-    """The named fields after the first line of a head, with folded lines joined."""
-    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
-    lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\s]+:[^\r\n]*)"), 1)
+def _field_names(head: Column) -> Column:
+    return F.regexp_extract_all(head, F.lit(r"\n([^:\s]++):"), 1)
 
-    def field(line: Column) -> Column:
-        value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t"))
-        return F.struct(F.substring_index(line, ":", 1).alias("name"), value.alias("value"))
 
-    return F.transform(lines, field)
+def _field_values(head: Column) -> Column:
+    """The values that go with ``_field_names``, with folded lines joined."""
+    unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
+    return F.regexp_extract_all(unfolded, F.lit(r"\n[^:\s]++:[ \t]*+([^\r\n]*\S|)"), 1)
 
 
 def _normal_escapes(text: Column) -> Column:
@@ -105,7 +123,8 @@ def _normal_escapes(text: Column) -> Column:
             .otherwise(F.concat(F.lit("%"), after_sign))
         )
 
-    return F.array_join(F.transform(F.split(text, "%"), piece), "")
+    normal = F.array_join(F.transform(F.split(text, "%"), piece), "")
+    return F.when(text.contains("%"), normal).otherwise(text)
 
 
 def _without_dot_segments(path: Column) -> Column:
@@ -117,4 +136,5 @@ def _without_dot_segments(path: Column) -> Column:
         )
 
     closed = F.regexp_replace(path, r"(/\.\.?)$", "$1/")
-    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
+    resolved = F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
+    return F.when(path.contains("/.") | (path == ""), resolved).otherwise(path)
