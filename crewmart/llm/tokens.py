@@ -1,6 +1,8 @@
 """Token ids for many texts, with each distinct word encoded only once."""
 
 import json
+import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,10 @@ from crewmart.llm.arrays import binary_array, offsets_of, text_bytes
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITESPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_WORDS_PER_CALL = 512
+# A text is cut at a gap that a lead follows, and between a letter and a mark.
+_GAP, _LEAD, _LETTER, _MARK = 1, 2, 4, 8
+
+_WORDS_PER_CALL = 2048
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -21,14 +26,15 @@ class CachingEncoder:
     """Gives exactly the ids of a ``tokenizers`` tokenizer, without added special tokens.
 
     A byte-level tokenizer always starts a new token at a space or line break that is followed by
-    something else, so a text can be cut there and its words looked up. The ids of the first
-    ``cached_words`` distinct words are remembered. Tokenizers of other kinds get whole texts.
+    something else, and at punctuation after a letter. So a text can be cut there and its words
+    looked up. The ids of the first ``cached_words`` distinct words are remembered. Tokenizers of
+    other kinds get whole texts.
     """
 
     def __init__(self, definition: str, cached_words: int = 500_000):
         self._definition = definition
-        self._word_leads = _word_leads(json.loads(definition))
-        self._limit = cached_words if self._word_leads.any() else 0
+        self._kinds = _byte_kinds(json.loads(definition))
+        self._limit = cached_words if any(self._kinds) else 0
         self._tokenizer: Tokenizer | None = None
         self._token_bytes = np.zeros(0, np.int64)
         self._words = pa.array([], pa.large_binary())
@@ -44,7 +50,7 @@ class CachingEncoder:
         numbered = pc.dictionary_encode(pa.concat_arrays([self._words, binary_array(data, cuts)]))
         words = numbered.dictionary
         new_ids = [
-            self._encode_words(words[at : at + _WORDS_PER_CALL].to_pylist())
+            self._encode_words(words[at : at + _WORDS_PER_CALL])
             for at in range(known, len(words), _WORDS_PER_CALL)
         ]
         ids = pa.concat_arrays([self._ids, *new_ids])
@@ -55,6 +61,8 @@ class CachingEncoder:
         return by_word.values.to_numpy(), id_offsets.astype(np.int64)
 
     def _load(self) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -65,36 +73,42 @@ class CachingEncoder:
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        gaps = gaps[self._word_leads[data[gaps + 1]]]
+        kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
         cut = np.zeros(len(data) + 1, bool)
-        cut[text_offsets] = cut[gaps] = True
+        cut[:-2] = (kinds[:-1] & _GAP > 0) & (kinds[1:] & _LEAD > 0)
+        # What follows the last byte of a text belongs to the next one.
+        cut[text_offsets - 1] = False
         # A space belongs to the word after it, but a line break stands alone.
-        cut[gaps[data[gaps] == ord("\n")] + 1] = True
+        cut[1:-1] |= cut[:-2] & (data[:-1] == ord("\n"))
+        cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _MARK > 0)
+        cut[text_offsets] = True
         return np.flatnonzero(cut)
 
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode the words that begin at a cut as one text, which is faster, and the rest alone."""
-        words = [word.decode(errors="replace").encode() for word in words]
-        leads = self._word_leads.tolist()
-        joins = np.array([len(word) > 1 and word[:1] == b" " and leads[word[1]] for word in words])
-        together, alone = ([words[at] for at in np.flatnonzero(kind)] for kind in (joins, ~joins))
-
-        ids = np.array(self._encode_text(b"".join(together)), np.uint32)
-        word_offsets = offsets_of(np.fromiter(map(len, together), np.int64))
+        try:
+            words = words.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            words = pa.array([word.decode(errors="replace") for word in words.to_pylist()])
+        data, offsets = text_bytes(words)
+        second_bytes = data.take(offsets[:-1] + 1, mode="clip")
+        has_lead = np.frombuffer(self._kinds, np.uint8)[second_bytes] & _LEAD > 0
+        joins = (data[offsets[:-1]] == ord(" ")) & (np.diff(offsets) > 1) & has_lead
+
+        joined, word_offsets = text_bytes(words.filter(joins))
+        texts = [joined.tobytes().decode(), *words.filter(~joins).to_pylist()]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array(encodings[0].ids, np.uint32)
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
         by_kind = [
             pa.ListArray.from_arrays(id_offsets, ids),
-            pa.array(list(map(self._encode_text, alone)), _ID_LISTS),
+            pa.array([alone.ids for alone in encodings[1:]], _ID_LISTS),
         ]
         return pa.concat_arrays(by_kind).take(np.argsort(np.argsort(~joins, kind="stable")))
 
-    def _encode_text(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-
 
-def _word_leads(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut at a space or line break before it."""
+def _byte_kinds(definition: dict) -> bytes:
+    """The kinds of each byte. No byte has any if the tokenizer's texts must not be cut."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens") or []
     splits_at_spaces = (
@@ -104,9 +118,17 @@ def _word_leads(definition: dict) -> np.ndarray:
         and not definition.get("normalizer")
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and all(token["content"].split() == [token["content"]] for token in added)
     )
-    leads = np.full(256, splits_at_spaces)
-    leads[[*_WHITESPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return leads
+    if not splits_at_spaces:
+        return bytes(256)
+    # No cut may fall inside an added token, or in the white space before it.
+    contents = [token["content"].encode() for token in added]
+    members = {
+        _GAP: set(b" \n"),
+        _LEAD: set(range(256)) - {*_WHITESPACE_LEADS, *(content[0] for content in contents)},
+        _LETTER: set(string.ascii_letters.encode()),
+        _MARK: set(string.punctuation.encode()).difference(*contents),
+    }
+    return bytes(sum(kind for kind in members if code in members[kind]) for code in range(256))

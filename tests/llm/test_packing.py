@@ -4,7 +4,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -26,6 +26,7 @@ def encoders(request, tokenizer_file):
 
 
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@example(["ends with a gap\n\n", "next"])
 def test_cached_ids_equal_those_of_the_tokenizer(encoders, texts):
     caching, plain = encoders
     ids, offsets = caching.encode(pa.array(texts, pa.string()))
