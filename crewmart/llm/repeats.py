@@ -27,12 +27,14 @@ from crewmart.llm.frames import (
     document_key,
     recurring,
     settle,
+    settle_outcome,
     struct_array,
     text_function,
     use_small_batches,
 )
 from crewmart.llm.recompression import window_anchors, window_names
 from crewmart.llm.words import CUT_FIELDS, WHITESPACE, Words, unpack_spans, word_rule
+from crewmart.storage.scratch import scratch_path
 
 _WORDS = word_rule(WHITESPACE, lower_case=False)
 
@@ -61,17 +63,20 @@ def remove_repeats(
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    use_small_batches(documents.sparkSession)
+    spark = documents.sparkSession
+    use_small_batches(spark)
     key = document_key(id_column, text_column)
     texts = documents.select(*key, F.col(text_column).alias("text"))
 
-    covered = F.struct("start", (F.col("end") + window_words - 1).alias("end"))
-    windows = _repeated_windows(texts, window_words)
-    spans = settle(windows.groupBy(*KEY).agg(F.collect_set(covered).alias("spans")), "spans")
+    def spans_by_document() -> DataFrame:
+        covered = F.struct("start", (F.col("end") + window_words - 1).alias("end"))
+        windows = _repeated_windows(texts, window_words)
+        return windows.groupBy(*KEY).agg(F.collect_set(covered).alias("spans"))
 
     def cut_spans(batch: pa.Array, found: pa.ListArray) -> pa.Array:
         return struct_array(Words.split(batch, _WORDS).cut(*unpack_spans(found)))
 
+    spans = settle_outcome(spark, spans_by_document, scratch_path(spark, "spans"))
     cut = text_function(cut_spans, f"struct<{CUT_FIELDS}>")
     return (
         documents.drop(output)
