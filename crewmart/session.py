@@ -16,6 +16,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A cycle has a few hundred small stages. Keep their compiled code for the next one.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # No session adds classes of its own, so compiling need not ask for them over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A pointer says when a folder is complete, so no marker file is needed.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -72,7 +72,9 @@ def load_files(
 
     concerned = [loaded[table] for table in (UNPACKED_DOCUMENTS, RAW[EMPLOYEE]) if table in loaded]
     if concerned:
-        attach_documents(update, union_all(rows.select("employee_id") for rows in concerned))
+        ids = union_all(rows.select("employee_id") for rows in concerned)
+        # After a first load every document is new, and there is nothing to narrow down.
+        attach_documents(update, None if history is None else ids)
     added = {entity: loaded[table] for entity, table in RAW.items() if table in loaded}
     if added:
         deltas = {
