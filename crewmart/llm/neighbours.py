@@ -12,7 +12,7 @@ Each query visits its nearest lists first, and takes the distance found there to
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewmart.llm.arrays import ranges, runs
-from crewmart.llm.frames import settle, share, shuffle_partitions, use_small_batches
+from crewmart.llm.frames import arrow_schema, settle, share, shuffle_partitions, use_small_batches
 
 MAX_LISTS = 4096
 
@@ -29,8 +29,8 @@ _ROWS_AT_ONCE = 256
 _PAIRS_AT_ONCE = 8192
 _KMEANS_STEPS = 8
 
-# The search visits the nearest list, then the lists up to this rank, then all others it probes.
-_SECOND_WAVE = 16
+# One in this many of a query's lists is scanned first, to get a bound for all the others.
+_FIRST_WAVE_RATIO = 16
 
 # Squared distances in single precision are off by less than this.
 _ROUNDING = 1e-4
@@ -196,16 +196,21 @@ def search(
     queries = settle(fitting.groupBy("id").agg(F.max("vector").alias("vector")), "queries")
     probes = probes or probes_for_recall(index, queries, k)
 
-    found = queries.sparkSession.createDataFrame([], f"{_MATCH}, rank int").limit(0)
-    for wave in pairwise([0, 1, _SECOND_WAVE, MAX_LISTS]):
-        kth = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
-        bounded = queries.join(kth, "id", "left").select(
-            "id", "vector", F.coalesce(2 - 2 * F.col("score"), F.lit(math.inf)).alias("bound")
-        )
-        visits = bounded.withColumn("lists", _probed_lists(index, probes, k, wave))
-        matches = _scan_lists(index, settle(visits, "visits"), k, significance)
-        found = settle(_ranked(matches.unionByName(found.drop("rank")), k), "found")
-    return found.select("query_id", "rank", "vec_id", "score")
+    queries = settle(queries.withColumn("lists", _probed_lists(index, probes, k)), "probes")
+    first_wave = math.ceil(probes / _FIRST_WAVE_RATIO)
+
+    unbounded = {"lists": F.slice("lists", 1, first_wave), "bound": F.lit(math.inf)}
+    near = _scan_lists(index, queries.withColumns(unbounded), k, significance)
+    near = settle(_ranked(near, k), "near")
+
+    kth = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
+    bounded = {
+        "lists": F.slice("lists", first_wave + 1, MAX_LISTS),
+        "bound": F.coalesce(2 - 2 * F.col("score"), F.lit(math.inf)),
+    }
+    queries = settle(queries.join(kth, "id", "left").withColumns(bounded), "bounds")
+    far = _scan_lists(index, queries, k, significance)
+    return _ranked(far.union(near.drop("rank")), k).select("query_id", "rank", "vec_id", "score")
 
 
 def adaptive_scan(
@@ -288,8 +293,8 @@ def _every_block(list_sizes: np.ndarray, block_rows: int) -> Column:
     return F.explode(F.sequence(F.lit(0), _block_count(list_sizes, block_rows) - 1))
 
 
-def _probed_lists(index: VectorIndex, probes: int, k: int, wave: tuple[int, int]) -> Column:
-    """The lists that ``vector`` probes, among those whose rank by nearness lies in ``wave``."""
+def _probed_lists(index: VectorIndex, probes: int, k: int) -> Column:
+    """The lists that ``vector`` probes, nearest first."""
     quantiser, sizes, dimensions = share(index.quantiser), index.list_sizes, index.dimensions
 
     @F.arrow_udf("array<int>")
@@ -298,46 +303,41 @@ def _probed_lists(index: VectorIndex, probes: int, k: int, wave: tuple[int, int]
         for part in _in_parts(_matrix(column, dimensions), _ROWS_AT_ONCE):
             for lists in quantiser.value.lists_by_nearness(part):
                 enough = max(probes, np.searchsorted(np.cumsum(sizes[lists]), k + 1) + 1)
-                chosen.append(lists[:enough][slice(*wave)].astype(np.int32))
+                chosen.append(lists[:enough].astype(np.int32))
         return pa.array(chosen, pa.list_(pa.int32()))
 
     return probed_lists("vector")
 
 
 def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, significance: float) -> DataFrame:
-    """Bring each block of a list together with each block of the queries that visit it."""
+    """Bring each block of a list together with each party of the queries that visit the list."""
     visits = queries.select("id", "vector", "bound", F.explode("lists").alias("list"))
     visitors = _list_sizes(visits, len(index.list_sizes))
-    parties = (
-        visits.groupBy("list", _block_number(visitors, index.block_rows).alias("party"))
-        .agg(F.collect_list(F.struct("id", "vector", "bound")).alias("queries"))
-        .withColumn("block", _every_block(index.list_sizes, index.block_rows))
-    )
+    visits = visits.withColumn("party", _block_number(visitors, index.block_rows))
+    visits = visits.withColumn("block", _every_block(index.list_sizes, index.block_rows))
     blocks = index.blocks.withColumn("party", _every_block(visitors, index.block_rows))
-    quantiser = share(index.quantiser)
+    quantiser, schema = share(index.quantiser), arrow_schema(_MATCH)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            meetings = batch.to_struct_array()
-            found = (_scan_block(row, quantiser.value, k, significance) for row in meetings)
-            yield pa.concat_batches([part for parts in found for part in parts])
+    def scan(block: pa.Table, party: pa.Table) -> pa.Table:
+        rows = block.to_struct_array() if len(block) else []
+        found = (_scan_block(row, party, quantiser.value, k, significance) for row in rows)
+        return pa.Table.from_batches(chain(*found), schema)
 
     keys, tasks = ["list", "block", "party"], shuffle_partitions(queries.sparkSession)
-    meetings = blocks.repartition(tasks, *keys).join(parties.repartition(tasks, *keys), keys)
-    return meetings.mapInArrow(scan, _MATCH)
+    blocks, visits = (side.repartition(tasks, *keys).groupBy(*keys) for side in (blocks, visits))
+    return blocks.cogroup(visits).applyInArrow(scan, _MATCH)
 
 
 def _scan_block(
-    meeting: pa.StructScalar, quantiser: Quantiser, k: int, significance: float
+    block: pa.StructScalar, party: pa.Table, quantiser: Quantiser, k: int, significance: float
 ) -> Iterator[pa.RecordBatch]:
     """For each query, the ``k`` nearest rows of one block that lie within its bound."""
     dimensions = len(quantiser.rotation)
-    ids = meeting["ids"].values.to_numpy()
-    vectors = _unit(_matrix(meeting["vectors"].values, dimensions))
-    columns = [np.frombuffer(raw, "f4").reshape(len(ids), -1) for raw in meeting["columns"].as_py()]
-    party = meeting["queries"].values
-    for start in range(0, len(party), _ROWS_AT_ONCE):
-        query_ids, wanted, bounds = party.slice(start, _ROWS_AT_ONCE).flatten()
+    ids = block["ids"].values.to_numpy()
+    vectors = _unit(_matrix(block["vectors"].values, dimensions))
+    columns = [np.frombuffer(raw, "f4").reshape(len(ids), -1) for raw in block["columns"].as_py()]
+    for queries in party.select(["id", "vector", "bound"]).to_batches(_ROWS_AT_ONCE):
+        query_ids, wanted, bounds = queries.columns
         query_ids, wanted = query_ids.to_numpy(), _matrix(wanted, dimensions)
         rotated, wanted = quantiser.rotate(wanted), _unit(wanted)
         query, row, distance = adaptive_scan(rotated, bounds.to_numpy(), columns, significance)
