@@ -85,19 +85,11 @@ _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 
 def canonical_lines(text: Column | str) -> Column:
     """The letters and digits of each line in lower case, without copyright lines and markers."""
-    lowered = F.replace(F.lower(F.concat(F.lit("\n"), text)), F.lit("\r"), F.lit("\n"))
+    lowered = F.replace(F.lower(F.concat_ws("", F.lit("\n"), text)), F.lit("\r"), F.lit("\n"))
     wording = F.regexp_replace(lowered, f"{_MARGIN}(?:{_COPYRIGHT}|{_LIST_MARKER})", "\n")
     return F.regexp_replace(F.replace(wording, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]++", "")
 
 
-def text_digest(lines: Column | str) -> Column:
-    """The digest of an entire text, given its ``canonical_lines``; null if no wording is left.
-
-    A line that only reserves all rights counts as part of the copyright lines.
-    """
-    return _digest(F.regexp_replace(lines, r"\n(?:allrightsreserved(?![^\n]))?", ""))
-
-
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: short licences and standard headers in full, and one-line notices.
 
@@ -138,18 +130,16 @@ def scan_licenses(
     reported once. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    texts = with_columns_once(texts, {"lines": canonical_lines("text")}).drop("text")
-    texts = with_columns_once(texts, {"digest": text_digest("lines")})
-
-    digests, longest_notice = _known_digests(catalogue)
-    # The first line is always empty, and stands for the entire text. Spellings never halve a
-    # line, so one of more than twice the length of the longest notice cannot be a notice.
-    lines = F.split(F.coalesce("lines", F.lit("")), "\n")
-    units = texts.select("doc_id", "digest", F.posexplode(lines).alias("number", "line"))
+    digests, longest_entry = _known_digests(catalogue)
+    # The first line is always empty, and stands for the entire text.
+    lines = F.posexplode(F.split("lines", "\n")).alias("number", "line")
+    units = _with_digests(texts).select("doc_id", "digest", "variants", lines)
     entire = F.col("number") == 0
+    # Another spelling never halves a line, so one of twice the longest entry cannot match.
+    may_match = F.octet_length("line").between(1, 2 * longest_entry)
     return (
-        units.where(entire | F.length("line").between(1, 2 * longest_notice))
-        .withColumn("key", F.when(entire, F.col("digest")).otherwise(_digest(F.col("line"))))
+        units.where(entire | may_match)
+        .withColumn("key", F.when(entire, F.col("digest")).otherwise(_digest("line")))
         .join(digests, "key", "left")
         .where(entire | F.col("license_id").isNotNull())
         .groupBy("doc_id", "digest")
@@ -160,21 +150,34 @@ def scan_licenses(
     )
 
 
-def _digest(letters: Column) -> Column:
-    for variant, usual in EQUIVALENT_SPELLINGS.items():
-        letters = F.replace(letters, F.lit(variant), F.lit(usual))
-    return F.get(F.array_remove(F.array(F.sha2(letters, 256)), F.sha2(F.lit(""), 256)), 0)
+def _with_digests(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its canonical ``lines``, the spelling ``variants`` in it and its digest.
+
+    In an entire text, a line that only reserves all rights counts as a copyright line.
+    """
+    texts = with_columns_once(texts, {"lines": canonical_lines("text")}).drop("text")
+    letters = F.regexp_replace("lines", r"\n(?:allrightsreserved(?![^\n]))?", "")
+    texts = with_columns_once(texts, {"letters": letters})
+    # Looking for a variant is several times cheaper than replacing it.
+    spellings = F.array(*(F.lit(list(pair)) for pair in EQUIVALENT_SPELLINGS.items()))
+    variants = F.filter(spellings, lambda pair: F.col("letters").contains(pair[0]))
+    texts = with_columns_once(texts, {"variants": variants})
+    return with_columns_once(texts, {"digest": _digest("letters")}).drop("letters")
+
+
+def _digest(letters: str) -> Column:
+    """The digest of a column's ``letters`` in their usual spelling; null if there are none."""
+    usual = F.aggregate("variants", letters, lambda text, pair: F.replace(text, pair[0], pair[1]))
+    return F.when(F.col(letters) != "", F.sha2(usual, 256))
 
 
 def _known_digests(catalogue: DataFrame) -> tuple[DataFrame, int]:
-    """One ``license_id`` for each ``key``, and the canonical length of the longest entry."""
-    entries = catalogue.select("license_id", "text")
-    entries = with_columns_once(entries, {"lines": canonical_lines("text")})
-    letters = F.replace("lines", F.lit("\n"), F.lit(""))
-    keyed = entries.select(
+    """One ``license_id`` for each ``key``, and the canonical bytes of the longest entry."""
+    entries = _with_digests(catalogue.select("license_id", "text"))
+    keyed = entries.withColumn("line", F.replace("lines", F.lit("\n"), F.lit(""))).select(
         "license_id",
-        F.coalesce(text_digest("lines"), _digest(letters)).alias("key"),
-        F.length(letters).alias("length"),
+        F.coalesce("digest", _digest("line")).alias("key"),
+        F.octet_length("line").alias("length"),
     )
     best = [F.min("license_id").alias("license_id"), F.max("length").alias("length")]
     stored = settle(keyed.groupBy("key").agg(*best), "licenses")
