@@ -5,14 +5,17 @@ symbols. A new symbol is named by a hash of its parts, and its side is a bit of
 therefore agree on names and sides without exchanging a dictionary.
 
 Near its ends, the parse of a passage depends on what stands beside it. The rest, its interior, is
-parsed alike wherever the passage occurs.
+parsed alike wherever the passage occurs. Each level takes the doubtful symbols off the two ends of
+the interior until nothing is left. These few symbols spell the passage and depend on it alone, so
+two passages are equal exactly if they give up the same symbols at the same levels.
 """
 
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-from crewmart.llm.arrays import run_heads
+from crewmart.llm.arrays import ranges, run_heads
 from crewmart.llm.hashing import hash_pairs
 
 # A run level costs an interior a symbol at each end. With several pair levels between two run
@@ -22,72 +25,92 @@ _PAIR_LEVELS_PER_RUN_LEVEL = 7
 _WINDOWS_AT_ONCE = 1 << 16
 
 
-def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
-    """For each ``width`` consecutive word names, the longest symbol of their interior.
+class Windows(NamedTuple):
+    """What the recompression says of each window. Both values depend on its words alone.
 
-    This anchor depends on the words of the window alone, so equal windows have equal anchors.
-    Neighbouring windows mostly share theirs.
+    The anchor is the longest symbol of its interior, and neighbouring windows mostly share theirs.
+    The name is a hash of all the symbols that spell the window.
     """
+
+    anchors: np.ndarray
+    names: np.ndarray
+
+
+class _Level(NamedTuple):
+    """Which symbols begin a new one, and the new symbols.
+
+    An interior whose first symbol is the ``i``-th loses up to ``lost_first[i]`` copies of that
+    symbol, and likewise for its last.
+    """
+
+    heads: np.ndarray
+    merged: np.ndarray
+    lost_first: np.ndarray
+    lost_last: np.ndarray
+
+
+def parse_windows(words: np.ndarray, width: int) -> Windows:
+    """The anchor and the name of each ``width`` consecutive word names."""
     blocks = [
-        _anchors(words[start : start + _WINDOWS_AT_ONCE + width - 1], width)
+        _parse(words[start : start + _WINDOWS_AT_ONCE + width - 1], width)
         for start in range(0, len(words) - width + 1, _WINDOWS_AT_ONCE)
     ]
-    return np.concatenate([words[:0], *blocks])
-
+    return Windows(*np.hstack([np.empty((2, 0), np.uint64), *blocks]))
 
-def window_names(words: np.ndarray, width: int) -> np.ndarray:
-    """A name for each ``width`` consecutive word names, from pairs of ever longer halves."""
-    names, covered = words, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        names, covered = hash_pairs(names[:-step], names[step:]), covered + step
-    return names
 
-
-def _anchors(symbols: np.ndarray, width: int) -> np.ndarray:
+def _parse(symbols: np.ndarray, width: int) -> Windows:
     """Follow each window's interior, the symbols ``low`` to ``high``, up until it is empty.
 
     A symbol of the interior either becomes part of a longer one or leaves at one of the ends, so
-    it is enough to look for the longest there.
+    it is enough to look there.
     """
     windows = np.arange(len(symbols) - width + 1)
     low, high = windows, windows + width - 1
     word_offsets = np.arange(len(symbols) + 1, dtype=np.uint64)
-    anchors = np.empty(len(windows), np.uint64)
-    longest = np.zeros(len(windows), np.uint64)
+    parsed = Windows(*np.empty((2, len(windows)), np.uint64))
+    longest, spelling = np.zeros((2, len(windows)), np.uint64)
     length_bits = width.bit_length()
     for level in count():
         by_length = (np.diff(word_offsets) << (64 - length_bits)) | (symbols >> length_bits)
-        longest = np.maximum(longest, np.maximum(by_length[low], by_length[high]))
+        first, last = by_length[low], by_length[high]
+        longest = np.maximum(longest, np.maximum(first, last))
 
         if level % (_PAIR_LEVELS_PER_RUN_LEVEL + 1):
-            heads, symbols, joins_back, joins_on = _merge_pairs(symbols, level)
+            heads, symbols, lost_first, lost_last = _merge_pairs(symbols, level)
         else:
-            heads, symbols, joins_back, joins_on = _merge_runs(symbols)
+            heads, symbols, lost_first, lost_last = _merge_runs(symbols)
+        size = (high - low + 1).view(np.uint64)
+        as_first, as_last = hash_pairs(np.uint64([1, 2]), np.uint64([level])) | 1
+        spelling += first * as_first * np.minimum(lost_first[low], size)
+        spelling += last * as_last * np.minimum(lost_last[high], size)
+
         word_offsets = word_offsets[np.append(np.flatnonzero(heads), len(heads))]
         parent = np.cumsum(heads) - 1
-        low, high = (parent + joins_back)[low], (parent - joins_on)[high]
+        low, high = (parent + (lost_first > 0))[low], (parent - (lost_last > 0))[high]
 
         empty = low > high
         if empty.any():
-            anchors[windows] = longest
-            going = np.flatnonzero(~empty)
+            done, going = np.flatnonzero(empty), np.flatnonzero(~empty)
+            parsed.anchors[windows[done]] = longest[done]
+            parsed.names[windows[done]] = hash_pairs(longest[done], spelling[done])
             if not len(going):
-                return anchors
-            windows, low, high, longest = windows[going], low[going], high[going], longest[going]
+                return parsed
+            windows, low, high = windows[going], low[going], high[going]
+            longest, spelling = longest[going], spelling[going]
 
 
-def _merge_runs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool, bool]:
-    """Replace each run. Any symbol may belong to a run that goes on before or after it."""
+def _merge_runs(symbols: np.ndarray) -> _Level:
+    """Replace each run. The run at either end of an interior may go on outside, and is lost."""
     heads = run_heads(symbols)
     starts = np.flatnonzero(heads)
     sizes = np.diff(starts, append=len(symbols))
     merged, long = symbols[starts], np.flatnonzero(sizes > 1)
     merged[long] = hash_pairs(merged[long], sizes[long].astype(np.uint64))
-    return heads, merged, True, True
+    to_run_end, from_run_start = -ranges(-sizes, sizes), ranges(np.ones_like(sizes), sizes)
+    return _Level(heads, merged, to_run_end.view(np.uint64), from_run_start.view(np.uint64))
 
 
-def _merge_pairs(symbols: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+def _merge_pairs(symbols: np.ndarray, level: int) -> _Level:
     """Replace each left-right pair. A right symbol may join the one before, a left one the next."""
     left = symbols & np.uint64(1 << level % 64) > 0
     pairs = np.flatnonzero(left[:-1] & ~left[1:])
@@ -95,4 +118,4 @@ def _merge_pairs(symbols: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
     heads[pairs + 1] = False
     merged = symbols.copy()
     merged[pairs] = hash_pairs(symbols[pairs], symbols[pairs + 1])
-    return heads, merged[np.flatnonzero(heads)], ~left, left
+    return _Level(heads, merged[np.flatnonzero(heads)], ~left, left)

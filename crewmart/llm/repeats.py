@@ -9,7 +9,8 @@ windows with one anchor travels as a single row. Spark then narrows the search i
 3. Only where different stretches share an anchor, as at the ends of a shared passage, are single
    windows compared, and only for one stretch of each kind.
 
-Passages count as equal if both their anchors and their 64-bit names agree.
+Anchors reveal a repeat, and the other symbols of the recompression verify it: windows count as
+equal if they share their anchor and the 64-bit hash of all the symbols that spell them.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmart.llm.arrays import owners, ranges, runs, slices_by_size
+from crewmart.llm.arrays import offsets_of, owners, ranges, runs, slices_by_size
 from crewmart.llm.frames import (
     KEY,
     SLICE_BYTES,
@@ -32,7 +33,7 @@ from crewmart.llm.frames import (
     text_function,
     use_small_batches,
 )
-from crewmart.llm.recompression import window_anchors, window_names
+from crewmart.llm.recompression import Windows, parse_windows
 from crewmart.llm.words import CUT_FIELDS, WHITESPACE, Words, unpack_spans, word_rule
 from crewmart.storage.scratch import scratch_path
 
@@ -108,9 +109,7 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
         for batch, words in _with_words(batches):
             per_text = np.maximum(words.counts - width + 1, 0)
             rows, places = owners(per_text), ranges(words.first[:-1], per_text)
-            word_names = words.hashes()
-            anchors = window_anchors(word_names, width)[places]
-            names = window_names(word_names, width)[places]
+            anchors, names = (values[places] for values in parse_windows(words.hashes(), width))
 
             heads, sizes = runs(rows, anchors)
             starts = places[heads] - words.first[rows[heads]]
@@ -126,19 +125,28 @@ def _single_windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataF
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _with_words(batches):
             rows, starts, ends = unpack_spans(batch["wanted"])
-            anchors = batch["wanted"].flatten().field("anchor").to_numpy()
+            places = words.first[rows] + starts
+            anchors, names = _parse_stretches(words, places, ends - starts, width)
             stretch, starts = owners(ends - starts), ranges(starts, ends - starts)
-            names = window_names(words.hashes(), width)[words.first[rows][stretch] + starts]
 
             heads, sizes = runs(stretch, names)
-            rows, anchors = rows[stretch[heads]], anchors[stretch[heads]]
+            rows, anchors = rows[stretch[heads]], anchors[heads]
             yield _stretch_rows(batch, rows, anchors, names[heads], starts[heads], sizes, sizes > 1)
 
-    wanted = F.collect_list(F.struct("anchor", "start", "end")).alias("wanted")
+    wanted = F.collect_list(F.struct("start", "end")).alias("wanted")
     by_document = settle(stretches.groupBy(*KEY).agg(wanted), "wanted")
     return texts.join(by_document, KEY).mapInArrow(find, _STRETCH)
 
 
+def _parse_stretches(words: Words, places: np.ndarray, sizes: np.ndarray, width: int) -> Windows:
+    """Parse ``sizes`` windows from each of ``places`` on, and only the words that they cover."""
+    edges = places, places + sizes + width - 1
+    opened, closed = (np.bincount(edge, minlength=len(words.starts) + 1) for edge in edges)
+    covered = np.cumsum(opened - closed)[:-1] > 0
+    wanted = ranges(offsets_of(covered)[places], sizes)
+    return Windows(*(values[wanted] for values in parse_windows(words.hashes()[covered], width)))
+
+
 def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         for part in slices_by_size(batch["text"], SLICE_BYTES, SLICE_ROWS):

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from crewmart.llm.recompression import window_anchors
+from crewmart.llm.recompression import parse_windows
 from crewmart.llm.repeats import remove_repeats
 from tests.llm.brute_force import unrepeated_words, words_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -25,13 +25,23 @@ def assert_equals_brute_force(spark, texts, width):
 
 
 @given(SEQUENCES.filter(len), SEQUENCES, SEQUENCES)
-def test_an_anchor_does_not_depend_on_what_surrounds_its_window(window, before, after):
-    (alone,) = window_anchors(NAMES[window], len(window))
-    assert window_anchors(NAMES[before + window + after], len(window))[len(before)] == alone
+def test_anchor_and_name_do_not_depend_on_what_surrounds_a_window(window, before, after):
+    (alone,) = zip(*parse_windows(NAMES[window], len(window)))
+    surrounded = list(zip(*parse_windows(NAMES[before + window + after], len(window))))
+    assert surrounded[len(before)] == alone
+
+
+@pytest.mark.parametrize("width", [1, 2, 7, 35])
+@pytest.mark.parametrize("weights", [(1, 1), (20, 1), (5, 5, 1)])
+def test_names_agree_exactly_where_the_words_do(width, weights):
+    words = random.Random(width).choices(range(len(weights)), weights, k=70_000)
+    windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+    names = parse_windows(NAMES[words], width).names.tolist()
+    assert len(set(zip(windows, names, strict=True))) == len(set(windows)) == len(set(names))
 
 
 def test_anchors_are_long_and_far_fewer_than_windows():
-    anchors = window_anchors(NAMES, 35)
+    anchors = parse_windows(NAMES, 35).anchors
     assert len(anchors) == len(NAMES) - 34
     assert len(set(anchors)) < len(anchors) / 7
     assert np.median(anchors >> 58) >= 8
