@@ -2,7 +2,8 @@
 
 Documents are dealt at random into groups of a few megabytes, and each group is tokenised and
 packed by itself. That takes one shuffle, of the text, which is smaller than its token ids. The
-random groups also mix the sources and spread copies of a text over all tasks.
+random groups also mix the sources and spread copies of a text over all tasks, even copies that
+share their id.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.llm.arrays import binary_array, offsets_of, owners, ranges, runs, slices_by_size
-from crewmart.llm.frames import share, shuffle_partitions, use_small_batches
+from crewmart.llm.frames import settle, share, shuffle_partitions, use_small_batches
 from crewmart.llm.tokens import CachingEncoder
 
 ID_BYTES = 4
@@ -88,8 +89,7 @@ def pack_documents(
     """
     if min(sequence_length, group_bytes) < 1:
         raise ValueError("sequence_length and group_bytes must be at least 1")
-    spark = documents.sparkSession
-    use_small_batches(spark)
+    use_small_batches(documents.sparkSession)
     encoder = share(CachingEncoder(Path(tokenizer_file).read_text("utf-8")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,16 +106,7 @@ def pack_documents(
         F.col(id_column).cast("long").alias("doc_id"),
         F.coalesce(text_column, F.lit("")).alias("text"),
     )
-    total = texts.agg(F.sum(F.octet_length("text").cast("long") + _DOCUMENT_BYTES)).first()[0]
-    groups = math.ceil((total or 1) / group_bytes)
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    return (
-        texts.withColumn("draw", draw)
-        .withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
-        .repartitionById(min(groups, shuffle_partitions(spark)), "group")
-        .sortWithinPartitions("group", "draw")
-        .mapInArrow(pack, _PIECE)
-    )
+    return _dealt(texts, group_bytes, seed).mapInArrow(pack, _PIECE)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -149,6 +140,43 @@ def assemble_sequences(
     )
 
 
+def _dealt(texts: DataFrame, group_bytes: int, seed: int) -> DataFrame:
+    """Give each row a random ``group`` by a hash of its content, and bring the groups together."""
+    texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    size = F.sum(F.octet_length("text").cast("long") + _DOCUMENT_BYTES).alias("bytes")
+    draws = texts.groupBy("draw").agg(F.count("*").alias("copies"), size)
+    is_crowded = (F.col("copies") > 1) & (F.col("bytes") > group_bytes)
+    total, any_crowded = draws.agg(F.sum("bytes"), F.bool_or(is_crowded)).first()
+    if any_crowded:
+        crowded = settle(draws.where(is_crowded).select("draw"), "crowded")
+        copies = _with_own_draws(texts.join(crowded, "draw", "left_semi"))
+        texts = texts.join(crowded, "draw", "left_anti").unionByName(copies)
+
+    groups = math.ceil((total or 1) / group_bytes)
+    return (
+        texts.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
+        .repartitionById(min(groups, shuffle_partitions(texts.sparkSession)), "group")
+        .sortWithinPartitions("group", "draw")
+    )
+
+
+def _with_own_draws(copies: DataFrame) -> DataFrame:
+    """Draw again for each of many equal rows, in a way that a rerun task repeats exactly.
+
+    The rows are counted and then made anew with a number each, in chunks for different tasks.
+    """
+    last, step = F.col("count") - 1, F.ceil(F.sqrt("count"))
+    numbers = F.sequence("chunk", F.least(F.col("chunk") + step - 1, last))
+    return (
+        copies.groupBy("draw", "doc_id", "text")
+        .count()
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), last, step)))
+        .repartition(shuffle_partitions(copies.sparkSession), "draw", "chunk")
+        .withColumn("number", F.explode(numbers))
+        .select("doc_id", "text", F.xxhash64("draw", "number").alias("draw"))
+    )
+
+
 def _groups(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup sorted batches by ``group``. A group far above the planned size comes in parts."""
 

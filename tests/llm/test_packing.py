@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -83,5 +83,20 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, tokenizer_file):
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces) == 200
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_a_row_that_repeats_very_often_is_spread_over_all_groups(spark, tokenizer_file, shared_id):
+    texts = [prose(number, 10) for number in range(2000)] + [prose("again", 10)] * 1001
+    ids = [*range(10, 2010), *[shared_id] * 1001]
+    given = documents(spark, texts, ids)
+    pieces = pack_documents(given, tokenizer_file, group_bytes=40_000).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(ids)
+
+    copies = Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id == shared_id)
+    assert copies.keys() == {piece.sequence_id >> 32 for piece in pieces}
+    assert len(copies) > 5 and max(copies.values()) < 2 * min(copies.values())
+    again = pack_documents(given.repartition(5), tokenizer_file, group_bytes=40_000).collect()
+    assert sorted(again, key=str) == sorted(pieces, key=str)
+
+
 def test_an_empty_table_gives_no_pieces(spark, tokenizer_file):
     assert pack_documents(documents(spark, []), tokenizer_file).collect() == []
