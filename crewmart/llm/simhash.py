@@ -3,9 +3,10 @@
 A fingerprint is cut into ``m`` segments on a ring. If two fingerprints differ in at most ``d``
 bits, there is a segment from which every chain of ``l`` consecutive segments differs in at most
 ``l * d / m`` bits (Qin and Xiao, "Pigeonring", 2018). With ``m = d + 1`` the first segment of the
-chain is equal, and the second differs in at most one bit, so one of its halves is equal too. Those
-one and a half segments are the bucket that Spark shuffles on. Inside a bucket, longer chains prune
-the candidates before all bits are compared.
+chain is equal, and each further one allows one more differing bit, which can spoil only one half of
+a segment. The halves that must be equal are the bucket that Spark shuffles on. A larger corpus
+takes its buckets from longer chains, so that they stay small. Inside a bucket, the budgets of all
+chains prune the candidates before all bits are compared.
 
 Equal fingerprints are merged first. A crowded bucket is cut into tiles that different tasks
 compare, and a task emits only a spanning forest of the links it finds, never all pairs.
@@ -13,6 +14,7 @@ compare, and a task emits only a spanning forest of the links it finds, never al
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +34,35 @@ _SHINGLE_SEED = 42
 _CELL = ["table", "bucket", "low_tile", "high_tile"]
 _LINKS_AT_ONCE = 1 << 18
 
+# Each further segment in a bucket's chain triples the shuffle, and pays above this bucket size.
+_BUCKET_ROWS = 1024
+_BUCKET_CHAINS = (2, 3, 4)
+
 
 @dataclass(frozen=True)
 class Ring:
-    """The segments of a fingerprint, for links of at most ``max_distance`` differing bits."""
+    """The segments of a fingerprint, for links of at most ``max_distance`` differing bits.
+
+    Buckets come from chains of ``bucket_chain`` segments. Every length finds the same links.
+    """
 
     max_distance: int
+    bucket_chain: int = 2
+
+    def __post_init__(self):
+        if not 0 <= self.max_distance < BITS // 2 or self.bucket_chain < 1:
+            raise ValueError("max_distance must lie between 0 and 31, and bucket_chain above 0")
+
+    @classmethod
+    def for_corpus(cls, max_distance: int, fingerprints: int) -> "Ring":
+        """The ring with the fewest buckets that are small for so many distinct fingerprints."""
+        *rings, finest = (cls(max_distance, length) for length in _BUCKET_CHAINS)
+        return next((ring for ring in rings if fingerprints <= ring.capacity), finest)
+
+    @property
+    def capacity(self) -> float:
+        """How many unrelated fingerprints fill the buckets to their planned size."""
+        return _BUCKET_ROWS * 2 ** np.bitwise_count(self.bucket_masks()).mean()
 
     @property
     def segments(self) -> int:
@@ -53,9 +78,19 @@ class Ring:
         return np.array([self._halves(*range(at, at + 2 * length)) for at in starts], np.uint64)
 
     def bucket_masks(self) -> np.ndarray:
-        """Two masks for each segment: its bits, and those of either half of the next segment."""
+        """For each segment in turn, the ways in which halves of its chain can be equal.
+
+        Within the budgets, the n-th differing bit lies no earlier than n segments after the first.
+        """
+        length = min(self.bucket_chain, self.segments)
+        halves = range(2 * length)
+        ways = [
+            set(halves) - set(spoilt)
+            for spoilt in combinations(halves, length - 1)
+            if all(half // 2 >= nth for nth, half in enumerate(spoilt, 1))
+        ]
         starts = range(0, 2 * self.segments, 2)
-        masks = [self._halves(at, at + 1, at + half) for at in starts for half in (2, 3)]
+        masks = [self._halves(*(at + half for half in equal)) for at in starts for equal in ways]
         return np.array(masks, np.uint64)
 
     def _halves(self, *numbers: int) -> int:
@@ -135,13 +170,10 @@ def drop_near_duplicates(
     )
 
 
-def fingerprint_links(
-    fingerprints: DataFrame, max_distance: int = 4, tile_rows: int = 8192
-) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, ring: Ring, tile_rows: int = 8192) -> DataFrame:
     """Pairs (``one``, ``other``) that connect distinct ``fingerprint`` values as links do."""
-    if not 0 <= max_distance < BITS // 2 or tile_rows < 1:
-        raise ValueError("max_distance must lie between 0 and 31, and tile_rows be at least 1")
-    ring = Ring(max_distance)
+    if tile_rows < 1:
+        raise ValueError("tile_rows must be at least 1")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_forest(cells, ring) for cells in _whole_cells(batches))
@@ -184,7 +216,7 @@ def _leaders(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     """Each distinct ``fingerprint``, its group's first document, and whether that is its own."""
     standing = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", *KEY)
     distinct = settle(prints.groupBy("fingerprint").agg(F.min(standing).alias("own")), "distinct")
-    links = fingerprint_links(distinct, max_distance, tile_rows)
+    links = fingerprint_links(distinct, Ring.for_corpus(max_distance, distinct.count()), tile_rows)
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = settle(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
@@ -245,7 +277,7 @@ def _close_pairs(cells: pa.RecordBatch, ring: Ring) -> Iterator[tuple[np.ndarray
     """The pairs of rows that link. In each step, every row meets its next partner."""
     column = {name: cells[name].to_numpy() for name in cells.schema.names}
     values = column["fingerprint"].view(np.uint64)
-    chain_start = column["table"] // 2
+    chain_start = column["table"] * ring.segments // len(ring.bucket_masks())
     chains = [(ring.chain_masks(size), ring.budget(size)) for size in range(2, ring.segments)]
 
     def run_ends(*names: str) -> np.ndarray:

@@ -15,25 +15,37 @@ from tests.llm.brute_force import components, simhash
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
-def test_every_difference_of_four_bits_has_a_bucket_with_viable_chains():
-    ring = Ring(4)
+@pytest.mark.parametrize(("bucket_chain", "per_segment"), [(1, 1), (2, 2), (3, 5), (4, 14)])
+def test_every_difference_of_four_bits_has_a_bucket_with_viable_chains(bucket_chain, per_segment):
+    ring = Ring(4, bucket_chain)
+    assert len(ring.bucket_masks()) == per_segment * ring.segments
     bits = np.array(list(combinations(range(64), 4)), np.uint64)
     differences = (np.uint64(1) << bits).sum(axis=1)
     found = np.zeros(len(differences), bool)
     for table, mask in enumerate(ring.bucket_masks()):
         viable = differences & mask == 0
         for length in range(1, ring.segments + 1):
-            in_chain = differences & ring.chain_masks(length)[table // 2]
+            in_chain = differences & ring.chain_masks(length)[table // per_segment]
             viable &= np.bitwise_count(in_chain) <= ring.budget(length)
         found |= viable
     assert found.all()
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "tile_rows"), [(0, 50), (1, 50), (4, 8192), (4, 20), (7, 50)]
+    ("fingerprints", "tables"), [(0, 10), (10**8, 10), (10**10, 25), (10**12, 70)]
 )
-def test_links_connect_what_brute_force_connects(spark, max_distance, tile_rows):
-    draw = random.Random(max_distance)
+def test_buckets_stay_small_as_the_corpus_grows(fingerprints, tables):
+    masks = Ring.for_corpus(4, fingerprints).bucket_masks()
+    assert len(masks) == tables
+    assert fingerprints >> int(np.bitwise_count(masks).min()) < 1000
+
+
+@pytest.mark.parametrize(
+    ("max_distance", "bucket_chain", "tile_rows"),
+    [(0, 2, 50), (1, 2, 50), (4, 2, 8192), (4, 2, 20), (7, 2, 50), (4, 3, 20), (2, 4, 50)],
+)
+def test_links_connect_what_brute_force_connects(spark, max_distance, bucket_chain, tile_rows):
+    draw, ring = random.Random(max_distance), Ring(max_distance, bucket_chain)
 
     def near(value: int, bits: int) -> int:
         return value ^ sum(1 << bit for bit in draw.sample(range(64), bits))
@@ -46,14 +58,14 @@ def test_links_connect_what_brute_force_connects(spark, max_distance, tile_rows)
 
     signed = np.array(values, np.uint64).view(np.int64)
     prints = spark.createDataFrame(pa.table({"fingerprint": signed}))
-    links = fingerprint_links(prints, max_distance, tile_rows).collect()
+    links = fingerprint_links(prints, ring, tile_rows).collect()
     place, first = dict(zip(signed.tolist(), range(len(values)))), np.arange(len(values))
     for link in links:
         low, high = sorted(first[place[end]] for end in link)
         first[first == high] = low
     assert first.tolist() == components(values, max_distance)
     if tile_rows > len(values):
-        assert len(links) < len(values) * len(Ring(max_distance).bucket_masks())
+        assert len(links) < len(values) * len(ring.bucket_masks())
 
 
 def test_groups_of_texts_equal_brute_force(spark):
