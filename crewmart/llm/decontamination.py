@@ -2,10 +2,12 @@
 
 Each task builds an FM-index over the words of one shard of documents at a time and searches it
 for every window of the benchmark. The documents are never shuffled. The benchmark is broadcast in
-blocks of bounded size, with one pass over the documents for each block.
+blocks of bounded size. One index serves several blocks in turn, and only a benchmark with more
+blocks than that needs further passes over the documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +52,17 @@ class _Windows:
         self.item_ids = pa.array([item.item_id for item in items], pa.string())
 
 
+class _Shard:
+    """The index of the numbered words of some documents, and where each document starts in it."""
+
+    def __init__(self, words: Words, sample_every: int):
+        numbered = words.to_arrow().dictionary_encode()
+        symbols = numbered.indices.to_numpy() + _FIRST_WORD
+        self.index = FMIndex(np.insert(symbols, words.first[1:], _END_OF_DOCUMENT), sample_every)
+        self.vocabulary = numbered.dictionary
+        self.document_starts = words.first + np.arange(len(words.first))
+
+
 def remove_benchmark_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -58,13 +71,15 @@ def remove_benchmark_passages(
     output: str = "leaks",
     sample_every: int = 8,
     block_chars: int = 4 << 20,
+    blocks_per_pass: int = 16,
 ) -> DataFrame:
     """Remove each word that lies in an occurrence of a benchmark window.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are separated by every ASCII character but
     letters and digits, and A-Z count as a-z. A window is ``window_words`` consecutive words of an
     item; an item of fewer, but not none, is one window. The index keeps every ``sample_every``-th
-    suffix position. A broadcast holds at most ``block_chars`` characters and one more item.
+    suffix position. A broadcast holds at most ``block_chars`` characters and one more item, and a
+    task holds at most ``blocks_per_pass`` of them, at about three bytes a character of prose.
 
     Every row is returned with one more column, ``output``, which replaces a column of that name.
     It holds the remaining ``text``, ``n_words``, ``n_removed``, the merged ``spans`` and the
@@ -75,15 +90,15 @@ def remove_benchmark_passages(
     often it occurs; the passages of an item without an id are removed but not listed. An empty
     benchmark removes nothing, and no documents give no rows.
     """
-    if min(window_words, sample_every) < 1:
-        raise ValueError("window_words and sample_every must be at least 1")
+    if min(window_words, sample_every, blocks_per_pass) < 1:
+        raise ValueError("window_words, sample_every and blocks_per_pass must be at least 1")
+    blocks = (share(_Windows(items, window_words)) for items in _blocks(benchmark, block_chars))
     marked = documents.drop(output).withColumn(output, F.lit(None).cast(_RESULT))
-    for number, items in enumerate(_blocks(benchmark, block_chars)):
+    for number, held in enumerate(iter(lambda: list(islice(blocks, blocks_per_pass)), [])):
         if number:
             so_far = F.col(output).withField("text", F.lit(""))
             marked = settle(marked.withColumn(output, so_far), "searched")
-        windows = share(_Windows(items, window_words))
-        found = _search(F.col(text_column), F.col(output), windows, sample_every)
+        found = _search(F.col(text_column), F.col(output), held, sample_every)
         marked = marked.withColumn(output, found)
     return marked
 
@@ -101,16 +116,19 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
     yield block
 
 
-def _search(text: Column, earlier: Column, block: Broadcast, sample_every: int) -> Column:
-    """Add the matches of one block to what ``earlier`` blocks have found."""
+def _search(
+    text: Column, earlier: Column, blocks: Sequence[Broadcast], sample_every: int
+) -> Column:
+    """Add the matches of ``blocks`` to what ``earlier`` passes have found."""
 
     def search_shard(texts: pa.Array, spans: pa.ListArray, item_ids: pa.ListArray) -> pa.Array:
         words = Words.split(texts, _WORDS)
-        new_spans, new_items = _occurrences(words, block.value, sample_every)
-        cut = words.cut(*map(np.concatenate, zip(new_spans, unpack_spans(spans))))
+        shard = _Shard(words, sample_every)
+        new_spans, new_items = zip(*(_occurrences(shard, block.value) for block in blocks))
+        cut = words.cut(*map(np.concatenate, zip(*new_spans, unpack_spans(spans))))
 
         rows = owners(item_ids.value_lengths().fill_null(0).to_numpy())
-        items = pa.concat_tables([new_items, pa.table({"row": rows, "id": item_ids.flatten()})])
+        items = pa.concat_tables([*new_items, pa.table({"row": rows, "id": item_ids.flatten()})])
         items = items.drop_null().group_by(["row", "id"], use_threads=False).aggregate([])
         items = items.sort_by([("row", "ascending"), ("id", "ascending")])
         listed = lists_by_row(items["row"].to_numpy(), items["id"].combine_chunks(), len(texts))
@@ -120,17 +138,11 @@ def _search(text: Column, earlier: Column, block: Broadcast, sample_every: int)
     return search(text, earlier["spans"], earlier["item_ids"])
 
 
-def _occurrences(
-    words: Words, windows: _Windows, sample_every: int
-) -> tuple[tuple[np.ndarray, ...], pa.Table]:
+def _occurrences(shard: _Shard, windows: _Windows) -> tuple[tuple[np.ndarray, ...], pa.Table]:
     """The row, start and end of every occurrence of a window, and the item ids of each row."""
-    numbered = words.to_arrow().dictionary_encode()
-    shard = np.insert(numbered.indices.to_numpy() + _FIRST_WORD, words.first[1:], _END_OF_DOCUMENT)
-    index = FMIndex(shard, sample_every)
-
-    in_shard = pc.add(pc.index_in(windows.vocabulary, numbered.dictionary), _FIRST_WORD)
+    in_shard = pc.add(pc.index_in(windows.vocabulary, shard.vocabulary), _FIRST_WORD)
     phrases = in_shard.fill_null(-1).to_numpy()[windows.words]
-    low, high = index.search(phrases, windows.starts, windows.sizes)
+    low, high = shard.index.search(phrases, windows.starts, windows.sizes)
 
     # A phrase that many items share is located once.
     hit = np.flatnonzero(low < high)
@@ -138,11 +150,10 @@ def _occurrences(
     distinct, phrase_of_window = np.unique(matches, axis=0, return_inverse=True)
     low, high, sizes = distinct.T
     phrase = owners(high - low)
-    positions = index.locate(ranges(low, high - low))
+    positions = shard.index.locate(ranges(low, high - low))
 
-    document_starts = words.first + np.arange(len(words.first))
-    rows = np.searchsorted(document_starts, positions, "right") - 1
-    starts = positions - document_starts[rows]
+    rows = np.searchsorted(shard.document_starts, positions, "right") - 1
+    starts = positions - shard.document_starts[rows]
 
     holders, items = _distinct_pairs(phrase_of_window.ravel(), windows.items[hit])
     per_phrase = np.bincount(holders, minlength=len(distinct))

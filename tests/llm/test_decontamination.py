@@ -34,8 +34,10 @@ def test_the_index_locates_exactly_the_occurrences_of_a_phrase(text, phrase, sam
     assert sorted(index.locate(np.arange(low, high))) == expected
 
 
-@pytest.mark.parametrize("block_chars", [1 << 20, 300])
-def test_hits_equal_brute_force_in_one_block_or_many(spark, block_chars):
+@pytest.mark.parametrize(
+    "options", [{}, {"block_chars": 60}, {"block_chars": 60, "blocks_per_pass": 3}], ids=str
+)
+def test_hits_equal_brute_force_in_one_block_or_many(spark, options):
     draw = random.Random(0)
     passage = prose(1, 12)
     items = [(number, " ".join(draw.choices("abc", k=draw.randint(3, 9)))) for number in range(20)]
@@ -45,9 +47,9 @@ def test_hits_equal_brute_force_in_one_block_or_many(spark, block_chars):
     texts += [f"{prose(2, 150_000)}, {passage.replace(' ', '_')}!", "has No Id.", "É ü", "é Ü"]
     texts += ["it ends", "begins it", " ".join(passage.split()[:4]), *ODD_TEXTS]
 
-    cut = remove_benchmark_passages(
-        documents(spark, texts), benchmark(spark, items), 5, block_chars=block_chars
-    )
+    cut = remove_benchmark_passages(documents(spark, texts), benchmark(spark, items), 5, **options)
+    # The documents are stored between passes, but not between the blocks of one pass.
+    assert bool(cut.inputFiles()) == ("blocks_per_pass" in options)
     rows = cut.orderBy("doc_id").collect()
     for row, (hit, item_ids) in zip(rows, leaks(texts, items, 5), strict=True):
         words = plain_words(row.text)
