@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.llm.frames import settle
+from crewmart.llm.license_digests import LONG_LICENSE_DIGESTS
 from crewmart.operators.frames import with_columns_once
 from crewmart.storage.files import escape_glob
 
@@ -91,7 +92,7 @@ def canonical_lines(text: Column | str) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: short licences and standard headers in full, and one-line notices.
+    """The built-in catalogue: short licences, headers and notices by text, long ones by digest.
 
     To recognise more, add the rows of ``read_catalogue``, for instance over the SPDX licence list.
     """
@@ -105,14 +106,18 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         )
         entries += [(license_id, " ".join(words)) for words in wordings]
         entries.append((license_id, f"SPDX-License-Identifier: {license_id}"))
-    return spark.createDataFrame(pa.table(list(map(list, zip(*entries))), ["license_id", "text"]))
+    rows = [(license_id, text, None) for license_id, text in entries]
+    rows += [(license_id, None, digest) for license_id, digest in LONG_LICENSE_DIGESTS]
+    columns = list(map(list, zip(*rows)))
+    return spark.createDataFrame(pa.table(columns, ["license_id", "text", "digest"]))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one text file per licence, named after its identifier."""
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
     files = spark.read.text(escape_glob(folder), wholetext=True)
-    return files.select(name.alias("license_id"), F.col("value").alias("text"))
+    no_digest = F.lit(None).cast("string").alias("digest")
+    return files.select(name.alias("license_id"), F.col("value").alias("text"), no_digest)
 
 
 def scan_licenses(
@@ -120,9 +125,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Look up each entire text, and each entire line of it, in ``catalogue``.
 
-    ``catalogue`` has ``license_id`` and ``text``. The result has ``doc_id``, the ``digest`` of the
-    canonical text, the ``license_id`` that the whole text is, if any, and the sorted ``notices``,
-    the licences that some line states.
+    The result has ``doc_id``, the ``digest`` of the canonical text, the ``license_id`` that the
+    whole text is, if any, and the sorted ``notices``, the licences that some line states.
+    ``catalogue`` has ``license_id`` and ``text``. An entry with a null text may give such a
+    ``digest`` instead, to be recognised as an entire text.
 
     A text without wording, such as a null or empty one, has a null digest and matches nothing;
     neither do such entries of the catalogue. If entries tie on a digest, the smallest id wins.
@@ -179,6 +185,10 @@ def _known_digests(catalogue: DataFrame) -> tuple[DataFrame, int]:
         F.coalesce("digest", _digest("line")).alias("key"),
         F.octet_length("line").alias("length"),
     )
+    if "digest" in catalogue.columns:
+        given = F.col("digest").cast("string").alias("key")
+        textless = catalogue.where(F.col("text").isNull()).select("license_id", given)
+        keyed = keyed.unionByName(textless, allowMissingColumns=True)
     best = [F.min("license_id").alias("license_id"), F.max("length").alias("length")]
     stored = settle(keyed.groupBy("key").agg(*best), "licenses")
     size, longest = stored.agg(F.count("*"), F.zeroifnull(F.max("length"))).first()

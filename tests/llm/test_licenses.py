@@ -3,13 +3,24 @@
 import re
 import textwrap
 from importlib import resources
+from pathlib import Path
+
+import pytest
 
 from crewmart.llm import licenses
+from crewmart.llm.license_digests import LONG_LICENSE_DIGESTS
 from crewmart.llm.licenses import ALL_RIGHTS_RESERVED, known_licenses, read_catalogue, scan_licenses
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import plan_of, rows_of
 
+# Where Debian systems keep the published texts, and the identifiers that differ from a file's name.
+PUBLISHED = Path("/usr/share/common-licenses")
+FILE_NAMES = {
+    "Artistic-1.0-Perl": "Artistic",
+    **{f"{name}.0": name for name in ["GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3"]},
+}
+
 
 def license_text(name: str) -> str:
     return (resources.files("crewmart.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
@@ -38,6 +49,20 @@ def test_layout_and_spelling_do_not_matter_but_wording_does(spark):
     assert [row.license_id for row in scanned(spark, list(cases))] == list(cases.values())
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the published licence texts are not installed")
+def test_long_licences_are_known_with_or_without_their_appendix(spark):
+    cases = {}
+    for license_id, _ in LONG_LICENSE_DIGESTS:
+        text = (PUBLISHED / FILE_NAMES.get(license_id, license_id)).read_text("utf-8")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        restyled = textwrap.indent(text.replace("icense", "icence").upper(), "// ")
+        cases |= dict.fromkeys([text, terms, f"Copyright 2031 Bo\n{restyled}"], license_id)
+        cases[text.replace(" not ", " ", 1)] = None
+    rows = scanned(spark, list(cases))
+    assert [row.license_id for row in rows] == list(cases.values())
+    assert {(row.license_id, row.digest) for row in rows} >= set(LONG_LICENSE_DIGESTS)
+
+
 def test_notices_are_entire_lines_anywhere_in_a_text(spark):
     cases = {
         f"{prose(1, 200_000)}\nreleased under the MIT licence": ["MIT"],
