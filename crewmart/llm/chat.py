@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewmart.llm.frames import arrow_schema, settle, shuffle_partitions, use_small_batches
-from crewmart.operators.joins import join_summary
+from crewmart.operators.joins import join_summary, with_keys_in, without_keys_in
 
 Message = Mapping[str, str]
 Template = Callable[[Sequence[Message]], str]
@@ -102,6 +102,7 @@ def format_conversations(
     ``turns``, the ``loss_spans`` (the texts of ``trained_roles``) and ``rewrites_history``. A
     longer conversation has several rows, in the order of ``segment`` and ``part``. They join up to
     its whole output if the template only appends and looks back at most ``context_turns`` turns.
+    A segment holds at most ``segment_turns`` rows, however the turns are numbered.
 
     Null roles and texts are empty. Null turns come last, and tied turns go by role and text. Rows
     that repeat are repeated turns, and rows without an id are one conversation. Texts are never
@@ -167,29 +168,41 @@ def _shared_start(one: str, other: str) -> str:
 
 
 def _in_segments(turns: DataFrame, segment_turns: int, context_turns: int) -> DataFrame:
-    """Cut the turn numbers of long conversations into equal ranges, each with its context."""
-    span = F.max("turn").cast("double") - F.min("turn") + 1
-    width = span * segment_turns / F.count("*")
-    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("size"), width.alias("width"))
-    long = settle(sizes.where(F.col("size") > segment_turns).drop("size"), "long")
+    """Cut long conversations into segments of ``segment_turns`` rows, each with its context."""
+    sizes = turns.groupBy("conv_id").count()
+    long = settle(sizes.where(F.col("count") > segment_turns).select("conv_id"), "long")
+    uncut = {"segment": F.lit(0).cast("long"), "is_context": F.lit(False)}
     if long.isEmpty():
-        return turns.withColumns({"segment": F.lit(0).cast("long"), "is_context": F.lit(False)})
-
-    by_turn = F.floor(F.coalesce(F.col("turn") / F.col("width"), F.lit(math.inf)))
-    segment = F.when(F.col("width").isNull(), 0).otherwise(by_turn)
-    own = join_summary(turns, long, ["conv_id"], "left").withColumn("segment", segment)
-
-    # A segment may be shorter than the context, so its last turns go to several later ones.
-    last_first = Window.partitionBy("conv_id", "segment").orderBy(*map(F.desc_nulls_first, _ORDER))
-    later = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(1, context_turns)
-    context = (
-        own.where(F.col("width").isNotNull())
-        .withColumn("from_end", F.row_number().over(last_first))
-        .where(F.col("from_end") <= context_turns)
-        .groupBy("conv_id", "segment")
-        .agg(F.collect_list(F.struct(*_ORDER)).alias("last"))
-        .withColumn("receivers", F.collect_list("segment").over(later))
-        .select("conv_id", F.explode("receivers").alias("segment"), "last")
-        .select("conv_id", "segment", F.inline("last"), F.lit(True).alias("is_context"))
+        return turns.withColumns(uncut)
+
+    own, last = (F.floor((F.col("place") + ahead) / segment_turns) for ahead in (0, context_turns))
+    cut = (
+        _with_places(with_keys_in(turns, long))
+        .withColumn("segment", F.explode(F.sequence(own, last)))
+        .withColumn("is_context", F.col("segment") > own)
+        .drop("place")
     )
-    return own.drop("width").withColumn("is_context", F.lit(False)).unionByName(context)
+    return without_keys_in(turns, long).withColumns(uncut).unionByName(cut)
+
+
+def _with_places(turns: DataFrame) -> DataFrame:
+    """Give each row its ``place`` in its conversation, from 0.
+
+    A range sort spreads a conversation over the tasks, even if its rows are all alike. The sorted
+    rows are stored, and each range is then shifted by the sizes of those before it.
+    """
+    position = [F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("row")]
+    in_order = (
+        turns.withColumn("origin", F.spark_partition_id())
+        .orderBy("conv_id", *map(F.asc_nulls_last, _ORDER), "origin")
+        .select(*turns.columns, *position)
+    )
+    stored = settle(in_order, "sorted")
+    so_far = F.sum("size").over(Window.partitionBy("conv_id").orderBy("range"))
+    shifts = (
+        stored.groupBy("conv_id", "range")
+        .agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
+        .select("conv_id", "range", (so_far - 1 - F.col("last_row")).alias("shift"))
+    )
+    place = (F.col("row") + F.col("shift")).alias("place")
+    return join_summary(stored, shifts, ["conv_id", "range"]).select(*turns.columns, place)

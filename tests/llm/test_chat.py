@@ -1,5 +1,7 @@
 """All conversations here are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -85,7 +87,8 @@ def test_odd_rows_are_read_back_in_a_defined_order(spark):
         assert found[conv_id] == expected
 
 
-def test_a_long_conversation_is_split_and_joins_up_again(spark):
+@pytest.mark.parametrize("size", [1, 10])
+def test_a_long_conversation_is_split_and_joins_up_again(spark, size):
     def template(history):
         """Shows with each turn the two before it, so that lost context would be noticed."""
         texts = ["", "", *(message["content"] for message in history)]
@@ -94,7 +97,7 @@ def test_a_long_conversation_is_split_and_joins_up_again(spark):
     numbers = [*range(150), 400, 700, 1000, None]
     turns = [(["user", "assistant"][at % 2], f"t{at}") for at in range(len(numbers))]
     rows = [(7, number, *turn) for number, turn in zip(numbers, turns)] + [(8, 0, "user", "x")]
-    result = format_conversations(table(spark, rows), template, part_turns=8, segment_turns=10)
+    result = format_conversations(table(spark, rows), template, part_turns=8, segment_turns=size)
     parts = sorted(row for row in result.collect() if row.conv_id == 7)
 
     assert len({part.segment for part in parts}) > 5
@@ -103,5 +106,27 @@ def test_a_long_conversation_is_split_and_joins_up_again(spark):
     assert trained == [text for role, text in turns if role == "assistant"]
 
 
+def test_segments_are_even_however_the_turns_are_numbered(spark):
+    texts = [f"t{at:03d}" for at in range(100)]
+    conversations = {
+        1: list(zip([*range(99), 2**62], texts)),
+        2: [(5, text) for text in texts],
+        3: [(5, "the same row")] * 100,
+        None: [(None, text) for text in texts],
+    }
+    rows = [(key, at, "assistant", text) for key, own in conversations.items() for at, text in own]
+
+    def formatted(segment_turns: int) -> list:
+        options = {"part_turns": 4, "segment_turns": segment_turns}
+        result = format_conversations(table(spark, rows[::-1]), render, **options)
+        return result.orderBy("conv_id", "segment", "part").collect()
+
+    split, whole = formatted(12), formatted(100)
+    for conv_id in conversations:
+        sizes = Counter(p.segment for p in split if p.conv_id == conv_id for _ in p.turns)
+        assert list(sizes.values()) == [12] * 8 + [4]
+    assert [part[3:] for part in split] == [part[3:] for part in whole]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert conversation_digests(table(spark, [])).collect() == []
