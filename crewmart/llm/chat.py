@@ -10,7 +10,6 @@ Rendering all prefixes takes quadratic time, so a long conversation is formatted
 after a few turns of context. A very long one is also cut into segments for different tasks.
 """
 
-import math
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
