@@ -8,7 +8,7 @@ here join null-safely.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.storage.scratch import materialize
@@ -22,6 +22,11 @@ HOT_KEY_SHARE = 0.005
 SALTS_PER_TASK = 8
 
 
+def broadcasts_allowed(spark: SparkSession) -> bool:
+    """Whether the session lets small tables be broadcast."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def hot_key_candidates(rows: DataFrame, key: str, share: float) -> list:
     """At most ``1 / share`` values of ``key``, among them all with more than that share of rows.
 
@@ -36,9 +41,8 @@ class Lookup:
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
         self.rows = materialize(rows, "lookup")
-        threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        broadcasts_allowed = not threshold.startswith("-")
-        self._broadcast = broadcasts_allowed and _bytes_in_memory(self.rows) <= MAX_BROADCAST_BYTES
+        allowed = broadcasts_allowed(rows.sparkSession)
+        self._broadcast = allowed and _bytes_in_memory(self.rows) <= MAX_BROADCAST_BYTES
 
     def join_to(self, facts: DataFrame) -> DataFrame:
         """The inner join of ``facts`` with the lookup.

@@ -1,7 +1,8 @@
 """The Spark session that the jobs run in."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -26,6 +27,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# As many files as Spark gives to one task of a scan by default.
+_OPEN_FILES_PER_TASK = 32
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -38,6 +42,23 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+@contextmanager
+def unsorted_partition_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open per partition, where Spark would first sort all its rows.
+
+    A session that has its own number of open files keeps it.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, _OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that small Spark jobs fill the gaps beside large ones.
 

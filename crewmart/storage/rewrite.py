@@ -3,31 +3,38 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewmart.operators.joins import with_keys_in, without_keys_in
+from crewmart.operators.key_set import KeySet
 from crewmart.operators.ranges import near_ids
 from crewmart.storage.files import path_of_uri
 from crewmart.storage.store import Table, Update
 
 
 def replace_keys(
-    update: Update, table: Table, keys: DataFrame, rows: DataFrame, near: Column | None = None
+    update: Update,
+    table: Table,
+    keys: DataFrame | KeySet,
+    rows: DataFrame,
+    near: Column | None = None,
 ) -> None:
     """Take out all rows that have one of ``keys``, and put ``rows`` in their place.
 
-    The new files are in key order, so a later batch of nearby keys touches few of them. ``near``
-    is the ``near_ids`` of the keys, for a caller that has it already.
+    Nearly all rows that stay are copied from file to file, in their order and without a shuffle.
+    The rest are sorted by key with the new ones, so a later batch of nearby keys touches few files.
+    ``near`` is the ``near_ids`` of the keys, for a caller that has it already.
     """
     update.ensure(table)
-    keys = keys.select(*table.key)
+    if not isinstance(keys, KeySet):
+        keys = KeySet(keys.select(*table.key))
     touched = _files_holding(update, table, keys, near)
-    rewritten = (
-        without_keys_in(update.scan(table, sorted(touched)), keys)
-        .unionByName(table.conform(rows))
+    copied, cleared = keys.others(update.scan(table, sorted(touched)))
+    in_order = (
+        cleared.unionByName(table.conform(rows))
         .withColumn("origin", F.spark_partition_id())
         .orderBy(*table.key, "origin")
+        .drop("origin")
     )
     update.reset(table, _paths_without(update, table, touched))
-    update.append(table, rewritten)
+    update.append(table, copied.unionByName(in_order))
 
 
 def take_over(update: Update, table: Table) -> None:
@@ -39,14 +46,14 @@ def take_over(update: Update, table: Table) -> None:
         update.append(table, update.scan(table, sorted(set(paths) - set(own))))
 
 
-def _files_holding(update: Update, table: Table, keys: DataFrame, near: Column | None) -> set[str]:
+def _files_holding(update: Update, table: Table, keys: KeySet, near: Column | None) -> set[str]:
     paths, lead = update.paths(table), table.key[0]
     if not paths:
         return set()
     stored = update.scan(table, paths).withColumn("holder", F.col("_metadata.file_path"))
     if table.stored_columns[lead] == "bigint":
-        stored = stored.where(near_ids(keys, lead) if near is None else near)
-    holders = with_keys_in(stored, keys).select("holder").distinct()
+        stored = stored.where(near_ids(keys.keys, lead) if near is None else near)
+    holders = keys.matching(stored).select("holder").distinct()
     return {path_of_uri(uri) for (uri,) in holders.collect()}
 
 

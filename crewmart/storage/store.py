@@ -10,7 +10,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -18,9 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewmart.operators.frames import no_rows
 from crewmart.schemas import ddl
+from crewmart.session import unsorted_partition_writes
 from crewmart.storage.files import Folder, escape_glob
 from crewmart.storage.scratch import scratch_scope
 
+# Version 2 stores ascending ids and keys as their differences, which take next to no space.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -122,7 +126,9 @@ class Update(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows by column name, and return them as stored."""
         folder = self.new_folder(table)
-        table.conform(rows).write.partitionBy(*table.partition_by).parquet(folder)
+        writer = table.conform(rows).write.options(**_PARQUET_OPTIONS)
+        with unsorted_partition_writes(rows.sparkSession) if table.partition_by else nullcontext():
+            writer.partitionBy(*table.partition_by).parquet(folder)
         self.add(table, folder)
         return self.scan(table, [folder])
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.functions.numbers import exact_sum
-from crewmart.operators.joins import with_keys_in, without_keys_in
+from crewmart.operators.joins import without_keys_in
+from crewmart.operators.key_set import KeySet
 from crewmart.operators.ranges import near_ids
 from crewmart.plans.star import outdated_facts
 from crewmart.schemas import Entity
@@ -45,18 +46,17 @@ def restatement_log(snapshot: Snapshot) -> DataFrame:
 
 def _restate(update: Update, fact: star.Fact, changes: DataFrame, run: int) -> None:
     id_ = fact.entity.id
-    changed = materialize(changes.select(id_).distinct(), "changed")
-    near = near_ids(changed, id_)
-    stored, records = (
-        with_keys_in(update.read(table).where(near), changed)
-        for table in (fact.table, RAW[fact.entity])
-    )
+    changed = KeySet(materialize(changes.select(id_).distinct(), "changed"))
+    near = near_ids(changed.keys, id_)
+    raw = update.read(RAW[fact.entity]).where(near)
+    stored, records = changed.matching(update.read(fact.table).where(near)), changed.candidates(raw)
     outdated = outdated_facts(stored, records, update.read(DIM_EMPLOYEE), id_, fact.measure)
     outdated = materialize(outdated, "outdated")
     if outdated.isEmpty():
         return
 
-    corrected = materialize(with_keys_in(records, outdated.select(id_)), "corrected")
+    restated = KeySet(outdated.select(id_))
+    corrected = materialize(restated.matching(raw), "corrected")
     keys = star.prepare_dimensions(update, fact, corrected)
     facts = star.next_facts(update, fact, corrected, keys)
     after = facts.groupBy(id_).agg(
@@ -74,7 +74,7 @@ def _restate(update: Update, fact: star.Fact, changes: DataFrame, run: int) -> N
     waiting = unmatched.withColumn("arrived_cycle", F.lit(update.marks.get("cycle", 0)))
     run_together(
         update.spark,
-        partial(replace_keys, update, fact.table, outdated, facts, near),
+        partial(replace_keys, update, fact.table, restated, facts, near),
         partial(update.append, PENDING[fact.entity], waiting),
         partial(update.append, RESTATEMENTS, log),
     )

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -93,6 +94,22 @@ def written_plans(monkeypatch) -> Iterator[list[tuple[str, str]]]:
         yield writes
 
 
+@contextmanager
+def shuffle_sizes(monkeypatch) -> Iterator[list[float]]:
+    """Collect the number of rows in each shuffle of every Parquet write inside the block."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, **options) -> None:
+        writer._df.collect()
+        counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(writer._df))
+        sizes.extend(map(float, counts))
+        write(writer, path, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield sizes
+
+
 def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a statement over a data folder."""
     with duckdb.connect() as database:
