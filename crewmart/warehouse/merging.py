@@ -15,6 +15,7 @@ from crewmart.functions.dates import in_utc, moment
 from crewmart.operators.changes import is_insert, unapplied_changes
 from crewmart.operators.frames import labelled, union_all
 from crewmart.operators.joins import without_keys_in
+from crewmart.operators.key_set import KeySet
 from crewmart.operators.ranges import near_ids
 from crewmart.operators.ranking import first_per_key
 from crewmart.schemas import ATTENDANCE, EMPLOYEE, REVIEW, Entity
@@ -129,7 +130,7 @@ def _merge(update: Update, entity: Entity, changes: DataFrame) -> Delta | None:
     deciding = materialize(deciding, "changes")
     if deciding.isEmpty():
         return None
-    ids = deciding.select(entity.id)
+    ids = KeySet(deciding.select(entity.id))
     before = update.read(RAW[entity])
     added = deciding.where(is_insert()).select(*entity.columns)
     run_together(
@@ -137,4 +138,4 @@ def _merge(update: Update, entity: Entity, changes: DataFrame) -> Delta | None:
         partial(replace_keys, update, RAW[entity], ids, added, near),
         partial(replace_keys, update, applied, ids, deciding, near),
     )
-    return Delta(before, before.where(near).join(ids, entity.id, "left_semi"), added)
+    return Delta(before, ids.matching(before.where(near)), added)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crewmart.operators.frames import net_totals, union_all
 from crewmart.operators.joins import with_keys_in
+from crewmart.operators.key_set import KeySet
 from crewmart.plans import marts
 from crewmart.schemas import ALERT, ATTENDANCE, DEPARTMENT, EMPLOYEE, REVIEW, Entity
 from crewmart.session import run_together
@@ -129,8 +130,8 @@ def _refresh_monthly_attendance(update: Update, deltas: Deltas) -> None:
         lost.append(marts.trend_totals(attendance, deltas[EMPLOYEE].removed))
     shifts = materialize(net_totals(marts.TREND_KEYS, gained, lost), "shifts")
 
-    touched = shifts.select(*marts.TREND_KEYS)
-    stored = with_keys_in(update.read(MONTHLY_ATTENDANCE, tracking=True), touched)
+    touched = KeySet(shifts.select(*marts.TREND_KEYS))
+    stored = touched.matching(update.read(MONTHLY_ATTENDANCE, tracking=True))
     totals = net_totals(marts.TREND_KEYS, [shifts, stored.select(*shifts.columns)])
     rows = marts.with_trend_rates(totals.where(F.col("attendance_rows") > 0))
     replace_keys(update, MONTHLY_ATTENDANCE, touched, rows)

@@ -62,3 +62,12 @@ def test_ascending_ids_are_stored_in_under_a_byte_each(spark, tmp_path):
     assert stored.where("id % 2 = half").count() == 200_000
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 200_000
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_the_monthly_report_shuffles_only_changed_records(spark, data_dir, monkeypatch):
+    source = SourceTables(spark, data_dir)
+    warehouse = prepare_warehouse(source, None, [layout.MONTHLY_ATTENDANCE])
+    with warehouse.update() as update, only_the_batch_shuffled(spark, monkeypatch):
+        merge_changes(update, {ATTENDANCE: source.changes(ATTENDANCE)})
+    report = warehouse.read(layout.MONTHLY_ATTENDANCE)
+    assert_matches_sql(report, "stream_attendance_trends", data_dir)
