@@ -41,28 +41,35 @@ class Lookup:
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
         self.rows = materialize(rows, "lookup")
+        self._bytes = _bytes_in_memory(self.rows)
         allowed = broadcasts_allowed(rows.sparkSession)
-        self._broadcast = allowed and _bytes_in_memory(self.rows) <= MAX_BROADCAST_BYTES
+        self._broadcast = allowed and self._bytes <= MAX_BROADCAST_BYTES
 
     def join_to(self, facts: DataFrame) -> DataFrame:
         """The inner join of ``facts`` with the lookup.
 
         A small lookup is broadcast. With a large one, the facts of hot keys are dealt out to all
-        tasks, and only the lookup rows of those keys are copied to each.
+        tasks, and only the lookup rows of those keys are copied to each. The facts are sorted only
+        if even one task's share of the lookup is too large to hold in memory.
         """
         if self._broadcast:
             return facts.join(F.broadcast(self.rows), self.key)
-        salts = SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = SALTS_PER_TASK * tasks
         is_hot = F.col(self.key).isin(hot_key_candidates(facts, self.key, HOT_KEY_SHARE))
         # The input partition tells identical rows apart, and is the same when a task runs again.
         scatter = F.hash(F.spark_partition_id(), *facts.columns)
         one_salt = F.when(is_hot, F.pmod(scatter, F.lit(salts))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        return (
-            facts.withColumn("salt", one_salt)
-            .join(self.rows.withColumn("salt", F.explode(every_salt)), [self.key, "salt"])
-            .drop("salt")
-        )
+        salted = self.rows.withColumn("salt", F.explode(every_salt))
+        if self._bytes * self._largest_share(tasks) <= MAX_BROADCAST_BYTES:
+            salted = salted.hint("shuffle_hash")
+        return facts.withColumn("salt", one_salt).join(salted, [self.key, "salt"]).drop("salt")
+
+    def _largest_share(self, tasks: int) -> float:
+        """What one task may get of the lookup: an even part, and the most repeated key."""
+        repeats = self.rows.groupBy(self.key).count()
+        return 1 / tasks + (repeats.agg(F.max("count") / F.sum("count")).first()[0] or 0)
 
 
 def join_summary(

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from crewmart.operators.ranges import with_range_number
 from crewmart.storage.scratch import materialize
 
+# A task sorts this many rows in memory, without spilling.
+ROWS_PER_RANGE = 1_000_000
+
 _SAMPLES_PER_RANGE = 40
 
 # A range with this many times the average number of rows holds a hot value.
@@ -74,8 +77,8 @@ def number_as_they_come(rows: DataFrame, key: str, after: int = 0) -> Numbered:
 def _cuts(leads: DataFrame, total: int) -> list[int]:
     """Values that part the one column of ``leads`` into ranges of about equal size."""
     partitions = int(leads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A small table gets few ranges, and so few files.
-    ranges = min(partitions, total // 500, 8 + total // 100_000)
+    # A small table gets few ranges, and so few files. A large one gets all that it needs.
+    ranges = max(min(partitions, total // 500, 8 + total // 100_000), 1 + total // ROWS_PER_RANGE)
     if ranges < 2:
         return []
     drawn = leads.sample(min(_SAMPLES_PER_RANGE * ranges / total, 1.0), seed=0).dropna().collect()

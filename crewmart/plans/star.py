@@ -48,18 +48,21 @@ def dim_date(days: DataFrame) -> DataFrame:
     )
 
 
-def key_lookup(employee: DataFrame, employees: DataFrame, departments: DataFrame) -> Lookup:
+def key_lookup(
+    employee: DataFrame, employees: DataFrame, departments: DataFrame, named: bool = True
+) -> Lookup:
     """The dimension keys that a record of each ``employee_id`` is filed under.
 
     ``employee`` is the raw table, which alone knows the department; ``employees`` and
     ``departments`` are the dimensions. Resolving them among themselves leaves a single join for
-    the large tables. Repeated ids and department names give several rows.
+    the large tables. Repeated ids and department names give several rows. Unless ``named``, the
+    ``department_name`` is left out, so that the keys of more employees can be broadcast.
     """
     placed = employee.select("employee_id", F.col("department").alias("department_name"))
     keyed = placed.join(
         departments.select("department_name", "department_key"), "department_name"
     ).join(employees.select("employee_id", "employee_key"), "employee_id")
-    return Lookup(keyed, "employee_id")
+    return Lookup(keyed if named else keyed.drop("department_name"), "employee_id")
 
 
 def attendance_facts(attendance: DataFrame, keys: Lookup) -> DataFrame:

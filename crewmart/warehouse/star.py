@@ -16,6 +16,7 @@ from crewmart.operators.joins import (
     with_keys_in,
     without_keys_in,
 )
+from crewmart.operators.key_set import KeySet
 from crewmart.operators.numbering import Numbered, number_as_they_come, number_rows
 from crewmart.operators.ranges import near_ids
 from crewmart.plans import quality, star
@@ -84,7 +85,8 @@ def build_star(update: Update, tables: Sequence[Table] = STAR) -> None:
             update.reset(table)
     run_together(update.spark, *(partial(_build_dimension, update, table) for table in dimensions))
     if facts:
-        keys = star.key_lookup(*map(update.read, (RAW[EMPLOYEE], DIM_EMPLOYEE, DIM_DEPARTMENT)))
+        sources = map(update.read, (RAW[EMPLOYEE], DIM_EMPLOYEE, DIM_DEPARTMENT))
+        keys = star.key_lookup(*sources, named=False)
         run_together(update.spark, *(partial(_build_fact, update, fact, keys) for fact in facts))
     if set(facts) >= set(stored_facts):
         update.marks.pop("cycle", None)
@@ -239,9 +241,9 @@ def _candidates(
     if arrived is None:
         return pending
     arrived = arrived.withColumn("arrived_cycle", F.lit(cycle))
-    # Stored, the arrivals have a known size. When they are few, the fact table is not shuffled.
     records = materialize(table.conform(arrived), "arrived")
-    new = absent_from(records, update.read(fact.table).where(near_ids(records, id_)), [id_])
+    loaded = update.read(fact.table).where(near_ids(records, id_)).select(id_)
+    new = without_keys_in(records, KeySet(records.select(id_)).candidates(loaded))
 
     # A record that came from a file has no change id, which sorts first, and so never yields.
     precedence = F.struct(*(["change_id"] if pending_yields else []), "arrived_cycle")

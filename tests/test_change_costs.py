@@ -3,15 +3,17 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
+from crewmart.operators import joins, numbering
 from crewmart.schemas import ATTENDANCE, REVIEW
 from crewmart.sources.tables import SourceTables
 from crewmart.storage.store import Store, Table
 from crewmart.warehouse import layout
-from crewmart.warehouse.merging import merge_changes
+from crewmart.warehouse.merging import carry_into_star, merge_changes
 from crewmart.warehouse.restating import restate, restatement_log
 from crewmart.warehouse.setup import prepare_warehouse
-from tests.support import assert_matches_sql, settings, shuffle_sizes, write_tables
+from tests.support import assert_matches_sql, plan_of, settings, shuffle_sizes, write_tables
 
 RECORDS = 900
 
@@ -71,3 +73,28 @@ def test_the_monthly_report_shuffles_only_changed_records(spark, data_dir, monke
         merge_changes(update, {ATTENDANCE: source.changes(ATTENDANCE)})
     report = warehouse.read(layout.MONTHLY_ATTENDANCE)
     assert_matches_sql(report, "stream_attendance_trends", data_dir)
+
+
+def test_new_records_are_found_without_shuffling_all_facts(spark, data_dir, monkeypatch):
+    source = SourceTables(spark, data_dir)
+    warehouse = prepare_warehouse(source, None, [layout.FACT_ATTENDANCE])
+    with warehouse.update() as update, only_the_batch_shuffled(spark, monkeypatch):
+        carry_into_star(update, {ATTENDANCE: source.changes(ATTENDANCE)})
+    ids = [fact.attendance_id for fact in warehouse.read(layout.FACT_ATTENDANCE).collect()]
+    assert sorted(ids) == list(range(1, RECORDS + 2))
+
+
+def test_a_large_table_is_numbered_in_more_ranges_than_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_RANGE", 1000, raising=False)
+    numbered = numbering.number_rows(spark.range(40_000), "number", ["id"]).rows
+    placed = numbered.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (placed.number == placed.id + 1).all()
+    assert placed.task.value_counts().max() < 2000
+
+
+@pytest.mark.parametrize(("key", "join"), [("id", "ShuffledHashJoin"), ("id % 2", "SortMergeJoin")])
+def test_facts_are_sorted_only_for_a_lookup_that_overfills_a_task(spark, monkeypatch, key, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 4000)
+    lookup = joins.Lookup(spark.range(1000).selectExpr(f"{key} AS id"), "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert join in plan_of(lookup.join_to(spark.range(5000)))
