@@ -29,9 +29,9 @@ def replace_keys(
     copied, cleared = keys.others(update.scan(table, sorted(touched)))
     in_order = (
         cleared.unionByName(table.conform(rows))
-        .withColumn("origin", F.spark_partition_id())
-        .orderBy(*table.key, "origin")
-        .drop("origin")
+        .withColumn("input_partition", F.spark_partition_id())
+        .orderBy(*table.key, "input_partition")
+        .drop("input_partition")
     )
     update.reset(table, _paths_without(update, table, touched))
     update.append(table, copied.unionByName(in_order))

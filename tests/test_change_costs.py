@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from crewmart.jobs import incremental
 from crewmart.operators import joins, numbering
 from crewmart.schemas import ATTENDANCE, REVIEW
 from crewmart.sources.tables import SourceTables
@@ -98,3 +99,9 @@ def test_facts_are_sorted_only_for_a_lookup_that_overfills_a_task(spark, monkeyp
     lookup = joins.Lookup(spark.range(1000).selectExpr(f"{key} AS id"), "id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert join in plan_of(lookup.join_to(spark.range(5000)))
+
+
+def test_a_merge_sorts_only_the_changed_records(spark, data_dir, monkeypatch):
+    with only_the_batch_shuffled(spark, monkeypatch):
+        merged = incremental.merge_attendance_changes(spark, data_dir)
+    assert_matches_sql(merged, "merge_attendance_changes", data_dir)
